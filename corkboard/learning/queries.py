@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corkboard.learning import categories, followers, regions
+from corkboard.learning import categories, followers, recommendations, regions
 from corkboard.model import GEO, PIN, USER
 from corkboard.operators.cleaning import clean_values
 from corkboard.session import run_folder
@@ -32,3 +32,11 @@ def follower_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate effects of age group and joining year on follower counts."""
     data = Dataset(spark, data_dir)
     return followers.follower_regression(data.cleaned(PIN, "follower_count"), data.cleaned(USER, "age", "date_joined"))
+
+
+def learned_profile_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every poster, the ten other profiles that they are likeliest to repost, and the interest behind each."""
+    pin = Dataset(spark, data_dir).cleaned(PIN, "poster_name", "category", "tag_list", "image_src")
+    evidence = recommendations.gather_evidence(pin)
+    model = StoredTable(spark, run_folder(spark, "profile-appeal")).replace(recommendations.learn_appeal(evidence))
+    return recommendations.recommend_profiles(evidence, model)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ def join_spread(
     load: Column,
     spread_by: str,
     rows_per_lane: int = ROWS_PER_LANE,
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """Inner-join ``rows`` with ``lookup``, which has one row per key and knows each key's ``load`` of rows.
+    """Join ``rows`` with ``lookup``, which has one row per key and knows each key's ``load`` of rows.
 
     Adaptive execution cannot split a skewed join whose one side is an aggregate by the join key,
     which is just the shape of joining a group's summary back to its members. Here a heavy key's
@@ -33,4 +35,4 @@ def join_spread(
     lane = F.pmod(F.xxhash64(spread_by), F.coalesce("_lanes", F.lit(1)))
     dealt = rows.join(F.broadcast(hot.limit(MOST_HOT_KEYS)), list(keys), "left").withColumn("_lane", lane)
     copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-    return dealt.drop("_lanes").join(copies.drop("_lanes"), [*keys, "_lane"]).drop("_lane")
+    return dealt.drop("_lanes").join(copies.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from corkboard.model import KEY
 from corkboard.operators.graph import connected_components, page_rank
+from corkboard.operators.relational import stack
 from corkboard.operators.skew import join_spread
 from corkboard.plans.dimensions import has_image, has_poster
 from corkboard.session import materialize
@@ -33,32 +34,33 @@ def reposted_images(pin: DataFrame, geo: DataFrame) -> DataFrame:
     return spread.where(F.col("posts") > 1)
 
 
-def repost_links(pin: DataFrame) -> DataFrame:
-    """Links from a poster (``source``) to the first poster (``target``) of images that they post too.
+def with_reposted(pin: DataFrame) -> DataFrame:
+    """The posts that have a poster, each with the profile that it ``reposted``, or null if it is no repost.
 
-    ``weight`` counts those posts. Posts without a poster take no part.
+    An image belongs to the poster of its first post, and anyone else who posts it reposts them.
     """
-    uses = materialize(
-        pin.where(has_poster() & has_image())
-        .groupBy("image_src", F.col("poster_name").alias("source"))
-        .agg(F.count("*").alias("posts"), F.min(KEY).alias("first_ind"))
-    )
-    owners = uses.groupBy("image_src").agg(F.min_by("source", "first_ind").alias("target"), F.count("*").alias("users"))
-    shared = materialize(owners.where(F.col("users") > 1))
-    reposts = join_spread(uses, shared, ["image_src"], F.col("users"), "source")
-    others = reposts.where(F.col("source") != F.col("target"))
-    return others.groupBy("source", "target").agg(F.sum("posts").alias("weight"))
+    posts = materialize(pin.where(has_poster()))
+    images = posts.where(has_image()).groupBy("image_src")
+    owners = images.agg(F.min_by("poster_name", KEY).alias("owner"), F.count("*").alias("uses"))
+    shared = materialize(owners.where(F.col("uses") > 1))
+    owned = join_spread(posts.where(has_image()), shared, ["image_src"], F.col("uses"), KEY, how="left")
+    reposted = F.when(F.col("owner") != F.col("poster_name"), F.col("owner")).alias("reposted")
+    kept = [name for name in pin.columns if name != "image_src"]
+    return stack([owned, posts.where(~has_image())]).select(*kept, reposted)
 
 
-def _posters(pin: DataFrame) -> DataFrame:
-    return pin.where(has_poster()).select(F.col("poster_name").alias("node")).distinct()
+def _network(pin: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All posters as nodes, and links from each to the profiles that it reposts, weighted by its reposts."""
+    ends = [F.col("poster_name").alias("source"), F.col("reposted").alias("target")]
+    pairs = materialize(with_reposted(pin).groupBy(*ends).agg(F.count("*").alias("weight")))
+    return pairs.select(F.col("source").alias("node")).distinct(), pairs.where(F.col("target").isNotNull())
 
 
 def poster_influence_rank(pin: DataFrame, iterations: int = 20) -> DataFrame:
     """Score every poster by PageRank over the repost links: a repost by the much reposted counts for more."""
-    links = materialize(repost_links(pin))
+    nodes, links = _network(pin)
     received = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("received"))
-    ranked = page_rank(materialize(_posters(pin)), links, iterations).join(received, "node", "left")
+    ranked = page_rank(nodes, links, iterations).join(received, "node", "left")
     return ranked.select(
         F.col("node").alias("poster_name"), F.coalesce("received", F.lit(0)).alias("reposts_received"), "score"
     )
@@ -66,16 +68,13 @@ def poster_influence_rank(pin: DataFrame, iterations: int = 20) -> DataFrame:
 
 def repost_communities(pin: DataFrame) -> DataFrame:
     """Group the posters that chains of shared images connect. A community is named after its lowest name."""
-    members = connected_components(repost_links(pin))
+    nodes, links = _network(pin)
+    members = connected_components(links)
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
     sized = join_spread(members, sizes, ["component"], F.col("size"), "node")
     linked = sized.unionByName(sizes.withColumn("node", F.col("component")))
-    return (
-        _posters(pin)
-        .join(linked, "node", "left")
-        .select(
-            F.col("node").alias("poster_name"),
-            F.coalesce("component", "node").alias("community"),
-            F.coalesce("size", F.lit(1)).alias("community_size"),
-        )
+    return nodes.join(linked, "node", "left").select(
+        F.col("node").alias("poster_name"),
+        F.coalesce("component", "node").alias("community"),
+        F.coalesce("size", F.lit(1)).alias("community_size"),
     )
