@@ -1,16 +1,15 @@
-"""Filling the topics from the database, and finding out what the deliveries have missed."""
+"""Filling the topics from the database, and checking that all of it has arrived."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from corkboard.jobs.batch import clean_topics
 from corkboard.model import KEY, KINDS, AuditError, PostTables, RecordKind
 from corkboard.operators.decoding import decode_lines
-from corkboard.operators.relational import key_presence, stack
-from corkboard.session import in_parallel, materialize
-from corkboard.sources.stored import StoredTable
+from corkboard.session import in_parallel
 from corkboard.sources.topics import TopicFolders
 
 
@@ -30,7 +29,7 @@ def publish_missing(database: PostTables, topics: TopicFolders) -> None:
 def backfill(database: PostTables, topics: TopicFolders, output: str, table_format: str = "parquet") -> PostTables:
     """Publish the whole database, clean the topics into ``output``, and check that every row has arrived."""
     publish_missing(database, topics)
-    cleaned = clean_topics(topics, output, table_format)
+    cleaned = clean_topics(replace(topics, non_finite=True), output, table_format)
 
     def audit(kind: RecordKind) -> None:
         sent = database.of(kind).select(F.col(kind.key).alias("sent"))
@@ -41,24 +40,3 @@ def backfill(database: PostTables, topics: TopicFolders, output: str, table_form
 
     in_parallel(topics.spark, audit, KINDS)
     return cleaned
-
-
-def _keys(raw: PostTables) -> DataFrame:
-    return stack(
-        table.select(F.lit(kind.name).alias("topic"), F.col(kind.key).alias(KEY)) for kind, table in raw.items()
-    )
-
-
-def audit_deliveries(database: PostTables, files: PostTables, streams: PostTables, gaps: StoredTable) -> DataFrame:
-    """Count each topic's keys by whether the database, the topic files and the streams have them.
-
-    The database keys that a ``road`` lacks are stored in ``gaps``, ready to be sent again.
-    """
-    sides = {"in_source": _keys(database), "in_files": _keys(files), "in_stream": _keys(streams)}
-    presence = materialize(key_presence(sides, ["topic", KEY]))
-    lacking = F.array(F.when(~F.col("in_files"), "files"), F.when(~F.col("in_stream"), "stream"))
-    missing = presence.where("in_source").select(F.explode(lacking).alias("road"), "topic", KEY)
-    gaps.replace(missing.where(F.col("road").isNotNull()), partition_by=["road", "topic"])
-    return presence.groupBy("topic", *sides).agg(
-        F.count("*").alias("key_count"), F.min(KEY).alias("min_ind"), F.max(KEY).alias("max_ind")
-    )

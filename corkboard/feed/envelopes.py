@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.json_text import json_line
 from corkboard.model import DEFAULT_ACCOUNT, KEY, PostTables, RecordKind
+from corkboard.operators.decoding import as_record
 from corkboard.operators.relational import stack
 from corkboard.sources.stored import StoredTable
-from corkboard.sources.topics import as_record
 
 PARTITION_KEY = "partition-1"
 

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corkboard.feed import backfill, envelopes, sampling
+from corkboard.feed import backfill, envelopes, reconcile, sampling
 from corkboard.feed.extract import MARK, IncrementalExtract
+from corkboard.jobs.batch import stack_topics
 from corkboard.model import KEY, PIN, PostTables
-from corkboard.operators.decoding import decode_lines, decode_payloads
+from corkboard.operators.joining import join_records
 from corkboard.session import run_folder
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.stored import StoredTable
-from corkboard.sources.topics import TopicFolders, topic_lines
+from corkboard.sources.streams import FolderStreams
+from corkboard.sources.topics import TopicFolders
+from corkboard.streaming.ingest import ingested_tables, start_ingest
+from corkboard.streaming.sinks import CatalogTables
 
 
 def source_page_at_offset(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
@@ -24,12 +28,21 @@ def source_page_at_offset(spark: SparkSession, data_dir: str, limit: int = 1000)
 def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw as many posts as the database has, replay them into topics, and show what was drawn."""
     database = Dataset(spark, data_dir).database()
-    draws = sampling.replay_sample(database, TopicFolders(spark, run_folder(spark, "sample")))
-    posts = draws.join(database.pin.withColumnRenamed(PIN.key, KEY), KEY)
-    described = posts.join(database.geo, KEY, "left").join(database.user, KEY, "left")
+    draws = sampling.replay_sample(database, [TopicFolders(spark, run_folder(spark, "sample"))])
+    described = join_records([draws, database.pin.withColumnRenamed(PIN.key, KEY), database.geo, database.user], "left")
     return described.select("draw_no", "row_offset", KEY, "poster_name", "category", "country", "age")
 
 
+def sample_stream_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send random draws from the database down the three streams, and show the tables that they end up in."""
+    folder = run_folder(spark, "stream-sample")
+    streams, tables = FolderStreams(spark, f"{folder}/streams"), CatalogTables.private(spark, folder)
+    sampling.replay_sample(Dataset(spark, data_dir).database(), [streams])
+    cores = spark.sparkContext.defaultParallelism
+    start_ingest(streams, tables, until_consumed=True, state_partitions=cores).await_termination()
+    return stack_topics(ingested_tables(tables))
+
+
 def publish_batch_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every database row as a request to the topic gateway."""
     outbox = StoredTable(spark, run_folder(spark, "topic-outbox"))
@@ -59,10 +72,27 @@ def source_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select(KEY, MARK, "poster_name", "category", "country", "timestamp", "age", "date_joined")
 
 
+def _audit_deliveries(data: Dataset, gaps: StoredTable) -> DataFrame:
+    files = PostTables.build(lambda kind: data.landed(kind, [kind.key]))
+    streams = PostTables.build(lambda kind: data.streamed(kind, [kind.key]))
+    return reconcile.audit_deliveries(data.database(), files, streams, gaps)
+
+
 def source_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which database records reached the topic files, the streams, both or neither."""
+    return _audit_deliveries(Dataset(spark, data_dir), StoredTable(spark, run_folder(spark, "delivery-gaps")))
+
+
+def resend_missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gateway request for every database record that the topic files or the streams never got."""
+    data, folder = Dataset(spark, data_dir), run_folder(spark, "resend")
+    gaps = StoredTable(spark, f"{folder}/gaps")
+    _audit_deliveries(data, gaps)
+    return reconcile.resend_missing(data.database(), gaps.read(), f"{folder}/outbox")
+
+
+def source_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which the topic files and the streams disagree with the database, and for how many keys."""
     data = Dataset(spark, data_dir)
-    files = PostTables.build(lambda kind: decode_lines(topic_lines(data.lines(), kind), kind, [kind.key]))
-    streams = PostTables.build(lambda kind: decode_payloads(data.recorded(kind), kind, [kind.key]))
-    gaps = StoredTable(spark, run_folder(spark, "delivery-gaps"))
-    return backfill.audit_deliveries(data.database(), files, streams, gaps)
+    roads = {"files": PostTables.build(data.landed), "stream": PostTables.build(data.streamed)}
+    return reconcile.value_drift(data.database(), roads)

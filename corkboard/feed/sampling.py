@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import product
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,18 @@ from pyspark.sql import functions as F
 from corkboard.model import KEY, KINDS, PIN, PostTables, RecordKind
 from corkboard.operators.ordering import number_rows, page
 from corkboard.session import in_parallel, materialize
-from corkboard.sources.topics import TopicFolders
 
 DEFAULT_SEED = 100
 DRAWS_PER_TASK = 5_000_000
 
 
+@runtime_checkable
+class Road(Protocol):
+    """Three topics or three streams, one for each kind of record."""
+
+    def publish(self, kind: RecordKind, rows: DataFrame) -> None: ...
+
+
 def read_page(source: Callable[[RecordKind], DataFrame], kind: RecordKind, offset: int, limit: int) -> DataFrame:
     """Up to ``limit`` rows of one table of ``source`` from ``offset`` on, by key, each with its ``row_offset``."""
     return page(source(kind), kind.key, offset, limit)
@@ -37,16 +45,21 @@ def draw_posts(pin: DataFrame, count: int | None = None, seed: int = DEFAULT_SEE
     return draws.join(keys, "row_offset").select("draw_no", "row_offset", KEY)
 
 
-def drawn_rows(database: PostTables, draws: DataFrame) -> PostTables:
-    """The database rows of the drawn posts, once for every draw."""
-    return PostTables.build(lambda kind: database.of(kind).join(draws.select(F.col(KEY).alias(kind.key)), kind.key))
+def rows_of(database: PostTables, keys: DataFrame) -> PostTables:
+    """The database rows with the given keys, as often as each key is given."""
+    return PostTables.build(lambda kind: database.of(kind).join(keys.select(F.col(KEY).alias(kind.key)), kind.key))
 
 
 def replay_sample(
-    database: PostTables, topics: TopicFolders, count: int | None = None, seed: int = DEFAULT_SEED
+    database: PostTables, roads: Sequence[Road], count: int | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw posts, publish the three rows of each draw to the three topics, and return the draws."""
+    """Draw posts, publish the three rows of each draw on every one of ``roads``, and return the draws."""
     draws = materialize(draw_posts(database.pin, count, seed))
-    rows = drawn_rows(database, draws)
-    in_parallel(topics.spark, lambda kind: topics.publish(kind, rows.of(kind)), KINDS)
+    rows = rows_of(database, draws)
+
+    def publish(delivery: tuple[Road, RecordKind]) -> None:
+        road, kind = delivery
+        road.publish(kind, rows.of(kind))
+
+    in_parallel(draws.sparkSession, publish, product(roads, KINDS))
     return draws

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from corkboard.operators.sql import RAW_KEYS, cleaned, for_each_kind, landed, streamed
+from corkboard.operators.sql import (
+    CLEAN_COLUMNS,
+    CLEAN_VALUES,
+    RAW_KEYS,
+    cleaned,
+    for_each_kind,
+    landed,
+    streamed,
+    streamed_with_numbers,
+)
 
 SOURCE_PAGE_AT_OFFSET = """
 SELECT row_number() OVER (ORDER BY "index") - 1 AS row_offset, "index" AS ind,
@@ -25,14 +34,42 @@ WHERE high_water_mark IS NULL OR ind > high_water_mark"""
 def _sightings(kind: str) -> str:
     roads = {"source": f"source_{kind}", "files": landed(kind), "stream": streamed(kind)}
     return " UNION ALL ".join(
-        f"SELECT '{kind}' AS topic, '{road}' AS road, {RAW_KEYS[kind]} AS ind FROM {rows}" for road, rows in roads.items()
+        f"SELECT '{kind}' AS topic, '{road}' AS road, {RAW_KEYS[kind]} AS ind FROM {rows}"
+        for road, rows in roads.items()
     )
 
 
-SOURCE_DELIVERY_AUDIT = f"""
-SELECT topic, in_source, in_files, in_stream, count(*) AS key_count, min(ind) AS min_ind, max(ind) AS max_ind
-FROM (
+_PRESENCE = f"""(
     SELECT topic, ind, bool_or(road = 'source') AS in_source, bool_or(road = 'files') AS in_files,
            bool_or(road = 'stream') AS in_stream
-    FROM ({for_each_kind(_sightings)}) WHERE ind IS NOT NULL GROUP BY ALL)
-GROUP BY ALL"""
+    FROM ({for_each_kind(_sightings)}) WHERE ind IS NOT NULL GROUP BY ALL)"""
+
+SOURCE_DELIVERY_AUDIT = f"""
+SELECT topic, in_source, in_files, in_stream, count(*) AS key_count, min(ind) AS min_ind, max(ind) AS max_ind
+FROM {_PRESENCE} GROUP BY ALL"""
+
+UNDELIVERED_KEYS = f"""
+SELECT 'files' AS road, 'acct01.' || topic AS destination, ind FROM {_PRESENCE} WHERE in_source AND NOT in_files
+UNION ALL
+SELECT 'stream', 'streaming-acct01-' || topic, ind FROM {_PRESENCE} WHERE in_source AND NOT in_stream"""
+
+
+def _drift(kind: str) -> str:
+    copies = " UNION ALL ".join(
+        f"SELECT '{road}' AS road, {CLEAN_VALUES[kind]} FROM {records}"
+        for road, records in {"files": landed(kind), "stream": streamed_with_numbers(kind)}.items()
+    )
+    verdicts = ", ".join(
+        f"""{{'column_name': '{name}', 'differs': sent."{name}" IS DISTINCT FROM held."{name}"}}"""
+        for name in CLEAN_COLUMNS[kind]
+    )
+    return f"""
+    SELECT road, '{kind}' AS topic, column_name, count(DISTINCT ind) AS compared_keys,
+           count(DISTINCT ind) FILTER (differs) AS differing_keys, min(ind) FILTER (differs) AS example_ind
+    FROM (
+        SELECT road, ind, unnest([{verdicts}], recursive := true)
+        FROM ({copies}) sent JOIN {cleaned(kind, f"source_{kind}")} held USING (ind))
+    GROUP BY road, column_name"""
+
+
+SOURCE_VALUE_DRIFT = for_each_kind(_drift)

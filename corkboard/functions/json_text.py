@@ -6,25 +6,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 # A field's value that is a number with a fraction or an exponent. A quote that follows a word
 # character and precedes a colon always ends a field name, so nothing inside a string can match.
 _FRACTIONAL_VALUE = r':(?<=\w"\s{0,8}:)\s*(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))'
 
 
-def whole_object(text: Column, shape: StructType | MapType) -> Column:
+def whole_object(text: Column, shape: StructType | MapType, non_finite: bool = False) -> Column:
     """``text`` read as ``shape`` if it is exactly one JSON object, else null.
 
     On its own, ``from_json`` ignores whatever follows the first value and cannot tell ``{}`` from
     a broken record. Reading the text as the first of two array elements makes the parser check it
-    to its end. A field of the wrong type is null and leaves the other fields intact.
+    to its end. A field of the wrong type is null and leaves the other fields intact. JSON has no
+    NaN or infinity; ``non_finite`` accepts the words that Spark writes for them.
 
     This is a generator of one row per input row, so it must stand alone in a ``select``. Filters
     cannot be pushed through a generator, which keeps Spark from parsing a record once per filter.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), _STANDARD_JSON)
-    return F.explode(F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & F.get(p, 1).isNull(), F.get(p, 0))))
+
+    def first_if_alone(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(non_finite)}
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), options)
+    return F.explode(F.transform(F.array(values), first_if_alone))
 
 
 def keep_number_spelling(text: Column) -> Column:

@@ -21,7 +21,8 @@ _DECIMAL = r"(?<sign>[+-]?)(?=\.?\d)(?<whole>\d*)(?:\.(?<fraction>\d*))?"
 
 def whole_number(text: Column, as_type: str = "bigint") -> Column:
     """A plain signed decimal, truncated toward zero. Anything else, or too large for the type, is null."""
-    return F.regexp_replace(text, rf"^\s*{_DECIMAL}\s*\z", "${sign}0${whole}").try_cast(as_type)
+    truncated = F.regexp_replace(text, rf"^\s*{_DECIMAL}\s*\z", "${sign}0${whole}")
+    return F.when(text.contains("."), truncated).otherwise(text).try_cast(as_type)
 
 
 def real_number(text: Column) -> Column:

@@ -13,21 +13,31 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 HOUR_MICROS = HOUR_SECONDS * 1_000_000
 
+_USUAL_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?\z"
+
+# Any other readable time, in two groups: the local date and time, and the zone, which only a time of day may have.
 _CLOCK = r"\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 _ISO_TIME = rf"^\s*(\d{{4}}(?:-\d\d(?:-\d\d(?:[T ]{_CLOCK})?)?|(?=\s*\z)))(|(?<!-\d\d)(?:{_ZONE}))\s*\z"
+
 _LOWEST_FIELDS = "0000-01-01T00:00:00"
 _ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def _spelt_out(text: Column) -> Column:
+    """A time with all its fields and a zone, or null. What is given is laid over the defaults."""
+    local = F.nullif(F.regexp_extract(text, _ISO_TIME, 1), F.lit(""))
+    zone = F.regexp_extract(text, _ISO_TIME, 2)
+    return F.concat(F.overlay(F.lit(_LOWEST_FIELDS), local, 1), F.overlay(F.lit("Z"), zone, 1))
+
+
 def parse_time(text: Column) -> Column:
     """ISO 8601 text as an instant, or null if it is unreadable or names an impossible date.
 
     Fields left out at the end take their lowest value, and a time without a zone is in UTC.
+    Nearly all times lack only the zone, and those are not taken apart.
     """
-    local = F.nullif(F.regexp_extract(text, _ISO_TIME, 1), F.lit(""))
-    zone = F.overlay(F.lit("Z"), F.regexp_extract(text, _ISO_TIME, 2), 1)
-    return F.try_to_timestamp(F.concat(F.overlay(F.lit(_LOWEST_FIELDS), local, 1), zone))
+    return F.try_to_timestamp(F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z"))).otherwise(_spelt_out(text)))
 
 
 def time_text(instant: Column) -> Column:

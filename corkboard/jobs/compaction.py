@@ -13,6 +13,7 @@ from corkboard.sources.stored import StoredTable
 FILE_BYTES = 128_000_000
 
 _FOLDER = ["topic", "partition_no", "landed_on"]
+_READ_BACK = ["line_count", "line_bytes", "files_out"]
 
 
 def compact_lines(lines: DataFrame, output: str, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -31,8 +32,10 @@ def compact_lines(lines: DataFrame, output: str, file_bytes: int = FILE_BYTES) -
             F.ceil(F.sum(F.octet_length("line")) / file_bytes).alias("files"),
         )
     )
+    writers = scalar(plan, F.sum("files"))
+    if not writers:
+        return plan.select(*_FOLDER, "files_in", *[F.lit(0).cast("bigint").alias(name) for name in _READ_BACK])
     dealt = kept.join(plan, _FOLDER).withColumn("file", F.pmod(F.xxhash64("line_id"), "files"))
-    writers = max(scalar(plan, F.sum("files")) or 0, 1)
     report = StoredTable(spark, f"{output}/report")
 
     def audit(stored: DataFrame) -> None:
@@ -43,7 +46,7 @@ def compact_lines(lines: DataFrame, output: str, file_bytes: int = FILE_BYTES) -
 
     compacted = StoredTable(spark, f"{output}/lines", "text", lineSep="\n", compression="none")
     compacted.replace(dealt.repartition(writers, *_FOLDER, "file").select(*_FOLDER, "line"), _FOLDER, audit)
-    return report.read().select(*_FOLDER, "files_in", "line_count", "line_bytes", "files_out")
+    return report.read().select(*_FOLDER, "files_in", *_READ_BACK)
 
 
 def _describe_files(stored: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.model import KEY, PIN
-from corkboard.operators.cleaning import CLEAN_COLUMNS, clean_values
+from corkboard.operators.cleaning import clean_values
 from corkboard.operators.decoding import decode_lines
+from corkboard.operators.relational import top_per_group
 from corkboard.sources.stored import StoredTable
 from corkboard.sources.topics import TopicFolders
 
@@ -54,7 +55,6 @@ class MergedPosts:
         if merged:
             due = due.where(F.col("landed_on") > merged)
         posts = clean_values(decode_lines(due, PIN, keep=["landed_on"]), PIN, keep=["landed_on"])
-        row = F.struct(*CLEAN_COLUMNS[PIN], F.col("landed_on").alias("loaded_on"))
-        earliest = posts.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min_by(row, "landed_on").alias("row"))
-        new = earliest.join(self.read().select(KEY), KEY, "left_anti").select(KEY, "row.*")
+        earliest = top_per_group(posts.where(F.col(KEY).isNotNull()), [KEY], [F.col("landed_on")])
+        new = earliest.join(self.read().select(KEY), KEY, "left_anti").withColumnRenamed("landed_on", "loaded_on")
         self._parts.replace(new, version=int(f"{through:%Y%m%d}"))

@@ -12,7 +12,6 @@ from corkboard.jobs import batch, compaction, daily, parity, validation
 from corkboard.jobs.merge import MergedPosts
 from corkboard.model import GEO, PIN, USER, PostTables
 from corkboard.operators import cleaning
-from corkboard.operators.decoding import decode_lines, decode_payloads
 from corkboard.operators.relational import scalar, stack
 from corkboard.session import in_parallel, run_folder
 from corkboard.sources.dataset import Dataset
@@ -106,6 +105,5 @@ def compact_topic_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_stream_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the landed files and the recorded streams alike, and compare them key by key."""
     data = Dataset(spark, data_dir)
-    from_files = PostTables.build(lambda kind: decode_lines(topic_lines(data.lines(), kind), kind))
-    from_streams = PostTables.build(lambda kind: decode_payloads(data.recorded(kind), kind))
+    from_files, from_streams = PostTables.build(data.landed), PostTables.build(data.streamed)
     return parity.compare_roads(cleaning.clean_all(from_files), cleaning.clean_all(from_streams))

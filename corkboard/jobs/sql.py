@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from corkboard.operators.sql import (
+    CLEAN_COLUMNS,
     GEOS,
     KINDS,
     NUMBER_FIELDS,
@@ -16,10 +17,10 @@ from corkboard.operators.sql import (
     json_number,
     keyed,
     landed,
-    streamed,
+    streamed_with_numbers,
     with_object,
 )
-from corkboard.plans import sql as answers
+from corkboard.plans.sql import analysis_report
 
 CLEAN_PIN = f"SELECT * FROM {cleaned('pin', 'topic_pin')}"
 CLEAN_GEO = f"SELECT * FROM {cleaned('geo', 'topic_geo')}"
@@ -27,19 +28,7 @@ CLEAN_USER = f"SELECT * FROM {cleaned('user', 'topic_user')}"
 
 BATCH_CLEAN_TOPICS = for_each_kind(lambda kind: f"SELECT '{kind}' AS topic, * FROM {cleaned(kind, landed(kind))}")
 
-BATCH_ANALYSIS_REPORT = f"""
-WITH {", ".join(f"topic_{kind} AS {landed(kind)}" for kind in KINDS)}
-SELECT question, country, age_group, coalesce(post_year, joining_year) AS answer_year, category,
-       coalesce(category_count, follower_count, number_users_joined) AS exact_value, median_follower_count
-FROM (
-    SELECT 1 AS question, * FROM ({answers.TOP_CATEGORY_BY_COUNTRY})
-    UNION ALL BY NAME SELECT 2 AS question, * FROM ({answers.TOP_CATEGORY_BY_YEAR})
-    UNION ALL BY NAME SELECT 3 AS question, * FROM ({answers.COUNTRY_OF_MOST_FOLLOWED})
-    UNION ALL BY NAME SELECT 4 AS question, * FROM ({answers.TOP_CATEGORY_BY_AGE_GROUP})
-    UNION ALL BY NAME SELECT 5 AS question, * FROM ({answers.MEDIAN_FOLLOWERS_BY_AGE_GROUP})
-    UNION ALL BY NAME SELECT 6 AS question, * FROM ({answers.USERS_JOINED_BY_YEAR})
-    UNION ALL BY NAME SELECT 7 AS question, * FROM ({answers.MEDIAN_FOLLOWERS_BY_JOINING_YEAR})
-    UNION ALL BY NAME SELECT 8 AS question, * FROM ({answers.MEDIAN_FOLLOWERS_BY_AGE_AND_YEAR}))"""
+BATCH_ANALYSIS_REPORT = analysis_report({kind: landed(kind) for kind in KINDS})
 
 _LANDED_KEYS = for_each_kind(
     lambda kind: f"SELECT '{kind}' AS topic, {RAW_KEYS[kind]} AS ind, landed_at::DATE AS landed_on FROM {landed(kind)}"
@@ -108,28 +97,17 @@ SELECT topic, partition_no, landed_at::DATE AS landed_on, count(DISTINCT file_na
        count(*) AS line_count, sum(strlen(line))::BIGINT AS line_bytes
 FROM topic_lines WHERE trim(line, ' ') <> '' GROUP BY ALL"""
 
-_STREAM_NUMBERS = {
-    "pin": "try_cast(downloaded AS BIGINT) AS downloaded",
-    "geo": "[try_cast(coordinates[1] AS DOUBLE), try_cast(coordinates[2] AS DOUBLE)] AS coordinates",
-    "user": "try_cast(age AS BIGINT) AS age",
-}
-_COMPARED = {
-    "pin": sorted(RAW_FIELDS["pin"]),
-    "geo": ["coordinates", "country", "timestamp"],
-    "user": ["age", "date_joined", "user_name"],
-}
-
 
 def _parity(kind: str) -> str:
-    unequal = ", ".join(f"""CASE WHEN b."{c}" IS DISTINCT FROM s."{c}" THEN '{c}' END""" for c in _COMPARED[kind])
+    compared = sorted(CLEAN_COLUMNS[kind])
+    unequal = ", ".join(f"""CASE WHEN b."{c}" IS DISTINCT FROM s."{c}" THEN '{c}' END""" for c in compared)
     return f"""
     SELECT '{kind}' AS topic, coalesce(b.ind, s.ind) AS ind,
            CASE WHEN s.ind IS NULL THEN 'batch_only' WHEN b.ind IS NULL THEN 'stream_only'
                 WHEN concat_ws(',', {unequal}) = '' THEN 'same' ELSE 'differs' END AS status,
            CASE WHEN status = 'differs' THEN concat_ws(',', {unequal}) END AS differing_columns
     FROM {keyed(cleaned(kind, landed(kind)))} b
-    FULL JOIN (SELECT * REPLACE ({_STREAM_NUMBERS[kind]}) FROM {keyed(cleaned(kind, streamed(kind)))}) s
-        ON b.ind = s.ind"""
+    FULL JOIN {keyed(cleaned(kind, streamed_with_numbers(kind)))} s ON b.ind = s.ind"""
 
 
 BATCH_STREAM_PARITY = for_each_kind(_parity)

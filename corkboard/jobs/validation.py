@@ -74,8 +74,12 @@ def _field_types(lines: DataFrame, kind: RecordKind) -> DataFrame:
         .groupBy("field_name", "type")
         .agg(F.count("type").alias("lines"))
         .groupBy("field_name")
-        .agg(F.min("type").alias("lowest"), F.max("type").alias("highest"), F.count("type").alias("types"),
-             F.sum("lines").alias("filled_lines"))
+        .agg(
+            F.min("type").alias("lowest"),
+            F.max("type").alias("highest"),
+            F.count("type").alias("types"),
+            F.sum("lines").alias("filled_lines"),
+        )
     )
     all_numbers = (F.col("types") == 2) & (F.col("lowest") == "bigint") & (F.col("highest") == "double")
     declared = [F.when(F.col("field_name") == field.name, field.dataType.simpleString()) for field in kind.schema]

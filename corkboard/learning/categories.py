@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.text import tags, words
 from corkboard.model import KEY
+from corkboard.session import cached
 
+TEXT_COLUMNS = ("title", "description", "tag_list")
 FEATURES = 2**15
+SMOOTHING = 0.1
 
 
 def _terms() -> Column:
@@ -27,13 +30,15 @@ def _terms() -> Column:
 
 def train_category_model(pin: DataFrame, model_path: str, features: int = FEATURES) -> None:
     """Learn from the cleaned posts that have a category, and store the model at the new path ``model_path``."""
-    examples = pin.where(F.col("category").isNotNull()).select("category", _terms())
     stages = [
         StringIndexer(inputCol="category", outputCol="label"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
-        NaiveBayes(smoothing=0.1),
+        NaiveBayes(smoothing=SMOOTHING),
     ]
-    Pipeline(stages=stages).fit(examples).save(model_path)
+    with cached(pin.where(F.col("category").isNotNull()).select("category", *TEXT_COLUMNS)) as examples:
+        if examples.isEmpty():
+            raise ValueError("No post has a category to learn from.")
+        Pipeline(stages=stages).fit(examples.select("category", _terms())).save(model_path)
 
 
 def predict_categories(pin: DataFrame, model_path: str) -> DataFrame:
@@ -46,3 +51,27 @@ def predict_categories(pin: DataFrame, model_path: str) -> DataFrame:
         F.lit(list(indexer.labelsArray[0]))[F.col("prediction").cast("int")].alias("predicted_category"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
+
+
+def prediction_quality(predictions: DataFrame) -> DataFrame:
+    """Precision and recall per category, over the predictions for posts that have a category of their own."""
+    outcomes = predictions.dropna(subset=["category"]).groupBy("category", "predicted_category").count()
+    # Each outcome bears on two categories: the post's own (role 0) and the predicted one (role 1).
+    roles = outcomes.select(
+        F.posexplode(F.array("category", "predicted_category")).alias("role", "name"),
+        (F.col("category") == F.col("predicted_category")).alias("right"),
+        "count",
+    )
+
+    def posts_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    own = F.col("role") == 0
+    counts = roles.groupBy(F.col("name").alias("category")).agg(
+        posts_where(own).alias("posts"),
+        posts_where(~own).alias("predicted"),
+        posts_where(own & F.col("right")).alias("correct"),
+    )
+    return counts.withColumns(
+        {"precision": F.try_divide("correct", "predicted"), "recall": F.try_divide("correct", "posts")}
+    )

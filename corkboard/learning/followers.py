@@ -3,38 +3,35 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.numbers import AGE_GROUPS, UNKNOWN_AGE
-from corkboard.model import KEY
 from corkboard.plans.dimensions import age_group, joining_year
 
 BASE_YEAR = 2015
 
 
-def follower_regression(pin: DataFrame, user: DataFrame) -> DataFrame:
+def follower_regression(posts: DataFrame) -> DataFrame:
     """Least-squares coefficients of ln(1 + followers), relative to the youngest group joining in ``BASE_YEAR``.
 
     Posts of one age group and year share their terms, so one pass sums them up into the normal
     equations: five rows of six numbers. If several fits are equally good, the smallest is returned.
     """
-    uploaders = user.select(KEY, age_group(user), joining_year())
-    known = uploaders.where((F.col("age_group") != UNKNOWN_AGE) & F.col("joining_year").isNotNull())
     cells = (
-        pin.where(F.col("follower_count") >= 0)
-        .join(known, KEY)
-        .groupBy("age_group", "joining_year")
+        posts.where((F.col("follower_count") >= 0) & F.col("date_joined").isNotNull())
+        .where(age_group(posts) != UNKNOWN_AGE)
+        .groupBy(age_group(posts), joining_year())
         .agg(F.count("*").alias("posts"), F.sum(F.log1p("follower_count")).alias("response"))
     )
     terms = {"intercept": F.lit(1.0), "joining_year": (F.col("joining_year") - BASE_YEAR).cast("double")}
     terms |= {label: (F.col("age_group") == label).cast("double") for label in list(AGE_GROUPS)[1:]}
     weighted = [*(term * F.col("posts") for term in terms.values()), F.col("response")]
     equations = F.array(*[F.array(*[F.sum(term * other) for other in weighted]) for term in terms.values()])
-    posts, sums = cells.agg(F.coalesce(F.sum("posts"), F.lit(0)), equations).first()
+    kept, sums = cells.agg(F.coalesce(F.sum("posts"), F.lit(0)), equations).first()
 
-    system = np.array(sums, dtype=float) if posts else np.zeros((len(terms), len(weighted)))
+    system = np.array(sums, dtype=float) if kept else np.zeros((len(terms), len(weighted)))
     coefficients = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-14)[0]
-    fitted = [F.struct(F.lit(t).alias("term"), F.lit(float(c)).alias("coefficient")) for t, c in zip(terms, coefficients)]
-    one_row = pin.sparkSession.range(1, numPartitions=1)
-    return one_row.select(F.inline(F.array(*fitted)), F.lit(posts).cast("bigint").alias("posts"))
+    fit = pa.table({"term": list(terms), "coefficient": coefficients, "posts": [kept] * len(terms)})
+    return posts.sparkSession.createDataFrame(fit)

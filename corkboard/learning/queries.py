@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corkboard.learning import categories, followers, recommendations, regions
-from corkboard.model import GEO, PIN, USER
+from corkboard.model import PIN
 from corkboard.operators.cleaning import clean_values
+from corkboard.plans.reposts import with_reposted
 from corkboard.session import run_folder
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.stored import StoredTable
@@ -15,28 +16,38 @@ from corkboard.sources.stored import StoredTable
 def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located post with the nearest of twenty learned regions."""
     centres = StoredTable(spark, run_folder(spark, "region-centres"))
-    return regions.cluster_locations(Dataset(spark, data_dir).cleaned(GEO, "coordinates"), centres)
+    return regions.cluster_locations(Dataset(spark, data_dir).posts("coordinates"), centres)
 
 
 def predict_post_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for each database post that is not in the history, learned from the history."""
     data = Dataset(spark, data_dir)
-    columns = ("category", "title", "description", "tag_list")
+    columns = ("category", *categories.TEXT_COLUMNS)
     model_path = run_folder(spark, "category-model")
-    categories.train_category_model(data.cleaned(PIN, *columns), model_path)
+    categories.train_category_model(data.posts(*columns), model_path)
     unseen = data.source(PIN).join(data.archive(PIN).select(PIN.key).distinct(), PIN.key, "left_anti")
     return categories.predict_categories(clean_values(unseen, PIN, columns), model_path)
 
 
+def category_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the suggested categories can be trusted: precision and recall on posts that the model never saw."""
+    return categories.prediction_quality(predict_post_category(spark, data_dir))
+
+
 def follower_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate effects of age group and joining year on follower counts."""
-    data = Dataset(spark, data_dir)
-    return followers.follower_regression(data.cleaned(PIN, "follower_count"), data.cleaned(USER, "age", "date_joined"))
+    return followers.follower_regression(Dataset(spark, data_dir).posts("follower_count", "age", "date_joined"))
 
 
 def learned_profile_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every poster, the ten other profiles that they are likeliest to repost, and the interest behind each."""
-    pin = Dataset(spark, data_dir).cleaned(PIN, "poster_name", "category", "tag_list", "image_src")
-    evidence = recommendations.gather_evidence(pin)
+    pin = Dataset(spark, data_dir).posts("poster_name", "category", "tag_list", "image_src")
+    evidence = recommendations.gather_evidence(with_reposted(pin))
     model = StoredTable(spark, run_folder(spark, "profile-appeal")).replace(recommendations.learn_appeal(evidence))
     return recommendations.recommend_profiles(evidence, model)
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many later reposts the learned recommendations foresee, beside a plain list of the most reposted."""
+    pin = Dataset(spark, data_dir).posts("poster_name", "category", "tag_list", "image_src")
+    return recommendations.held_out_hit_rate(pin)

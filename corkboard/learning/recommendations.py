@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import tags
+from corkboard.model import KEY
 from corkboard.operators.relational import most_first, scalar, top_per_group
 from corkboard.operators.skew import join_spread
 from corkboard.plans.reposts import with_reposted
@@ -33,11 +34,11 @@ EVERYTHING = "all"
 WEIGHT_STEPS = 5
 
 
-def gather_evidence(pin: DataFrame) -> DataFrame:
+def gather_evidence(posts: DataFrame) -> DataFrame:
     """Per ``interest`` and ``profile``: its own ``posts`` and the ``reposts`` that others made of it."""
     general = F.array(F.lit(EVERYTHING), F.concat(F.lit("category:"), F.col("category")))
     tagged = F.transform(tags(F.coalesce("tag_list", F.lit(""))), lambda tag: F.concat(F.lit("tag:"), tag))
-    interests = with_reposted(pin).withColumn("interest", F.explode(F.concat(general, tagged)))
+    interests = posts.withColumn("interest", F.explode(F.concat(general, tagged)))
     roles = interests.select("interest", F.posexplode(F.array("poster_name", "reposted")).alias("role", "profile"))
     return materialize(
         roles.dropna()
@@ -108,3 +109,29 @@ def recommend_profiles(evidence: DataFrame, model: DataFrame, count: int = 10) -
         (F.col("best.pull") / F.col("posts")).alias("score"),
         F.col("best.interest").alias("because_of"),
     )
+
+
+def held_out_hit_rate(pin: DataFrame, count: int = 10, training_share: float = 0.8) -> DataFrame:
+    """Learn from the earlier posts, and count how many of the later reposts were of a recommended profile.
+
+    Keys rise with time, so they divide earlier from later. Only posters who had posted before can have
+    recommendations. The yardstick recommends the ``most_reposted`` profiles to everyone.
+    """
+    last_key = scalar(pin, F.percentile_approx(KEY, training_share))
+    posts = materialize(with_reposted(pin))
+    evidence = gather_evidence(posts.where(F.col(KEY) <= last_key))
+    general = evidence.where(F.col("interest") == EVERYTHING)
+    known_posters = general.where(F.col("posts") > 0).select(F.col("profile").alias("poster_name"))
+    learned = recommend_profiles(evidence, learn_appeal(evidence, count), count)
+    picks = learned.groupBy("poster_name").agg(F.collect_list("recommended_poster").alias("picks"))
+    famous = [row.profile for row in general.orderBy(*most_first("reposts", "profile")).take(count)]
+
+    later = posts.where((F.col(KEY) > last_key) & F.col("reposted").isNotNull())
+    links = later.select("poster_name", "reposted").distinct().join(known_posters, "poster_name")
+    hits = links.join(picks, "poster_name", "left").agg(
+        F.count("*").alias("links"),
+        F.count_if(F.array_contains("picks", F.col("reposted"))).alias("learned"),
+        F.count_if(F.col("reposted").isin(famous)).alias("most_reposted"),
+    )
+    methods = hits.unpivot("links", ["learned", "most_reposted"], "method", "hits")
+    return methods.select("method", "links", "hits", F.try_divide("hits", "links").alias("hit_rate"))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.numbers import on_the_map
 from corkboard.model import KEY
+from corkboard.operators.relational import scalar
 from corkboard.session import materialize
 from corkboard.sources.stored import StoredTable
 
@@ -20,18 +22,18 @@ GRID_RESOLUTION = 64
 Centres = list[tuple[float, float]]
 
 
-def _nearest(centres: Centres) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and that centre's ``cluster_id``."""
-    options = []
-    for number, (latitude, longitude) in enumerate(centres):
-        north, east = F.col("latitude") - latitude, F.col("longitude") - longitude
-        options.append(F.struct((north * north + east * east).alias("distance"), F.lit(number).alias("cluster_id")))
-    return F.array_min(F.array(*options))
+def _with_nearest(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add the ``cluster_id`` of each point's nearest centre, and the squared ``distance`` to it."""
+    offsets = [(F.col("latitude") - latitude, F.col("longitude") - longitude) for latitude, longitude in centres]
+    measured = points.withColumn("distances", F.array(*[north * north + east * east for north, east in offsets]))
+    least = F.array_min("distances")
+    cluster_id = (F.array_position("distances", least) - 1).cast("int")
+    return measured.select(*points.columns, cluster_id.alias("cluster_id"), least.alias("distance"))
 
 
 def _rough_centres(points: DataFrame, regions: int, seed: int) -> Centres:
     """Cluster the occupied cells of a fine grid, weighted by their posts, instead of every post."""
-    variance = points.agg(F.var_pop("latitude") + F.var_pop("longitude")).first()[0]
+    variance = scalar(points, F.var_pop("latitude") + F.var_pop("longitude"))
     if variance is None:
         return [(0.0, 0.0)]
     side = max(math.sqrt(variance) / GRID_RESOLUTION, 1e-12)
@@ -51,13 +53,12 @@ def learn_centres(points: DataFrame, regions: int = 20, tolerance: float = 0.005
     centres = _rough_centres(points, regions, seed)
     last_cost = math.inf
     while True:
-        assigned = points.select("latitude", "longitude", _nearest(centres).alias("nearest"))
-        clusters = assigned.groupBy("nearest.cluster_id").agg(
+        totals = _with_nearest(points, centres).groupBy("cluster_id")
+        clusters = totals.agg(
             F.count("*").alias("points"),
-            F.sum("nearest.distance").alias("cost"),
+            F.sum("distance").alias("cost"),
             F.struct(F.avg("latitude"), F.avg("longitude")).alias("mean"),
-        )
-        clusters = clusters.collect()
+        ).take(regions)
         cost = sum(cluster.cost for cluster in clusters)
         gain = sum(cluster.points * math.dist(cluster.mean, centres[cluster.cluster_id]) ** 2 for cluster in clusters)
         if gain <= tolerance * cost or cost >= last_cost:
@@ -71,11 +72,9 @@ def cluster_locations(geo: DataFrame, centre_table: StoredTable, regions: int =
     located = geo.where(on_the_map(coordinates))
     points = materialize(located.select(KEY, coordinates[0].alias("latitude"), coordinates[1].alias("longitude")))
     centres = learn_centres(points, regions)
-    described = F.array(
-        *[
-            F.struct(F.lit(n).alias("cluster_id"), F.lit(lat).alias("centre_latitude"), F.lit(lon).alias("centre_longitude"))
-            for n, (lat, lon) in enumerate(centres)
-        ]
-    )
-    centre_table.replace(geo.sparkSession.range(1, numPartitions=1).select(F.inline(described)))
-    return points.select(KEY, described[_nearest(centres)["cluster_id"]].alias("centre")).select(KEY, "centre.*")
+
+    axes = dict(zip(["centre_latitude", "centre_longitude"], map(list, zip(*centres))))
+    numbers = pa.array(range(len(centres)), pa.int32())
+    centre_table.replace(geo.sparkSession.createDataFrame(pa.table({"cluster_id": numbers} | axes)))
+    centre = [F.get(F.lit(degrees), "cluster_id").alias(name) for name, degrees in axes.items()]
+    return _with_nearest(points, centres).select(KEY, "cluster_id", *centre)

@@ -7,7 +7,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 DEFAULT_ACCOUNT = "acct01"
 
@@ -96,6 +106,19 @@ USER = RecordKind(
 
 KINDS = (PIN, GEO, USER)
 
+# One line of a topic file, with the place and the landing time of that file.
+LINE_SCHEMA = struct_of(
+    line_id=LongType(),
+    topic=StringType(),
+    partition_no=IntegerType(),
+    file_name=StringType(),
+    landed_at=TimestampType(),
+    line=StringType(),
+)
+
+# One record of a stream. Its data is a JSON record in UTF-8.
+STREAM_RECORD_SCHEMA = struct_of(sequence_number=LongType(), arrived_at=TimestampType(), data=BinaryType())
+
 
 class PostTables(NamedTuple):
     """One DataFrame for each kind of record, raw or cleaned."""

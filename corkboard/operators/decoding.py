@@ -1,4 +1,4 @@
-"""From topic lines and stream payloads to raw records."""
+"""From topic lines and stream payloads to raw records, and from database rows to what those carry."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from corkboard.functions.json_text import keep_number_spelling, whole_object
+from corkboard.functions.numbers import real_number
 from corkboard.functions.text import is_blank
+from corkboard.functions.times import time_text
 from corkboard.model import RecordKind
 
 
@@ -18,14 +20,18 @@ def _narrowed(schema: StructType, fields: Collection[str] | None) -> StructType:
 
 
 def decode_lines(
-    lines: DataFrame, kind: RecordKind, fields: Collection[str] | None = None, keep: Sequence[str] = ()
+    lines: DataFrame,
+    kind: RecordKind,
+    fields: Collection[str] | None = None,
+    keep: Sequence[str] = (),
+    non_finite: bool = False,
 ) -> DataFrame:
     """Read the ``line`` column with the declared schema, or with only ``fields`` of it.
 
     Blank lines are skipped, a line that is not a whole JSON object gives a row of nulls, and text
     in a number field is null. The columns in ``keep`` are passed through.
     """
-    record = whole_object(F.col("line"), _narrowed(kind.schema, fields))
+    record = whole_object(F.col("line"), _narrowed(kind.schema, fields), non_finite)
     return lines.where(~is_blank(F.col("line"))).select(*keep, record.alias("record")).select(*keep, "record.*")
 
 
@@ -43,3 +49,17 @@ def decode_payloads(
 ) -> DataFrame:
     """One raw record per payload: an integer key and text for the rest. A broken payload is all nulls."""
     return parse_payloads(stream, kind, fields).select(*keep, "record.*")
+
+
+def with_declared_numbers(raw: DataFrame, kind: RecordKind) -> DataFrame:
+    """Give the number fields that a stream keeps as text their declared types. Words become null."""
+    readers = {LongType(): lambda text: text.try_cast("bigint"), DoubleType(): real_number}
+    as_text = {name for name, data_type in raw.dtypes if data_type == "string"}
+    numbers = [field for field in kind.schema if field.name in as_text and field.dataType in readers]
+    return raw.withColumns({field.name: readers[field.dataType](F.col(field.name)) for field in numbers})
+
+
+def as_record(rows: DataFrame, kind: RecordKind) -> DataFrame:
+    """Database rows as the topics and streams carry them: uncleaned, with their time as ISO text."""
+    fields = [time_text(F.col(name)).alias(name) if name == kind.time_field else name for name in kind.schema.names]
+    return rows.select(*fields)

@@ -5,24 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.operators.relational import scalar
+from corkboard.operators.relational import stack
 from corkboard.operators.skew import ROWS_PER_LANE, join_spread
 from corkboard.session import cached, materialize
 
 
-def page_rank(
-    nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_lane: int = ROWS_PER_LANE
-) -> DataFrame:
-    """Add a ``score`` to each ``node``, given ``links`` of ``source``, ``target`` and ``weight``.
-
-    A node without links spreads its score over all nodes. So a score is a base, equal for all,
-    plus what flows in along links, and the base is whatever makes the scores add up to 1. Only the
-    inflow is a table, and it has no rows for unlinked nodes.
+def _walks(links: DataFrame, most_steps: int, damping: float, links_per_lane: int) -> DataFrame:
+    """The ``mass`` that reaches each ``node`` in 1, 2, ... ``steps`` along the links, if every node starts with 1.
 
     The links are shuffled once and stay in place. Those of a node with very many are dealt over
-    lanes, to each of which its score is sent.
+    lanes, to each of which its mass is sent.
     """
-    node_count = max(nodes.count(), 1)
     fan_out = materialize(
         links.groupBy("source")
         .agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
@@ -32,29 +25,44 @@ def page_rank(
         "source",
         F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
         "target",
-        (F.col("weight") / F.col("total")).alias("share"),
+        (damping * F.col("weight") / F.col("total")).alias("share"),
         F.lit(1).alias("target_lanes"),
     )
-    # An empty link to itself keeps a node that nobody links to among the senders.
+    # An empty link to itself hands each sender's number of lanes on to the next step.
     anchors = fan_out.select("source", F.lit(0), "source", F.lit(0.0), "lanes")
 
-    base = 1 / node_count
-    flows = fan_out.select(F.col("source").alias("node"), F.lit(0.0).alias("inflow"), "lanes")
-    with cached(materialize(shares.union(anchors)).repartition("source", "lane")) as routes:
-        for _ in range(iterations):
-            senders = flows.select(
-                F.col("node").alias("source"),
-                F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
-                (base + damping * F.col("inflow")).alias("score"),
-            )
-            flows = materialize(
-                routes.join(senders, ["source", "lane"])
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"), F.max("target_lanes").alias("lanes"))
-            )
-            base = (1 - damping * (scalar(flows, F.sum("inflow")) or 0.0)) / node_count
-    score = base + damping * F.coalesce("inflow", F.lit(0.0))
-    return nodes.join(flows, "node", "left").select(*nodes.columns, score.alias("score"))
+    sent = [F.col("node").alias("source"), F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "mass"]
+    received = [F.sum(F.col("share") * F.col("mass")).alias("mass"), F.max("target_lanes").alias("lanes")]
+    reached = fan_out.select(F.col("source").alias("node"), F.lit(1.0).alias("mass"), "lanes")
+    walks = []
+    by_lane = ["source", "lane"]
+    with cached(materialize(shares.union(anchors)).repartition(*by_lane).sortWithinPartitions(*by_lane)) as routes:
+        for steps in range(1, most_steps + 1):
+            moved = routes.join(reached.select(*sent).hint("merge"), by_lane)
+            reached = materialize(moved.groupBy(F.col("target").alias("node")).agg(*received))
+            walks.append(reached.select("node", F.lit(steps).alias("steps"), "mass"))
+    return stack(walks).where(F.col("mass") > 0)
+
+
+def page_rank(
+    nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
+    """Add a ``score`` to each ``node``, given ``links`` of ``source``, ``target`` and ``weight``.
+
+    A node without links spreads its score over all nodes. So each iteration gives every node the same
+    base, which is whatever makes the scores add up to 1, and later iterations carry that base along
+    the links. A score is then the last base plus what is left of each earlier one after its walk.
+    """
+    walks = _walks(links, iterations, damping, links_per_lane)
+    mass_after = dict(walks.groupBy("steps").agg(F.sum("mass")).take(iterations))
+    node_count = max(nodes.count(), 1)
+    bases: list[float] = []
+    for _ in range(iterations + 1):
+        carried = sum(base * mass_after.get(steps, 0.0) for steps, base in enumerate(bases, start=1))
+        bases.insert(0, (1 - carried) / node_count)
+    inflows = walks.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(bases), "steps")).alias("inflow"))
+    score = bases[0] + F.coalesce("inflow", F.lit(0.0))
+    return nodes.join(inflows, "node", "left").select(*nodes.columns, score.alias("score"))
 
 
 def connected_components(links: DataFrame, links_per_lane: int = ROWS_PER_LANE) -> DataFrame:
@@ -64,6 +72,7 @@ def connected_components(links: DataFrame, links_per_lane: int = ROWS_PER_LANE)
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which
     never add to the number of links and flatten even a long chain in a logarithmic number of steps.
     """
+
     def least_neighbours(ends: DataFrame, end: str, other: str) -> DataFrame:
         return ends.groupBy(end).agg(F.min(other).alias("least"), F.count("*").alias("degree"))
 

@@ -7,8 +7,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from corkboard.model import KEY
+from corkboard.operators.relational import top_per_group
 
 
 def thin_repeats(stream: DataFrame, keys: Sequence[str], ends_of: str | None = None) -> DataFrame:
@@ -33,7 +35,11 @@ def thin_repeats(stream: DataFrame, keys: Sequence[str], ends_of: str | None = N
 
 
 def one_per_key(records: DataFrame) -> DataFrame:
-    """Keep one whole row per key. Null keys count as one key. A stream remembers its keys for good."""
+    """Keep one whole row per key. Null keys count as one key. A stream remembers its keys for good.
+
+    Either way, repeats are dropped in the map tasks first. In batch that is a top-1 window, which
+    passes rows of text on untouched where ``dropDuplicates`` would copy them column by column.
+    """
     if records.isStreaming:
-        records = thin_repeats(records, [KEY])
-    return records.dropDuplicates([KEY])
+        return thin_repeats(records, [KEY]).dropDuplicates([KEY])
+    return top_per_group(records, [KEY], [F.col(KEY)])

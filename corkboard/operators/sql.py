@@ -14,6 +14,11 @@ RAW_FIELDS = {
     "geo": "country latitude longitude timestamp".split(),
     "user": "first_name last_name age date_joined".split(),
 }
+CLEAN_COLUMNS = {
+    "pin": RAW_FIELDS["pin"],
+    "geo": "country coordinates timestamp".split(),
+    "user": "user_name age date_joined".split(),
+}
 NUMBER_FIELDS = {"downloaded": "BIGINT", "age": "BIGINT", "latitude": "DOUBLE", "longitude": "DOUBLE"}
 
 PLAIN_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)"
@@ -80,7 +85,8 @@ def with_object(relation: str, text: str) -> str:
 
 def json_number(field: str, as_type: str) -> str:
     written_as = "'BIGINT', 'UBIGINT'" + (", 'DOUBLE'" if as_type == "DOUBLE" else "")
-    return f"CASE WHEN json_type(doc, '$.{field}') IN ({written_as}) THEN try_cast(doc ->> '$.{field}' AS {as_type}) END"
+    path = f"'$.{field}'"
+    return f"CASE WHEN json_type(doc, {path}) IN ({written_as}) THEN try_cast(doc ->> {path} AS {as_type}) END"
 
 
 def json_text(field: str) -> str:
@@ -93,7 +99,8 @@ def _decoded(kind: str, objects: str, typed: bool) -> str:
         f'{json_number(f, NUMBER_FIELDS[f]) if typed and f in NUMBER_FIELDS else json_text(f)} AS "{f}"'
         for f in RAW_FIELDS[kind]
     ]
-    return f"(SELECT *, {json_number(RAW_KEYS[kind], 'BIGINT')} AS {RAW_KEYS[kind]}, {', '.join(values)} FROM {objects})"
+    key = RAW_KEYS[kind]
+    return f"(SELECT *, {json_number(key, 'BIGINT')} AS {key}, {', '.join(values)} FROM {objects})"
 
 
 def landed(kind: str) -> str:
@@ -107,6 +114,17 @@ def streamed(kind: str) -> str:
     return _decoded(kind, with_object(f"stream_{kind}", "try(decode(data))"), typed=False)
 
 
+def streamed_with_numbers(kind: str) -> str:
+    """The raw records of a stream, with the text of its number fields read as numbers."""
+    numbers = [
+        rf"CASE WHEN regexp_full_match({f}, '[+-]?\d+') OR '{as_type}' = 'DOUBLE' AND regexp_matches({f}, '\d$')"
+        f" THEN try_cast({f} AS {as_type}) END AS {f}"
+        for f, as_type in NUMBER_FIELDS.items()
+        if f in RAW_FIELDS[kind]
+    ]
+    return f"(SELECT * REPLACE ({', '.join(numbers)}) FROM {streamed(kind)})"
+
+
 def stream_records(kind: str) -> str:
     """A stream's cleaned records that have a key, re-sends included."""
     return keyed(f"(SELECT {CLEAN_VALUES[kind]}, sequence_number, arrived_at FROM {streamed(kind)})")

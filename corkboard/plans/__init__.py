@@ -1,6 +1,6 @@
 """Analyses of the post history.
 
-The modules here take cleaned DataFrames with one row per key, wherever those came from, and
-:mod:`corkboard.plans.queries` runs them on a dataset folder. Cleaning leaves its tables partitioned
-by key, so joining them costs no further shuffle.
+Most take ``posts``: one row per key with the cleaned columns that the analysis needs, wherever those
+came from, be it the topic history, the stream tables or the wide table.
+:mod:`corkboard.plans.queries` runs them on a dataset folder.
 """

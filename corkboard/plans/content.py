@@ -9,33 +9,32 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.numbers import on_the_map
 from corkboard.functions.text import tags
-from corkboard.model import KEY
 from corkboard.operators.relational import most_first, top_per_group
 from corkboard.plans.dimensions import has_image
 from corkboard.session import materialize
 
 TAG_SHARDS = 32
 
-# A frequent-items sketch with this many counters overcounts by at most the number of items that it saw.
+# A frequent-items sketch overcounts by at most this factor times the items that it saw, divided by its counters.
 SKETCH_ERROR_FACTOR = 3.5
 
 
-def top_tags_by_category(pin: DataFrame, count: int = 10) -> DataFrame:
+def top_tags_by_category(posts: DataFrame, count: int = 10) -> DataFrame:
     """The tags that are on the most posts of each category."""
-    tagged = pin.select("category", F.explode(tags(F.col("tag_list"))).alias("tag"))
+    tagged = posts.select("category", F.explode(tags(F.col("tag_list"))).alias("tag"))
     counts = tagged.groupBy("category", "tag").agg(F.count("*").alias("posts"))
     top = top_per_group(counts, ["category"], most_first("posts", "tag"), count, rank_as="tag_rank")
     return top.select("category", "tag_rank", "tag", "posts")
 
 
-def frequent_tags(pin: DataFrame, share: float = 0.005, error: float = 0.001, counters: int = 4096) -> DataFrame:
+def frequent_tags(posts: DataFrame, share: float = 0.005, error: float = 0.001, counters: int = 4096) -> DataFrame:
     """The tags on at least ``share`` of all posts, overcounted by at most ``error`` times all posts.
 
     Each task keeps frequent-items sketches of fixed size, so the long tail of rare tags is never
     shuffled. Tags are sharded so that no single task merges all sketches. The same pass measures
     whether ``counters`` was enough for the error bound; if not, a second pass uses as many as it takes.
     """
-    tagged = pin.select(F.posexplode_outer(tags(F.col("tag_list"))).alias("place", "tag"))
+    tagged = posts.select(F.posexplode_outer(tags(F.col("tag_list"))).alias("place", "tag"))
     shards = materialize(
         tagged.groupBy(F.pmod(F.hash("tag"), F.lit(TAG_SHARDS))).agg(
             F.call_function("approx_top_k", "tag", F.lit(counters), F.lit(counters)).alias("heavy"),
@@ -46,17 +45,17 @@ def frequent_tags(pin: DataFrame, share: float = 0.005, error: float = 0.001, co
     total_posts, most_uses = shards.agg(F.sum("posts"), F.max("uses")).first()
     needed = math.ceil(SKETCH_ERROR_FACTOR * most_uses / (error * total_posts)) if total_posts else 0
     if needed > counters:
-        return frequent_tags(pin, share, error, needed)
+        return frequent_tags(posts, share, error, needed)
     total = F.lit(total_posts).cast("bigint")
     counted = shards.select(F.inline("heavy")).toDF("tag", "posts")
     is_frequent = F.col("tag").isNotNull() & (F.col("posts") / total >= share)
     return counted.where(is_frequent).withColumn("total_posts", total)
 
 
-def media_download_report(pin: DataFrame) -> DataFrame:
+def media_download_report(posts: DataFrame) -> DataFrame:
     """Per storage place and kind of media: how many posts were fetched, and how many have no image address."""
     fetched = F.count_if(F.col("downloaded").try_cast("bigint") == 1)
-    return pin.groupBy("save_location", "is_image_or_video").agg(
+    return posts.groupBy("save_location", "is_image_or_video").agg(
         F.count("*").alias("posts"),
         fetched.alias("downloaded_posts"),
         F.count_if(~has_image()).alias("missing_images"),
@@ -64,15 +63,11 @@ def media_download_report(pin: DataFrame) -> DataFrame:
     )
 
 
-def post_density_grid(pin: DataFrame, geo: DataFrame) -> DataFrame:
+def post_density_grid(posts: DataFrame) -> DataFrame:
     """Posts and the leading category in each one-degree cell of the map."""
     coordinates = F.col("coordinates")
-    cells = geo.where(on_the_map(coordinates)).select(
-        KEY,
-        F.floor(coordinates[0]).cast("int").alias("lat_cell"),
-        F.floor(coordinates[1]).cast("int").alias("lon_cell"),
-    )
-    counts = pin.join(cells, KEY).groupBy("lat_cell", "lon_cell", "category").agg(F.count("*").alias("posts"))
+    cell = [F.floor(coordinates[axis]).cast("int").alias(name) for axis, name in enumerate(["lat_cell", "lon_cell"])]
+    counts = posts.where(on_the_map(coordinates)).groupBy(*cell, "category").agg(F.count("*").alias("posts"))
     leader = F.min(F.when(F.col("category").isNotNull(), F.struct((-F.col("posts")).alias("fewer"), "category")))
     return counts.groupBy("lat_cell", "lon_cell").agg(
         F.sum("posts").alias("posts"),

@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from corkboard.functions import numbers
-from corkboard.functions.times import utc_year
+from corkboard.functions.times import utc_date, utc_year
 
 
 def post_year() -> Column:
     return utc_year(F.col("timestamp")).alias("post_year")
 
 
+def post_month() -> Column:
+    """The first day of the month in which the post was made."""
+    return F.trunc(utc_date(F.col("timestamp")), "month").alias("post_month")
+
+
 def joining_year() -> Column:
     return utc_year(F.col("date_joined")).alias("joining_year")
 
 
-def age_group(user: DataFrame) -> Column:
-    """The age group in a table of uploaders, whose ages are numbers if it came by batch and text if by stream."""
-    is_text = isinstance(user.schema["age"].dataType, StringType)
+def age_group(table: DataFrame) -> Column:
+    """The uploader's age group in ``table``, whose ages are numbers if it came by batch and text if by stream."""
+    is_text = isinstance(table.schema["age"].dataType, StringType)
     return numbers.age_group(numbers.whole_number(F.col("age")) if is_text else F.col("age")).alias("age_group")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.model import KEY
-from corkboard.plans.dimensions import has_poster, joining_year, post_year
+from corkboard.plans.dimensions import has_poster, joining_year, post_month, post_year
 
 # 2 ** 14 registers: at most 16 kB per sketch, and a standard error below 1%.
 SKETCH_PRECISION = 14
@@ -21,12 +21,11 @@ GRAINS = ("country_year", "country", "year", "all")
 FOLLOWER_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
 
 
-def poster_profiles(pin: DataFrame, geo: DataFrame) -> DataFrame:
+def poster_profiles(posts: DataFrame) -> DataFrame:
     """Each poster's activity, reach, main category and follower count at their latest dated post."""
     dated_count = F.col("timestamp").isNotNull() & F.col("follower_count").isNotNull()
     parts = (
-        pin.where(has_poster())
-        .join(geo, KEY)
+        posts.where(has_poster())
         .groupBy("poster_name", "category", "country")
         .agg(
             F.count("*").alias("posts"),
@@ -53,10 +52,25 @@ def poster_profiles(pin: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
-def joining_cohort_activity(pin: DataFrame, geo: DataFrame, user: DataFrame) -> DataFrame:
+def follower_growth(posts: DataFrame) -> DataFrame:
+    """Each poster's followers as of their last post of each month, and the gain since their previous such month.
+
+    ``monthly_gain`` spreads the gain over the months in between, so that rising profiles can be
+    compared however often they post. Posts without a time or a follower count say nothing here.
+    """
+    counted = posts.dropna(subset=["poster_name", "timestamp", "follower_count"])
+    last_count = F.max(F.struct("timestamp", KEY, "follower_count"))["follower_count"].alias("follower_count")
+    months = counted.groupBy("poster_name", post_month()).agg(F.count("*").alias("posts"), last_count)
+    history = Window.partitionBy("poster_name").orderBy("post_month")
+    gain = F.col("follower_count").cast("bigint") - F.lag("follower_count").over(history)
+    month_number = F.year("post_month") * 12 + F.month("post_month")
+    return months.withColumns({"gain": gain, "monthly_gain": gain / (month_number - F.lag(month_number).over(history))})
+
+
+def joining_cohort_activity(posts: DataFrame) -> DataFrame:
     """For the posters who first joined in each year: how many they are, and how many post in each year."""
-    posts = pin.where(has_poster()).join(geo, KEY).join(user, KEY).dropna(subset=["timestamp", "date_joined"])
-    poster_years = posts.groupBy("poster_name", post_year()).agg(
+    dated = posts.dropna(subset=["poster_name", "timestamp", "date_joined"])
+    poster_years = dated.groupBy("poster_name", post_year()).agg(
         F.count("*").alias("posts"), F.min(joining_year()).alias("joining_year")
     )
     poster = Window.partitionBy("poster_name")
@@ -73,14 +87,13 @@ def joining_cohort_activity(pin: DataFrame, geo: DataFrame, user: DataFrame) ->
     return sized.drop("newcomers").withColumn("active_share", F.col("active_posters") / F.col("cohort_posters"))
 
 
-def active_poster_sketches(pin: DataFrame, geo: DataFrame) -> DataFrame:
+def active_poster_sketches(posts: DataFrame) -> DataFrame:
     """Per country and year: the posts, and a HyperLogLog sketch of their posters.
 
     Names are hashed first, because a sketch would skip the empty name.
     """
-    sketch = F.hll_sketch_agg(F.xxhash64("poster_name"), SKETCH_PRECISION)
-    posts = pin.where(has_poster()).join(geo, KEY)
-    return posts.groupBy("country", post_year()).agg(F.count("*").alias("posts"), sketch.alias("sketch"))
+    sketch = F.hll_sketch_agg(F.xxhash64("poster_name"), SKETCH_PRECISION).alias("sketch")
+    return posts.where(has_poster()).groupBy("country", post_year()).agg(F.count("*").alias("posts"), sketch)
 
 
 def active_posters(sketches: DataFrame) -> DataFrame:
@@ -94,9 +107,9 @@ def active_posters(sketches: DataFrame) -> DataFrame:
     return merged.select("grain", "country", "post_year", "posts", "posters")
 
 
-def follower_quantiles_by_category(pin: DataFrame, accuracy: int = 2_000) -> DataFrame:
+def follower_quantiles_by_category(posts: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """The spread of follower counts per category. A quantile's rank is off by at most 1 / ``accuracy``."""
-    spread = pin.groupBy("category").agg(
+    spread = posts.groupBy("category").agg(
         F.count("follower_count").alias("value_count"),
         F.min("follower_count").alias("min_followers"),
         F.percentile_approx("follower_count", list(FOLLOWER_QUANTILES.values()), accuracy).alias("quantiles"),

@@ -14,52 +14,43 @@ from corkboard.sources.stored import StoredTable
 
 def top_category_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 1: the most popular category in each country."""
-    data = Dataset(spark, data_dir)
-    return questions.top_category_by_country(data.cleaned(PIN, "category"), data.cleaned(GEO, "country"))
+    return questions.top_category_by_country(Dataset(spark, data_dir).posts("category", "country"))
 
 
 def top_category_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2: the most popular category of each year, 2018 to 2022."""
-    data = Dataset(spark, data_dir)
-    return questions.top_category_by_year(data.cleaned(PIN, "category"), data.cleaned(GEO, "timestamp"))
+    return questions.top_category_by_year(Dataset(spark, data_dir).posts("category", "timestamp"))
 
 
 def category_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2 as worded: posts per category and year, 2018 to 2022."""
-    data = Dataset(spark, data_dir)
-    return questions.category_counts_by_year(data.cleaned(PIN, "category"), data.cleaned(GEO, "timestamp"))
+    return questions.category_counts_by_year(Dataset(spark, data_dir).posts("category", "timestamp"))
 
 
 def max_followers_by_country_poster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3, first step: peak followers per country and poster."""
-    data = Dataset(spark, data_dir)
-    pin = data.cleaned(PIN, "poster_name", "follower_count")
-    return questions.max_followers_by_country_poster(pin, data.cleaned(GEO, "country"))
+    posts = Dataset(spark, data_dir).posts("poster_name", "follower_count", "country")
+    return questions.max_followers_by_country_poster(posts)
 
 
 def top_poster_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3 as worded: the most followed poster of each country."""
-    data = Dataset(spark, data_dir)
-    pin = data.cleaned(PIN, "poster_name", "follower_count")
-    return questions.top_poster_by_country(pin, data.cleaned(GEO, "country"))
+    return questions.top_poster_by_country(Dataset(spark, data_dir).posts("poster_name", "follower_count", "country"))
 
 
 def country_of_most_followed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3, second step: the country of the most followed poster."""
-    data = Dataset(spark, data_dir)
-    return questions.country_of_most_followed(data.cleaned(PIN, "follower_count"), data.cleaned(GEO, "country"))
+    return questions.country_of_most_followed(Dataset(spark, data_dir).posts("follower_count", "country"))
 
 
 def top_category_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 4: the most popular category of each age group."""
-    data = Dataset(spark, data_dir)
-    return questions.top_category_by_age_group(data.cleaned(PIN, "category"), data.cleaned(USER, "age"))
+    return questions.top_category_by_age_group(Dataset(spark, data_dir).posts("category", "age"))
 
 
 def median_followers_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 5: median followers per age group."""
-    data = Dataset(spark, data_dir)
-    return questions.median_followers_by_age_group(data.cleaned(PIN, "follower_count"), data.cleaned(USER, "age"))
+    return questions.median_followers_by_age_group(Dataset(spark, data_dir).posts("follower_count", "age"))
 
 
 def users_joined_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,106 +60,97 @@ def users_joined_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_followers_by_joining_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 7: median followers per joining year."""
-    data = Dataset(spark, data_dir)
-    pin, user = data.cleaned(PIN, "follower_count"), data.cleaned(USER, "date_joined")
-    return questions.median_followers_by_joining_year(pin, user)
+    return questions.median_followers_by_joining_year(Dataset(spark, data_dir).posts("follower_count", "date_joined"))
 
 
 def exact_median_followers_2015_2020(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 7 as worded: exact median followers per joining year, 2015 to 2020."""
-    data = Dataset(spark, data_dir)
-    return questions.exact_median_followers(data.cleaned(PIN, "follower_count"), data.cleaned(USER, "date_joined"))
+    return questions.exact_median_followers(Dataset(spark, data_dir).posts("follower_count", "date_joined"))
 
 
 def median_followers_by_age_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 8: median followers per age group and joining year, 2015 to 2020."""
-    data = Dataset(spark, data_dir)
-    pin, user = data.cleaned(PIN, "follower_count"), data.cleaned(USER, "age", "date_joined")
-    return questions.median_followers_by_age_and_year(pin, user)
+    posts = Dataset(spark, data_dir).posts("follower_count", "age", "date_joined")
+    return questions.median_followers_by_age_and_year(posts)
 
 
 def top_categories_this_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's categories by popularity, beside last year's counts."""
-    data = Dataset(spark, data_dir)
-    return trends.top_categories_this_year(data.cleaned(PIN, "category"), data.cleaned(GEO, "timestamp"))
+    return trends.top_categories_this_year(Dataset(spark, data_dir).posts("category", "timestamp"))
 
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, share and change of each category, month by month."""
-    data = Dataset(spark, data_dir)
-    return trends.category_monthly_trend(data.cleaned(PIN, "category"), data.cleaned(GEO, "timestamp"))
+    return trends.category_monthly_trend(Dataset(spark, data_dir).posts("category", "timestamp"))
 
 
 def post_count_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post counts by country, category, year and age group with every subtotal, for dashboards."""
-    data = Dataset(spark, data_dir)
-    geo = data.cleaned(GEO, "country", "timestamp")
-    return trends.post_count_cube(data.cleaned(PIN, "category"), geo, data.cleaned(USER, "age"))
+    return trends.post_count_cube(Dataset(spark, data_dir).posts("category", "country", "timestamp", "age"))
 
 
 def poster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every poster: activity, reach, main category and latest followers."""
-    data = Dataset(spark, data_dir)
-    pin = data.cleaned(PIN, "poster_name", "category", "follower_count")
-    return posters.poster_profiles(pin, data.cleaned(GEO, "country", "timestamp"))
+    posts = Dataset(spark, data_dir).posts("poster_name", "category", "follower_count", "country", "timestamp")
+    return posters.poster_profiles(posts)
+
+
+def poster_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each poster's followers at the end of every month in which they posted, and the gain since the last."""
+    return posters.follower_growth(Dataset(spark, data_dir).posts("poster_name", "follower_count", "timestamp"))
 
 
 def joining_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each joining year's posters are active in each year."""
-    data = Dataset(spark, data_dir)
-    pin, geo = data.cleaned(PIN, "poster_name"), data.cleaned(GEO, "timestamp")
-    return posters.joining_cohort_activity(pin, geo, data.cleaned(USER, "date_joined"))
+    return posters.joining_cohort_activity(Dataset(spark, data_dir).posts("poster_name", "timestamp", "date_joined"))
 
 
 def approx_active_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posters per country and year and in total, estimated from stored sketches."""
-    data = Dataset(spark, data_dir)
-    pin, geo = data.cleaned(PIN, "poster_name"), data.cleaned(GEO, "country", "timestamp")
-    table = StoredTable(spark, run_folder(spark, "poster-sketches"))
-    return posters.active_posters(table.replace(posters.active_poster_sketches(pin, geo)))
+    sketches = posters.active_poster_sketches(Dataset(spark, data_dir).posts("poster_name", "country", "timestamp"))
+    return posters.active_posters(StoredTable(spark, run_folder(spark, "poster-sketches")).replace(sketches))
 
 
 def follower_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and upper percentiles of the follower counts in each category."""
-    return posters.follower_quantiles_by_category(Dataset(spark, data_dir).cleaned(PIN, "category", "follower_count"))
+    return posters.follower_quantiles_by_category(Dataset(spark, data_dir).posts("category", "follower_count"))
 
 
 def top_tags_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's ten most used tags."""
-    return content.top_tags_by_category(Dataset(spark, data_dir).cleaned(PIN, "category", "tag_list"))
+    return content.top_tags_by_category(Dataset(spark, data_dir).posts("category", "tag_list"))
 
 
 def frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags on at least one post in two hundred, with approximate counts."""
-    return content.frequent_tags(Dataset(spark, data_dir).cleaned(PIN, "tag_list"))
+    return content.frequent_tags(Dataset(spark, data_dir).posts("tag_list"))
 
 
 def media_download_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched and missing images per storage place and kind of media."""
-    pin = Dataset(spark, data_dir).cleaned(PIN, "save_location", "is_image_or_video", "image_src", "downloaded")
-    return content.media_download_report(pin)
+    posts = Dataset(spark, data_dir).posts("save_location", "is_image_or_video", "image_src", "downloaded")
+    return content.media_download_report(posts)
 
 
 def post_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and their leading category on a one-degree grid."""
-    data = Dataset(spark, data_dir)
-    return content.post_density_grid(data.cleaned(PIN, "category"), data.cleaned(GEO, "coordinates"))
+    return content.post_density_grid(Dataset(spark, data_dir).posts("category", "coordinates"))
 
 
 def reposted_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Images posted more than once, with their reach and first poster."""
     data = Dataset(spark, data_dir)
-    return reposts.reposted_images(data.cleaned(PIN, "image_src", "poster_name"), data.cleaned(GEO, "country"))
+    return reposts.reposted_images(data.posts("image_src", "poster_name"), data.cleaned(GEO, ["country"]))
 
 
 def poster_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of the posters, by who reposts whose images."""
-    return reposts.poster_influence_rank(Dataset(spark, data_dir).cleaned(PIN, "image_src", "poster_name"))
+    return reposts.poster_influence_rank(Dataset(spark, data_dir).posts("image_src", "poster_name"))
 
 
 def repost_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of posters that shared images tie together."""
-    return reposts.repost_communities(Dataset(spark, data_dir).cleaned(PIN, "image_src", "poster_name"))
+    return reposts.repost_communities(Dataset(spark, data_dir).posts("image_src", "poster_name"))
 
 
 def repeat_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,5 +176,4 @@ def follower_count_true_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def implausible_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose place, age or dates cannot be right."""
     data = Dataset(spark, data_dir)
-    geo, user = data.cleaned(GEO, "coordinates", "timestamp"), data.cleaned(USER, "age", "date_joined")
-    return quality.implausible_posts(geo, user)
+    return quality.implausible_posts(data.cleaned(GEO), data.cleaned(USER))

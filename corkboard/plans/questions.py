@@ -1,6 +1,7 @@
 """The eight standing questions about categories, followers and uploaders.
 
-Where a question's wording and its established answer differ, both readings are here.
+Questions 1 to 3 are about posts that have a location record, and the others about those that have an
+uploader record. Where a question's wording and its established answer differ, both readings are here.
 """
 
 from __future__ import annotations
@@ -9,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.model import KEY, PostTables
+from corkboard.operators.joining import posts_with
 from corkboard.operators.ordering import lower_median
 from corkboard.operators.relational import most_first, top_per_group
 from corkboard.plans.dimensions import age_group, has_poster, joining_year, post_year
+from corkboard.session import in_parallel, materialize
 
 # The years that the questions ask about, both ends included.
 POST_YEARS = (2018, 2022)
@@ -32,53 +35,51 @@ def leading_categories(counts: DataFrame) -> DataFrame:
     return top_per_group(counts, ["country"], [F.desc("category_count")], keep_ties=True)
 
 
-def top_category_by_country(pin: DataFrame, geo: DataFrame) -> DataFrame:
+def top_category_by_country(posts: DataFrame) -> DataFrame:
     """Question 1: the category with the most posts in each country."""
-    counts = pin.join(geo, KEY).groupBy("country", "category").agg(F.count("*").alias("category_count"))
-    return leading_categories(counts)
+    return leading_categories(posts.groupBy("country", "category").agg(F.count("*").alias("category_count")))
 
 
-def category_counts_by_year(pin: DataFrame, geo: DataFrame, years: Years = POST_YEARS) -> DataFrame:
+def category_counts_by_year(posts: DataFrame, years: Years = POST_YEARS) -> DataFrame:
     """Question 2 as worded: the posts of every category in each year."""
-    dated = geo.select(KEY, post_year()).where(F.col("post_year").between(*years))
-    return pin.join(dated, KEY).groupBy("post_year", "category").agg(F.count("*").alias("category_count"))
+    in_range = posts.where(post_year().between(*years))
+    return in_range.groupBy(post_year(), "category").agg(F.count("*").alias("category_count"))
 
 
-def top_category_by_year(pin: DataFrame, geo: DataFrame, years: Years = POST_YEARS) -> DataFrame:
+def top_category_by_year(posts: DataFrame, years: Years = POST_YEARS) -> DataFrame:
     """Question 2: the one category with the most posts in each year."""
-    counts = category_counts_by_year(pin, geo, years)
-    return top_per_group(counts, ["post_year"], most_first("category_count", "category"))
+    return top_per_group(category_counts_by_year(posts, years), ["post_year"], most_first("category_count", "category"))
 
 
-def max_followers_by_country_poster(pin: DataFrame, geo: DataFrame) -> DataFrame:
+def max_followers_by_country_poster(posts: DataFrame) -> DataFrame:
     """Question 3, first step: each poster's highest follower count in each country."""
-    return pin.join(geo, KEY).groupBy("country", "poster_name").agg(F.max("follower_count").alias("follower_count"))
+    return posts.groupBy("country", "poster_name").agg(F.max("follower_count").alias("follower_count"))
 
 
-def top_poster_by_country(pin: DataFrame, geo: DataFrame) -> DataFrame:
+def top_poster_by_country(posts: DataFrame) -> DataFrame:
     """Question 3 as worded: the named posters with the most followers in each country, ties included."""
-    peaks = max_followers_by_country_poster(pin.where(has_poster() & F.col("follower_count").isNotNull()), geo)
+    peaks = max_followers_by_country_poster(posts.where(has_poster() & F.col("follower_count").isNotNull()))
     return top_per_group(peaks, ["country"], [F.desc("follower_count")], keep_ties=True)
 
 
-def country_of_most_followed(pin: DataFrame, geo: DataFrame) -> DataFrame:
+def country_of_most_followed(posts: DataFrame) -> DataFrame:
     """Question 3, second step: the one country with the most followed poster.
 
     The greatest of the posters' maxima is the country's maximum, so the first step is not needed.
     """
-    peaks = pin.join(geo, KEY).groupBy("country").agg(F.max("follower_count").alias("follower_count"))
+    peaks = posts.groupBy("country").agg(F.max("follower_count").alias("follower_count"))
     return peaks.orderBy(*most_first("follower_count", "country")).limit(1)
 
 
-def top_category_by_age_group(pin: DataFrame, user: DataFrame) -> DataFrame:
+def top_category_by_age_group(posts: DataFrame) -> DataFrame:
     """Question 4: the one category with the most posts in each age group. Posts without one do not count."""
-    counts = pin.join(user, KEY).groupBy(age_group(user), "category").agg(F.count("category").alias("category_count"))
+    counts = posts.groupBy(age_group(posts), "category").agg(F.count("category").alias("category_count"))
     return top_per_group(counts, ["age_group"], most_first("category_count", "category"))
 
 
-def median_followers_by_age_group(pin: DataFrame, user: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+def median_followers_by_age_group(posts: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Question 5: the approximate median follower count of each age group's posts."""
-    return pin.join(user, KEY).groupBy(age_group(user)).agg(_median_followers(accuracy)).orderBy("age_group")
+    return posts.groupBy(age_group(posts)).agg(_median_followers(accuracy)).orderBy("age_group")
 
 
 def users_joined_by_year(user: DataFrame, years: Years = JOINING_YEARS) -> DataFrame:
@@ -86,42 +87,50 @@ def users_joined_by_year(user: DataFrame, years: Years = JOINING_YEARS) -> DataF
 
     There is a record per post, so a person counts once for each of their posts.
     """
-    joined = user.select(KEY, joining_year().alias("post_year")).where(F.col("post_year").between(*years))
-    return joined.groupBy("post_year").agg(F.count(KEY).alias("number_users_joined"))
+    in_range = user.where(joining_year().between(*years))
+    return in_range.groupBy(joining_year().alias("post_year")).agg(F.count(KEY).alias("number_users_joined"))
 
 
-def median_followers_by_joining_year(pin: DataFrame, user: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+def median_followers_by_joining_year(posts: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Question 7: the approximate median follower count for every joining year, unknown included."""
-    return pin.join(user, KEY).groupBy(joining_year()).agg(_median_followers(accuracy))
+    return posts.groupBy(joining_year()).agg(_median_followers(accuracy))
 
 
-def exact_median_followers(pin: DataFrame, user: DataFrame, years: Years = JOINING_YEARS) -> DataFrame:
+def exact_median_followers(posts: DataFrame, years: Years = JOINING_YEARS) -> DataFrame:
     """Question 7 as worded: the exact median for a range of joining years, which it calls ``post_year``."""
-    joined = user.select(KEY, joining_year().alias("post_year")).where(F.col("post_year").between(*years))
-    histogram = pin.join(joined, KEY).groupBy("post_year", "follower_count").agg(F.count("*").alias("posts"))
-    medians = lower_median(histogram, ["post_year"], "follower_count", "posts")
-    return medians.select("post_year", F.col("median").alias("median_follower_count"))
+    in_range = posts.where(joining_year().between(*years))
+    histogram = in_range.groupBy(joining_year(), "follower_count").agg(F.count("*").alias("posts"))
+    medians = lower_median(histogram, ["joining_year"], "follower_count", "posts")
+    return medians.select(F.col("joining_year").alias("post_year"), F.col("median").alias("median_follower_count"))
 
 
 def median_followers_by_age_and_year(
-    pin: DataFrame, user: DataFrame, years: Years = JOINING_YEARS, accuracy: int = MEDIAN_ACCURACY
+    posts: DataFrame, years: Years = JOINING_YEARS, accuracy: int = MEDIAN_ACCURACY
 ) -> DataFrame:
     """Question 8: the approximate median follower count by age group and joining year."""
-    joined = user.select(KEY, age_group(user), joining_year()).where(F.col("joining_year").between(*years))
-    medians = pin.join(joined, KEY).groupBy("age_group", "joining_year").agg(_median_followers(accuracy))
+    in_range = posts.where(joining_year().between(*years))
+    medians = in_range.groupBy(age_group(posts), joining_year()).agg(_median_followers(accuracy))
     return medians.orderBy("joining_year", "age_group")
 
 
 def answer_all(cleaned: PostTables) -> dict[int, DataFrame]:
-    """The established answers, by question number, each with its own columns."""
-    pin, geo, user = cleaned
+    """The established answers, by question number, each with its own columns.
+
+    Seven of them need a join. The two distinct joins are made here, once, and each answer is then
+    an aggregation over their few columns.
+    """
+    joins = [
+        posts_with(cleaned, "category", "follower_count", "country", "timestamp").drop(KEY),
+        posts_with(cleaned, "category", "follower_count", "age", "date_joined").drop(KEY),
+    ]
+    located, uploaded = in_parallel(cleaned.pin.sparkSession, materialize, joins)
     return {
-        1: top_category_by_country(pin, geo),
-        2: top_category_by_year(pin, geo),
-        3: country_of_most_followed(pin, geo),
-        4: top_category_by_age_group(pin, user),
-        5: median_followers_by_age_group(pin, user),
-        6: users_joined_by_year(user),
-        7: median_followers_by_joining_year(pin, user),
-        8: median_followers_by_age_and_year(pin, user),
+        1: top_category_by_country(located),
+        2: top_category_by_year(located),
+        3: country_of_most_followed(located),
+        4: top_category_by_age_group(uploaded),
+        5: median_followers_by_age_group(uploaded),
+        6: users_joined_by_year(cleaned.user),
+        7: median_followers_by_joining_year(uploaded),
+        8: median_followers_by_age_and_year(uploaded),
     }

@@ -72,6 +72,28 @@ MEDIAN_FOLLOWERS_BY_AGE_AND_YEAR = f"""
 SELECT age_group, joining_year, {_MEDIAN} FROM {_UPLOADED}
 WHERE joining_year BETWEEN 2015 AND 2020 GROUP BY ALL ORDER BY joining_year, age_group"""
 
+_ANSWERS = (
+    TOP_CATEGORY_BY_COUNTRY,
+    TOP_CATEGORY_BY_YEAR,
+    COUNTRY_OF_MOST_FOLLOWED,
+    TOP_CATEGORY_BY_AGE_GROUP,
+    MEDIAN_FOLLOWERS_BY_AGE_GROUP,
+    USERS_JOINED_BY_YEAR,
+    MEDIAN_FOLLOWERS_BY_JOINING_YEAR,
+    MEDIAN_FOLLOWERS_BY_AGE_AND_YEAR,
+)
+
+
+def analysis_report(raw_records: dict[str, str]) -> str:
+    """The eight answers in one report, over the given raw records of each kind in place of the history."""
+    numbered = [f"SELECT {number} AS question, * FROM ({answer})" for number, answer in enumerate(_ANSWERS, start=1)]
+    return f"""
+    WITH {", ".join(f"topic_{kind} AS {records}" for kind, records in raw_records.items())}
+    SELECT question, country, age_group, coalesce(post_year, joining_year) AS answer_year, category,
+           coalesce(category_count, follower_count, number_users_joined) AS exact_value, median_follower_count
+    FROM ({" UNION ALL BY NAME ".join(numbered)})"""
+
+
 TOP_CATEGORIES_THIS_YEAR = f"""
 WITH counts AS (SELECT post_year, category, count(*) AS posts FROM {_LOCATED} GROUP BY ALL)
 SELECT now.post_year, now.category, now.posts AS category_count, coalesce(earlier.posts, 0) AS previous_count,
@@ -108,6 +130,17 @@ SELECT poster_name, count(*) AS posts, count(DISTINCT country) AS countries,
            FILTER ("timestamp" IS NOT NULL AND follower_count IS NOT NULL) AS latest_followers
 FROM posts GROUP BY poster_name"""
 
+POSTER_FOLLOWER_GROWTH = f"""
+WITH months AS (
+    SELECT poster_name, date_trunc('month', "timestamp")::DATE AS post_month, count(*) AS posts,
+           last(follower_count ORDER BY "timestamp", ind) AS follower_count
+    FROM {_LOCATED}
+    WHERE poster_name IS NOT NULL AND "timestamp" IS NOT NULL AND follower_count IS NOT NULL GROUP BY ALL)
+SELECT now.*, now.follower_count::BIGINT - earlier.follower_count AS gain,
+       gain / date_diff('month', earlier.post_month, now.post_month) AS monthly_gain
+FROM months now
+ASOF LEFT JOIN months earlier ON earlier.poster_name = now.poster_name AND earlier.post_month < now.post_month"""
+
 JOINING_COHORT_ACTIVITY = f"""
 WITH posts AS (
     SELECT poster_name, post_year, min(joining_year) OVER (PARTITION BY poster_name) AS joining_year

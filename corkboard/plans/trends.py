@@ -9,27 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corkboard.functions.times import utc_date
-from corkboard.model import KEY
 from corkboard.operators.relational import scalar
-from corkboard.plans.dimensions import age_group, post_year
+from corkboard.plans.dimensions import age_group, post_month, post_year
 from corkboard.session import materialize
 
 
-def _timed_posts(pin: DataFrame, geo: DataFrame) -> DataFrame:
-    return pin.join(geo.where(F.col("timestamp").isNotNull()), KEY)
-
-
 def _in_period_before(count: str, period_number: Column) -> Column:
     """The category's count in the directly preceding period, which is 0 if that has no row."""
     preceding = Window.partitionBy("category").orderBy(period_number).rangeBetween(-1, -1)
     return F.coalesce(F.sum(count).over(preceding), F.lit(0))
 
 
-def top_categories_this_year(pin: DataFrame, geo: DataFrame) -> DataFrame:
+def top_categories_this_year(posts: DataFrame) -> DataFrame:
     """Rank the categories of the latest year that has a post, with the year before's count beside each."""
-    counts = _timed_posts(pin, geo).groupBy(post_year(), "category").agg(F.count("*").alias("category_count"))
-    counts = materialize(counts)
+    timed = posts.dropna(subset=["timestamp"])
+    counts = materialize(timed.groupBy(post_year(), "category").agg(F.count("*").alias("category_count")))
     this_year = scalar(counts, F.max("post_year"))
     return (
         counts.where(F.col("category").isNotNull())
@@ -39,10 +33,9 @@ def top_categories_this_year(pin: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
-def category_monthly_trend(pin: DataFrame, geo: DataFrame) -> DataFrame:
+def category_monthly_trend(posts: DataFrame) -> DataFrame:
     """Each category's posts per month, with its share of the month, its change and its running total."""
-    month = F.trunc(utc_date(F.col("timestamp")), "month").alias("post_month")
-    counts = _timed_posts(pin, geo).groupBy("category", month).agg(F.count("*").alias("posts"))
+    counts = posts.dropna(subset=["timestamp"]).groupBy("category", post_month()).agg(F.count("*").alias("posts"))
     month_number = F.year("post_month") * 12 + F.month("post_month")
     return counts.withColumns(
         {
@@ -53,14 +46,13 @@ def category_monthly_trend(pin: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
-def post_count_cube(pin: DataFrame, geo: DataFrame, user: DataFrame) -> DataFrame:
+def post_count_cube(posts: DataFrame) -> DataFrame:
     """Posts by country, category, year and age group, with all subtotals.
 
     ``rolled_up`` has a bit for each dimension that is summed over (8, 4, 2 and 1 in that order),
     which tells a subtotal from a real null.
     """
-    posts = pin.join(geo, KEY).join(user, KEY).select("country", "category", post_year(), age_group(user))
-    dimensions = posts.columns
-    finest = posts.groupBy(*dimensions).agg(F.count("*").alias("posts"))
+    dimensions = ["country", "category", "post_year", "age_group"]
+    finest = posts.groupBy("country", "category", post_year(), age_group(posts)).agg(F.count("*").alias("posts"))
     cube = finest.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("posts").alias("posts"))
     return cube.select("rolled_up", *dimensions, "posts")

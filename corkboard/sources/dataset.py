@@ -15,25 +15,18 @@ zoneless times as UTC.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from corkboard.model import PostTables, RecordKind, struct_of
+from corkboard.model import LINE_SCHEMA, STREAM_RECORD_SCHEMA, PostTables, RecordKind
 from corkboard.operators.cleaning import clean
+from corkboard.operators.decoding import decode_lines, decode_payloads
+from corkboard.operators.joining import columns_by_kind, join_records
 from corkboard.sources.files import literal_glob
-
-LINE_SCHEMA = struct_of(
-    line_id=LongType(),
-    topic=StringType(),
-    partition_no=IntegerType(),
-    file_name=StringType(),
-    landed_at=TimestampType(),
-    line=StringType(),
-)
-
-STREAM_RECORD_SCHEMA = struct_of(sequence_number=LongType(), arrived_at=TimestampType(), data=BinaryType())
+from corkboard.sources.topics import topic_lines
 
 
 @dataclass(frozen=True)
@@ -50,16 +43,28 @@ class Dataset:
         """A topic's raw history, with its repeats and unreadable records."""
         return self._read(f"topic_{kind.name}", kind.schema)
 
-    def cleaned(self, kind: RecordKind, *columns: str) -> DataFrame:
+    def cleaned(self, kind: RecordKind, columns: Sequence[str] | None = None) -> DataFrame:
         """A topic's cleaned history with each non-null key once: the key and ``columns``, or all of them."""
-        return clean(self.archive(kind), kind, columns or None, drop_null_keys=True)
+        return clean(self.archive(kind), kind, columns, drop_null_keys=True)
+
+    def posts(self, *columns: str) -> DataFrame:
+        """The key and the cleaned ``columns`` of every post in the history that has the records which hold them."""
+        return join_records(self.cleaned(kind, held) for kind, held in columns_by_kind(columns).items())
 
     def lines(self) -> DataFrame:
         return self._read("topic_lines", LINE_SCHEMA)
 
+    def landed(self, kind: RecordKind, fields: Sequence[str] | None = None) -> DataFrame:
+        """The raw records in the landed lines that the batch job reads: ``fields``, or all of them."""
+        return decode_lines(topic_lines(self.lines(), kind), kind, fields)
+
     def recorded(self, kind: RecordKind) -> DataFrame:
         return self._read(f"stream_{kind.name}", STREAM_RECORD_SCHEMA)
 
+    def streamed(self, kind: RecordKind, fields: Sequence[str] | None = None) -> DataFrame:
+        """The raw records in a recorded stream: ``fields``, or all of them."""
+        return decode_payloads(self.recorded(kind), kind, fields)
+
     def source(self, kind: RecordKind) -> DataFrame:
         return self._read(f"source_{kind.name}", kind.database_schema)
 

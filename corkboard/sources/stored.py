@@ -12,8 +12,10 @@ import uuid
 from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corkboard.operators.relational import scalar
 from corkboard.sources.files import Files, literal_glob
 
 SCHEMA_FILE = "_schema.json"
@@ -38,6 +40,10 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def superseded(self) -> list[str]:
+        """The folders of all complete versions but the latest, for whoever looks after the storage."""
+        return [folder for _, folder in sorted(self.versions().items())][:-1]
+
     def read(self) -> DataFrame:
         """The latest complete version."""
         versions = self.versions()
@@ -86,3 +92,11 @@ def read_table(spark: SparkSession, path: str, table_format: str = "parquet") ->
     """Load a table by format and path, whether a job of this library stored it or anything else did."""
     table = StoredTable(spark, path, table_format)
     return table.read() if table.exists() else spark.read.load(path, table_format)
+
+
+def read_settings(spark: SparkSession, path: str, table_format: str = "parquet") -> dict[str, str]:
+    """A stored table of one row as text options by column. It keeps credentials out of code and command lines."""
+    settings = scalar(read_table(spark, path, table_format), F.struct("*"))
+    if settings is None:
+        raise ValueError(f"The settings table at {path} is empty.")
+    return {name: str(value) for name, value in settings.asDict().items() if value is not None}

@@ -7,57 +7,107 @@ Kafka and Kinesis need their Spark connector on the class path.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.model import DEFAULT_ACCOUNT, RecordKind
-from corkboard.sources.dataset import STREAM_RECORD_SCHEMA
+from corkboard.functions.json_text import json_line
+from corkboard.model import DEFAULT_ACCOUNT, STREAM_RECORD_SCHEMA, RecordKind
+from corkboard.operators.decoding import as_record
 
 Streams = Callable[[RecordKind], DataFrame]
 
 _KAFKA_PARTITION_BITS = 16
 
 
-def folder_streams(spark: SparkSession, root: str, account: str = DEFAULT_ACCOUNT, **options: str) -> Streams:
-    """Streams that arrive as Parquet files anywhere below ``<root>/<stream name>/``."""
+def to_messages(rows: DataFrame, kind: RecordKind) -> DataFrame:
+    """Database rows as a ``key`` and a JSON ``value`` in bytes. The post key spreads them over a stream's shards."""
+    return as_record(rows, kind).select(
+        F.col(kind.key).cast("string").cast("binary").alias("key"),
+        json_line(F.struct("*")).cast("binary").alias("value"),
+    )
 
-    def read(kind: RecordKind) -> DataFrame:
-        reader = spark.readStream.schema(STREAM_RECORD_SCHEMA).options(recursiveFileLookup="true", **options)
-        return reader.parquet(f"{root}/{kind.stream_name(account)}")
 
-    return read
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka's columns as stream records. An offset is unique only together with its partition."""
+    return records.select(
+        (F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")).alias("sequence_number"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("value").alias("data"),
+    )
 
 
-def kafka_streams(spark: SparkSession, servers: str, account: str = DEFAULT_ACCOUNT, **options: str) -> Streams:
-    """Streams that are Kafka topics of the stream's name."""
+def from_kinesis(records: DataFrame) -> DataFrame:
+    """Kinesis's columns as stream records. Its sequence numbers are too long for 64 bits and are hashed."""
+    return records.select(
+        F.xxhash64("shardId", "sequenceNumber").alias("sequence_number"),
+        F.col("approximateArrivalTimestamp").alias("arrived_at"),
+        "data",
+    )
+
+
+@dataclass(frozen=True)
+class FolderStreams:
+    """Streams that arrive as Parquet files anywhere below ``<root>/<stream name>/``."""
+
+    spark: SparkSession
+    root: str
+    account: str = DEFAULT_ACCOUNT
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def folder(self, kind: RecordKind) -> str:
+        return f"{self.root}/{kind.stream_name(self.account)}"
 
-    def read(kind: RecordKind) -> DataFrame:
-        source = {"kafka.bootstrap.servers": servers, "subscribe": kind.stream_name(account)}
-        records = spark.readStream.load(format="kafka", **source | {"startingOffsets": "earliest"} | options)
-        return records.select(
-            (F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")).alias("sequence_number"),
-            F.col("timestamp").alias("arrived_at"),
+    def __call__(self, kind: RecordKind) -> DataFrame:
+        reader = self.spark.readStream.schema(STREAM_RECORD_SCHEMA).options(recursiveFileLookup="true", **self.options)
+        return reader.parquet(self.folder(kind))
+
+    def publish(self, kind: RecordKind, rows: DataFrame) -> None:
+        """Send database rows down a stream. They all arrive now."""
+        records = to_messages(rows, kind).select(
+            F.xxhash64(F.lit(uuid.uuid4().hex), F.monotonically_increasing_id()).alias("sequence_number"),
+            F.current_timestamp().alias("arrived_at"),
             F.col("value").alias("data"),
         )
+        records.write.parquet(self.folder(kind), "append")
+
 
-    return read
+@dataclass(frozen=True)
+class KafkaStreams:
+    """Streams that are Kafka topics of the stream's name."""
 
+    spark: SparkSession
+    servers: str
+    account: str = DEFAULT_ACCOUNT
+    options: Mapping[str, str] = field(default_factory=dict)
 
-def kinesis_streams(spark: SparkSession, region: str, account: str = DEFAULT_ACCOUNT, **options: str) -> Streams:
-    """Kinesis data streams. Their sequence numbers are too long for 64 bits and are hashed."""
+    def __call__(self, kind: RecordKind) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        reader = reader.options(subscribe=kind.stream_name(self.account), startingOffsets="earliest")
+        return from_kafka(reader.load(**self.options))
 
-    def read(kind: RecordKind) -> DataFrame:
-        source = {"region": region, "streamName": kind.stream_name(account)}
-        records = spark.readStream.load(format="kinesis", **source | {"initialPosition": "earliest"} | options)
-        return records.select(
-            F.xxhash64("shardId", "sequenceNumber").alias("sequence_number"),
-            F.col("approximateArrivalTimestamp").alias("arrived_at"),
-            "data",
-        )
+    def publish(self, kind: RecordKind, rows: DataFrame) -> None:
+        """Send database rows down a stream. A retried task may send some twice, which the readers allow for."""
+        writer = to_messages(rows, kind).write.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        writer.save(topic=kind.stream_name(self.account), **self.options)
+
+
+@dataclass(frozen=True)
+class KinesisStreams:
+    """Kinesis data streams. Credentials come from the cluster's role, or from ``options``."""
+
+    spark: SparkSession
+    region: str
+    account: str = DEFAULT_ACCOUNT
+    options: Mapping[str, str] = field(default_factory=dict)
 
-    return read
+    def __call__(self, kind: RecordKind) -> DataFrame:
+        reader = self.spark.readStream.format("kinesis")
+        reader = reader.options(streamName=kind.stream_name(self.account), initialPosition="earliest")
+        return from_kinesis(reader.load(region=self.region, **self.options))
 
 
-CONNECTORS = {"folder": folder_streams, "kafka": kafka_streams, "kinesis": kinesis_streams}
+CONNECTORS = {"folder": FolderStreams, "kafka": KafkaStreams, "kinesis": KinesisStreams}

@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.functions.times import time_text, utc_date
+from corkboard.functions.times import utc_date
 from corkboard.model import DEFAULT_ACCOUNT, KINDS, PostTables, RecordKind
-from corkboard.operators.decoding import decode_lines
+from corkboard.operators.decoding import as_record, decode_lines
 from corkboard.sources.files import Files, literal_glob
 
 # The one partition of each topic that the jobs read.
@@ -26,23 +26,35 @@ def topic_lines(lines: DataFrame, kind: RecordKind, account: str = DEFAULT_ACCOU
     return lines.where((F.col("topic") == kind.topic(account)) & (F.col("partition_no") == LIVE_PARTITION))
 
 
-def as_record(rows: DataFrame, kind: RecordKind) -> DataFrame:
-    """Database rows as the topics and streams carry them: uncleaned, with their time as ISO text."""
-    fields = [time_text(F.col(name)).alias(name) if name == kind.time_field else name for name in kind.schema.names]
-    return rows.select(*fields)
+def landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every topic and partition below ``root``, with the place and the time of its file."""
+    text = spark.read.text(
+        f"{literal_glob(root)}/topics/*/partition=*", lineSep="\n", pathGlobFilter=TOPIC_FILES, recursiveFileLookup=True
+    )
+    path, place = F.col("_metadata.file_path"), r".*/topics/([^/]+)/partition=(\d+)/"
+    return text.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.regexp_extract(path, place, 1).alias("topic"),
+        F.regexp_extract(path, place, 2).cast("int").alias("partition_no"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("line"),
+    )
 
 
 @dataclass(frozen=True)
 class TopicFolders:
     """One account's three topics below ``root``, which may be any URI that Spark can read.
 
-    With ``landed_by``, the topics are seen as they were at the end of that UTC date.
+    With ``landed_by``, the topics are seen as they were at the end of that UTC date. With
+    ``non_finite``, the words that :meth:`publish` writes for NaN and infinity are read as those.
     """
 
     spark: SparkSession
     root: str
     account: str = DEFAULT_ACCOUNT
     landed_by: date | None = None
+    non_finite: bool = False
 
     def folder(self, kind: RecordKind) -> str:
         return f"{self.root}/topics/{kind.topic(self.account)}/partition={LIVE_PARTITION}"
@@ -68,8 +80,12 @@ class TopicFolders:
         return lines.where(F.col("landed_on") <= self.landed_by) if self.landed_by else lines
 
     def read(self, kind: RecordKind) -> DataFrame:
-        """A topic's raw records, with the declared schema."""
-        return decode_lines(self.lines(kind), kind)
+        """A topic's JSON files as raw records, with the declared schema.
+
+        Each line is judged on its own. Spark's JSON file reader would take records out of an array,
+        or from a line that goes on with something else.
+        """
+        return decode_lines(self.lines(kind), kind, non_finite=self.non_finite)
 
     def read_all(self) -> PostTables:
         return PostTables.build(self.read)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from corkboard.model import DEFAULT_ACCOUNT, KEY, KINDS, RecordKind
+from corkboard.model import DEFAULT_ACCOUNT, KEY, KINDS, PostTables, RecordKind
 from corkboard.operators.cleaning import CLEAN_COLUMNS, clean
 from corkboard.operators.decoding import decode_payloads
 from corkboard.operators.repeats import thin_repeats
@@ -38,6 +38,11 @@ def start_ingest(
     return RunningJobs(jobs, until_consumed, state_partitions)
 
 
+def ingested_tables(tables: CatalogTables, account: str = DEFAULT_ACCOUNT) -> PostTables:
+    """What the three cleaning streams have stored so far."""
+    return PostTables.build(lambda kind: tables.read(kind.table_name(account)))
+
+
 def bounded_cleaning_job(streams: Streams, kind: RecordKind, folder: str, memory: str = "1 hour") -> StreamJob:
     """A cleaning stream that remembers a key for at least ``memory`` after its arrival, and not for ever.
 

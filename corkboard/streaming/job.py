@@ -12,10 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 _STATE = "spark.sql.streaming.stateStore"
 
 # What a query starts with unless the session says otherwise: state on disk rather than on the heap,
-# checkpoints that upload only what changed, and sessions that are merged before they are shuffled.
+# checkpoints that upload only what changed, one store per join partition instead of four, and
+# sessions that are merged before they are shuffled.
 STREAM_SETTINGS = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 

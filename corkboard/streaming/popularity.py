@@ -39,7 +39,7 @@ def hourly_popularity_job(streams: Streams, folder: str) -> StreamJob:
         pins.join(places, (F.col(KEY) == F.col("place_key")) & is_live)
         .select(KEY, "timestamp", "poster_name", "follower_count")
         .dropDuplicatesWithinWatermark([KEY])
-        .select(utc_hour(F.col("timestamp")).alias("window_start"), "poster_name", F.lit(1).alias("posts"), "follower_count")
+        .withColumns({"window_start": utc_hour(F.col("timestamp")), "posts": F.lit(1)})
     )
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -109,7 +109,8 @@ def recommendation_job(streams: Streams, history: DataFrame, folder: str, count:
     )
     posts = first_records(streams(PIN), PIN, ["category", "poster_name"])
     others = F.filter("profiles", lambda candidate: ~candidate["poster_name"].eqNullSafe(F.col("poster_name")))
-    picks = posts.join(shortlists, "category").select(KEY, F.posexplode(F.slice(others, 1, count)).alias("place", "pick"))
+    each_pick = F.posexplode(F.slice(others, 1, count)).alias("place", "pick")
+    picks = posts.join(shortlists, "category").select(KEY, each_pick)
     recommendations = picks.select(
         KEY,
         (F.col("place") + 1).alias("profile_rank"),

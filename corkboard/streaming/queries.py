@@ -11,12 +11,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.model import DEFAULT_ACCOUNT, GEO, KEY, KINDS, PIN, USER, RecordKind
+from corkboard.jobs.batch import stack_answers
+from corkboard.model import DEFAULT_ACCOUNT, GEO, KEY, KINDS, PIN, USER, PostTables, RecordKind
 from corkboard.operators.cleaning import CLEAN_COLUMNS, clean_values
 from corkboard.operators.relational import stack
+from corkboard.plans.questions import answer_all
 from corkboard.sources.dataset import Dataset
-from corkboard.streaming import answers, health, ingest, matching, popularity, sessions
+from corkboard.streaming import answers, health, ingest, matching, popularity, sessions, waits
+from corkboard.streaming.job import RunningJobs
 from corkboard.streaming.replay import Replay
+from corkboard.streaming.sinks import CatalogTables
 
 # When the recovery rehearsals interrupt their stream, unless they are given another instant.
 REHEARSAL_STOP = datetime(2023, 11, 10, tzinfo=UTC)
@@ -24,7 +28,7 @@ REHEARSAL_STOP = datetime(2023, 11, 10, tzinfo=UTC)
 
 def _cleaned_stream(spark: SparkSession, data_dir: str, kind: RecordKind, deliveries: int | None) -> DataFrame:
     replay = Replay(Dataset(spark, data_dir), [kind], deliveries)
-    return replay.play(ingest.cleaning_job(replay.streams, kind, replay.catalog_tables()))
+    return replay.play(ingest.cleaning_job(replay.streams, kind, CatalogTables.private(spark, replay.folder)))
 
 
 def stream_clean_pin(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
@@ -42,19 +46,23 @@ def stream_clean_user(spark: SparkSession, data_dir: str, deliveries: int | None
     return _cleaned_stream(spark, data_dir, USER, deliveries)
 
 
-def stream_ingest_all(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
-    """Run the three cleaning streams side by side, and count what each table holds in the end."""
+def _ingest_all(spark: SparkSession, data_dir: str, deliveries: int | None) -> tuple[PostTables, RunningJobs]:
     replay = Replay(Dataset(spark, data_dir), KINDS, deliveries)
-    tables = replay.catalog_tables()
+    tables = CatalogTables.private(spark, replay.folder)
     for _ in replay.deliveries():
-        running = ingest.start_ingest(replay.streams, tables, DEFAULT_ACCOUNT, True, replay.state_partitions)
-        running.await_termination()
+        run = ingest.start_ingest(replay.streams, tables, until_consumed=True, state_partitions=replay.state_partitions)
+        run.await_termination()
+    return ingest.ingested_tables(tables), run
+
+
+def stream_ingest_all(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+    """Run the three cleaning streams side by side, and count what each table holds in the end."""
+    stored, run = _ingest_all(spark, data_dir, deliveries)
 
     def summary(kind: RecordKind, query_name: str) -> DataFrame:
-        table = kind.table_name(DEFAULT_ACCOUNT)
         converted = F.col(kind.time_field or "follower_count")
-        return tables.read(table).select(
-            F.lit(table).alias("table_name"),
+        return stored.of(kind).select(
+            F.lit(kind.table_name(DEFAULT_ACCOUNT)).alias("table_name"),
             F.lit(query_name).alias("query_name"),
             F.count("*").alias("stored_rows"),
             F.count_if(F.col(KEY).isNull()).alias("keyless_rows"),
@@ -63,13 +71,19 @@ def stream_ingest_all(spark: SparkSession, data_dir: str, deliveries: int | None
             F.count_if(F.col(KEY).isNotNull() & converted.isNotNull()).alias("converted_rows"),
         )
 
-    return stack(summary(kind, query.name) for kind, query in zip(KINDS, running.queries))
+    return stack(summary(kind, query.name) for kind, query in zip(KINDS, run.queries))
+
+
+def stream_analysis_report(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+    """Answer all eight questions from the tables that the cleaning streams fill, in one report."""
+    stored, _ = _ingest_all(spark, data_dir, deliveries)
+    return stack_answers(answer_all(stored))
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = REHEARSAL_STOP) -> DataFrame:
     """Rehearse a restart of the location stream. ``run_no`` shows which of the two runs appended each row."""
     replay = Replay(Dataset(spark, data_dir), [GEO], [stop_at])
-    tables = replay.catalog_tables()
+    tables = CatalogTables.private(spark, replay.folder)
     for run_no in replay.deliveries():
         replay.consume(ingest.cleaning_job(replay.streams, GEO, tables, run_no=run_no))
     return tables.read(GEO.table_name(DEFAULT_ACCOUNT))
@@ -78,7 +92,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: dateti
 def stream_reset_and_replay(spark: SparkSession, data_dir: str, stop_at: datetime = REHEARSAL_STOP) -> DataFrame:
     """Rehearse starting the uploader stream over. ``load_no`` shows that nothing of the first load is left."""
     replay = Replay(Dataset(spark, data_dir), [USER], [stop_at])
-    tables, table = replay.catalog_tables(), USER.table_name(DEFAULT_ACCOUNT)
+    tables, table = CatalogTables.private(spark, replay.folder), USER.table_name(DEFAULT_ACCOUNT)
     for load_no in replay.deliveries():
         if load_no > 1:
             tables.reset(table)
@@ -174,3 +188,15 @@ def stream_posting_sessions(spark: SparkSession, data_dir: str, deliveries: int
     """Every poster's bursts of activity."""
     replay = Replay(Dataset(spark, data_dir), [PIN], deliveries)
     return replay.play(sessions.sessions_job(replay.closing_streams, replay.folder))
+
+
+def stream_open_sessions(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+    """Who is active when the recording ends: the sessions that the session job still holds open."""
+    replay = Replay(Dataset(spark, data_dir), [PIN], deliveries)
+    replay.play(sessions.sessions_job(replay.streams, replay.folder))
+    return sessions.open_sessions(spark, replay.folder)
+
+
+def stream_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late, how far apart and how long re-sent the records arrive, to choose the live jobs' time limits by."""
+    return waits.wait_profile(PostTables.build(Dataset(spark, data_dir).recorded))

@@ -9,14 +9,13 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.model import DEFAULT_ACCOUNT, RecordKind
+from corkboard.model import STREAM_RECORD_SCHEMA, RecordKind
 from corkboard.operators.relational import scalar, stack
 from corkboard.session import in_parallel, run_folder
-from corkboard.sources.dataset import STREAM_RECORD_SCHEMA, Dataset
+from corkboard.sources.dataset import Dataset
 from corkboard.sources.files import Files
-from corkboard.sources.streams import folder_streams
+from corkboard.sources.streams import FolderStreams
 from corkboard.streaming.job import RunningJobs, StreamJob
-from corkboard.streaming.sinks import CatalogTables
 
 # Compressed bytes of the recording that each core takes per micro-batch, and per state partition overall.
 DELIVERY_BYTES_PER_CORE = 128 * 2**20
@@ -37,6 +36,7 @@ class Replay:
     def __init__(self, data: Dataset, kinds: Sequence[RecordKind], deliveries: int | Sequence[datetime] | None = None):
         self._data, self._kinds, self._files = data, kinds, Files(data.spark)
         self.folder = run_folder(data.spark, "replay")
+        self._delivered = FolderStreams(data.spark, f"{self.folder}/delivered")
         cores = data.spark.sparkContext.defaultParallelism
         size = sum(self._files.size(data.path(f"stream_{kind.name}")) for kind in kinds)
         self.state_partitions = max(cores, size // BYTES_PER_STATE_PARTITION)
@@ -50,7 +50,7 @@ class Replay:
     def streams(self, kind: RecordKind) -> DataFrame:
         """The records delivered so far."""
         if self._cuts:
-            return folder_streams(self._data.spark, f"{self.folder}/delivered")(kind)
+            return self._delivered(kind)
         return self._data.as_stream(f"stream_{kind.name}", STREAM_RECORD_SCHEMA)
 
     def closing_streams(self, kind: RecordKind) -> DataFrame:
@@ -69,14 +69,14 @@ class Replay:
             for kind in self._kinds:
                 staged = f"{self.folder}/staged/{kind.name}/delivery={number}"
                 if self._files.exists(staged):
-                    self._files.move(staged, f"{self._delivered(kind)}/{number}")
+                    self._files.move(staged, f"{self._delivered.folder(kind)}/{number}")
             if number > len(self._cuts):
                 self._files.write_text(f"{self.folder}/signals/end", "end of input")
             yield number
 
     def consume(self, job: StreamJob) -> None:
         """Run ``job`` from its checkpoint until it has taken in all that has been delivered."""
-        RunningJobs([job], True, self.state_partitions).await_termination()
+        RunningJobs([job], until_consumed=True, state_partitions=self.state_partitions).await_termination()
 
     def play(self, job: StreamJob) -> DataFrame:
         """Feed the whole recording to ``job`` and return its result."""
@@ -84,13 +84,6 @@ class Replay:
             self.consume(job)
         return job.result()
 
-    def catalog_tables(self) -> CatalogTables:
-        """Tables in a database of this replay's own, so that it cannot touch the live ones of the same name."""
-        spark, database = self._data.spark, self.folder.rsplit("/", 1)[1].replace("-", "_")
-        location = self._files.qualified(f"{self.folder}/tables")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{location}}", location=location)
-        return CatalogTables(spark, location, f"{self.folder}/checkpoints", database=database)
-
     def _even_cuts(self, deliveries: int) -> list[int]:
         if deliveries <= 1:
             return []
@@ -102,7 +95,4 @@ class Replay:
         passed = F.filter(F.lit(self._cuts), lambda cut: cut <= F.unix_micros("arrived_at"))
         numbered = self._data.recorded(kind).withColumn("delivery", F.size(passed) + 1)
         numbered.write.partitionBy("delivery").parquet(f"{self.folder}/staged/{kind.name}")
-        self._files.make_folder(self._delivered(kind))
-
-    def _delivered(self, kind: RecordKind) -> str:
-        return f"{self.folder}/delivered/{kind.stream_name(DEFAULT_ACCOUNT)}"
+        self._files.make_folder(self._delivered.folder(kind))

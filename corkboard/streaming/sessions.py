@@ -52,8 +52,9 @@ def sessions_job(streams: Streams, folder: str) -> StreamJob:
     micro-batch reads just the time since the earliest session that it finishes began.
     """
     records = timed_records(streams(PIN), PIN, ["poster_name"]).where(has_poster())
-    bursts = records.groupBy("poster_name", F.session_window("arrived_at", f"{GAP_SECONDS} seconds"))
-    ended = bursts.agg(F.count("*").alias("records")).select("poster_name", *_bounds(F.col("session_window")), "records")
+    burst = F.session_window("arrived_at", f"{GAP_SECONDS} seconds")
+    counted = records.groupBy("poster_name", burst).agg(F.count("*").alias("records"))
+    ended = counted.select("poster_name", *_bounds(F.col("session_window")), "records")
     arrivals = records.select("poster_name", KEY, F.unix_micros("arrived_at").alias("micros"))
     log = LiveTable(records.sparkSession, f"{folder}/arrivals")
     table = LiveTable(records.sparkSession, f"{folder}/table")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,14 @@ class CatalogTables:
     table_format: str = "parquet"
     database: str | None = None
 
+    @classmethod
+    def private(cls, spark: SparkSession, folder: str) -> CatalogTables:
+        """Tables in a new database at ``folder``, so that a trial cannot touch the live ones of the same name."""
+        database = f"corkboard_{uuid.uuid4().hex[:12]}"
+        location = Files(spark).qualified(f"{folder}/tables")
+        spark.sql(f"CREATE DATABASE {database} LOCATION {{location}}", location=location)
+        return cls(spark, location, f"{folder}/checkpoints", database=database)
+
     def identifier(self, table: str) -> str:
         return ".".join("`" + name.replace("`", "``") + "`" for name in (self.database, table) if name)
 
@@ -110,7 +119,8 @@ class LiveTable:
         if folded:
             changes = self._merge(self._stored.read_versions(folded).unionByName(changes))
         self._stored.replace(changes, version=part)
-        self._stored.discard_own_versions({p for last in range(part - GRACE_BATCHES, part + 1) for p in self._parts(last)})
+        recent = range(part - GRACE_BATCHES, part + 1)
+        self._stored.discard_own_versions(keep={needed for last in recent for needed in self._parts(last)})
 
     def _span(self, part: int) -> int:
         """How many batches a part covers, ending with its own."""

@@ -15,6 +15,7 @@ from corkboard.operators.sql import (
     streamed,
     truncated,
 )
+from corkboard.plans.sql import analysis_report
 
 _TABLES = {kind: cleaned(kind, streamed(kind)) for kind in KINDS}
 _PINS, _GEOS, _USERS = (keyed(_TABLES[kind]) for kind in KINDS)
@@ -33,9 +34,15 @@ STREAM_INGEST_ALL = for_each_kind(
     FROM {_TABLES[kind]}"""
 )
 
+_USERS_WITH_AGES = f"(SELECT * REPLACE ({truncated('age', 'BIGINT')} AS age) FROM {streamed('user')})"
+
+STREAM_ANALYSIS_REPORT = analysis_report({"pin": streamed("pin"), "geo": streamed("geo"), "user": _USERS_WITH_AGES})
+
+_RUN_NO = "CASE WHEN arrived_at < TIMESTAMP '2023-11-10' THEN 1 ELSE 2 END AS run_no"
+
 STREAM_RESUME_AFTER_STOP = f"""
 WITH earliest AS (SELECT DISTINCT ON (ind) * FROM {streamed("geo")} ORDER BY arrived_at)
-SELECT * FROM {cleaned("geo", "earliest", "CASE WHEN arrived_at < TIMESTAMP '2023-11-10' THEN 1 ELSE 2 END AS run_no")}"""
+SELECT * FROM {cleaned("geo", "earliest", _RUN_NO)}"""
 
 STREAM_RESET_AND_REPLAY = f"SELECT *, 2 AS load_no FROM {_TABLES['user']}"
 
@@ -141,10 +148,40 @@ GROUP BY category"""
 STREAM_POSTING_SESSIONS = f"""
 WITH marked AS (
     SELECT poster_name, ind, arrived_at,
-           arrived_at > lag(arrived_at) OVER (PARTITION BY poster_name ORDER BY arrived_at) + INTERVAL 30 MINUTE AS opens
+           lag(arrived_at) OVER (PARTITION BY poster_name ORDER BY arrived_at) AS last_seen,
+           arrived_at > last_seen + INTERVAL 30 MINUTE AS opens
     FROM {_PIN_RECORDS} WHERE poster_name IS NOT NULL),
 numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY poster_name ORDER BY arrived_at) AS session_no FROM marked)
 SELECT poster_name, min(arrived_at) AS session_start, max(arrived_at) AS session_end,
        count(*) AS records, count(DISTINCT ind) AS posts
 FROM numbered GROUP BY poster_name, session_no"""
+
+# A session is ended once the watermark, which trails the last arrival by ten minutes, has passed its gap.
+STREAM_OPEN_SESSIONS = f"""
+SELECT * EXCLUDE (posts) FROM ({STREAM_POSTING_SESSIONS})
+WHERE session_end + INTERVAL 40 MINUTE > (SELECT date_trunc('millisecond', max(arrived_at)) FROM stream_pin)"""
+
+_ARRIVALS = for_each_kind(
+    lambda kind: f"""
+    SELECT ind, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival, count(*) AS copies
+    FROM {stream_records(kind)} GROUP BY ind"""
+)
+
+STREAM_WAIT_PROFILE = f"""
+WITH arrivals AS ({_ARRIVALS}),
+waits AS (
+    SELECT 'posting_lag' AS measure, min(epoch_us(arrived_at) - epoch_us("timestamp")) AS micros
+    FROM {_GEO_RECORDS} WHERE "timestamp" IS NOT NULL GROUP BY ind
+    UNION ALL
+    SELECT 'assembly_wait', epoch_us(max(first_arrival)) - epoch_us(min(first_arrival))
+    FROM arrivals GROUP BY ind HAVING count(*) = 3
+    UNION ALL
+    SELECT 'resend_span', max(epoch_us(last_arrival) - epoch_us(first_arrival))
+    FROM arrivals WHERE copies > 1 GROUP BY ind)
+SELECT measure, within_minutes, count(*) AS key_count,
+       sum(count(*)) OVER (PARTITION BY measure ORDER BY within_minutes NULLS LAST)
+           / sum(count(*)) OVER (PARTITION BY measure) AS covered_share
+FROM waits ASOF LEFT JOIN (SELECT unnest([1, 10, 30, 60, 120, 360, 1440]) AS within_minutes)
+    ON micros <= within_minutes::BIGINT * 60000000
+GROUP BY measure, within_minutes"""
