@@ -15,6 +15,7 @@ from corkboard.sources.stored import StoredTable
 from corkboard.sources.streams import FolderStreams
 from corkboard.sources.topics import TopicFolders
 from corkboard.streaming.ingest import ingested_tables, start_ingest
+from corkboard.streaming.job import state_partitions_for
 from corkboard.streaming.sinks import CatalogTables
 
 
@@ -35,11 +36,11 @@ def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_stream_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send random draws from the database down the three streams, and show the tables that they end up in."""
-    folder = run_folder(spark, "stream-sample")
+    data, folder = Dataset(spark, data_dir), run_folder(spark, "stream-sample")
     streams, tables = FolderStreams(spark, f"{folder}/streams"), CatalogTables.private(spark, folder)
-    sampling.replay_sample(Dataset(spark, data_dir).database(), [streams])
-    cores = spark.sparkContext.defaultParallelism
-    start_ingest(streams, tables, until_consumed=True, state_partitions=cores).await_termination()
+    sampling.replay_sample(data.database(), [streams])
+    partitions = state_partitions_for(spark, data.size("source_pin"))
+    start_ingest(streams, tables, until_consumed=True, state_partitions=partitions).await_termination()
     return stack_topics(ingested_tables(tables))
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
 from dataclasses import replace
 from datetime import date, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def run_daily(
             return clean_topics(landed, _folder(output, run_date), table_format)
         except Exception:
             log.exception("Attempt %d for %s failed; trying again in %s.", attempt, run_date, retry_delay)
-            time.sleep(retry_delay.total_seconds())
+            sleep(retry_delay.total_seconds())
     return clean_topics(landed, _folder(output, run_date), table_format)
 
 

@@ -23,21 +23,21 @@ class MergedPosts:
     """
 
     def __init__(self, spark: SparkSession, path: str, table_format: str = "parquet"):
-        self._parts = StoredTable(spark, path, table_format)
+        self._table = StoredTable(spark, path, table_format)
 
     def start(self, history: DataFrame) -> None:
         """Write the starting table from cleaned posts, unless it is there already."""
-        if not self._parts.exists():
+        if not self._table.exists():
             keyed = history.where(F.col(KEY).isNotNull())
-            self._parts.replace(keyed.withColumn("loaded_on", F.lit(None).cast("date")), version=0)
+            self._table.replace(keyed.withColumn("loaded_on", F.lit(None).cast("date")), version=0)
 
     def read(self) -> DataFrame:
         """All posts, with the landing date that each was ``loaded_on``; null for the starting table."""
-        return self._parts.read_versions(list(self._parts.versions().values()))
+        return self._table.read()
 
     def merged_through(self) -> date | None:
         """The last landing date that has been merged. So have all before it."""
-        last = max(self._parts.versions(), default=0)
+        last = self._table.version()
         return date.fromisoformat(f"{last:08d}") if last else None
 
     def merge(self, topics: TopicFolders, through: date | None = None) -> None:
@@ -57,4 +57,4 @@ class MergedPosts:
         posts = clean_values(decode_lines(due, PIN, keep=["landed_on"]), PIN, keep=["landed_on"])
         earliest = top_per_group(posts.where(F.col(KEY).isNotNull()), [KEY], [F.col("landed_on")])
         new = earliest.join(self.read().select(KEY), KEY, "left_anti").withColumnRenamed("landed_on", "loaded_on")
-        self._parts.replace(new, version=int(f"{through:%Y%m%d}"))
+        self._table.append(new, version=int(f"{through:%Y%m%d}"))

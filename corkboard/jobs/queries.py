@@ -41,14 +41,14 @@ def clean_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_clean_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landed lines as topic folders, clean them into three tables and show those."""
     folder = run_folder(spark, "batch")
-    topics = TopicFolders(spark, folder).restore(Dataset(spark, data_dir).lines())
+    topics = TopicFolders(spark, folder).restore(Dataset(spark, data_dir).lines(), dated=False)
     return batch.stack_topics(batch.clean_topics(topics, f"{folder}/cleaned"))
 
 
 def batch_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all eight questions from the landed topic files, in one report."""
     folder = run_folder(spark, "analysis")
-    topics = TopicFolders(spark, folder).restore(Dataset(spark, data_dir).lines())
+    topics = TopicFolders(spark, folder).restore(Dataset(spark, data_dir).lines(), dated=False)
     return batch.stack_answers(batch.analyse_topics(topics, f"{folder}/analysis"))
 
 
@@ -87,7 +87,7 @@ def post_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_topic_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types found in the landed files, beside the declared ones."""
-    topics = TopicFolders(spark, run_folder(spark, "schemas")).restore(Dataset(spark, data_dir).lines())
+    topics = TopicFolders(spark, run_folder(spark, "schemas")).restore(Dataset(spark, data_dir).lines(), dated=False)
     return validation.schema_drift(topics)
 
 

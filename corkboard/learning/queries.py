@@ -41,7 +41,7 @@ def follower_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_profile_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every poster, the ten other profiles that they are likeliest to repost, and the interest behind each."""
-    pin = Dataset(spark, data_dir).posts("poster_name", "category", "tag_list", "image_src")
+    pin = Dataset(spark, data_dir).posts(*recommendations.COLUMNS)
     evidence = recommendations.gather_evidence(with_reposted(pin))
     model = StoredTable(spark, run_folder(spark, "profile-appeal")).replace(recommendations.learn_appeal(evidence))
     return recommendations.recommend_profiles(evidence, model)
@@ -49,5 +49,4 @@ def learned_profile_recommendations(spark: SparkSession, data_dir: str) -> DataF
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many later reposts the learned recommendations foresee, beside a plain list of the most reposted."""
-    pin = Dataset(spark, data_dir).posts("poster_name", "category", "tag_list", "image_src")
-    return recommendations.held_out_hit_rate(pin)
+    return recommendations.held_out_hit_rate(Dataset(spark, data_dir).posts(*recommendations.COLUMNS))

@@ -28,6 +28,9 @@ from corkboard.operators.skew import join_spread
 from corkboard.plans.reposts import with_reposted
 from corkboard.session import materialize
 
+# The cleaned columns that recommendations are learned from.
+COLUMNS = ("poster_name", "category", "tag_list", "image_src")
+
 EVERYTHING = "all"
 
 # Weights are searched in steps of 1 / WEIGHT_STEPS.

@@ -18,10 +18,6 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_LOCAL_CHECKPOINT_MANAGER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
-
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, pass the cluster's own session to the jobs instead."""
@@ -33,9 +29,9 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every expression costs more than a small query does.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # On a local disk, the default manager starts a process for each rename, and files have checksums already.
-        "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINT_MANAGER,
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        # Generated code is compiled once and shared by all queries and streams.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("corkboard")
     return builder.config(map=defaults | (settings or {})).getOrCreate()

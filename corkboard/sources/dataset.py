@@ -25,7 +25,7 @@ from corkboard.model import LINE_SCHEMA, STREAM_RECORD_SCHEMA, PostTables, Recor
 from corkboard.operators.cleaning import clean
 from corkboard.operators.decoding import decode_lines, decode_payloads
 from corkboard.operators.joining import columns_by_kind, join_records
-from corkboard.sources.files import literal_glob
+from corkboard.sources.files import Files, literal_glob
 from corkboard.sources.topics import topic_lines
 
 
@@ -39,6 +39,11 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def size(self, *tables: str) -> int:
+        """The bytes that the tables take up together."""
+        files = Files(self.spark)
+        return sum(files.size(self.path(table)) for table in tables)
+
     def archive(self, kind: RecordKind) -> DataFrame:
         """A topic's raw history, with its repeats and unreadable records."""
         return self._read(f"topic_{kind.name}", kind.schema)

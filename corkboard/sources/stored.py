@@ -1,8 +1,8 @@
-"""Stored tables that are replaced without being overwritten.
+"""Stored tables that change all at once or not at all.
 
-Spark's overwrite mode deletes a table before it writes the new one, so a failed run leaves readers
-with nothing. Here every write goes to a new numbered folder, which counts only once its schema file
-is there. Earlier versions stay for the storage's own retention rules to expire.
+Spark's overwrite mode deletes a table before it writes the new one, and its append mode doubles rows
+when a job is run again. Here every write goes to a new numbered folder, which counts only once its
+manifest is there. Earlier versions stay for the storage's own retention rules to expire.
 """
 
 from __future__ import annotations
@@ -18,43 +18,44 @@ from pyspark.sql.types import StructType
 from corkboard.operators.relational import scalar
 from corkboard.sources.files import Files, literal_glob
 
-SCHEMA_FILE = "_schema.json"
+# Holds the table's schema and the names of the folders that make up this version of it.
+MANIFEST = "_manifest.json"
+
+# Left to itself, Spark writes JSON timestamps only to the millisecond.
+_FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
 
 
 class StoredTable:
-    """A table at ``path`` in any format that Spark can write."""
+    """A table at ``path`` in any format that Spark can write. Only one job may write to it at a time."""
 
     def __init__(self, spark: SparkSession, path: str, table_format: str = "parquet", **options: str):
         self.spark = spark
         self.path = path
         self.table_format = table_format
-        self.options = options
+        self.options = _FORMAT_OPTIONS.get(table_format, {}) | options
         self._files = Files(spark)
-        self._written: dict[int, str] = {}
+        self._own_folders: set[str] = set()
 
-    def versions(self) -> dict[int, str]:
-        """The folders of the complete versions, by number."""
-        names = [found.split("/")[0] for found in self._files.matching(self.path, f"version-*/{SCHEMA_FILE}")]
-        return {int(name.split("-")[1]): f"{self.path}/{name}" for name in names}
+    def version(self) -> int | None:
+        """The number of the latest complete version, or None if there is none."""
+        return max(self._versions(), default=None)
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self.version() is not None
 
-    def superseded(self) -> list[str]:
-        """The folders of all complete versions but the latest, for whoever looks after the storage."""
-        return [folder for _, folder in sorted(self.versions().items())][:-1]
+    def folders(self) -> list[str]:
+        """The names of the folders that hold the table's rows, oldest first."""
+        return self._manifest()["folders"] if self.exists() else []
 
-    def read(self) -> DataFrame:
-        """The latest complete version."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"No table has been stored at {self.path}.")
-        return self.read_versions([versions[max(versions)]])
+    def superseded(self) -> list[str]:
+        """The complete folders that the table no longer uses, for whoever looks after the storage."""
+        in_use = self.folders()
+        return [f"{self.path}/{name}" for name in self._versions().values() if name not in in_use]
 
-    def read_versions(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of several versions together."""
-        schema = StructType.fromJson(json.loads(self._files.read_text(f"{folders[-1]}/{SCHEMA_FILE}")))
-        return self._load(folders, schema)
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the latest complete version, or of some of its ``folders``."""
+        manifest = self._manifest()
+        return self._load(folders or manifest["folders"], StructType.fromJson(manifest["schema"]))
 
     def replace(
         self,
@@ -62,29 +63,48 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         audit: Callable[[DataFrame], None] | None = None,
         version: int | None = None,
+        keeping: Sequence[str] = (),
     ) -> DataFrame:
-        """Write ``rows`` as the next version, or as ``version``, and return them as loaded back.
+        """Store ``rows`` in place of all folders but those in ``keeping``, and return them as loaded back.
 
         ``audit`` sees the loaded rows first. If it raises, readers go on seeing the earlier version.
+        The new version takes the next number, unless the caller has a greater one with a meaning.
         """
         if version is None:
-            version = max(self.versions(), default=0) + 1
-        folder = f"{self.path}/version-{version:08d}-{uuid.uuid4().hex[:8]}"
+            version = (self.version() or 0) + 1
+        name = f"version-{version:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{name}"
         rows.write.save(folder, self.table_format, partitionBy=list(partition_by) or None, **self.options)
-        stored = self._load([folder], rows.schema)
+        self._own_folders.add(name)
+        stored = self._load([name], rows.schema)
         if audit:
             audit(stored)
-        self._files.write_text(f"{folder}/{SCHEMA_FILE}", rows.schema.json())
-        self._written[version] = folder
+        manifest = {"schema": rows.schema.jsonValue(), "folders": [*keeping, name]}
+        self._files.write_text(f"{folder}/{MANIFEST}", json.dumps(manifest))
         return stored
 
-    def discard_own_versions(self, keep: Container[int]) -> None:
-        """Remove the versions that this very object wrote, except those in ``keep``."""
-        for version in [number for number in self._written if number not in keep]:
-            self._files.remove(self._written.pop(version))
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows`` to a table that is not partitioned, without rewriting it."""
+        self.replace(rows, version=version, keeping=self.folders())
+
+    def discard_own_folders(self, keep: Container[str]) -> None:
+        """Remove the folders that this very object wrote, except those in ``keep``."""
+        for name in [name for name in self._own_folders if name not in keep]:
+            self._files.remove(f"{self.path}/{name}")
+            self._own_folders.remove(name)
+
+    def _versions(self) -> dict[int, str]:
+        names = [found.split("/")[0] for found in self._files.matching(self.path, f"version-*/{MANIFEST}")]
+        return {int(name.split("-")[1]): name for name in names}
+
+    def _manifest(self) -> dict:
+        versions = self._versions()
+        if not versions:
+            raise FileNotFoundError(f"No table has been stored at {self.path}.")
+        return json.loads(self._files.read_text(f"{self.path}/{versions[max(versions)]}/{MANIFEST}"))
 
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [literal_glob(folder) for folder in folders]
+        paths = [literal_glob(f"{self.path}/{name}") for name in folders]
         return self.spark.read.load(paths, self.table_format, schema, **self.options).select(*schema.names)
 
 

@@ -98,21 +98,19 @@ class TopicFolders:
         """Add database rows to a topic as JSON files."""
         as_record(rows, kind).write.json(self.folder(kind), "append", compression="none", ignoreNullFields=False)
 
-    def restore(self, lines: DataFrame) -> TopicFolders:
+    def restore(self, lines: DataFrame, dated: bool = True) -> TopicFolders:
         """Lay a table of landed lines out as this account's topic folders, which must not exist yet.
 
-        Lines are written as they are, broken ones too, in one subfolder per landing date. A single
-        pass without a shuffle writes all three topics.
+        Lines are written as they are, broken ones too, and if ``dated`` in one subfolder per landing
+        date. A single pass without a shuffle writes all three topics.
         """
         topics = [kind.topic(self.account) for kind in KINDS]
+        levels = {"kind": F.substring_index("topic", ".", -1), "partition": F.col("partition_no")}
+        if dated:
+            levels["landed_on"] = utc_date(F.col("landed_at"))
+        placed = lines.where(F.col("topic").isin(topics) & F.col("line").isNotNull()).withColumns(levels)
         staging = f"{self.root}/_restoring-{uuid.uuid4().hex[:8]}"
-        placed = lines.where(F.col("topic").isin(topics) & F.col("line").isNotNull()).select(
-            F.substring_index("topic", ".", -1).alias("kind"),
-            F.col("partition_no").alias("partition"),
-            utc_date(F.col("landed_at")).alias("landed_on"),
-            "line",
-        )
-        placed.write.partitionBy("kind", "partition", "landed_on").text(staging, compression="none", lineSep="\n")
+        placed.select(*levels, "line").write.partitionBy(*levels).text(staging, compression="none", lineSep="\n")
         files = Files(self.spark)
         for kind, topic in zip(KINDS, topics):
             if files.exists(f"{staging}/kind={kind.name}"):

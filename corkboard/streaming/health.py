@@ -45,7 +45,7 @@ def quarantined_records(spark: SparkSession, folder: str) -> LiveTable:
 def feed_health_job(streams: Streams, folder: str) -> StreamJob:
     """Keep each stream's records, bytes, faults and late posts per hour of arrival, and quarantine the faulty."""
     records = stack(_inspect(streams(kind), kind) for kind in KINDS)
-    hours = LiveTable(records.sparkSession, f"{folder}/table", adding_up(["stream_name", "hour_start"]))
+    hours = LiveTable(records.sparkSession, f"{folder}/totals", adding_up(["stream_name", "hour_start"]))
     quarantine = quarantined_records(records.sparkSession, folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -9,23 +9,47 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE = "spark.sql.streaming.stateStore"
+from corkboard.sources.files import Files
+
+_SETTING = "spark.sql.streaming"
+_CLASS = "org.apache.spark.sql.execution.streaming"
 
 # What a query starts with unless the session says otherwise: state on disk rather than on the heap,
 # checkpoints that upload only what changed, one store per join partition instead of four, and
 # sessions that are merged before they are shuffled.
 STREAM_SETTINGS = {
-    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    f"{_SETTING}.stateStore.providerClass": f"{_CLASS}.state.RocksDBStateStoreProvider",
+    f"{_SETTING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_SETTING}.join.stateFormatVersion": "3",
+    f"{_SETTING}.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+# For a checkpoint on a mounted disk, Hadoop keeps checksums already, and Spark's default way of
+# renaming a file starts several processes.
+MOUNTED_DISK_SETTINGS = {
+    f"{_SETTING}.checkpoint.fileChecksum.enabled": "false",
+    f"{_SETTING}.checkpointFileManagerClass": f"{_CLASS}.checkpointing.FileSystemBasedCheckpointFileManager",
 }
 
+# The least and the most compressed input that is worth one state partition.
+STATE_PARTITION_BYTES = (2**20, 4 * 2**30)
+
+
+def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """One partition per core, unless the input is too small or too large for that.
+
+    Adaptive execution does not resize state, and each partition costs a commit in every micro-batch.
+    """
+    most, fewest = (input_bytes // size + 2 for size in STATE_PARTITION_BYTES)
+    return max(fewest, min(most, spark.sparkContext.defaultParallelism))
+
 
 @contextmanager
-def _while_starting(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+def _while_starting(spark: SparkSession, checkpoint: str, state_partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are changed for that moment only."""
-    settings = {name: value for name, value in STREAM_SETTINGS.items() if spark.conf.get(name, None) is None}
+    is_mounted = Files(spark).qualified(checkpoint).startswith("file:")
+    defaults = STREAM_SETTINGS | (MOUNTED_DISK_SETTINGS if is_mounted else {})
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     before = {name: spark.conf.get(name, None) for name in settings}
@@ -56,7 +80,7 @@ class StreamJob:
         """Start, or resume from the checkpoint. The first start fixes the number of state partitions for good."""
         writer = self.rows.writeStream.queryName(self.name).outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", self.checkpoint)
-        with _while_starting(self.rows.sparkSession, state_partitions):
+        with _while_starting(self.rows.sparkSession, self.checkpoint, state_partitions):
             return self.sink(writer.trigger(availableNow=True) if until_consumed else writer)
 
 

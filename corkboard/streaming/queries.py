@@ -18,7 +18,7 @@ from corkboard.operators.relational import stack
 from corkboard.plans.questions import answer_all
 from corkboard.sources.dataset import Dataset
 from corkboard.streaming import answers, health, ingest, matching, popularity, sessions, waits
-from corkboard.streaming.job import RunningJobs
+from corkboard.streaming.job import RunningJobs, state_partitions_for
 from corkboard.streaming.replay import Replay
 from corkboard.streaming.sinks import CatalogTables
 
@@ -180,6 +180,7 @@ def combined_category_totals(spark: SparkSession, data_dir: str, deliveries: int
     """Category totals over the history and the post stream together."""
     data = Dataset(spark, data_dir)
     replay = Replay(data, [PIN], deliveries)
+    replay.state_partitions = state_partitions_for(spark, data.size("topic_pin", "stream_pin"))
     history = data.as_stream("topic_pin", PIN.schema)
     return replay.play(answers.category_totals_job(replay.streams, history, replay.folder))
 

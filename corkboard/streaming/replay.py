@@ -15,11 +15,10 @@ from corkboard.session import in_parallel, run_folder
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.files import Files
 from corkboard.sources.streams import FolderStreams
-from corkboard.streaming.job import RunningJobs, StreamJob
+from corkboard.streaming.job import RunningJobs, StreamJob, state_partitions_for
 
-# Compressed bytes of the recording that each core takes per micro-batch, and per state partition overall.
+# Compressed bytes of the recording that each core takes per micro-batch.
 DELIVERY_BYTES_PER_CORE = 128 * 2**20
-BYTES_PER_STATE_PARTITION = 4 * 2**30
 
 END_OF_TIME = "TIMESTAMP '9000-01-01 00:00:00Z'"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -38,8 +37,8 @@ class Replay:
         self.folder = run_folder(data.spark, "replay")
         self._delivered = FolderStreams(data.spark, f"{self.folder}/delivered")
         cores = data.spark.sparkContext.defaultParallelism
-        size = sum(self._files.size(data.path(f"stream_{kind.name}")) for kind in kinds)
-        self.state_partitions = max(cores, size // BYTES_PER_STATE_PARTITION)
+        size = data.size(*[f"stream_{kind.name}" for kind in kinds])
+        self.state_partitions = state_partitions_for(data.spark, size)
         if isinstance(deliveries, Sequence):
             self._cuts = sorted((cut - _EPOCH) // timedelta(microseconds=1) for cut in deliveries)
         else:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,47 +90,47 @@ class LiveTable:
     """A stored table that takes each micro-batch's changes without being rewritten for them.
 
     ``merge`` combines rows about the same thing into one row of the same shape, for instance by adding
-    counts. A batch stores only its own changes, and reading merges the parts. Every ``fan_in`` parts
-    of equal span are folded into one, so the number of parts and the number of times that a row is
-    rewritten both grow only with the logarithm of the number of batches.
+    counts. A batch stores only its own changes, and reading merges the parts. Parts are folded together
+    like the carries of a counter in base ``fan_in``, so their number and the number of times that a row
+    is rewritten both grow only with the logarithm of the number of batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Step = unchanged, fan_in: int = 16):
         self._stored = StoredTable(spark, path)
         self._merge = merge
         self._fan_in = fan_in
-
-    def exists(self) -> bool:
-        return self._stored.exists()
+        self._recent_folders: deque[list[str]] = deque(maxlen=GRACE_BATCHES + 1)
 
     def read(self) -> DataFrame:
-        folders = self._stored.versions()
-        if not folders:
-            raise FileNotFoundError(f"No micro-batch has reached {self._stored.path} yet.")
-        return self._merge(self._stored.read_versions([folders[part] for part in self._parts(max(folders))]))
+        return self._merge(self._stored.read())
+
+    def has_taken(self, batch_id: int) -> bool:
+        return batch_id < (self._stored.version() or 0)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store the changes of a micro-batch, unless that has been done before."""
-        part, folders = batch_id + 1, self._stored.versions()
-        if part <= max(folders, default=0):
+        if self.has_taken(batch_id):
             # The rows are still computed, because stateful operators upstream commit only when they run.
             changes.write.format("noop").mode("append").save()
             return
-        folded = [folders[earlier] for earlier in self._parts(part - 1, after=part - self._span(part))]
-        if folded:
-            changes = self._merge(self._stored.read_versions(folded).unionByName(changes))
-        self._stored.replace(changes, version=part)
-        recent = range(part - GRACE_BATCHES, part + 1)
-        self._stored.discard_own_versions(keep={needed for last in recent for needed in self._parts(last)})
+        parts = self._stored.folders()
+        staying = len(parts) - self._carries(batch_id + 1) * (self._fan_in - 1)
+        if parts[staying:]:
+            changes = self._merge(self._stored.read(parts[staying:]).unionByName(changes))
+        self._store(changes, batch_id, parts[:staying])
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the whole table anew as of a micro-batch, unless that has been done before."""
+        if not self.has_taken(batch_id):
+            self._store(rows, batch_id, [])
 
-    def _span(self, part: int) -> int:
-        """How many batches a part covers, ending with its own."""
-        return 1 if part % self._fan_in else self._fan_in * self._span(part // self._fan_in)
+    def _carries(self, batches: int) -> int:
+        return 0 if batches % self._fan_in else 1 + self._carries(batches // self._fan_in)
 
-    def _parts(self, last: int, after: int = 0) -> Iterator[int]:
-        while last > after:
-            yield last
-            last -= self._span(last)
+    def _store(self, rows: DataFrame, batch_id: int, keeping: list[str]) -> None:
+        self._stored.replace(rows, version=batch_id + 1, keeping=keeping)
+        self._recent_folders.append(self._stored.folders())
+        self._stored.discard_own_folders(keep=set().union(*self._recent_folders))
 
 
 def appending_job(name: str, rows: DataFrame, folder: str) -> StreamJob:
@@ -158,18 +159,17 @@ def per_batch_job(
 def merging_job(
     name: str, rows: DataFrame, folder: str, merge: Step, present: Step | None = None, output_mode: str = "append"
 ) -> StreamJob:
-    """A job that merges ``rows`` into the live table ``<folder>/table``.
+    """A job that merges ``rows`` into the running totals in ``<folder>/totals``, which are its result.
 
-    With ``present``, that table holds running totals, and after each micro-batch the stored table
-    ``<folder>/result`` is replaced with what ``present`` makes of them.
+    With ``present``, the result is what that makes of the totals instead. It is stored anew after each
+    micro-batch, as ``<folder>/table``.
     """
-    totals = LiveTable(rows.sparkSession, f"{folder}/table", merge)
-    result = StoredTable(rows.sparkSession, f"{folder}/result")
+    totals = LiveTable(rows.sparkSession, f"{folder}/totals", merge)
+    result = LiveTable(rows.sparkSession, f"{folder}/table")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         totals.apply(merge(batch), batch_id)
-        if present and batch_id not in result.versions():
-            result.replace(present(totals.read()), version=batch_id)
-            result.discard_own_versions(range(batch_id - GRACE_BATCHES, batch_id + 1))
+        if present:
+            result.replace(present(totals.read()), batch_id)
 
     return per_batch_job(name, rows, folder, process, result.read if present else totals.read, output_mode)
