@@ -4,6 +4,11 @@ from pathlib import Path
 import pytest
 
 from corkboard.session import local_session
+from corkboard.sources.dataset import Dataset
+from tests.odd_data import odd_tables, write_dataset
+
+# Many short queries gain nothing from the JVM's optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -13,24 +18,61 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
     }
-    session = local_session(4, settings)
+    session = local_session(3, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root):
-    return str(data_root / "sf0.001")
+def typical_dir(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir(data_root):
-    return str(data_root / "sf0.01")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["typical", "odd"])
+def data_dir(request):
+    """Runs a test on ordinary data and on the awkward dataset."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def odd(spark, odd_dir):
+    return Dataset(spark, odd_dir)

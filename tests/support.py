@@ -1,11 +1,22 @@
-"""Helpers that bring Spark and DuckDB results into one comparable form."""
+"""Helpers that build small inputs and bring Spark and DuckDB results into one comparable form."""
 
+import json
 import math
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def table_of(spark, schema, values):
+    """A DataFrame of tuples, or of dictionaries that may leave columns out. Times without a zone are in UTC."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 def plain(value):
@@ -29,11 +40,16 @@ def rows(table):
     return Counter(tuple(row.values()) for row in records(table))
 
 
+def column(table, name):
+    return [row[name] for row in records(table.select(name))]
+
+
 def run_sql(data_dir, statement):
     """The rows that DuckDB gives over a dataset folder, as dictionaries of plain values."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(statement)
         return [dict(zip(result.columns, map(plain, row))) for row in result.fetchall()]
 
@@ -43,8 +59,20 @@ def assert_matches_sql(table, data_dir, statement):
     if expected:
         assert table.columns == list(expected[0])
     actual, wanted = rows(table), Counter(tuple(row.values()) for row in expected)
-    assert (list(actual - wanted)[:5], list(wanted - actual)[:5]) == ([], [])
+    assert actual == wanted, f"surplus: {list(actual - wanted)[:5]}, missing: {list(wanted - actual)[:5]}"
 
 
 def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def land(folder, *lines, name="part.json"):
+    """Write a topic file. Dictionaries become JSON records and text is written as it is."""
+    path = Path(folder, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{json.dumps(line) if isinstance(line, dict) else line}\n" for line in lines))
+    return path
+
+
+def files_in(folder):
+    return {path for path in Path(folder).rglob("*") if path.is_file()}

@@ -1,35 +1,51 @@
-"""Every query that has an SQL statement of its own name must return exactly what that returns."""
+"""Every query that has an SQL statement of its own name must return exactly what that returns.
+
+Each runs on typical and on odd data, and the batch queries on empty tables as well. The odd streams
+arrive in three parts, with a restart from the checkpoint before each.
+"""
 
 import inspect
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from corkboard.catalog import all_queries
+from corkboard.feed import sql as feed_sql
+from corkboard.jobs import sql as jobs_sql
+from corkboard.plans import sql as plans_sql
+from corkboard.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql
 
 
-def stated_queries(package):
-    queries, statements = (import_module(f"corkboard.{package}.{module}") for module in ("queries", "sql"))
-    return [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for name, query in inspect.getmembers(queries, inspect.isfunction)
-        if query.__module__ == queries.__name__ and hasattr(statements, name.upper())
-    ]
+def statements_in(*modules):
+    constants = {name: value for module in modules for name, value in vars(module).items()}
+    return {name: constants[name.upper()] for name in all_queries() if name.upper() in constants}
 
 
-BATCH = [case for package in ("plans", "jobs", "feed") for case in stated_queries(package)]
-STREAMING = stated_queries("streaming")
+BATCH = statements_in(plans_sql, jobs_sql, feed_sql)
+STATEMENTS = statements_in(streaming_sql) | BATCH
+CASES = [(name, data) for data in ("odd", "typical") for name in STATEMENTS] + [(name, "empty") for name in BATCH]
 
 
-def in_parts(query, deliveries):
-    return {"deliveries": deliveries} if "deliveries" in inspect.signature(query).parameters else {}
+def compare(spark, name, data_dir, in_parts):
+    query = all_queries()[name]
+    options = {"deliveries": 3} if in_parts and "deliveries" in inspect.signature(query).parameters else {}
+    assert_matches_sql(query(spark.newSession(), data_dir, **options), data_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("query, statement", BATCH + STREAMING)
-def test_typical_data(spark, medium_dir, query, statement):
-    assert_matches_sql(query(spark, medium_dir), medium_dir, statement)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time, because one small query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, data): pool.submit(compare, spark, name, request.getfixturevalue(f"{data}_dir"), data == "odd")
+        for name, data in CASES
+        if {"name": name, "data": data} in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query, statement", STREAMING)
-def test_streams_in_parts_with_restarts(spark, medium_dir, query, statement):
-    assert_matches_sql(query(spark, medium_dir, **in_parts(query, 3)), medium_dir, statement)
+@pytest.mark.parametrize("name, data", CASES)
+def test_a_query_returns_what_its_sql_returns(comparisons, name, data):
+    comparisons[name, data].result()
