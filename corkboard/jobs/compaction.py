@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corkboard.functions.times import utc_date
 from corkboard.model import AuditError
 from corkboard.operators.relational import scalar
+from corkboard.operators.skew import join_lookup, lane_of
 from corkboard.sources.stored import StoredTable
 
 FILE_BYTES = 128_000_000
@@ -35,7 +36,7 @@ def compact_lines(lines: DataFrame, output: str, file_bytes: int = FILE_BYTES) -
     writers = scalar(plan, F.sum("files"))
     if not writers:
         return plan.select(*_FOLDER, "files_in", *[F.lit(0).cast("bigint").alias(name) for name in _READ_BACK])
-    dealt = kept.join(plan, _FOLDER).withColumn("file", F.pmod(F.xxhash64("line_id"), "files"))
+    dealt = join_lookup(kept, plan, _FOLDER, "line_id").withColumn("file", lane_of("line_id", F.col("files")))
     report = StoredTable(spark, f"{output}/report")
 
     def audit(stored: DataFrame) -> None:

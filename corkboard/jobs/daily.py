@@ -36,7 +36,7 @@ def run_daily(
     """Clean every file that had landed by the end of ``run_date`` into ``<output>/<run_date>``.
 
     A run needs no earlier run, so missed days are not caught up. It replaces only its own date's
-    tables, and a failure leaves them as they were, which makes it safe to retry.
+    tables, each whole or not at all, which makes it safe to retry.
     """
     landed = replace(topics, landed_by=run_date)
     for attempt in range(1, retries + 1):

@@ -94,7 +94,7 @@ def infer_topic_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_topic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the landed lines that the batch job would skip or damage, each with its reason."""
     output = StoredTable(spark, run_folder(spark, "judged-lines"))
-    return validation.quarantine_lines(Dataset(spark, data_dir).lines(), output)
+    return validation.quarantine_lines(Dataset(spark, data_dir).lines(for_parsing=True), output)
 
 
 def compact_topic_files(spark: SparkSession, data_dir: str) -> DataFrame:

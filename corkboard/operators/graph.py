@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.relational import stack
-from corkboard.operators.skew import ROWS_PER_LANE, join_spread
+from corkboard.operators.skew import ROWS_PER_LANE, every_lane, join_spread, lane_of, lanes_for
 from corkboard.session import cached, materialize
 
 
@@ -19,11 +19,11 @@ def _walks(links: DataFrame, most_steps: int, damping: float, links_per_lane: in
     fan_out = materialize(
         links.groupBy("source")
         .agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
-        .withColumn("lanes", F.ceil(F.col("degree") / links_per_lane))
+        .withColumn("lanes", lanes_for(F.col("degree"), links_per_lane))
     )
     shares = join_spread(links, fan_out, ["source"], F.col("degree"), "target", links_per_lane).select(
         "source",
-        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
+        lane_of("target", F.col("lanes")).alias("lane"),
         "target",
         (damping * F.col("weight") / F.col("total")).alias("share"),
         F.lit(1).alias("target_lanes"),
@@ -31,7 +31,7 @@ def _walks(links: DataFrame, most_steps: int, damping: float, links_per_lane: in
     # An empty link to itself hands each sender's number of lanes on to the next step.
     anchors = fan_out.select("source", F.lit(0), "source", F.lit(0.0), "lanes")
 
-    sent = [F.col("node").alias("source"), F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "mass"]
+    sent = [F.col("node").alias("source"), every_lane(F.col("lanes")).alias("lane"), "mass"]
     received = [F.sum(F.col("share") * F.col("mass")).alias("mass"), F.max("target_lanes").alias("lanes")]
     reached = fan_out.select(F.col("source").alias("node"), F.lit(1.0).alias("mass"), "lanes")
     walks = []

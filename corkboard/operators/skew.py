@@ -1,4 +1,8 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+
+Both deal a heavy key's rows over several lanes and copy its one lookup row to each lane. They differ
+in how they find the heavy keys, and always give the result of a plain join.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,29 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_LANE = 1_000_000
+from corkboard.operators.relational import scalar
+
+ROWS_PER_LANE = 10_000
+MOST_LANES = 50_000
 MOST_HOT_KEYS = 10_000
 
+BROADCAST_BYTES = 32 * 2**20
+UNIFORM_LANES = 256
+
+
+def lanes_for(load: Column, rows_per_lane: int = ROWS_PER_LANE) -> Column:
+    """The number of lanes for a key with ``load`` rows."""
+    return F.least(F.greatest(F.ceil(load / rows_per_lane), F.lit(1)), F.lit(MOST_LANES))
+
+
+def lane_of(spread_by: str, lanes: Column) -> Column:
+    return F.pmod(F.xxhash64(spread_by), lanes)
+
+
+def every_lane(lanes: Column) -> Column:
+    """A generator of one row for each lane."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), lanes - 1))
+
 
 def join_spread(
     rows: DataFrame,
@@ -24,15 +48,26 @@ def join_spread(
     """Join ``rows`` with ``lookup``, which has one row per key and knows each key's ``load`` of rows.
 
     Adaptive execution cannot split a skewed join whose one side is an aggregate by the join key,
-    which is just the shape of joining a group's summary back to its members. Here a heavy key's
-    rows are dealt over several lanes by ``spread_by``, and its lookup row is copied to each lane.
+    which is just the shape of joining a group's summary back to its members.
 
     Only the heaviest ``MOST_HOT_KEYS`` keys are broadcast. Any other key holds less than that
-    fraction of the rows and joins in lane 0, so the result is always that of a plain join.
+    fraction of the rows and joins in lane 0.
     """
-    lookup = lookup.withColumn("_lanes", F.greatest(F.ceil(load / rows_per_lane), F.lit(1)))
+    lookup = lookup.withColumn("_lanes", lanes_for(load, rows_per_lane))
     hot = lookup.where(F.col("_lanes") > 1).select(*keys, "_lanes").orderBy(F.desc("_lanes"), *keys)
-    lane = F.pmod(F.xxhash64(spread_by), F.coalesce("_lanes", F.lit(1)))
+    lane = lane_of(spread_by, F.coalesce("_lanes", F.lit(1)))
     dealt = rows.join(F.broadcast(hot.limit(MOST_HOT_KEYS)), list(keys), "left").withColumn("_lane", lane)
-    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    copies = lookup.withColumn("_lane", every_lane(F.col("_lanes")))
     return dealt.drop("_lanes").join(copies.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Join ``rows``, which may be a stream, with a stored ``lookup`` that is normally small.
+
+    The lookup is measured first and broadcast if it fits. Otherwise every key counts as heavy.
+    """
+    size = scalar(lookup, F.sum(F.octet_length(F.to_json(F.struct("*"))))) or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys))
+    dealt = rows.withColumn("_lane", lane_of(spread_by, F.lit(UNIFORM_LANES)))
+    return dealt.join(lookup.withColumn("_lane", every_lane(F.lit(UNIFORM_LANES))), [*keys, "_lane"]).drop("_lane")

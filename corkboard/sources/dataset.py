@@ -28,6 +28,10 @@ from corkboard.operators.joining import columns_by_kind, join_records
 from corkboard.sources.files import Files, literal_glob
 from corkboard.sources.topics import topic_lines
 
+# The usual size of a Parquet row group, and the least compressed JSON that is worth sharing out.
+ROW_GROUP_BYTES = 128 * 2**20
+SHARING_BYTES = 2 * 2**20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -36,18 +40,18 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
     def size(self, *tables: str) -> int:
         """The bytes that the tables take up together."""
         files = Files(self.spark)
-        return sum(files.size(self.path(table)) for table in tables)
+        return sum(files.size(self._path(table)) for table in tables)
 
     def archive(self, kind: RecordKind) -> DataFrame:
         """A topic's raw history, with its repeats and unreadable records."""
         return self._read(f"topic_{kind.name}", kind.schema)
 
+    def archive_as_stream(self, kind: RecordKind) -> DataFrame:
+        return self._read_stream(f"topic_{kind.name}", kind.schema)
+
     def cleaned(self, kind: RecordKind, columns: Sequence[str] | None = None) -> DataFrame:
         """A topic's cleaned history with each non-null key once: the key and ``columns``, or all of them."""
         return clean(self.archive(kind), kind, columns, drop_null_keys=True)
@@ -56,8 +60,9 @@ class Dataset:
         """The key and the cleaned ``columns`` of every post in the history that has the records which hold them."""
         return join_records(self.cleaned(kind, held) for kind, held in columns_by_kind(columns).items())
 
-    def lines(self) -> DataFrame:
-        return self._read("topic_lines", LINE_SCHEMA)
+    def lines(self, for_parsing: bool = False) -> DataFrame:
+        lines = self._read("topic_lines", LINE_SCHEMA)
+        return self._on_all_cores(lines, "topic_lines", "line_id") if for_parsing else lines
 
     def landed(self, kind: RecordKind, fields: Sequence[str] | None = None) -> DataFrame:
         """The raw records in the landed lines that the batch job reads: ``fields``, or all of them."""
@@ -66,6 +71,10 @@ class Dataset:
     def recorded(self, kind: RecordKind) -> DataFrame:
         return self._read(f"stream_{kind.name}", STREAM_RECORD_SCHEMA)
 
+    def recorded_as_stream(self, kind: RecordKind) -> DataFrame:
+        table = f"stream_{kind.name}"
+        return self._on_all_cores(self._read_stream(table, STREAM_RECORD_SCHEMA), table, "sequence_number")
+
     def streamed(self, kind: RecordKind, fields: Sequence[str] | None = None) -> DataFrame:
         """The raw records in a recorded stream: ``fields``, or all of them."""
         return decode_payloads(self.recorded(kind), kind, fields)
@@ -76,9 +85,20 @@ class Dataset:
     def database(self) -> PostTables:
         return PostTables.build(self.source)
 
-    def as_stream(self, table: str, schema: StructType) -> DataFrame:
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(literal_glob(self._path(table)))
+
+    def _read_stream(self, table: str, schema: StructType) -> DataFrame:
         """A table as a stream, read in place. The braces make a pattern, which may also match a single file."""
         return self.spark.readStream.schema(schema).parquet(f"{literal_glob(str(self.folder))}/{{{table}.parquet}}")
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(literal_glob(self.path(table)))
+    def _on_all_cores(self, rows: DataFrame, table: str, unique_id: str) -> DataFrame:
+        """Share out a table that may have fewer row groups than there are cores. A larger one is left as it is.
+
+        One task reads a row group, and parsing the JSON in it costs many times what shuffling it does.
+        """
+        size, cores = self.size(table), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, unique_id) if SHARING_BYTES < size < cores * ROW_GROUP_BYTES else rows

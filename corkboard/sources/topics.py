@@ -6,10 +6,10 @@ import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.functions.times import utc_date
+from corkboard.functions.times import utc_date, utc_instant
 from corkboard.model import DEFAULT_ACCOUNT, KINDS, PostTables, RecordKind
 from corkboard.operators.decoding import as_record, decode_lines
 from corkboard.sources.files import Files, literal_glob
@@ -26,18 +26,24 @@ def topic_lines(lines: DataFrame, kind: RecordKind, account: str = DEFAULT_ACCOU
     return lines.where((F.col("topic") == kind.topic(account)) & (F.col("partition_no") == LIVE_PARTITION))
 
 
+def _read_files(spark: SparkSession, pattern: str) -> DataFrame:
+    return spark.read.text(pattern, lineSep="\n", pathGlobFilter=TOPIC_FILES, recursiveFileLookup=True)
+
+
+def _folder_date() -> Column:
+    """The date of the ``landed_on=<date>`` folder that a file lies in, or null if it lies in none."""
+    return F.substring(F.substring_index("_metadata.file_path", "/landed_on=", -1), 1, 10).try_cast("date")
+
+
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every topic and partition below ``root``, with the place and the time of its file."""
-    text = spark.read.text(
-        f"{literal_glob(root)}/topics/*/partition=*", lineSep="\n", pathGlobFilter=TOPIC_FILES, recursiveFileLookup=True
-    )
+    """Every line of every topic and partition below ``root``, with the place and the landing time of its file."""
     path, place = F.col("_metadata.file_path"), r".*/topics/([^/]+)/partition=(\d+)/"
-    return text.select(
+    return _read_files(spark, f"{literal_glob(root)}/topics/*/partition=*").select(
         F.monotonically_increasing_id().alias("line_id"),
         F.regexp_extract(path, place, 1).alias("topic"),
         F.regexp_extract(path, place, 2).cast("int").alias("partition_no"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.coalesce(utc_instant(_folder_date()), "_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("line"),
     )
 
@@ -65,17 +71,16 @@ class TopicFolders:
     def lines(self, kind: RecordKind) -> DataFrame:
         """Each ``line`` of a topic with the UTC date that its file ``landed_on``.
 
-        The date is that of a ``landed_on=<date>`` subfolder if the topic has such, or else of the
-        file's modification time. Either way a filter on it skips files without opening them.
+        The date is that of the file's ``landed_on=<date>`` subfolder if it lies in one, or else of
+        its modification time. Either way a filter on it skips files without opening them.
         A topic in which nothing has landed yet has no lines, but a missing root is an error.
         """
         if not self.exists(kind):
             if not Files(self.spark).exists(self.root):
                 raise FileNotFoundError(f"The topic root {self.root} does not exist.")
             return self.spark.range(0).selectExpr("string(null) AS line", "date(null) AS landed_on")
-        text = self.spark.read.text(literal_glob(self.folder(kind)), lineSep="\n", pathGlobFilter=TOPIC_FILES)
-        dated = "landed_on" in text.columns
-        landed_on = F.col("landed_on").cast("date") if dated else utc_date(F.col("_metadata.file_modification_time"))
+        text = _read_files(self.spark, literal_glob(self.folder(kind)))
+        landed_on = F.coalesce(_folder_date(), utc_date(F.col("_metadata.file_modification_time")))
         lines = text.select(F.col("value").alias("line"), landed_on.alias("landed_on"))
         return lines.where(F.col("landed_on") <= self.landed_by) if self.landed_by else lines
 
@@ -92,7 +97,8 @@ class TopicFolders:
 
     def read_inferred(self, kind: RecordKind) -> DataFrame:
         """A topic with the schema that Spark infers, undeclared fields included. This reads the files twice."""
-        return self.spark.read.json(literal_glob(self.folder(kind)), pathGlobFilter=TOPIC_FILES)
+        folder = literal_glob(self.folder(kind))
+        return self.spark.read.json(folder, pathGlobFilter=TOPIC_FILES, recursiveFileLookup=True)
 
     def publish(self, kind: RecordKind, rows: DataFrame) -> None:
         """Add database rows to a topic as JSON files."""

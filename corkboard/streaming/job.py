@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,8 @@ MOUNTED_DISK_SETTINGS = {
 # The least and the most compressed input that is worth one state partition.
 STATE_PARTITION_BYTES = (2**20, 4 * 2**30)
 
+_ONE_START_AT_A_TIME = threading.Lock()
+
 
 def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
     """One partition per core, unless the input is too small or too large for that.
@@ -80,7 +83,7 @@ class StreamJob:
         """Start, or resume from the checkpoint. The first start fixes the number of state partitions for good."""
         writer = self.rows.writeStream.queryName(self.name).outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", self.checkpoint)
-        with _while_starting(self.rows.sparkSession, self.checkpoint, state_partitions):
+        with _ONE_START_AT_A_TIME, _while_starting(self.rows.sparkSession, self.checkpoint, state_partitions):
             return self.sink(writer.trigger(availableNow=True) if until_consumed else writer)
 
 

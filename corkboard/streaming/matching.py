@@ -19,6 +19,7 @@ from corkboard.model import GEO, KEY, KINDS, PIN, USER, RecordKind
 from corkboard.operators.cleaning import CLEAN_COLUMNS
 from corkboard.operators.relational import stack
 from corkboard.operators.repeats import one_per_key
+from corkboard.operators.skew import lane_of
 from corkboard.sources.streams import Streams
 from corkboard.streaming.job import StreamJob
 from corkboard.streaming.records import timed_records
@@ -54,7 +55,7 @@ def _in_spans(arrivals: DataFrame) -> DataFrame:
 
 def _posts_in_lanes(streams: Streams, columns: Columns) -> DataFrame:
     centred = _in_spans(_arrivals(streams, PIN, columns)).where(F.col("hour") == 1)
-    return centred.withColumn("lane", F.pmod(F.hash("pin.sequence_number"), F.lit(LANES)))
+    return centred.withColumn("lane", lane_of("pin.sequence_number", F.lit(LANES)))
 
 
 def _if_within_an_hour(companion: str) -> Column:

@@ -9,6 +9,7 @@ from corkboard.functions.times import utc_hour
 from corkboard.model import GEO, KEY, PIN
 from corkboard.operators.relational import most_first, top_per_group
 from corkboard.operators.repeats import thin_repeats
+from corkboard.operators.skew import join_lookup
 from corkboard.plans.dimensions import has_poster
 from corkboard.sources.stored import StoredTable
 from corkboard.sources.streams import Streams
@@ -110,7 +111,7 @@ def recommendation_job(streams: Streams, history: DataFrame, folder: str, count:
     posts = first_records(streams(PIN), PIN, ["category", "poster_name"])
     others = F.filter("profiles", lambda candidate: ~candidate["poster_name"].eqNullSafe(F.col("poster_name")))
     each_pick = F.posexplode(F.slice(others, 1, count)).alias("place", "pick")
-    picks = posts.join(shortlists, "category").select(KEY, each_pick)
+    picks = join_lookup(posts, shortlists, ["category"], KEY).select(KEY, each_pick)
     recommendations = picks.select(
         KEY,
         (F.col("place") + 1).alias("profile_rank"),

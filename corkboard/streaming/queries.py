@@ -181,8 +181,7 @@ def combined_category_totals(spark: SparkSession, data_dir: str, deliveries: int
     data = Dataset(spark, data_dir)
     replay = Replay(data, [PIN], deliveries)
     replay.state_partitions = state_partitions_for(spark, data.size("topic_pin", "stream_pin"))
-    history = data.as_stream("topic_pin", PIN.schema)
-    return replay.play(answers.category_totals_job(replay.streams, history, replay.folder))
+    return replay.play(answers.category_totals_job(replay.streams, data.archive_as_stream(PIN), replay.folder))
 
 
 def stream_posting_sessions(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.model import STREAM_RECORD_SCHEMA, RecordKind
+from corkboard.model import RecordKind
 from corkboard.operators.relational import scalar, stack
 from corkboard.session import in_parallel, run_folder
 from corkboard.sources.dataset import Dataset
@@ -50,7 +50,7 @@ class Replay:
         """The records delivered so far."""
         if self._cuts:
             return self._delivered(kind)
-        return self._data.as_stream(f"stream_{kind.name}", STREAM_RECORD_SCHEMA)
+        return self._data.recorded_as_stream(kind)
 
     def closing_streams(self, kind: RecordKind) -> DataFrame:
         """As :meth:`streams`, for jobs that hold results back until a watermark passes.

@@ -66,6 +66,14 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def measured(table, step_name, metric):
+    """A metric of the last such step of a query that has run, without joins and without adaptive execution."""
+    step = table._jdf.queryExecution().executedPlan()
+    while not step.nodeName().startswith(step_name):
+        step = step.children().head()
+    return step.metrics().apply(metric).value()
+
+
 def land(folder, *lines, name="part.json"):
     """Write a topic file. Dictionaries become JSON records and text is written as it is."""
     path = Path(folder, name)

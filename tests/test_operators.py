@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corkboard.operators import ordering, skew
 from corkboard.operators.relational import most_first, scalar, top_per_group
 from corkboard.operators.repeats import thin_repeats
-from tests.support import column, rows, table_of
+from tests.support import column, physical_plan, rows, table_of
 
 SCATTERED_KEYS = sorted({-(2**63), -1, 0, 2**63 - 1, *range(65_500, 65_600), *range(-(2**50), 2**50, 2**44 + 1)})
 
@@ -56,6 +56,17 @@ def test_a_spread_join_equals_a_plain_one(spark, monkeypatch, how, most_hot_keys
     assert rows(spread) == rows(members.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (10, False)])
+def test_a_lookup_is_broadcast_only_if_it_fits(spark, monkeypatch, configure, limit, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    members = table_of(spark, "id int, key string", enumerate(["hot"] * 90 + ["cold", "stray", None]))
+    lookup = table_of(spark, "key string, size int", [("hot", 90), ("cold", 1)])
+    joined = skew.join_lookup(members, lookup, ["key"], "id")
+    assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+    assert rows(joined) == rows(members.join(lookup, "key"))
+
+
 def test_ties_are_kept_or_go_to_the_lowest_name(spark):
     scores = table_of(spark, "g int, name string, n int", [(1, "b", 5), (1, None, 5), (1, "a", 5), (1, "c", None)])
     assert column(top_per_group(scores, ["g"], most_first("n", "name")), "name") == ["a"]

@@ -11,7 +11,7 @@ from corkboard.operators.cleaning import clean_pin
 from corkboard.operators.skew import join_spread
 from corkboard.plans import queries
 from corkboard.streaming.records import keyed_records
-from tests.support import column, physical_plan, table_of
+from tests.support import column, measured, physical_plan, table_of
 
 ITERATIVE = {"poster_influence_rank", "repost_communities"}
 ANALYSES = [name for name, query in all_queries().items() if query.__module__ == queries.__name__]
@@ -22,15 +22,6 @@ def plan_as_for_large_tables(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
 
 
-def rows_shuffled(table):
-    """Run a query that has no joins, and return the number of rows that its last shuffle carried."""
-    table.collect()
-    step = table._jdf.queryExecution().executedPlan()
-    while step.nodeName() != "Exchange":
-        step = step.children().head()
-    return step.metrics().apply("shuffleRecordsWritten").value()
-
-
 @pytest.mark.parametrize("name", sorted(set(ANALYSES) - ITERATIVE))
 def test_an_analysis_stays_in_the_jvm_and_needs_no_broadcast(spark, odd_dir, name):
     assert not re.search("Python|Arrow|Cartesian|Broadcast", physical_plan(all_queries()[name](spark, odd_dir)))
@@ -62,7 +53,9 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(odd):
 
 def test_copies_of_a_hot_key_never_reach_the_shuffle(spark):
     raw = table_of(spark, PIN.schema, [{"index": 0 if number % 3 == 0 else number} for number in range(3000)])
-    assert rows_shuffled(clean_pin(raw)) <= 2000 + spark.sparkContext.defaultParallelism
+    cleaned = clean_pin(raw)
+    assert len(cleaned.collect()) == 2001
+    assert measured(cleaned, "Exchange", "shuffleRecordsWritten") <= 2000 + spark.sparkContext.defaultParallelism
 
 
 def test_a_spread_join_shares_a_hot_key_among_tasks(spark):

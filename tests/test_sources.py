@@ -2,6 +2,7 @@
 
 import json
 import os
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from corkboard.sources import streams
 from corkboard.sources.database import read_jdbc_table
 from corkboard.sources.stored import StoredTable, read_settings, read_table
 from corkboard.sources.topics import TopicFolders, landed_lines
-from tests.support import column, files_in, land, records, rows, table_of
+from tests.support import column, files_in, land, measured, records, rows, table_of
 
 NOON = datetime(2023, 11, 9, 12)
 
@@ -94,6 +95,19 @@ def test_files_without_a_dated_folder_land_when_they_were_written(spark, tmp_pat
     assert column(topics.read(GEO), "ind") == [0]
 
 
+def test_dated_and_undated_files_are_read_together_and_skipped_unopened(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    topics = TopicFolders(spark, str(tmp_path))
+    for key, subfolder in enumerate(["landed_on=2023-11-06", "landed_on=2023-11-07", ""]):
+        land(f"{topics.folder(GEO)}/{subfolder}", {"ind": key})
+    assert sorted(column(topics.read(GEO), "ind")) == [0, 1, 2]
+    assert min(column(landed_lines(spark, str(tmp_path)), "landed_at")) == datetime(2023, 11, 6)
+
+    first_day = replace(topics, landed_by=date(2023, 11, 6)).read(GEO)
+    assert [row.ind for row in first_day.collect()] == [0]
+    assert measured(first_day, "Scan", "numFiles") == 1
+
+
 def test_restored_folders_hold_the_landed_records(spark, odd, tmp_path):
     topics = TopicFolders(spark, str(tmp_path)).restore(odd.lines())
     for kind in KINDS:
