@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from corkboard.catalog import all_queries
-from corkboard.feed import backfill, envelopes, sampling
+from corkboard.feed import backfill, envelopes, reconcile, sampling
 from corkboard.feed.extract import IncrementalExtract
 from corkboard.jobs import batch, compaction, daily, validation
 from corkboard.jobs.merge import MergedPosts
@@ -56,17 +56,21 @@ OPTIONS = {
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "the last landing date to take, in UTC"},
     "--retries": {"type": int, "default": daily.RETRIES},
     "--retry-minutes": {"type": float, "default": daily.RETRY_DELAY / timedelta(minutes=1)},
+    "--cleaned": {"required": True, "help": "the output of the clean command"},
     "--history": {"required": True, "help": "a stored table of cleaned posts"},
     "--through": {"type": date.fromisoformat, "help": "the last landing date to merge; yesterday by default"},
     "--connector": {"choices": CONNECTORS, "default": "folder"},
     "--streams": {"required": True, "help": "the streams' root folder, Kafka servers or Kinesis region"},
     "--stream-settings": {"help": "a stored table of one row whose columns are connector options"},
+    "--tables": {"required": True, "help": "the folder that holds the data of the stream tables"},
     "--checkpoints": {"required": True, "help": "the folder that holds a checkpoint for each table"},
     "--database": {"help": "the catalog database of the stream tables"},
     "--until-consumed": {"action": "store_true", "help": "stop when all records that are there have been taken"},
+    "--state-partitions": {"type": int, "help": "fixed at the first start; spark.sql.shuffle.partitions by default"},
     "--source": {"required": True, "help": "the database: a JDBC URL, or a dataset folder with a snapshot of it"},
     "--source-tables": {"nargs": 3, "default": [f"source_{kind.name}" for kind in KINDS], "metavar": "TABLE"},
     "--source-settings": {"help": "a stored table of one row whose columns are JDBC options"},
+    "--outbox": {"required": True, "help": "the folder for the requests to the gateways"},
     "--count": {"type": int, "help": "the number of draws; as many as there are posts by default"},
     "--seed": {"type": int, "default": sampling.DEFAULT_SEED},
 }
@@ -74,8 +78,9 @@ OPTIONS = {
 _TOPICS = ("--topics", "--account")
 _STREAMS = ("--connector", "--streams", "--stream-settings", "--account")
 _SOURCE = ("--source", "--source-tables", "--source-settings")
+_RUN = ("--until-consumed", "--state-partitions")
 _OUTPUT = ("--output", "--format")
-_CATALOG = (*_OUTPUT, "--checkpoints", "--database")
+_CATALOG = ("--tables", "--format", "--checkpoints", "--database")
 
 
 def _topics(spark: SparkSession, args: Arguments) -> TopicFolders:
@@ -96,7 +101,7 @@ def _source(spark: SparkSession, args: Arguments) -> PostTables:
 
 
 def _catalog(spark: SparkSession, args: Arguments) -> CatalogTables:
-    return CatalogTables(spark, args.output, args.checkpoints, args.format, args.database)
+    return CatalogTables(spark, args.tables, args.checkpoints, args.format, args.database)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -132,6 +137,12 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     posts.merge(_topics(spark, args), args.through)
 
 
+def _widen(spark: SparkSession, args: Arguments) -> None:
+    """Join three cleaned tables into one row per post, stored by year."""
+    cleaned = batch.read_cleaned(spark, args.cleaned, args.format)
+    batch.build_wide_table(cleaned, StoredTable(spark, args.output, args.format))
+
+
 def _schemas(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the fields and types found in the topic files beside the declared ones."""
     return validation.schema_drift(_topics(spark, args)).orderBy("topic", "field_name")
@@ -150,8 +161,8 @@ def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Run the three cleaning streams into three catalog tables."""
-    running = ingest.start_ingest(_streams(spark, args), _catalog(spark, args), args.account, args.until_consumed)
-    running.await_termination()
+    streams, tables = _streams(spark, args), _catalog(spark, args)
+    ingest.start_ingest(streams, tables, args.account, args.until_consumed, args.state_partitions).await_termination()
 
 
 def _reset(spark: SparkSession, args: Arguments) -> None:
@@ -161,7 +172,8 @@ def _reset(spark: SparkSession, args: Arguments) -> None:
 
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep a live analysis current from the streams."""
-    RunningJobs([LIVE_JOBS[args.job](_streams(spark, args), args.output)], args.until_consumed).await_termination()
+    job = LIVE_JOBS[args.job](_streams(spark, args), args.output)
+    RunningJobs([job], args.until_consumed, args.state_partitions).await_termination()
 
 
 def _show_live(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -172,7 +184,7 @@ def _show_live(spark: SparkSession, args: Arguments) -> DataFrame:
 def _recommend(spark: SparkSession, args: Arguments) -> None:
     """Recommend popular profiles from the history for each arriving post."""
     job = popularity.recommendation_job(_streams(spark, args), read_table(spark, args.history), args.output)
-    RunningJobs([job], args.until_consumed).await_termination()
+    RunningJobs([job], args.until_consumed, args.state_partitions).await_termination()
 
 
 def _sample_topics(spark: SparkSession, args: Arguments) -> None:
@@ -203,25 +215,37 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
     IncrementalExtract(spark, args.output, args.format).run(_source(spark, args))
 
 
+def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Find the database rows that the topics or the stream tables lack, and store requests to send them again."""
+    database, gaps = _source(spark, args), StoredTable(spark, f"{args.outbox}/gaps")
+    files = PostTables.build(_topics(spark, args).read)
+    streams = ingest.ingested_tables(_catalog(spark, args), args.account)
+    report = reconcile.audit_deliveries(database, files, streams, gaps)
+    reconcile.resend_missing(database, gaps.read(), args.outbox, args.account)
+    return report
+
+
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]]] = {
     "query": (_query, ("name", "--data", "--save", "--format")),
     "clean": (_clean, (*_TOPICS, *_OUTPUT)),
     "analyse": (_analyse, (*_TOPICS, *_OUTPUT)),
     "daily": (_daily, (*_TOPICS, *_OUTPUT, "--run-date", "--retries", "--retry-minutes")),
     "merge": (_merge, (*_TOPICS, *_OUTPUT, "--history", "--through")),
+    "widen": (_widen, ("--cleaned", *_OUTPUT)),
     "schemas": (_schemas, _TOPICS),
     "quarantine": (_quarantine, (*_TOPICS, *_OUTPUT)),
     "compact": (_compact, ("--topics", "--output")),
-    "ingest": (_ingest, (*_STREAMS, *_CATALOG, "--until-consumed")),
+    "ingest": (_ingest, (*_STREAMS, *_CATALOG, *_RUN)),
     "reset": (_reset, ("table", *_CATALOG)),
-    "live": (_live, ("job", *_STREAMS, "--output", "--until-consumed")),
+    "live": (_live, ("job", *_STREAMS, "--output", *_RUN)),
     "show-live": (_show_live, ("job", *_STREAMS, "--output")),
-    "recommend": (_recommend, (*_STREAMS, "--history", "--output", "--until-consumed")),
+    "recommend": (_recommend, (*_STREAMS, "--history", "--output", *_RUN)),
     "sample-topics": (_sample_topics, (*_SOURCE, *_TOPICS, "--count", "--seed")),
     "sample-streams": (_sample_streams, (*_SOURCE, *_STREAMS, "--count", "--seed")),
     "envelopes": (_envelopes, ("gateway", *_SOURCE, *_OUTPUT, "--account")),
     "backfill": (_backfill, (*_SOURCE, *_TOPICS, *_OUTPUT)),
     "extract": (_extract, (*_SOURCE, *_OUTPUT)),
+    "repair": (_repair, (*_SOURCE, *_TOPICS, *_CATALOG, "--outbox")),
 }
 
 

@@ -16,16 +16,18 @@ from corkboard.session import in_parallel, materialize
 from corkboard.sources.stored import StoredTable
 
 
-def _keys(raw: PostTables) -> DataFrame:
+def _keys(tables: PostTables) -> DataFrame:
     return stack(
-        table.select(F.lit(kind.name).alias("topic"), F.col(kind.key).alias(KEY)) for kind, table in raw.items()
+        table.withColumnRenamed(kind.key, KEY).select(F.lit(kind.name).alias("topic"), KEY)
+        for kind, table in tables.items()
     )
 
 
 def audit_deliveries(database: PostTables, files: PostTables, streams: PostTables, gaps: StoredTable) -> DataFrame:
     """Count each topic's keys by whether the database, the topic files and the streams have them.
 
-    The database keys that a ``road`` lacks are stored in ``gaps``, for :func:`resend_missing`.
+    The tables may be raw or cleaned. The database keys that a ``road`` lacks are stored in ``gaps``,
+    for :func:`resend_missing`.
     """
     sides = {"in_source": _keys(database), "in_files": _keys(files), "in_stream": _keys(streams)}
     presence = materialize(key_presence(sides, ["topic", KEY]))

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from corkboard.model import KEY, KINDS, PIN, PostTables, RecordKind
 from corkboard.operators.ordering import number_rows, page
-from corkboard.session import in_parallel, materialize
+from corkboard.session import in_parallel, materialize, task_count
 
 DEFAULT_SEED = 100
-DRAWS_PER_TASK = 5_000_000
+
+# The least and the most draws that are worth one task.
+DRAWS_PER_TASK = (10_000, 5_000_000)
 
 
 @runtime_checkable
@@ -38,7 +40,7 @@ def draw_posts(pin: DataFrame, count: int | None = None, seed: int = DEFAULT_SEE
     spark = pin.sparkSession
     posts = pin.count()
     count = posts if count is None else count
-    tasks = max(spark.sparkContext.defaultParallelism, count // DRAWS_PER_TASK)
+    tasks = task_count(spark, count, *DRAWS_PER_TASK)
     offset = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "id"), F.lit(max(posts, 1)))
     draws = spark.range(count, numPartitions=tasks).select(F.col("id").alias("draw_no"), offset.alias("row_offset"))
     keys = number_rows(pin.select(F.col(PIN.key).alias(KEY)), KEY)

@@ -10,6 +10,18 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 # character and precedes a colon always ends a field name, so nothing inside a string can match.
 _FRACTIONAL_VALUE = r':(?<=\w"\s{0,8}:)\s*(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))'
 
+# The types that Spark gives to the values in a variant, and how each was written.
+_JSON_TYPES = {
+    "BIGINT": "bigint",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "OBJECT": "struct",
+    "ARRAY": "array",
+}
+_TOO_LONG_FOR_BIGINT = r"^DECIMAL\((19|[23]\d),0\)"
+
 
 def whole_object(text: Column, shape: StructType | MapType, non_finite: bool = False) -> Column:
     """``text`` read as ``shape`` if it is exactly one JSON object, else null.
@@ -38,15 +50,9 @@ def keep_number_spelling(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """How a variant was written: bigint, double, boolean, string, struct or array. Null for a JSON null."""
-    spark_type = F.schema_of_variant(value)
-    too_long_for_bigint = spark_type.rlike(r"^DECIMAL\((19|[23]\d),0\)")
-    return (
-        F.when(spark_type.isin("BIGINT", "STRING", "BOOLEAN"), F.lower(spark_type))
-        .when(spark_type.startswith("OBJECT"), "struct")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(too_long_for_bigint, "bigint")
-        .when(spark_type != "VOID", "double")
-    )
+    spark_type = F.regexp_replace(F.schema_of_variant(value), _TOO_LONG_FOR_BIGINT, "BIGINT")
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.try_element_at(names, F.substring_index(F.substring_index(spark_type, "<", 1), "(", 1))
 
 
 def json_line(value: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.model import KEY, KINDS, PostTables, RecordKind
@@ -11,7 +11,7 @@ from corkboard.operators.relational import stack
 from corkboard.plans.dimensions import age_group, joining_year, post_year
 from corkboard.plans.questions import answer_all
 from corkboard.session import in_parallel
-from corkboard.sources.stored import StoredTable
+from corkboard.sources.stored import StoredTable, read_table
 from corkboard.sources.topics import TopicFolders
 
 # The report's name for each column of an answer that it does not take over as it is.
@@ -34,6 +34,11 @@ def clean_topics(topics: TopicFolders, output: str, table_format: str = "parquet
     return PostTables(*in_parallel(topics.spark, store, KINDS))
 
 
+def read_cleaned(spark: SparkSession, output: str, table_format: str = "parquet") -> PostTables:
+    """The tables that :func:`clean_topics` last stored in ``output``."""
+    return PostTables.build(lambda kind: read_table(spark, f"{output}/{kind.name}", table_format))
+
+
 def analyse_topics(topics: TopicFolders, output: str, table_format: str = "parquet") -> dict[int, DataFrame]:
     """Answer the eight questions from the topic folders, and store each as ``<output>/question_<n>``.
 

@@ -10,9 +10,8 @@ from time import sleep
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.jobs.batch import clean_topics, stack_topics
+from corkboard.jobs.batch import clean_topics, read_cleaned, stack_topics
 from corkboard.model import KEY, PostTables
-from corkboard.sources.stored import read_table
 from corkboard.sources.topics import TopicFolders
 
 RETRIES = 3
@@ -50,7 +49,7 @@ def run_daily(
 
 def summarise_run(spark: SparkSession, output: str, run_date: date, table_format: str = "parquet") -> DataFrame:
     """What is stored for a date: per topic the rows, whether one stands for unreadable lines, and the last key."""
-    stored = PostTables.build(lambda kind: read_table(spark, f"{_folder(output, run_date)}/{kind.name}", table_format))
+    stored = read_cleaned(spark, _folder(output, run_date), table_format)
     return (
         stack_topics(stored)
         .groupBy(F.lit(run_date).alias("run_date"), "topic")

@@ -44,7 +44,9 @@ def train_category_model(pin: DataFrame, model_path: str, features: int = FEATUR
             HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
             NaiveBayes(smoothing=SMOOTHING),
         ]
-        Pipeline(stages=stages).fit(examples.select("category", _terms())).save(model_path)
+        # Each task sums up a dense table of all weights, so there should be no more tasks than cores.
+        per_core = examples.coalesce(pin.sparkSession.sparkContext.defaultParallelism)
+        Pipeline(stages=stages).fit(per_core.select("category", _terms())).save(model_path)
 
 
 def predict_categories(pin: DataFrame, model_path: str) -> DataFrame:

@@ -38,7 +38,10 @@ WEIGHT_STEPS = 5
 
 
 def gather_evidence(posts: DataFrame) -> DataFrame:
-    """Per ``interest`` and ``profile``: its own ``posts`` and the ``reposts`` that others made of it."""
+    """Per ``interest`` and ``profile``: its own ``posts`` and the ``reposts`` that others made of it.
+
+    ``posts`` says whom each post ``reposted``, as :func:`~corkboard.plans.reposts.with_reposted` works out.
+    """
     general = F.array(F.lit(EVERYTHING), F.concat(F.lit("category:"), F.col("category")))
     tagged = F.transform(tags(F.coalesce("tag_list", F.lit(""))), lambda tag: F.concat(F.lit("tag:"), tag))
     interests = posts.withColumn("interest", F.explode(F.concat(general, tagged)))
@@ -51,8 +54,11 @@ def gather_evidence(posts: DataFrame) -> DataFrame:
 
 
 def _with_totals(evidence: DataFrame) -> DataFrame:
+    """Add the interest's totals and class to each row, and the profile's ``fame``: all reposts of it."""
     interests = evidence.groupBy("interest").agg(
-        F.sum("posts").alias("interest_posts"), F.sum("reposts").alias("interest_reposts"), F.count("*").alias("profiles")
+        F.sum("posts").alias("interest_posts"),
+        F.sum("reposts").alias("interest_reposts"),
+        F.count("*").alias("profiles"),
     )
     profiles = evidence.groupBy("profile").agg(F.max("reposts").alias("fame"), F.count("*").alias("interests"))
     famed = join_spread(evidence, materialize(profiles), ["profile"], F.col("interests"), "interest")
@@ -99,9 +105,9 @@ def learn_appeal(evidence: DataFrame, count: int = 10) -> DataFrame:
 def recommend_profiles(evidence: DataFrame, model: DataFrame, count: int = 10) -> DataFrame:
     """Each poster's ``count`` best other profiles, with their ``score`` and the interest that it is ``because_of``."""
     tastes = evidence.where(F.col("posts") > 0).select(F.col("profile").alias("poster_name"), "interest", "posts")
-    offers = join_spread(tastes, model, ["interest"], F.col("profiles"), "poster_name").select("*", F.inline("shortlist"))
+    shortlisted = join_spread(tastes, model, ["interest"], F.col("profiles"), "poster_name")
+    others = shortlisted.select(*tastes.columns, F.inline("shortlist")).where(F.col("profile") != F.col("poster_name"))
     reason = F.struct((F.col("posts") * F.col("appeal")).alias("pull"), "interest")
-    others = offers.where(F.col("profile") != F.col("poster_name"))
     best = others.groupBy("poster_name", "profile").agg(F.max(reason).alias("best"))
     top = top_per_group(best, ["poster_name"], most_first("best.pull", "profile"), count, rank_as="profile_rank")
     activity = tastes.where(F.col("interest") == EVERYTHING).select("poster_name", "posts")

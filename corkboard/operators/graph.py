@@ -5,40 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.operators.relational import stack
+from corkboard.operators.relational import scalar, stack
 from corkboard.operators.skew import ROWS_PER_LANE, every_lane, join_spread, lane_of, lanes_for
-from corkboard.session import cached, materialize
+from corkboard.session import cached, materialize, task_count
 
+# The least and the most links that are worth one task.
+LINKS_PER_TASK = (20_000, 2_000_000)
+
+_LANE = ["source", "lane"]
 
-def _walks(links: DataFrame, most_steps: int, damping: float, links_per_lane: int) -> DataFrame:
-    """The ``mass`` that reaches each ``node`` in 1, 2, ... ``steps`` along the links, if every node starts with 1.
 
-    The links are shuffled once and stay in place. Those of a node with very many are dealt over
-    lanes, to each of which its mass is sent.
+def _routes(links: DataFrame, senders: DataFrame, links_per_lane: int) -> DataFrame:
+    """Each link with its ``share`` of its source's weight, partitioned and sorted for the join of every step.
+
+    The links of a node with very many are dealt over lanes. An empty link from each sender to itself
+    hands its number of lanes on from step to step.
     """
-    fan_out = materialize(
-        links.groupBy("source")
-        .agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
-        .withColumn("lanes", lanes_for(F.col("degree"), links_per_lane))
-    )
-    shares = join_spread(links, fan_out, ["source"], F.col("degree"), "target", links_per_lane).select(
+    shares = join_spread(links, senders, ["source"], F.col("degree"), "target", links_per_lane).select(
         "source",
         lane_of("target", F.col("lanes")).alias("lane"),
         "target",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
+        (F.col("weight") / F.col("total")).alias("share"),
         F.lit(1).alias("target_lanes"),
     )
-    # An empty link to itself hands each sender's number of lanes on to the next step.
-    anchors = fan_out.select("source", F.lit(0), "source", F.lit(0.0), "lanes")
+    loops = senders.selectExpr("source", "0 AS lane", "source AS target", "0 AS share", "lanes AS target_lanes")
+    tasks = task_count(links.sparkSession, scalar(senders, F.sum("degree")) or 0, *LINKS_PER_TASK)
+    return materialize(shares.unionByName(loops)).repartition(tasks, *_LANE).sortWithinPartitions(*_LANE)
+
 
+def _walks(links: DataFrame, most_steps: int, damping: float, links_per_lane: int) -> DataFrame:
+    """The ``mass`` that reaches each ``node`` in 1, 2, ... ``steps`` along the links, if every node starts with 1.
+
+    The links are shuffled once and stay in place. Only the masses move.
+    """
+    senders = materialize(
+        links.groupBy("source")
+        .agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
+        .withColumn("lanes", lanes_for(F.col("degree"), links_per_lane))
+    )
     sent = [F.col("node").alias("source"), every_lane(F.col("lanes")).alias("lane"), "mass"]
-    received = [F.sum(F.col("share") * F.col("mass")).alias("mass"), F.max("target_lanes").alias("lanes")]
-    reached = fan_out.select(F.col("source").alias("node"), F.lit(1.0).alias("mass"), "lanes")
+    received = [(damping * F.sum(F.col("share") * F.col("mass"))).alias("mass"), F.max("target_lanes").alias("lanes")]
+    reached = senders.select(F.col("source").alias("node"), F.lit(1.0).alias("mass"), "lanes")
     walks = []
-    by_lane = ["source", "lane"]
-    with cached(materialize(shares.union(anchors)).repartition(*by_lane).sortWithinPartitions(*by_lane)) as routes:
+    with cached(_routes(links, senders, links_per_lane)) as routes:
         for steps in range(1, most_steps + 1):
-            moved = routes.join(reached.select(*sent).hint("merge"), by_lane)
+            moved = routes.join(reached.select(*sent).hint("merge"), _LANE)
             reached = materialize(moved.groupBy(F.col("target").alias("node")).agg(*received))
             walks.append(reached.select("node", F.lit(steps).alias("steps"), "mass"))
     return stack(walks).where(F.col("mass") > 0)

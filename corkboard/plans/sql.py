@@ -159,6 +159,10 @@ SORTED_FOLLOWERS_BY_CATEGORY = f"""
 SELECT category, list(follower_count ORDER BY follower_count) FILTER (follower_count IS NOT NULL) AS followers
 FROM {PINS} GROUP BY ALL"""
 
+FOLLOWERS_OF_UPLOADERS = f"""
+SELECT age_group, joining_year, follower_count FROM {_UPLOADED}
+WHERE follower_count IS NOT NULL ORDER BY follower_count"""
+
 TOP_TAGS_BY_CATEGORY = f"""
 SELECT category, row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, tag)::INTEGER AS tag_rank,
        tag, count(*) AS posts

@@ -1,4 +1,4 @@
-"""What jobs need from a Spark session: shared scratch space, lineage cuts and concurrent actions."""
+"""What jobs need from a Spark session: shared scratch space, lineage cuts, task counts and concurrent actions."""
 
 from __future__ import annotations
 
@@ -72,6 +72,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
+    """One task per core, unless there is too little or too much ``work`` for that.
+
+    This is for the few places that adaptive execution cannot size by itself.
+    """
+    worthwhile = min(work // least_per_task + 2, spark.sparkContext.defaultParallelism)
+    return max(worthwhile, work // most_per_task + 1)
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a few independent Spark actions at once, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.functions.times import utc_date, utc_instant
-from corkboard.model import DEFAULT_ACCOUNT, KINDS, PostTables, RecordKind
+from corkboard.model import DEFAULT_ACCOUNT, KINDS, RecordKind
 from corkboard.operators.decoding import as_record, decode_lines
 from corkboard.sources.files import Files, literal_glob
 
@@ -92,9 +92,6 @@ class TopicFolders:
         """
         return decode_lines(self.lines(kind), kind, non_finite=self.non_finite)
 
-    def read_all(self) -> PostTables:
-        return PostTables.build(self.read)
-
     def read_inferred(self, kind: RecordKind) -> DataFrame:
         """A topic with the schema that Spark infers, undeclared fields included. This reads the files twice."""
         folder = literal_glob(self.folder(kind))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from corkboard.session import task_count
 from corkboard.sources.files import Files
 
 _SETTING = "spark.sql.streaming"
@@ -39,12 +40,8 @@ _ONE_START_AT_A_TIME = threading.Lock()
 
 
 def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
-    """One partition per core, unless the input is too small or too large for that.
-
-    Adaptive execution does not resize state, and each partition costs a commit in every micro-batch.
-    """
-    most, fewest = (input_bytes // size + 2 for size in STATE_PARTITION_BYTES)
-    return max(fewest, min(most, spark.sparkContext.defaultParallelism))
+    """State is never resized, and each of its partitions costs a commit in every micro-batch."""
+    return task_count(spark, input_bytes, *STATE_PARTITION_BYTES)
 
 
 @contextmanager

@@ -52,9 +52,9 @@ VALUES = {
 
 BROKEN_RECORDS = [
     *[None, "", "  ", "gateway timed out", "null", "7", '"text"', "{}", "[]", '{"ping": true, "hops": [1]}'],
-    *['{"KEY": 5', '{"KEY": 5} and more', '{"KEY": 5}{"KEY": 6}', '{"KEY": 5},{"KEY": 6}', '[{"KEY": 5}]', "{'KEY': 5}"],
+    *['{"KEY": 5', '{"KEY": 5} and more', '{"KEY": 5}{"KEY": 6}', '{"KEY": 5},{"KEY": 6}', '[{"KEY": 5}]'],
     *['{"KEY": "7"}', '{"KEY": 7.0}', '{"KEY": null}', '{"KEY": true}', '{"KEY": 9223372036854775808}'],
-    *['{"KEY": {"KEY": 5}}', '{"inner": {"KEY": 5}}', '{"IND": 5, "INDEX": 5}'],
+    *['{"KEY": {"KEY": 5}}', '{"inner": {"KEY": 5}}', '{"IND": 5, "INDEX": 5}', "{'KEY': 5}"],
 ]
 
 

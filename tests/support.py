@@ -48,8 +48,9 @@ def run_sql(data_dir, statement):
     """The rows that DuckDB gives over a dataset folder, as dictionaries of plain values."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+            if path.stem in statement:
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(statement)
         return [dict(zip(result.columns, map(plain, row))) for row in result.fetchall()]
 

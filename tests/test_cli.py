@@ -42,8 +42,9 @@ def test_the_batch_road(spark, odd, odd_dir, tmp_path, capsys):
     run(f"merge {topics} --output {tmp_path}/merged --history {tmp_path}/first/pin --through {tomorrow}")
     run(f"extract --source {odd_dir} --output {tmp_path}/extract")
     run(f"analyse {topics} --output {tmp_path}/answers")
+    run(f"widen --cleaned {tmp_path}/whole --output {tmp_path}/wide")
     assert 1 <= read_table(spark, f"{tmp_path}/first/pin").count() <= 10
-    for table in ("whole/pin", f"daily/{tomorrow}/pin", "merged", "extract/after_start", "answers/cleaned/pin"):
+    for table in ("whole/pin", f"daily/{tomorrow}/pin", "merged", "extract/after_start", "answers/cleaned/pin", "wide"):
         assert read_table(spark, f"{tmp_path}/{table}").count() == odd.source(PIN).count(), table
 
     run(f"schemas {topics}")
@@ -56,7 +57,7 @@ def test_the_batch_road(spark, odd, odd_dir, tmp_path, capsys):
 def test_the_stream_road(spark, odd_dir, tmp_path, capsys):
     tables = CatalogTables.private(spark, str(tmp_path))
     streams = f"--streams {tmp_path}/streams --account shop"
-    catalog = f"--output {tables.table_root} --checkpoints {tables.checkpoint_root} --database {tables.database}"
+    catalog = f"--tables {tables.table_root} --checkpoints {tables.checkpoint_root} --database {tables.database}"
     run(f"sample-streams --source {odd_dir} {streams} --count 50")
     run(f"ingest {streams} {catalog} --until-consumed")
     assert all(25 <= table.count() <= 50 for table in ingested_tables(tables, "shop"))
@@ -69,5 +70,10 @@ def test_the_stream_road(spark, odd_dir, tmp_path, capsys):
     run(f"recommend {streams} --history {history} --output {tmp_path}/picks --until-consumed")
     assert not read_table(spark, f"{tmp_path}/picks/table").isEmpty()
 
+    run(f"repair --source {odd_dir} --topics {tmp_path} --account shop {catalog} --outbox {tmp_path}/outbox")
+    run(f"envelopes streams --source {odd_dir} --account shop --output {tmp_path}/everything")
+    resent, everything = (read_table(spark, f"{tmp_path}/{name}").count() for name in ("outbox/stream", "everything"))
+    assert resent + sum(table.count() for table in ingested_tables(tables, "shop")) == everything
+
     run(f"reset shop_geo_table {catalog}")
     assert [spark.catalog.tableExists(tables.identifier(k.table_name("shop"))) for k in KINDS] == [True, False, True]

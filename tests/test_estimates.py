@@ -44,6 +44,23 @@ def test_an_approximate_median_of_many_values_is_near_the_middle(spark):
     assert abs(median - 100_000) <= 200_001 / questions.MEDIAN_ACCURACY + 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.median_followers_by_age_group,
+        queries.median_followers_by_joining_year,
+        queries.median_followers_by_age_and_year,
+    ],
+)
+def test_medians_of_large_groups(spark, large_dir, query):
+    posts = run_sql(large_dir, sql.FOLLOWERS_OF_UPLOADERS)
+    for group in records(query(spark, large_dir)):
+        median = group.pop("median_follower_count")
+        values = [post["follower_count"] for post in posts if post.items() >= group.items()]
+        middle, slack = (len(values) - 1) // 2, len(values) // questions.MEDIAN_ACCURACY + 1
+        assert median in values[max(middle - slack, 0) : middle + slack + 1]
+
+
 def test_frequent_tags(spark, data_dir):
     counts = run_sql(data_dir, sql.EXACT_TAG_COUNTS)
     exact, total = {row["tag"]: row["posts"] for row in counts}, counts[0]["total_posts"]

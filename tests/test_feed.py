@@ -15,7 +15,7 @@ from corkboard.model import KINDS, PIN, AuditError, PostTables
 from corkboard.operators.cleaning import clean_all
 from corkboard.sources.stored import StoredTable
 from corkboard.sources.topics import TopicFolders
-from tests.support import assert_matches_sql, column, records, rows
+from tests.support import assert_matches_sql, column, rows
 
 NON_FINITE_WORDS = {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}
 

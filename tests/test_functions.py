@@ -110,7 +110,8 @@ def test_tags(spark):
 
 def test_only_one_whole_object_is_a_record(spark):
     whole = {'{"a": 1, "b": "x"}': {"a": 1, "b": "x"}, ' {"a": "1", "b": 2} ': {"a": None, "b": "2"}}
-    others = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", "null", "", "7"]
+    others = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '[{"a": 1}]']
+    others += ["{'a': 1}", '{"a": 1, "b": "x', r'{"b": "\q", "a": 1}', '{"b": "\t", "a": 1}', "null", "", "7"]
     expected = whole | {"{}": {"a": None, "b": None}} | dict.fromkeys(others)
     shape = StructType.fromDDL("a bigint, b string")
     assert applied(spark, lambda line: json_text.whole_object(line, shape), expected) == expected

@@ -43,7 +43,8 @@ def test_fewer_places_than_regions_are_their_own_stored_centres(spark, tmp_path)
 def test_regression_equals_least_squares_over_the_posts(spark, data_dir):
     kept = "follower_count >= 0 AND age >= 18 AND date_joined IS NOT NULL"
     posts = run_sql(data_dir, f"SELECT * FROM {PINS} JOIN {USERS} USING (ind) WHERE {kept}")
-    terms = [[1, p["date_joined"].year - 2015, 25 <= p["age"] <= 35, 36 <= p["age"] <= 50, p["age"] > 50] for p in posts]
+    uploaders = [(post["date_joined"].year, post["age"]) for post in posts]
+    terms = [[1, year - 2015, 25 <= age <= 35, 36 <= age <= 50, age > 50] for year, age in uploaders]
     best = np.linalg.lstsq(np.array(terms, dtype=float), np.log1p([post["follower_count"] for post in posts]))[0]
     fit = queries.follower_regression(spark, data_dir)
     assert column(fit, "term") == ["intercept", "joining_year", "25-35", "36-50", "50+"]

@@ -36,7 +36,8 @@ def test_a_join_reuses_the_shuffle_and_the_sort_of_cleaning(spark, odd_dir):
 
 def test_scans_read_only_the_columns_of_the_question(spark, odd_dir):
     plan = physical_plan(queries.top_category_by_country(spark, odd_dir))
-    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["index:bigint,category:string", "ind:bigint,country:string"]
+    scanned = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert scanned == ["index:bigint,category:string", "ind:bigint,country:string"]
     assert "PushedFilters: [IsNotNull(index)]" in plan
 
 

@@ -1,18 +1,20 @@
 """How the stream jobs start, fail, recover and forget. Their final results are compared with SQL elsewhere."""
 
+import itertools
 import json
 import time
-import uuid
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from corkboard.model import GEO, KINDS, PIN, STREAM_RECORD_SCHEMA, USER
+from corkboard.model import GEO, KINDS, PIN, USER
 from corkboard.sources.streams import FolderStreams
 from corkboard.streaming import answers, health, ingest, matching, popularity, queries, sessions, sinks, sql
 from corkboard.streaming.job import STREAM_SETTINGS, RunningJobs
@@ -21,6 +23,7 @@ from tests.support import assert_matches_sql, column, files_in, records, rows, r
 
 NOON = datetime(2023, 11, 9, 12)
 TWO_DAYS = 2 * 24 * 60
+SEQUENCE = itertools.count()
 
 
 def at(minutes):
@@ -44,8 +47,10 @@ def send(streams, kind, minutes, *payloads):
     """Add records that arrive ``minutes`` after noon. A payload is a key, a dictionary of fields, or bytes."""
     fields = [{kind.key: payload} if isinstance(payload, int) else payload for payload in payloads]
     data = [json.dumps(payload).encode() if isinstance(payload, dict) else payload for payload in fields]
-    arrivals = [(uuid.uuid4().int % 2**63, at(minutes), payload) for payload in data]
-    table_of(streams.spark, STREAM_RECORD_SCHEMA, arrivals).coalesce(1).write.parquet(streams.folder(kind), "append")
+    arrivals = [{"sequence_number": next(SEQUENCE), "arrived_at": at(minutes), "data": payload} for payload in data]
+    hidden = Path(streams.folder(kind), "_unfinished")
+    pq.write_table(pa.Table.from_pylist(arrivals), hidden)
+    hidden.rename(hidden.with_name(f"{next(SEQUENCE)}.parquet"))
 
 
 def send_posts(streams, minutes, keys):
