@@ -14,7 +14,7 @@ from corkboard.session import cached
 from corkboard.sources.streams import Streams
 from corkboard.streaming.job import StreamJob
 from corkboard.streaming.records import timed_records
-from corkboard.streaming.sinks import LiveTable, per_batch_job
+from corkboard.streaming.sinks import FAN_IN, LiveTable, per_batch_job
 
 GAP_SECONDS = 30 * 60
 
@@ -39,32 +39,43 @@ def _with_post_counts(sessions: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     first, last = _slot(F.col("session_start")), _slot(F.col("session_end"))
     slots = sessions.withColumn("slot", F.explode(F.sequence(first, last)))
-    placed = arrivals.select("poster_name", KEY, _slot(F.timestamp_micros("micros")).alias("slot"))
+    placed = arrivals.select("poster_name", KEY, _slot(F.timestamp_micros("micros")).alias("slot")).distinct()
     members = join_spread(placed, slots, ["poster_name", "slot"], F.col("records") / (last - first + 1), KEY)
     return members.groupBy(*_SESSION).agg(F.count_distinct(KEY).alias("posts"))
 
 
-def sessions_job(streams: Streams, folder: str) -> StreamJob:
+def _still_open(log: DataFrame) -> DataFrame:
+    """Drop from the log what comes before each poster's last end mark, which is a row without a key."""
+    is_mark, micros, last_mark = F.col(KEY).isNull(), F.col("micros"), F.col("last_mark")
+    posters = log.groupBy("poster_name").agg(F.max(F.when(is_mark, micros)).alias("last_mark"), F.count("*").alias("n"))
+    marked = join_spread(log, posters, ["poster_name"], F.col("n"), "micros")
+    return marked.where(last_mark.isNull() | (micros > last_mark) | is_mark & (micros == last_mark)).select(log.columns)
+
+
+def sessions_job(streams: Streams, folder: str, fan_in: int = FAN_IN) -> StreamJob:
     """Append each session when it has ended, with its records and its distinct posts.
 
     A busy poster's session may never end, so its keys cannot be held in one row of state. The state
-    has only each open session's bounds and count. The keys go to a narrow stored log, of which a
-    micro-batch reads just the time since the earliest session that it finishes began.
+    has only each open session's bounds and count. The keys go to a narrow stored log, which forgets
+    those of finished sessions whenever ``fan_in`` of its parts are folded.
     """
     records = timed_records(streams(PIN), PIN, ["poster_name"]).where(has_poster())
     burst = F.session_window("arrived_at", f"{GAP_SECONDS} seconds")
     counted = records.groupBy("poster_name", burst).agg(F.count("*").alias("records"))
     ended = counted.select("poster_name", *_bounds(F.col("session_window")), "records")
     arrivals = records.select("poster_name", KEY, F.unix_micros("arrived_at").alias("micros"))
-    log = LiveTable(records.sparkSession, f"{folder}/arrivals")
-    table = LiveTable(records.sparkSession, f"{folder}/table")
+    log = LiveTable(records.sparkSession, f"{folder}/arrivals", fold=_still_open, fan_in=fan_in)
+    table = LiveTable(records.sparkSession, f"{folder}/table", fan_in=fan_in)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            since = scalar(batch, F.unix_micros(F.min("session_start")))
-            log.apply(batch.where(F.col("records").isNull()).select(*arrivals.columns), batch_id)
             finished = batch.where(F.col("records").isNotNull()).select(*_SESSION)
-            table.apply(_with_post_counts(finished, log.read().where(F.col("micros") >= since)), batch_id)
+            new = batch.where(F.col("records").isNull()).select(*arrivals.columns)
+            seen = new.unionByName(log.read().dropna()) if batch_id else new
+            since = scalar(finished, F.unix_micros(F.min("session_start")))
+            table.apply(_with_post_counts(finished, seen.where(F.col("micros") >= since)), batch_id)
+            end_marks = finished.select("poster_name", F.unix_micros("session_end").alias("micros"))
+            log.apply(stack([new, end_marks]), batch_id)
 
     return per_batch_job("posting_sessions", stack([ended, arrivals]), folder, process, table.read)
 

@@ -18,6 +18,9 @@ Step = Callable[[DataFrame], DataFrame]
 # How many micro-batches a reader may take before the files that it started on can be removed.
 GRACE_BATCHES = 32
 
+# How many parts of a live table are folded into one.
+FAN_IN = 16
+
 
 def unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -92,12 +95,16 @@ class LiveTable:
     ``merge`` combines rows about the same thing into one row of the same shape, for instance by adding
     counts. A batch stores only its own changes, and reading merges the parts. Parts are folded together
     like the carries of a counter in base ``fan_in``, so their number and the number of times that a row
-    is rewritten both grow only with the logarithm of the number of batches.
+    is rewritten both grow only with the logarithm of the number of batches. Folding merges the parts,
+    unless there is a ``fold`` of its own, which may drop rows that are no longer needed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Step = unchanged, fan_in: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Step = unchanged, fold: Step | None = None, fan_in: int = FAN_IN
+    ):
         self._stored = StoredTable(spark, path)
         self._merge = merge
+        self._fold = fold or merge
         self._fan_in = fan_in
         self._recent_folders: deque[list[str]] = deque(maxlen=GRACE_BATCHES + 1)
 
@@ -116,7 +123,7 @@ class LiveTable:
         parts = self._stored.folders()
         staying = len(parts) - self._carries(batch_id + 1) * (self._fan_in - 1)
         if parts[staying:]:
-            changes = self._merge(self._stored.read(parts[staying:]).unionByName(changes))
+            changes = self._fold(self._stored.read(parts[staying:]).unionByName(changes))
         self._store(changes, batch_id, parts[:staying])
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:

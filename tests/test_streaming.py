@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from corkboard.model import GEO, KINDS, PIN, USER
+from corkboard.sources.stored import read_table
 from corkboard.sources.streams import FolderStreams
 from corkboard.streaming import answers, health, ingest, matching, popularity, queries, sessions, sinks, sql
 from corkboard.streaming.job import STREAM_SETTINGS, RunningJobs
@@ -24,6 +25,7 @@ from tests.support import assert_matches_sql, column, files_in, records, rows, r
 NOON = datetime(2023, 11, 9, 12)
 TWO_DAYS = 2 * 24 * 60
 SEQUENCE = itertools.count()
+FILE_BY_FILE = {"maxFilesPerTrigger": "1"}
 
 
 def at(minutes):
@@ -51,6 +53,8 @@ def send(streams, kind, minutes, *payloads):
     hidden = Path(streams.folder(kind), "_unfinished")
     pq.write_table(pa.Table.from_pylist(arrivals), hidden)
     hidden.rename(hidden.with_name(f"{next(SEQUENCE)}.parquet"))
+    # Files are taken in the order of their modification times, which must differ.
+    time.sleep(0.01)
 
 
 def send_posts(streams, minutes, keys):
@@ -150,6 +154,22 @@ def test_state_expires(streams, tmp_path, make_job):
     assert state_rows(consume(job)) <= busy / 50
 
 
+def test_the_session_log_forgets_finished_sessions_only(spark, streams, tmp_path):
+    def visit(minutes, **keys_by_poster):
+        posts = [{"index": key, "poster_name": name} for name, keys in keys_by_poster.items() for key in keys]
+        send(streams, PIN, minutes, *posts)
+
+    visit(0, brief=range(50), steady=[100, 101])
+    for minutes in (25, 50, 75):
+        visit(minutes, steady=[101, minutes + 100])
+    job = sessions.sessions_job(replace(streams, options=FILE_BY_FILE), f"{tmp_path}/job", fan_in=2)
+    consume(job)
+    assert set(column(read_table(spark, f"{tmp_path}/job/arrivals").dropna(), "poster_name")) == {"steady"}
+    visit(TWO_DAYS, late=[1])
+    consume(job)
+    assert rows(job.result()) == {("brief", at(0), at(0), 50, 50): 1, ("steady", at(0), at(75), 8, 5): 1}
+
+
 def test_bounded_memory_holds_back_a_prompt_resend_but_not_a_late_one(streams, tmp_path):
     job = ingest.bounded_cleaning_job(streams, GEO, f"{tmp_path}/job")
     for minutes, keys in {0: [1, 2], 60: [1], 600: [3], 601: [2]}.items():
@@ -225,8 +245,7 @@ def test_a_crash_within_a_batch_counts_each_post_once(
 def test_a_post_is_counted_once_whichever_batches_its_records_fall_in(streams, tmp_path):
     for kind, keys in [(PIN, [1, 2]), (GEO, [3]), (PIN, [1, 3]), (GEO, [1]), (PIN, [4]), (GEO, [1, 2, 3])]:
         send(streams, kind, 0, *keys)
-        time.sleep(0.01)
-    job = answers.top_category_job(replace(streams, options={"maxFilesPerTrigger": "1"}), f"{tmp_path}/job")
+    job = answers.top_category_job(replace(streams, options=FILE_BY_FILE), f"{tmp_path}/job")
     assert len(consume(job)) == 3
     assert rows(job.result()) == {(None, None, 3): 1}
 
