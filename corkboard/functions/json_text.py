@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 # A field's value that is a number with a fraction or an exponent. A quote that follows a word
 # character and precedes a colon always ends a field name, so nothing inside a string can match.
-_FRACTIONAL_VALUE = r':(?<=\w"\s{0,8}:)\s*(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))'
+_FRACTIONAL_VALUE = r':(?=\s*+-?\d++[.eE])(?<=\w"\s{0,8}:)\s*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+
+# What Spark makes of such a number in a text field.
+_RESPELT_NUMBER = r'^(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
 
 # The types that Spark gives to the values in a variant, and how each was written.
 _JSON_TYPES = {
@@ -23,16 +29,12 @@ _JSON_TYPES = {
 _TOO_LONG_FOR_BIGINT = r"^DECIMAL\((19|[23]\d),0\)"
 
 
-def whole_object(text: Column, shape: StructType | MapType, non_finite: bool = False) -> Column:
-    """``text`` read as ``shape`` if it is exactly one JSON object, else null.
+def _object_in_array(text: Column, shape: StructType | MapType, non_finite: bool = False) -> Column:
+    """An array of one element: ``text`` as ``shape`` if it is exactly one JSON object, else null.
 
     On its own, ``from_json`` ignores whatever follows the first value and cannot tell ``{}`` from
     a broken record. Reading the text as the first of two array elements makes the parser check it
-    to its end. A field of the wrong type is null and leaves the other fields intact. JSON has no
-    NaN or infinity; ``non_finite`` accepts the words that Spark writes for them.
-
-    This is a generator of one row per input row, so it must stand alone in a ``select``. Filters
-    cannot be pushed through a generator, which keeps Spark from parsing a record once per filter.
+    to its end.
     """
 
     def first_if_alone(values: Column) -> Column:
@@ -40,14 +42,41 @@ def whole_object(text: Column, shape: StructType | MapType, non_finite: bool = F
 
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(non_finite)}
     values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), options)
-    return F.explode(F.transform(F.array(values), first_if_alone))
+    return F.transform(F.array(values), first_if_alone)
+
+
+def whole_object(text: Column, shape: StructType | MapType, non_finite: bool = False) -> Column:
+    """``text`` read as ``shape`` if it is exactly one JSON object, else null.
 
+    A field of the wrong type is null and leaves the other fields intact. JSON has no NaN or
+    infinity; ``non_finite`` accepts the words that Spark writes for them.
 
-def keep_number_spelling(text: Column) -> Column:
-    """Put fractional numbers in quotes. Spark would otherwise read ``0.0005`` as the text ``5.0E-4``."""
+    This is a generator of one row per input row, so it cannot be part of a larger expression. Filters
+    are not pushed through a generator, which keeps Spark from parsing a record once per filter.
+    """
+    return F.explode(_object_in_array(text, shape, non_finite))
+
+
+def _quote_fractions(text: Column) -> Column:
     return F.regexp_replace(text, _FRACTIONAL_VALUE, ':"$1"')
 
 
+def whole_object_as_spelt(text: Column, shape: StructType, fractions_are_usual: bool) -> Column:
+    """As :func:`whole_object`, but a number in a text field keeps its spelling.
+
+    Spark would read ``0.0005`` as the text ``5.0E-4``, unless it is put in quotes first. That costs as
+    much as the parsing, so where fractions are not usual it is done only for records that show one.
+    """
+    if fractions_are_usual:
+        return whole_object(_quote_fractions(text), shape)
+
+    def as_spelt(record: Column) -> Column:
+        signs = [record[field.name].rlike(_RESPELT_NUMBER) for field in shape if field.dataType == StringType()]
+        return F.when(reduce(or_, signs, F.lit(False)), F.from_json(_quote_fractions(text), shape)).otherwise(record)
+
+    return F.explode(F.transform(_object_in_array(text, shape), as_spelt))
+
+
 def json_type(value: Column) -> Column:
     """How a variant was written: bigint, double, boolean, string, struct or array. Null for a JSON null."""
     spark_type = F.regexp_replace(F.schema_of_variant(value), _TOO_LONG_FOR_BIGINT, "BIGINT")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from corkboard.functions.json_text import keep_number_spelling, whole_object
+from corkboard.functions.json_text import whole_object, whole_object_as_spelt
 from corkboard.functions.numbers import real_number
 from corkboard.functions.text import is_blank
 from corkboard.functions.times import time_text
@@ -37,11 +37,10 @@ def decode_lines(
 
 def parse_payloads(stream: DataFrame, kind: RecordKind, fields: Collection[str] | None = None) -> DataFrame:
     """Add the bytes in ``data`` as a struct ``record``, null unless they are a whole UTF-8 JSON object."""
-    schema = _narrowed(kind.stream_schema, fields)
     text = F.try_validate_utf8(F.col("data").cast("string"))
-    if schema.names != [kind.key]:
-        text = keep_number_spelling(text)
-    return stream.select("*", whole_object(text, schema).alias("record"))
+    fractions_are_usual = any(field.dataType == DoubleType() for field in _narrowed(kind.schema, fields))
+    record = whole_object_as_spelt(text, _narrowed(kind.stream_schema, fields), fractions_are_usual)
+    return stream.select("*", record.alias("record"))
 
 
 def decode_payloads(

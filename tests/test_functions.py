@@ -117,10 +117,17 @@ def test_only_one_whole_object_is_a_record(spark):
     assert applied(spark, lambda line: json_text.whole_object(line, shape), expected) == expected
 
 
-def test_number_spelling_is_kept_and_text_is_left_alone(spark):
-    inside_text = r'{"a": "said \"b\": 1.50"}'
-    expected = {'{"a": 0.00050, "b" :-1E3, "c": 7}': '{"a":"0.00050", "b" :"-1E3", "c": 7}', inside_text: inside_text}
-    assert applied(spark, json_text.keep_number_spelling, expected) == expected
+@pytest.mark.parametrize("fractions_are_usual", [True, False])
+def test_number_spelling_is_kept_and_text_is_left_alone(spark, fractions_are_usual):
+    spellings = ["0.00050", "-1E3", "7", "-0.0", "12345678.5", "1e999", "-1e999", "0.1234567890123456789012"]
+    expected = {f'{{"b" :{number}, "a": 7}}': {"a": 7, "b": number} for number in spellings}
+    expected |= {r'{"b": "said \"b\": 1.50"}': {"a": None, "b": 'said "b": 1.50'}}
+    expected |= {'{"a": 1.0, "b": "2.5"}': {"a": None, "b": "2.5"}, '{"b": 1.}': None, '{"b": 01.5}': None}
+
+    def read(line):
+        return json_text.whole_object_as_spelt(line, StructType.fromDDL("a bigint, b string"), fractions_are_usual)
+
+    assert applied(spark, read, expected) == expected
 
 
 def test_json_type(spark):

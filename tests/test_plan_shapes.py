@@ -49,7 +49,8 @@ def test_top_rows_are_picked_before_the_shuffle(spark, odd_dir):
 
 def test_a_payload_is_parsed_once_however_it_is_filtered(odd):
     located = keyed_records(odd.recorded(GEO), GEO, ["country", "timestamp"]).dropna()
-    assert physical_plan(located).count("from_json") == 1
+    (parsing_step,) = [step for step in physical_plan(located).splitlines() if "from_json" in step]
+    assert parsing_step.count("from_json(ArrayType") == 1
 
 
 def test_copies_of_a_hot_key_never_reach_the_shuffle(spark):
