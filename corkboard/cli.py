@@ -16,6 +16,7 @@ from corkboard.feed.extract import IncrementalExtract
 from corkboard.jobs import batch, compaction, daily, validation
 from corkboard.jobs.merge import MergedPosts
 from corkboard.model import DEFAULT_ACCOUNT, KINDS, PostTables
+from corkboard.session import materialize
 from corkboard.sources.database import read_jdbc_database
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.stored import StoredTable, read_settings, read_table
@@ -100,6 +101,12 @@ def _source(spark: SparkSession, args: Arguments) -> PostTables:
     return read_jdbc_database(spark, args.source, tables, **options)
 
 
+def _snapshot(spark: SparkSession, args: Arguments) -> PostTables:
+    """For jobs that take several passes. A live database is read only once, so that all passes see the same rows."""
+    source = _source(spark, args)
+    return PostTables(*map(materialize, source)) if args.source.startswith("jdbc:") else source
+
+
 def _catalog(spark: SparkSession, args: Arguments) -> CatalogTables:
     return CatalogTables(spark, args.tables, args.checkpoints, args.format, args.database)
 
@@ -189,7 +196,7 @@ def _recommend(spark: SparkSession, args: Arguments) -> None:
 
 def _sample_topics(spark: SparkSession, args: Arguments) -> None:
     """Draw posts from the database at random and publish them to the topics."""
-    sampling.replay_sample(_source(spark, args), [_topics(spark, args)], args.count, args.seed)
+    sampling.replay_sample(_snapshot(spark, args), [_topics(spark, args)], args.count, args.seed)
 
 
 def _sample_streams(spark: SparkSession, args: Arguments) -> None:
@@ -197,7 +204,7 @@ def _sample_streams(spark: SparkSession, args: Arguments) -> None:
     streams = _streams(spark, args)
     if not isinstance(streams, sampling.Road):
         raise SystemExit(f"The {args.connector} connector cannot publish; use the envelopes command and its gateway.")
-    sampling.replay_sample(_source(spark, args), [streams], args.count, args.seed)
+    sampling.replay_sample(_snapshot(spark, args), [streams], args.count, args.seed)
 
 
 def _envelopes(spark: SparkSession, args: Arguments) -> None:
@@ -207,7 +214,7 @@ def _envelopes(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Publish the database rows that the topics lack, clean the topics, and check that nothing is missing."""
-    backfill.backfill(_source(spark, args), _topics(spark, args), args.output, args.format)
+    backfill.backfill(_snapshot(spark, args), _topics(spark, args), args.output, args.format)
 
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
@@ -217,7 +224,7 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 
 def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find the database rows that the topics or the stream tables lack, and store requests to send them again."""
-    database, gaps = _source(spark, args), StoredTable(spark, f"{args.outbox}/gaps")
+    database, gaps = _snapshot(spark, args), StoredTable(spark, f"{args.outbox}/gaps")
     files = PostTables.build(_topics(spark, args).read)
     streams = ingest.ingested_tables(_catalog(spark, args), args.account)
     report = reconcile.audit_deliveries(database, files, streams, gaps)

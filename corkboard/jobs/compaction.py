@@ -45,7 +45,7 @@ def compact_lines(lines: DataFrame, output: str, file_bytes: int = FILE_BYTES) -
         if wrong:
             raise AuditError(f"A compacted folder does not hold the lines that it was given: {wrong}")
 
-    compacted = StoredTable(spark, f"{output}/lines", "text", lineSep="\n", compression="none")
+    compacted = StoredTable(spark, f"{output}/lines", "text", compression="none")
     compacted.replace(dealt.repartition(writers, *_FOLDER, "file").select(*_FOLDER, "line"), _FOLDER, audit)
     return report.read().select(*_FOLDER, "files_in", *_READ_BACK)
 

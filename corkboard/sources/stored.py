@@ -21,8 +21,11 @@ from corkboard.sources.files import Files, literal_glob
 # Holds the table's schema and the names of the folders that make up this version of it.
 MANIFEST = "_manifest.json"
 
-# Left to itself, Spark writes JSON timestamps only to the millisecond.
-_FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
+# Left to itself, Spark writes JSON timestamps only to the millisecond and ends a line of text at a carriage return.
+_FORMAT_OPTIONS = {
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+    "text": {"lineSep": "\n"},
+}
 
 
 class StoredTable:

@@ -16,14 +16,17 @@ from corkboard.sources.files import Files
 _SETTING = "spark.sql.streaming"
 _CLASS = "org.apache.spark.sql.execution.streaming"
 
+STATE_STORE = f"{_SETTING}.stateStore.providerClass"
+ROCKSDB = f"{_CLASS}.state.RocksDBStateStoreProvider"
+
 # What a query starts with unless the session says otherwise: state on disk rather than on the heap,
-# checkpoints that upload only what changed, one store per join partition instead of four, and
-# sessions that are merged before they are shuffled.
-STREAM_SETTINGS = {
-    f"{_SETTING}.stateStore.providerClass": f"{_CLASS}.state.RocksDBStateStoreProvider",
+# and sessions that are merged before they are shuffled.
+STREAM_SETTINGS = {STATE_STORE: ROCKSDB, f"{_SETTING}.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# RocksDB can upload only what has changed, and keep a join partition in one store instead of four.
+ROCKSDB_SETTINGS = {
     f"{_SETTING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_SETTING}.join.stateFormatVersion": "3",
-    f"{_SETTING}.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # For a checkpoint on a mounted disk, Hadoop keeps checksums already, and Spark's default way of
@@ -44,12 +47,19 @@ def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
     return task_count(spark, input_bytes, *STATE_PARTITION_BYTES)
 
 
+def _unset_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    defaults = dict(STREAM_SETTINGS)
+    if spark.conf.get(STATE_STORE, ROCKSDB) == ROCKSDB:
+        defaults |= ROCKSDB_SETTINGS
+    if Files(spark).qualified(checkpoint).startswith("file:"):
+        defaults |= MOUNTED_DISK_SETTINGS
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def _while_starting(spark: SparkSession, checkpoint: str, state_partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are changed for that moment only."""
-    is_mounted = Files(spark).qualified(checkpoint).startswith("file:")
-    defaults = STREAM_SETTINGS | (MOUNTED_DISK_SETTINGS if is_mounted else {})
-    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    settings = _unset_defaults(spark, checkpoint)
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -10,10 +10,11 @@ from corkboard.jobs import batch, compaction, daily, queries, sql, validation
 from corkboard.jobs.merge import MergedPosts
 from corkboard.model import PIN, AuditError, PostTables
 from corkboard.operators.cleaning import clean_pin
+from corkboard.operators.decoding import decode_lines
 from corkboard.plans import questions
 from corkboard.plans import sql as answers
 from corkboard.sources.stored import StoredTable, read_table
-from corkboard.sources.topics import TopicFolders
+from corkboard.sources.topics import TopicFolders, topic_lines
 from tests.support import assert_matches_sql, column, files_in, land, physical_plan, records, rows, table_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2023, 11, day) for day in (6, 7, 8))
@@ -111,6 +112,13 @@ def test_a_busy_day_is_compacted_by_several_tasks_and_loses_no_line(odd, tmp_pat
     assert Counter(written) == Counter(line for line in column(odd.lines(), "line") if line and line.strip(" "))
 
 
+def test_compacted_files_load_back_as_the_same_records(spark, odd, tmp_path):
+    with_carriage_returns = odd.lines().withColumn("line", F.replace("line", F.lit(",\t"), F.lit(",\r")))
+    compaction.compact_lines(with_carriage_returns, str(tmp_path))
+    compacted = topic_lines(read_table(spark, f"{tmp_path}/lines", "text"), PIN)
+    assert rows(decode_lines(compacted, PIN)) == rows(odd.landed(PIN))
+
+
 def test_compaction_publishes_nothing_that_does_not_read_back(spark, odd, tmp_path):
     with pytest.raises(AuditError):
         compaction.compact_lines(odd.lines().withColumn("line", F.lit("two\nlines")), str(tmp_path))

@@ -18,7 +18,7 @@ from corkboard.model import GEO, KINDS, PIN, USER
 from corkboard.sources.stored import read_table
 from corkboard.sources.streams import FolderStreams
 from corkboard.streaming import answers, health, ingest, matching, popularity, queries, sessions, sinks, sql
-from corkboard.streaming.job import STREAM_SETTINGS, RunningJobs
+from corkboard.streaming.job import STATE_STORE, STREAM_SETTINGS, RunningJobs
 from corkboard.streaming.replay import Replay
 from tests.support import assert_matches_sql, column, files_in, records, rows, run_sql, table_of
 
@@ -89,6 +89,15 @@ def test_the_cleaning_streams_run_side_by_side_until_they_are_stopped(spark, str
     assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
 
 
+def test_a_join_runs_on_the_state_store_that_the_session_chose(spark, streams, tmp_path):
+    session = spark.newSession()
+    session.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    send_posts(streams, 0, [1])
+    job = popularity.hourly_popularity_job(replace(streams, spark=session), f"{tmp_path}/job")
+    assert "loadedMapCacheHitCount" in consume(job)[0].stateOperators[0].customMetrics
+    assert rows(job.result()) == {(NOON, "p1", 1, None): 1}
+
+
 def test_one_failure_stops_the_other_streams_and_reaches_the_caller(spark, streams, tables, tmp_path):
     send(streams, GEO, 0, 1)
     doomed = streams(GEO).select(F.raise_error("disk full").cast("string").alias("value"))
