@@ -73,11 +73,11 @@ class TopicFolders:
 
         The date is that of the file's ``landed_on=<date>`` subfolder if it lies in one, or else of
         its modification time. Either way a filter on it skips files without opening them.
-        A topic in which nothing has landed yet has no lines, but a missing root is an error.
+        A topic in which nothing has landed yet has no lines, but an account without any topic is an error.
         """
         if not self.exists(kind):
-            if not Files(self.spark).exists(self.root):
-                raise FileNotFoundError(f"The topic root {self.root} does not exist.")
+            if not any(map(self.exists, KINDS)):
+                raise FileNotFoundError(f"There are no topics of the account {self.account} below {self.root}.")
             return self.spark.range(0).selectExpr("string(null) AS line", "date(null) AS landed_on")
         text = _read_files(self.spark, literal_glob(self.folder(kind)))
         landed_on = F.coalesce(_folder_date(), utc_date(F.col("_metadata.file_modification_time")))
@@ -118,4 +118,5 @@ class TopicFolders:
         for kind, topic in zip(KINDS, topics):
             if files.exists(f"{staging}/kind={kind.name}"):
                 files.move(f"{staging}/kind={kind.name}", f"{self.root}/topics/{topic}")
+            files.make_folder(self.folder(kind))
         return self

@@ -70,6 +70,7 @@ def test_the_stream_road(spark, odd_dir, tmp_path, capsys):
     run(f"recommend {streams} --history {history} --output {tmp_path}/picks --until-consumed")
     assert not read_table(spark, f"{tmp_path}/picks/table").isEmpty()
 
+    run(f"sample-topics --source {odd_dir} --topics {tmp_path} --account shop --count 5")
     run(f"repair --source {odd_dir} --topics {tmp_path} --account shop {catalog} --outbox {tmp_path}/outbox")
     run(f"envelopes streams --source {odd_dir} --account shop --output {tmp_path}/everything")
     resent, everything = (read_table(spark, f"{tmp_path}/{name}").count() for name in ("outbox/stream", "everything"))

@@ -111,7 +111,8 @@ def test_a_second_backfill_publishes_only_what_is_new(spark, odd, tmp_path):
 
 
 def test_a_backfill_notices_rows_that_never_arrive(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(TopicFolders, "publish", lambda *_: None)
+    publish = TopicFolders.publish
+    monkeypatch.setattr(TopicFolders, "publish", lambda topics, kind, table: publish(topics, kind, table.offset(1)))
     with pytest.raises(AuditError):
         backfill.backfill(odd.database(), TopicFolders(spark, str(tmp_path)), f"{tmp_path}/cleaned")
 

@@ -83,9 +83,11 @@ def test_only_json_files_of_the_accounts_first_partition_are_read(spark, tmp_pat
     assert set(rows(everything["topic", "partition_no"])) == {("shop.user", 0), ("shop.user", 1), ("other.user", 0)}
 
 
-def test_a_mistyped_root_is_an_error(spark, tmp_path):
+@pytest.mark.parametrize("root, account", [("nowhere", "shop"), ("lake", "shpo")])
+def test_a_mistyped_root_or_account_is_an_error(spark, tmp_path, root, account):
+    land(tmp_path / "lake/topics/shop.geo/partition=0", {"ind": 1})
     with pytest.raises(FileNotFoundError):
-        TopicFolders(spark, f"{tmp_path}/nowhere").read(GEO)
+        TopicFolders(spark, f"{tmp_path}/{root}", account).read(GEO)
 
 
 def test_files_without_a_dated_folder_land_when_they_were_written(spark, tmp_path):
