@@ -1,15 +1,17 @@
 """Matching each post record with location and uploader records that arrive within an hour of it.
 
 A plain interval join would pair every copy of a post record with every copy of its companions,
-which is quadratic for a key that is re-sent often. Here the companions are first summarised per key
-and clock hour: the last one up to the end of that hour, and the first one after it. If any companion
-is within an hour of a post record in that clock hour, then one of these two is. So each post record
-joins exactly one summary, and the answer is still exact.
+which is quadratic for a key that is re-sent often. Here post records are taken in cohorts of one or two
+clock hours, and the companions are first summarised per key and cohort: the last one up to the end of
+the cohort's first hour, and the first one after it. That instant is within an hour of every post record
+in the cohort, so if any companion is near enough, then one of these two is. Each post record thus joins
+exactly one summary, and the answer is still exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ ASSEMBLED_COLUMNS = {
 LANES = 1024
 
 Columns = Mapping[RecordKind, Sequence[str]]
+CohortHours = Literal[1, 2]
 
 
 def _arrivals(streams: Streams, kind: RecordKind, columns: Columns) -> DataFrame:
@@ -46,15 +49,18 @@ def _arrivals(streams: Streams, kind: RecordKind, columns: Columns) -> DataFrame
     return timed_records(streams(kind), kind, wanted).select(KEY, "arrived_at", record.alias(kind.name))
 
 
-def _in_spans(arrivals: DataFrame) -> DataFrame:
-    """Put each record in the three-hour ``span``s that hold it, and say in which ``hour`` of each: 0, 1 or 2."""
-    spans = arrivals.withColumn("span", F.window("arrived_at", "3 hours", "1 hour"))
+def _in_spans(arrivals: DataFrame, cohort_hours: CohortHours) -> DataFrame:
+    """Put each record in every ``span`` that holds it, and say in which ``hour`` of that, from 0.
+
+    A span is a cohort with the hour before it and the hour after it.
+    """
+    spans = arrivals.withColumn("span", F.window("arrived_at", f"{cohort_hours + 2} hours", f"{cohort_hours} hours"))
     hour = F.floor((F.unix_micros("arrived_at") - F.unix_micros("span.start")) / HOUR_MICROS)
     return spans.withColumn("hour", hour).drop("arrived_at")
 
 
-def _posts_in_lanes(streams: Streams, columns: Columns) -> DataFrame:
-    centred = _in_spans(_arrivals(streams, PIN, columns)).where(F.col("hour") == 1)
+def _posts_in_lanes(streams: Streams, columns: Columns, cohort_hours: CohortHours) -> DataFrame:
+    centred = _in_spans(_arrivals(streams, PIN, columns), cohort_hours).where(F.col("hour").between(1, cohort_hours))
     return centred.withColumn("lane", lane_of("pin.sequence_number", F.lit(LANES)))
 
 
@@ -62,19 +68,20 @@ def _if_within_an_hour(companion: str) -> Column:
     return F.when(F.abs(F.col(f"{companion}.micros") - F.col("pin.micros")) <= HOUR_MICROS, F.col(companion))
 
 
-def match_arrivals(streams: Streams, columns: Columns) -> DataFrame:
+def match_arrivals(streams: Streams, columns: Columns, cohort_hours: CohortHours) -> DataFrame:
     """Each ``pin`` record with a ``geo`` and a ``user`` record from within an hour of it, or null for none.
 
-    A record comes out when the clock hour after its own has passed, and its state expires then.
+    A record comes out when the hour after its cohort has passed, and its state expires then. Cohorts
+    of one hour settle sooner; those of two need a third fewer summaries.
     """
-    companions = [_in_spans(_arrivals(streams, kind, columns)) for kind in COMPANIONS]
+    companions = [_in_spans(_arrivals(streams, kind, columns), cohort_hours) for kind in COMPANIONS]
     nearest = []
     for kind in COMPANIONS:
         nearest.append(F.max(F.when(F.col("hour") <= 1, F.col(kind.name))).alias(f"last_{kind.name}"))
-        nearest.append(F.min(F.when(F.col("hour") == 2, F.col(kind.name))).alias(f"next_{kind.name}"))
+        nearest.append(F.min(F.when(F.col("hour") > 1, F.col(kind.name))).alias(f"next_{kind.name}"))
     # A summary is copied only to the lanes in which post records wait, which for most keys is one.
     summaries = (
-        stack([*companions, _posts_in_lanes(streams, {}).drop(PIN.name)])
+        stack([*companions, _posts_in_lanes(streams, {}, cohort_hours).drop(PIN.name)])
         .groupBy(KEY, "span")
         .agg(F.collect_set("lane").alias("lanes"), *nearest)
         .withColumn("lane", F.explode("lanes"))
@@ -84,7 +91,8 @@ def match_arrivals(streams: Streams, columns: Columns) -> DataFrame:
         F.coalesce(_if_within_an_hour(f"last_{kind.name}"), _if_within_an_hour(f"next_{kind.name}")).alias(kind.name)
         for kind in COMPANIONS
     ]
-    return _posts_in_lanes(streams, columns).join(summaries, [KEY, "span", "lane"]).select(KEY, PIN.name, *matches)
+    posts = _posts_in_lanes(streams, columns, cohort_hours)
+    return posts.join(summaries, [KEY, "span", "lane"]).select(KEY, PIN.name, *matches)
 
 
 def _arriving_together(streams: Streams, columns: Columns) -> DataFrame:
@@ -97,10 +105,10 @@ def _arriving_together(streams: Streams, columns: Columns) -> DataFrame:
 def assembly_job(streams: Streams, folder: str, prompt: bool = True) -> StreamJob:
     """Append each post once, if its location and uploader arrive within an hour of one of its post records.
 
-    Most posts' records arrive within seconds. With ``prompt`` those do not wait for their hours to
+    Most posts' records arrive within seconds. With ``prompt`` those do not wait for their cohort to
     close, at the price of reading the streams once more. The final table is the same either way.
     """
-    matched = match_arrivals(streams, ASSEMBLED_COLUMNS)
+    matched = match_arrivals(streams, ASSEMBLED_COLUMNS, cohort_hours=2)
     if prompt:
         matched = matched.unionByName(_arriving_together(streams, ASSEMBLED_COLUMNS))
     values = [f"{kind.name}.{name}" for kind, names in ASSEMBLED_COLUMNS.items() for name in names]
@@ -109,7 +117,7 @@ def assembly_job(streams: Streams, folder: str, prompt: bool = True) -> StreamJo
 
 def incomplete_posts_job(streams: Streams, folder: str) -> StreamJob:
     """Append an alert for each post record that has no location or no uploader within an hour of it."""
-    verdicts = match_arrivals(streams, {}).select(
+    verdicts = match_arrivals(streams, {}, cohort_hours=1).select(
         "pin.sequence_number",
         KEY,
         F.timestamp_micros("pin.micros").alias("arrived_at"),
