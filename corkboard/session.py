@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from corkboard.sources.files import literal_glob
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -62,6 +64,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and read them back.
+
+    Unlike a checkpoint, this is compressed, has a known size and lets each reader prune columns.
+    """
+    folder = run_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed."""
