@@ -20,7 +20,8 @@ def _sieved(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, Da
     """The rows whose ``key`` may be in ``lookup``, and those whose key surely is not."""
     word = F.pmod(F.xxhash64(key), F.lit(SIEVE_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(F.xxhash64(key), 58).cast("int"))
-    bitmap = lookup.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    keys = lookup.select(F.col(key).cast(rows.schema[key].dataType))
+    bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     probes = rows.select(F.struct("*").alias("row"), word.alias("word"), bit.alias("bit"))
     probes = probes.join(F.broadcast(bitmap), "word", "left")
     passes = F.coalesce("bits", F.lit(0)).bitwiseAND(F.col("bit")) != 0

@@ -8,10 +8,63 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.llm.corpus import read_documents
+from corkboard.llm.bpe import decode_tokens, encode_texts
+from corkboard.llm.corpus import read_corpus_table, read_documents
 from corkboard.llm.exact_duplicates import exact_duplicate_groups
+from corkboard.llm.languages import LanguageFilters
+from corkboard.llm.licenses import find_licenses
+from corkboard.llm.minhash import ChosenPath
+from corkboard.llm.near_duplicates import near_duplicate_groups
+from corkboard.llm.packing import cut_pieces, pack_pieces
 from corkboard.llm.quality import judge_documents, measure_documents
+from corkboard.llm.repeated_passages import remove_repeated_passages
 from corkboard.llm.secret_scan import SHAPES, find_secrets
+from corkboard.llm.tokens import TOKEN, tokenize, tokenizer_file
+from corkboard.llm.warc import salvage_archives, write_archives
+from corkboard.session import run_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 0
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80% of their word pairs, and whether it is the one that stays."""
+    return near_duplicate_groups(read_documents(spark, sf_dir), ChosenPath(shingle_words=2))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in repeated passages of 400 bytes or more, and a digest of the rest."""
+    return remove_repeated_passages(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    tokenized = tokenize(read_documents(spark, sf_dir), tokenizer_file(WORD_TOKENIZER), by_word=True)
+    pieces = cut_pieces(tokenized, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the licence that it matches best and how well, and all findings with their word places."""
+
+    def described(found: Column) -> Column:
+        return F.concat_ws(":", found["license"], found["start"], found["end"])
+
+    scanned = find_licenses(read_documents(spark, sf_dir)).withColumn("dice", F.array_max("licenses.dice"))
+    return scanned.select(
+        "doc_id",
+        F.size("licenses").cast("bigint").alias("n_findings"),
+        F.get("licenses.license", F.array_position("licenses.dice", F.col("dice")).cast("int") - 1).alias("license"),
+        "dice",
+        F.concat_ws(",", F.transform("licenses", described)).alias("findings"),
+    )
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,6 +73,13 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by filters learned from three quarters of them. The rest are marked held out."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    documents = read_documents(spark, sf_dir).withColumn("held_out", fold.eqNullSafe(2))
+    return LanguageFilters.fit(documents.where(fold != 2)).predict(documents, carry=["doc_id", "held_out"])
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets of each document: a count for each known shape, a digest of those spans, and all spans."""
 
@@ -54,3 +114,26 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "host_rejected",
         F.concat_ws(",", "failed_rules").alias("failed_rules"),
     )
+
+
+def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the pages to WARC archives, with revisits for repeated payloads, and report each record as read back."""
+    folder = run_folder(spark, "archives")
+    write_archives(read_corpus_table(spark, sf_dir, "pages", "page_id"), f"{folder}/files")
+    return salvage_archives(spark, f"{folder}/files", f"{folder}/gaps", with_payloads=False).select(
+        "page_id",
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode each document and decode it again: the number of ids, and digests of the ids and of the text."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER)
+    encoded = encode_texts(read_documents(spark, sf_dir), tokenizer).withColumns(
+        {"n_tokens": (F.length("token_ids") / TOKEN.itemsize).cast("bigint"), "ids_sha256": F.sha2("token_ids", 256)}
+    )
+    decoded = decode_tokens(encoded, tokenizer, carry=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

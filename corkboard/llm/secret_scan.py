@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.llm.corpus import let, places, whole_text
+from corkboard.llm.spans import merged, outside
 
 
 @dataclass(frozen=True)
@@ -172,21 +173,5 @@ def redact_secrets(documents: DataFrame, rules: SecretRules = SecretRules(), mar
 
     All rows stay. A null text stays null, and other columns are left as they are.
     """
-    text = F.col("text")
-
-    def redacted(edges: Column) -> Column:
-        # With starts and ends each in order, text is uncovered just between an end and the next start.
-        starts, ends = edges["starts"], edges["ends"]
-
-        def text_after(end: Column, place: Column) -> Column:
-            following = F.get(starts, place + 1)
-            rest = F.when(following.isNull(), F.substr(text, end + 1))
-            return rest.when(following > end, F.substr(text, end + 1, following - end))
-
-        pieces = F.concat_ws(marker, F.left(text, F.get(starts, 0)), F.transform(ends, text_after))
-        return F.when(F.size(starts) > 0, pieces).otherwise(text)
-
-    def edges_of(spans: Column) -> Column:
-        return F.struct(spans["start"].alias("starts"), F.sort_array(spans["end"]).alias("ends"))
-
-    return documents.withColumn("text", let(let(rules.spans(whole_text()), edges_of), redacted))
+    pieces = let(merged(rules.spans(whole_text())), lambda secrets: outside(F.col("text"), secrets))
+    return documents.withColumn("text", F.when(F.col("text").isNotNull(), F.concat_ws(marker, pieces)))
