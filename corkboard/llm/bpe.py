@@ -28,6 +28,7 @@ CHUNK_BYTES = 4 * 2**20
 
 # Stands between words, and in the place of a symbol that has merged into the one before it.
 _NO_SYMBOL = -1
+_NO_RANK = -1
 
 
 class PairIndex:
@@ -53,7 +54,7 @@ class PairIndex:
         ranks = self._ranks.get_indexer(self.symbols[positions] << 32 | self.symbols[self._next[positions]])
         order = np.argsort(ranks)
         ranks, positions = ranks[order], positions[order]
-        firsts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        firsts = np.flatnonzero(ranks != np.concatenate([[_NO_RANK], ranks[:-1]])).tolist()
         for rank, first, end in zip(ranks[firsts].tolist(), firsts, [*firsts[1:], len(ranks)]):
             if rank not in self._positions:
                 self._positions[rank] = []
@@ -72,7 +73,9 @@ class PairIndex:
         following = self._next[rights]
         self.symbols[lefts], self.symbols[rights] = merged, _NO_SYMBOL
         self._next[lefts], self._previous[following] = following, lefts
-        self._index(pd.unique(np.concatenate([self._previous[lefts], lefts])))
+        # A symbol before a merge may have merged too, and then its pair is among those to the right.
+        earlier = self._previous[lefts]
+        self._index(np.concatenate([earlier[self.symbols[earlier] != merged], lefts]))
 
     def _every_other(self, lefts: np.ndarray) -> np.ndarray:
         """In a run of one symbol the pairs overlap, and every other one merges, from the left."""

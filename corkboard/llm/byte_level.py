@@ -62,12 +62,11 @@ class Vocabulary:
         spelled = {number: token.translate(alphabet).encode("latin-1", "replace") for token, number in ids.items()}
         spelled |= {number: token.encode() for token, number in specials.items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        return Vocabulary(
-            [spelled.get(number, b"") for number in range(max(spelled) + 1)],
-            np.array([ids[chr(letter)] for letter in sorted(alphabet, key=alphabet.get)]),
-            np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int64).reshape(-1, 3),
-            specials,
-        )
+        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], int).reshape(-1, 3)
+        if len(np.unique(merges[:, 2])) < len(merges):
+            raise ValueError("Each token must come from one merge only.")
+        byte_ids = np.array([ids[chr(letter)] for letter in sorted(alphabet, key=alphabet.get)])
+        return Vocabulary([spelled.get(number, b"") for number in range(max(spelled) + 1)], byte_ids, merges, specials)
 
 
 class WordSplitter:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,8 @@ TOKEN = np.dtype("<u4")
 # A task forgets the words that it has encoded once they and their ids take this much memory.
 CACHE_BYTES = 32 * 2**20
 
-_TEXTS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+_MARK = " \x01 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,21 +65,37 @@ class _LibraryEncoder:
 
     def __init__(self, definition: str, by_word: bool):
         self._definition, self._tokenizer = definition, None
-        self._cache = WordCache(self._encode) if by_word else None
+        self._cache = WordCache(self._encode_words) if by_word else None
 
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        return [self._cache.token_ids(*split_words(texts)) if self._cache else to_binary(*self._encode(texts))]
+    def __call__(self, texts: pa.Array) -> list[Sequence[bytes]]:
+        if self._cache:
+            return [self._cache.token_ids(*split_words(texts))]
+        return [[self._encode(text).tobytes() for text in texts.to_pylist()]]
 
-    def _encode(self, texts: pa.Array) -> Ragged:
+    def _encode(self, text: str) -> np.ndarray:
         if self._tokenizer is None:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        calls = batched(texts.cast(pa.string()).to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
-        ids = [one.ids for some in calls for one in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), TOKEN), bounds_of(list(map(len, ids)))
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """A call costs more than a word does, so words go in together, with a mark after each.
+
+        Where the mark's id turns up in a word as well, those words go in one by one.
+        """
+        mark, ids, lengths = self._encode(_MARK), [], []
+        for some in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            marked = self._encode(_MARK.join(some) + _MARK)
+            if len(mark) == 1 and len(ends := np.flatnonzero(marked == mark)) == len(some):
+                ids.append(np.delete(marked, ends))
+                lengths.append(np.diff(ends, prepend=-1) - 1)
+            else:
+                ids += map(self._encode, some)
+                lengths.append(list(map(len, ids[-len(some) :])))
+        return np.concatenate(ids), bounds_of(np.concatenate(lengths))
 
 
 def tokenize(
