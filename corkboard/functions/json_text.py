@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-# A field's value that is a number with a fraction or an exponent. A quote that follows a word
-# character and precedes a colon always ends a field name, so nothing inside a string can match.
-_FRACTIONAL_VALUE = r':(?=\s*+-?\d++[.eE])(?<=\w"\s{0,8}:)\s*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+# A field's value that is a number with a fraction or an exponent, or minus zero. A quote that follows a
+# word character and precedes a colon always ends a field name, so nothing inside a string can match.
+_FRACTIONAL_VALUE = r'"(?<=\w")\s*+:\s*+(?=-?\d++[.eE]|-0)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
-# What Spark makes of such a number in a text field.
+# What Spark makes of a fraction in a text field.
 _RESPELT_NUMBER = r'^(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+_MINUS_ZERO = r":\s*+-0"
+
+# A backslash that begins no valid escape, or a control character. The parser may stumble there and carry on.
+_STUMBLING_BLOCK = r'[\\\x00-\x1f](?:(?<!\\)|(?<!\\\\)(?:\\\\)*+(?!["\\/bfnrt]|u\p{XDigit}{4}))'
+
+# The name of a field that no record can have, because it is drawn at random.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 
 # The types that Spark gives to the values in a variant, and how each was written.
 _JSON_TYPES = {
@@ -34,15 +42,20 @@ def _object_in_array(text: Column, shape: StructType | MapType, non_finite: bool
 
     On its own, ``from_json`` ignores whatever follows the first value and cannot tell ``{}`` from
     a broken record. Reading the text as the first of two array elements makes the parser check it
-    to its end.
+    to its end. The second is a mark that the text cannot supply itself.
     """
+    is_struct = isinstance(shape, StructType)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"end"}}]'))
 
     def first_if_alone(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+        record = F.get(values, 0)
+        is_alone = (F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
+        is_sound = ~text.rlike(_STUMBLING_BLOCK) | (F.json_array_length(wrapped) == 2)
+        return F.when(is_alone & is_sound, record.dropFields(_END_MARK) if is_struct else record)
 
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(non_finite)}
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), options)
-    return F.transform(F.array(values), first_if_alone)
+    marked = StructType([*shape, StructField(_END_MARK, StringType())]) if is_struct else shape
+    return F.transform(F.array(F.from_json(wrapped, ArrayType(marked), options)), first_if_alone)
 
 
 def whole_object(text: Column, shape: StructType | MapType, non_finite: bool = False) -> Column:
@@ -58,7 +71,7 @@ def whole_object(text: Column, shape: StructType | MapType, non_finite: bool = F
 
 
 def _quote_fractions(text: Column) -> Column:
-    return F.regexp_replace(text, _FRACTIONAL_VALUE, ':"$1"')
+    return F.regexp_replace(text, _FRACTIONAL_VALUE, '":"$1"')
 
 
 def whole_object_as_spelt(text: Column, shape: StructType, fractions_are_usual: bool) -> Column:
@@ -71,7 +84,8 @@ def whole_object_as_spelt(text: Column, shape: StructType, fractions_are_usual:
         return whole_object(_quote_fractions(text), shape)
 
     def as_spelt(record: Column) -> Column:
-        signs = [record[field.name].rlike(_RESPELT_NUMBER) for field in shape if field.dataType == StringType()]
+        values = [record[field.name] for field in shape if field.dataType == StringType()]
+        signs = [value.rlike(_RESPELT_NUMBER) | (value == "0") & text.rlike(_MINUS_ZERO) for value in values]
         return F.when(reduce(or_, signs, F.lit(False)), F.from_json(_quote_fractions(text), shape)).otherwise(record)
 
     return F.explode(F.transform(_object_in_array(text, shape), as_spelt))

@@ -112,6 +112,8 @@ def test_only_one_whole_object_is_a_record(spark):
     whole = {'{"a": 1, "b": "x"}': {"a": 1, "b": "x"}, ' {"a": "1", "b": 2} ': {"a": None, "b": "2"}}
     others = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '[{"a": 1}]']
     others += ["{'a': 1}", '{"a": 1, "b": "x', r'{"b": "\q", "a": 1}', '{"b": "\t", "a": 1}', "null", "", "7"]
+    others += ['{"a": 1},null] junk', '{"a": 1},{"a": 1}] junk', '{"a": 1, "b": "x\\q}', '{"a": 1, "b": "x\t}']
+    whole |= {'{\t"a": 1, "b": "\\\\q\\u00e9"}': {"a": 1, "b": "\\qé"}}
     expected = whole | {"{}": {"a": None, "b": None}} | dict.fromkeys(others)
     shape = StructType.fromDDL("a bigint, b string")
     assert applied(spark, lambda line: json_text.whole_object(line, shape), expected) == expected
@@ -119,8 +121,9 @@ def test_only_one_whole_object_is_a_record(spark):
 
 @pytest.mark.parametrize("fractions_are_usual", [True, False])
 def test_number_spelling_is_kept_and_text_is_left_alone(spark, fractions_are_usual):
-    spellings = ["0.00050", "-1E3", "7", "-0.0", "12345678.5", "1e999", "-1e999", "0.1234567890123456789012"]
+    spellings = ["0.00050", "-1E3", "7", "0", "-0", "-0.0", "12345678.5", "1e999", "-1e999", "0.1234567890123456789012"]
     expected = {f'{{"b" :{number}, "a": 7}}': {"a": 7, "b": number} for number in spellings}
+    expected |= {f'{{"b"{" " * 50}:{" " * 50}1.50}}': {"a": None, "b": "1.50"}}
     expected |= {r'{"b": "said \"b\": 1.50"}': {"a": None, "b": 'said "b": 1.50'}}
     expected |= {'{"a": 1.0, "b": "2.5"}': {"a": None, "b": "2.5"}, '{"b": 1.}': None, '{"b": 01.5}': None}
 
