@@ -15,16 +15,12 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.text import tags, words
 from corkboard.model import KEY
-from corkboard.operators.relational import scalar
 from corkboard.session import cached
 
 TEXT_COLUMNS = ("title", "description", "tag_list")
 FEATURES = 2**15
 SMOOTHING = 0.1
 
-# Every task gets a copy of the model, so it may have no more weights than this.
-MOST_WEIGHTS = 2**24
-
 
 def _terms() -> Column:
     """All words of the title and the description, and the tags. A tag is not the word that is spelt alike."""
@@ -33,12 +29,13 @@ def _terms() -> Column:
 
 
 def train_category_model(pin: DataFrame, model_path: str, features: int = FEATURES) -> None:
-    """Learn from the cleaned posts that have a category, and store the model at the new path ``model_path``."""
+    """Learn from the cleaned posts that have a category, and store the model at the new path ``model_path``.
+
+    Every task gets a copy of the model, which has ``features`` weights for each category.
+    """
     with cached(pin.where(F.col("category").isNotNull()).select("category", *TEXT_COLUMNS)) as examples:
-        category_count = scalar(examples, F.count_distinct("category"))
-        if not category_count:
+        if examples.isEmpty():
             raise ValueError("No post has a category to learn from.")
-        features = min(features, MOST_WEIGHTS // category_count)
         stages = [
             StringIndexer(inputCol="category", outputCol="label"),
             HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),

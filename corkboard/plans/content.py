@@ -27,16 +27,18 @@ def top_tags_by_category(posts: DataFrame, count: int = 10) -> DataFrame:
     return top.select("category", "tag_rank", "tag", "posts")
 
 
-def frequent_tags(posts: DataFrame, share: float = 0.005, error: float = 0.001, counters: int = 4096) -> DataFrame:
+def frequent_tags(
+    posts: DataFrame, share: float = 0.005, error: float = 0.001, counters: int = 4096, mergers: int = TAG_SHARDS
+) -> DataFrame:
     """The tags on at least ``share`` of all posts, overcounted by at most ``error`` times all posts.
 
     Each task keeps frequent-items sketches of fixed size, so the long tail of rare tags is never
-    shuffled. Tags are sharded so that no single task merges all sketches. The same pass measures
+    shuffled. Tags are sharded over the tasks that are ``mergers``. The same pass measures
     whether ``counters`` was enough for the error bound; if not, a second pass uses as many as it takes.
     """
     tagged = posts.select(F.posexplode_outer(tags(F.col("tag_list"))).alias("place", "tag"))
     shards = materialize(
-        tagged.groupBy(F.pmod(F.hash("tag"), F.lit(TAG_SHARDS))).agg(
+        tagged.groupBy(F.pmod(F.hash("tag"), F.lit(mergers))).agg(
             F.call_function("approx_top_k", "tag", F.lit(counters), F.lit(counters)).alias("heavy"),
             F.count("tag").alias("uses"),
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("posts"),
@@ -45,7 +47,7 @@ def frequent_tags(posts: DataFrame, share: float = 0.005, error: float = 0.001,
     total_posts, most_uses = shards.agg(F.sum("posts"), F.max("uses")).first()
     needed = math.ceil(SKETCH_ERROR_FACTOR * most_uses / (error * total_posts)) if total_posts else 0
     if needed > counters:
-        return frequent_tags(posts, share, error, needed)
+        return frequent_tags(posts, share, error, needed, mergers)
     total = F.lit(total_posts).cast("bigint")
     counted = shards.select(F.inline("heavy")).toDF("tag", "posts")
     is_frequent = F.col("tag").isNotNull() & (F.col("posts") / total >= share)
