@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.model import KEY, PostTables
-from corkboard.operators.joining import posts_with
+from corkboard.operators.joining import join_records
 from corkboard.operators.ordering import lower_median
 from corkboard.operators.relational import most_first, top_per_group
 from corkboard.plans.dimensions import age_group, has_poster, joining_year, post_year
-from corkboard.session import in_parallel, materialize
+from corkboard.session import staged
 
 # The years that the questions ask about, both ends included.
 POST_YEARS = (2018, 2022)
@@ -116,14 +116,16 @@ def median_followers_by_age_and_year(
 def answer_all(cleaned: PostTables) -> dict[int, DataFrame]:
     """The established answers, by question number, each with its own columns.
 
-    Seven of them need a join. The two distinct joins are made here, once, and each answer is then
-    an aggregation over their few columns.
+    Seven of them need a join. That is made once, and its few columns are stored with flags for the
+    records that each post has. Each answer is then an aggregation over the columns that it needs.
     """
-    joins = [
-        posts_with(cleaned, "category", "follower_count", "country", "timestamp").drop(KEY),
-        posts_with(cleaned, "category", "follower_count", "age", "date_joined").drop(KEY),
+    tables = [
+        cleaned.pin.select(KEY, "category", "follower_count"),
+        cleaned.geo.select(KEY, "country", "timestamp", F.lit(True).alias("has_geo")),
+        cleaned.user.select(KEY, "age", "date_joined", F.lit(True).alias("has_user")),
     ]
-    located, uploaded = in_parallel(cleaned.pin.sparkSession, materialize, joins)
+    posts = staged(join_records(tables, "left").drop(KEY), "joined-posts")
+    located, uploaded = posts.where("has_geo"), posts.where("has_user")
     return {
         1: top_category_by_country(located),
         2: top_category_by_year(located),

@@ -5,10 +5,9 @@ from datetime import datetime
 
 import pytest
 
-from corkboard.model import GEO, KINDS, PIN, USER, PostTables
+from corkboard.model import GEO, KINDS, PIN, USER
 from corkboard.operators import cleaning
 from corkboard.operators.decoding import decode_lines, decode_payloads
-from corkboard.operators.joining import posts_with
 from tests.support import column, records, rows, table_of
 
 
@@ -76,4 +75,4 @@ def test_every_source_cleans_to_the_same_columns(odd, kind):
 
 def test_joining_names_a_column_that_no_table_has(odd):
     with pytest.raises(ValueError, match="colour"):
-        posts_with(PostTables.build(odd.cleaned), "category", "colour")
+        odd.posts("category", "colour")
