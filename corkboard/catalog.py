@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corkboard.audience import queries as audience
 from corkboard.feed import queries as feed
 from corkboard.jobs import queries as jobs
 from corkboard.learning import queries as learning
@@ -20,7 +21,7 @@ def all_queries() -> dict[str, Query]:
     """The public functions of the packages' ``queries`` modules."""
     return {
         name: function
-        for module in (jobs, plans, feed, streaming, learning)
+        for module in (jobs, plans, audience, feed, streaming, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -22,9 +22,10 @@ from corkboard.sources.dataset import Dataset
 from corkboard.sources.stored import StoredTable, read_settings, read_table
 from corkboard.sources.streams import CONNECTORS, Streams
 from corkboard.sources.topics import TopicFolders, landed_lines
-from corkboard.streaming import answers, health, ingest, matching, popularity, sessions
-from corkboard.streaming.job import RunningJobs
-from corkboard.streaming.sinks import CatalogTables
+from corkboard.streaming import answers, health, ingest, landing, matching, popularity, sessions
+from corkboard.streaming.job import RunningJobs, StreamJob, stream_session
+from corkboard.streaming.records import DISORDER
+from corkboard.streaming.sinks import CatalogTables, Output
 
 Arguments = argparse.Namespace
 
@@ -54,6 +55,8 @@ OPTIONS = {
     "--save": {"help": "store the result in this folder instead of showing its first rows"},
     "--account": {"default": DEFAULT_ACCOUNT, "help": "the account that names the topics, streams and tables"},
     "--format": {"default": "parquet", "help": "the format of stored tables"},
+    "--table-name": {"help": "also publish the result in the catalog, by this name or prefix"},
+    "--infer": {"action": "store_true", "help": "store numbers in the types that the files imply"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "the last landing date to take, in UTC"},
     "--retries": {"type": int, "default": daily.RETRIES},
     "--retry-minutes": {"type": float, "default": daily.RETRY_DELAY / timedelta(minutes=1)},
@@ -68,6 +71,8 @@ OPTIONS = {
     "--database": {"help": "the catalog database of the stream tables"},
     "--until-consumed": {"action": "store_true", "help": "stop when all records that are there have been taken"},
     "--state-partitions": {"type": int, "help": "fixed at the first start; spark.sql.shuffle.partitions by default"},
+    "--disorder": {"default": DISORDER, "help": "how far out of arrival order records may be read"},
+    "--allow-late": {"action": "store_true", "help": "log records that come later than that instead of failing"},
     "--source": {"required": True, "help": "the database: a JDBC URL, or a dataset folder with a snapshot of it"},
     "--source-tables": {"nargs": 3, "default": [f"source_{kind.name}" for kind in KINDS], "metavar": "TABLE"},
     "--source-settings": {"help": "a stored table of one row whose columns are JDBC options"},
@@ -81,6 +86,7 @@ _STREAMS = ("--connector", "--streams", "--stream-settings", "--account")
 _SOURCE = ("--source", "--source-tables", "--source-settings")
 _RUN = ("--until-consumed", "--state-partitions")
 _OUTPUT = ("--output", "--format")
+_LIVE = (*_STREAMS, *_OUTPUT, "--table-name", *_RUN, "--allow-late")
 _CATALOG = ("--tables", "--format", "--checkpoints", "--database")
 
 
@@ -90,7 +96,16 @@ def _topics(spark: SparkSession, args: Arguments) -> TopicFolders:
 
 def _streams(spark: SparkSession, args: Arguments) -> Streams:
     options = read_settings(spark, args.stream_settings) if args.stream_settings else {}
-    return CONNECTORS[args.connector](spark, args.streams, args.account, options)
+    session = stream_session(spark, args.state_partitions)
+    return CONNECTORS[args.connector](session, args.streams, args.account, options)
+
+
+def _output(spark: SparkSession, args: Arguments) -> Output:
+    return Output(spark, args.output, args.format, args.table_name)
+
+
+def _run(job: StreamJob, args: Arguments) -> None:
+    RunningJobs([job], args.until_consumed, args.allow_late).await_termination()
 
 
 def _source(spark: SparkSession, args: Arguments) -> PostTables:
@@ -121,8 +136,9 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
-    """Clean the three topics into three stored tables."""
-    batch.clean_topics(_topics(spark, args), args.output, args.format)
+    """Clean the three topics into three stored tables, and print their paths."""
+    paths = batch.clean_topics(_topics(spark, args), args.output, args.format, args.table_name, args.infer)
+    print(*paths.values(), sep="\n")
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
@@ -145,9 +161,10 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 
 def _widen(spark: SparkSession, args: Arguments) -> None:
-    """Join three cleaned tables into one row per post, stored by year."""
-    cleaned = batch.read_cleaned(spark, args.cleaned, args.format)
-    batch.build_wide_table(cleaned, StoredTable(spark, args.output, args.format))
+    """Join three cleaned tables into one row per post, stored by year, and print its path."""
+    table = StoredTable(spark, args.output, args.format, args.table_name)
+    batch.build_wide_table(batch.read_cleaned(spark, args.cleaned, args.format), table)
+    print(table.location())
 
 
 def _schemas(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -162,14 +179,22 @@ def _quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Rewrite the landed files as a few large ones per day."""
-    return compaction.compact_lines(landed_lines(spark, args.topics), args.output)
+    """Rewrite the landed files as a few large ones per day, and print the new root of the topics."""
+    root, report = compaction.compact_lines(landed_lines(spark, args.topics), args.output)
+    print(root)
+    return report
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Run the three cleaning streams into three catalog tables."""
     streams, tables = _streams(spark, args), _catalog(spark, args)
-    ingest.start_ingest(streams, tables, args.account, args.until_consumed, args.state_partitions).await_termination()
+    ingest.start_ingest(streams, tables, args.account, args.until_consumed).await_termination()
+
+
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Save every stream record, uncleaned, in the topic folders."""
+    job = landing.landing_job(_streams(spark, args), _topics(spark, args), args.output)
+    RunningJobs([job], args.until_consumed).await_termination()
 
 
 def _reset(spark: SparkSession, args: Arguments) -> None:
@@ -179,19 +204,26 @@ def _reset(spark: SparkSession, args: Arguments) -> None:
 
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep a live analysis current from the streams."""
-    job = LIVE_JOBS[args.job](_streams(spark, args), args.output)
-    RunningJobs([job], args.until_consumed, args.state_partitions).await_termination()
+    make_job = LIVE_JOBS[args.job]
+    limits = {"disorder": args.disorder} if "disorder" in inspect.signature(make_job).parameters else {}
+    _run(make_job(_streams(spark, args), _output(spark, args), **limits), args)
 
 
 def _show_live(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show what a live analysis has stored so far."""
-    return LIVE_JOBS[args.job](_streams(spark, args), args.output).result()
+    return read_table(spark, f"{args.output}/table", args.format)
 
 
 def _recommend(spark: SparkSession, args: Arguments) -> None:
     """Recommend popular profiles from the history for each arriving post."""
-    job = popularity.recommendation_job(_streams(spark, args), read_table(spark, args.history), args.output)
-    RunningJobs([job], args.until_consumed, args.state_partitions).await_termination()
+    history = read_table(spark, args.history, args.format)
+    _run(popularity.recommendation_job(_streams(spark, args), history, _output(spark, args)), args)
+
+
+def _totals(spark: SparkSession, args: Arguments) -> None:
+    """Keep each category's posts current, over the history and the stream together."""
+    history = read_table(spark, args.history, args.format)
+    _run(answers.category_totals_job(_streams(spark, args), history, _output(spark, args)), args)
 
 
 def _sample_topics(spark: SparkSession, args: Arguments) -> None:
@@ -234,19 +266,21 @@ def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]]] = {
     "query": (_query, ("name", "--data", "--save", "--format")),
-    "clean": (_clean, (*_TOPICS, *_OUTPUT)),
+    "clean": (_clean, (*_TOPICS, *_OUTPUT, "--table-name", "--infer")),
     "analyse": (_analyse, (*_TOPICS, *_OUTPUT)),
     "daily": (_daily, (*_TOPICS, *_OUTPUT, "--run-date", "--retries", "--retry-minutes")),
     "merge": (_merge, (*_TOPICS, *_OUTPUT, "--history", "--through")),
-    "widen": (_widen, ("--cleaned", *_OUTPUT)),
+    "widen": (_widen, ("--cleaned", *_OUTPUT, "--table-name")),
     "schemas": (_schemas, _TOPICS),
     "quarantine": (_quarantine, (*_TOPICS, *_OUTPUT)),
     "compact": (_compact, ("--topics", "--output")),
     "ingest": (_ingest, (*_STREAMS, *_CATALOG, *_RUN)),
+    "land": (_land, (*_STREAMS, "--topics", "--output", *_RUN)),
     "reset": (_reset, ("table", *_CATALOG)),
-    "live": (_live, ("job", *_STREAMS, "--output", *_RUN)),
-    "show-live": (_show_live, ("job", *_STREAMS, "--output")),
-    "recommend": (_recommend, (*_STREAMS, "--history", "--output", *_RUN)),
+    "live": (_live, ("job", *_LIVE, "--disorder")),
+    "show-live": (_show_live, _OUTPUT),
+    "recommend": (_recommend, (*_LIVE, "--history")),
+    "totals": (_totals, (*_LIVE, "--history")),
     "sample-topics": (_sample_topics, (*_SOURCE, *_TOPICS, "--count", "--seed")),
     "sample-streams": (_sample_streams, (*_SOURCE, *_STREAMS, "--count", "--seed")),
     "envelopes": (_envelopes, ("gateway", *_SOURCE, *_OUTPUT, "--account")),

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from corkboard.jobs.batch import clean_topics
+from corkboard.jobs.batch import clean_topics, read_cleaned
 from corkboard.model import KEY, KINDS, AuditError, PostTables, RecordKind
 from corkboard.operators.decoding import decode_lines
 from corkboard.session import in_parallel
@@ -29,7 +29,8 @@ def publish_missing(database: PostTables, topics: TopicFolders) -> None:
 def backfill(database: PostTables, topics: TopicFolders, output: str, table_format: str = "parquet") -> PostTables:
     """Publish the whole database, clean the topics into ``output``, and check that every row has arrived."""
     publish_missing(database, topics)
-    cleaned = clean_topics(replace(topics, non_finite=True), output, table_format)
+    clean_topics(replace(topics, non_finite=True), output, table_format)
+    cleaned = read_cleaned(topics.spark, output, table_format)
 
     def audit(kind: RecordKind) -> None:
         sent = database.of(kind).select(F.col(kind.key).alias("sent"))

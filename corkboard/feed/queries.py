@@ -15,7 +15,7 @@ from corkboard.sources.stored import StoredTable
 from corkboard.sources.streams import FolderStreams
 from corkboard.sources.topics import TopicFolders
 from corkboard.streaming.ingest import ingested_tables, start_ingest
-from corkboard.streaming.job import state_partitions_for
+from corkboard.streaming.job import state_partitions_for, stream_session
 from corkboard.streaming.sinks import CatalogTables
 
 
@@ -37,11 +37,12 @@ def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_stream_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send random draws from the database down the three streams, and show the tables that they end up in."""
     data, folder = Dataset(spark, data_dir), run_folder(spark, "stream-sample")
-    streams, tables = FolderStreams(spark, f"{folder}/streams"), CatalogTables.private(spark, folder)
+    session = stream_session(spark, state_partitions_for(spark, data.size("source_pin")))
+    streams = FolderStreams(session, f"{folder}/streams")
     sampling.replay_sample(data.database(), [streams])
-    partitions = state_partitions_for(spark, data.size("source_pin"))
-    start_ingest(streams, tables, until_consumed=True, state_partitions=partitions).await_termination()
-    return stack_topics(ingested_tables(tables))
+    with CatalogTables.private(spark, folder) as tables:
+        start_ingest(streams, tables, until_consumed=True).await_termination()
+        return stack_topics(ingested_tables(tables))
 
 
 def publish_batch_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

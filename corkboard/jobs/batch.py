@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkboard.jobs.validation import read_as_inferred
 from corkboard.model import KEY, KINDS, PostTables, RecordKind
 from corkboard.operators.cleaning import clean
 from corkboard.operators.relational import stack
@@ -25,13 +26,22 @@ _REPORT_NAMES = {
 _REPORT_COLUMNS = ("country", "age_group", "answer_year", "category", "exact_value", "median_follower_count")
 
 
-def clean_topics(topics: TopicFolders, output: str, table_format: str = "parquet") -> PostTables:
-    """Clean the three topics into the tables ``<output>/pin``, ``geo`` and ``user``, and load those back."""
+def clean_topics(
+    topics: TopicFolders, output: str, table_format: str = "parquet", name: str | None = None, infer: bool = False
+) -> dict[str, str]:
+    """Clean the three topics into the tables ``<output>/pin``, ``geo`` and ``user``.
 
-    def store(kind: RecordKind) -> DataFrame:
-        return StoredTable(topics.spark, f"{output}/{kind.name}", table_format).replace(clean(topics.read(kind), kind))
+    Returns, for each, the path from which any Spark session can load what this run stored. With a
+    ``name``, the catalog views ``<name>_pin`` and so on follow the latest run. With ``infer``, the
+    number fields keep the types that are found in the files instead of the declared ones.
+    """
+
+    def store(kind: RecordKind) -> tuple[str, str]:
+        table = StoredTable(topics.spark, f"{output}/{kind.name}", table_format, name and f"{name}_{kind.name}")
+        table.replace(clean(read_as_inferred(topics, kind) if infer else topics.read(kind), kind))
+        return kind.name, table.location()
 
-    return PostTables(*in_parallel(topics.spark, store, KINDS))
+    return dict(in_parallel(topics.spark, store, KINDS))
 
 
 def read_cleaned(spark: SparkSession, output: str, table_format: str = "parquet") -> PostTables:
@@ -45,7 +55,8 @@ def analyse_topics(topics: TopicFolders, output: str, table_format: str = "parqu
     The JSON is parsed and cleaned once, into ``<output>/cleaned``. So all answers describe the same
     records even while files keep landing, and each reads just the columns that it needs.
     """
-    answers = answer_all(clean_topics(topics, f"{output}/cleaned", table_format))
+    clean_topics(topics, f"{output}/cleaned", table_format)
+    answers = answer_all(read_cleaned(topics.spark, f"{output}/cleaned", table_format))
 
     def store(question: int) -> DataFrame:
         return StoredTable(topics.spark, f"{output}/question_{question}", table_format).replace(answers[question])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.functions.times import utc_date
 from corkboard.model import AuditError
 from corkboard.operators.relational import scalar
 from corkboard.operators.skew import join_lookup, lane_of
-from corkboard.sources.stored import StoredTable
+from corkboard.session import staged
+from corkboard.sources.files import Files, literal_glob
 
 FILE_BYTES = 128_000_000
 
@@ -17,42 +21,60 @@ _FOLDER = ["topic", "partition_no", "landed_on"]
 _READ_BACK = ["line_count", "line_bytes", "files_out"]
 
 
-def compact_lines(lines: DataFrame, output: str, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Write landed lines to ``<output>/lines``, in a folder per topic, partition and day, and report on each.
+class Compacted(NamedTuple):
+    """The ``root`` of the new topic folders, which the batch jobs read like any other, and a row on each folder."""
+
+    root: str
+    report: DataFrame
+
+
+def latest_compacted(spark: SparkSession, output: str) -> str | None:
+    """The root that :func:`compact_lines` last published in ``output``."""
+    finished = Files(spark).matching(output, "run-*/_SUCCESS")
+    return f"{output}/{finished[-1].removesuffix('/_SUCCESS')}" if finished else None
+
+
+def compact_lines(lines: DataFrame, output: str, file_bytes: int = FILE_BYTES) -> Compacted:
+    """Write landed lines to ``topics/<topic>/partition=<n>/landed_on=<date>`` below a new root in ``output``.
 
     Lines of nothing but spaces are dropped and all others stay as they are. Each folder gets as many
     files as its size calls for, so a busy day is written by many tasks and a quiet one is a single
     file. The new files are published only if every folder reads back with the lines that it was given.
     """
-    spark = lines.sparkSession
+    spark, files = lines.sparkSession, Files(lines.sparkSession)
     kept = lines.where(F.trim("line") != "").withColumn("landed_on", utc_date(F.col("landed_at")))
-    plan = StoredTable(spark, f"{output}/plan").replace(
-        kept.groupBy(*_FOLDER).agg(
-            F.count_distinct("file_name").alias("files_in"),
-            F.count("*").alias("lines_in"),
-            F.ceil(F.sum(F.octet_length("line")) / file_bytes).alias("files"),
-        )
+    sizes = kept.groupBy(*_FOLDER).agg(
+        F.count_distinct("file_name").alias("files_in"),
+        F.count("*").alias("lines_in"),
+        F.ceil(F.sum(F.octet_length("line")) / file_bytes).alias("files"),
     )
-    writers = scalar(plan, F.sum("files"))
-    if not writers:
-        return plan.select(*_FOLDER, "files_in", *[F.lit(0).cast("bigint").alias(name) for name in _READ_BACK])
+    plan = staged(sizes, "compaction-plan")
     dealt = join_lookup(kept, plan, _FOLDER, "line_id").withColumn("file", lane_of("line_id", F.col("files")))
-    report = StoredTable(spark, f"{output}/report")
-
-    def audit(stored: DataFrame) -> None:
-        compared = report.replace(plan.join(_describe_files(stored), _FOLDER, "full"))
-        wrong = compared.where(~F.col("lines_in").eqNullSafe(F.col("line_count"))).first()
-        if wrong:
-            raise AuditError(f"A compacted folder does not hold the lines that it was given: {wrong}")
+    placed = dealt.repartition(scalar(plan, F.sum("files")) or 1, *_FOLDER, "file").select(*_FOLDER, "line")
+    placed = placed.withColumnRenamed("partition_no", "partition")
 
-    compacted = StoredTable(spark, f"{output}/lines", "text", compression="none")
-    compacted.replace(dealt.repartition(writers, *_FOLDER, "file").select(*_FOLDER, "line"), _FOLDER, audit)
-    return report.read().select(*_FOLDER, "files_in", *_READ_BACK)
+    run = max((int(name.split("-")[1]) for name in files.matching(output, "run-*")), default=0) + 1
+    root = f"{output}/run-{run:08d}-{uuid.uuid4().hex[:8]}"
+    draft = f"{root}/unchecked"
+    placed.write.partitionBy("topic", "partition", "landed_on").text(draft, compression="none", lineSep="\n")
+    topic_folders = files.matching(draft, "topic=*")
+    stored = placed.limit(0).withColumn("path", F.lit(""))
+    if topic_folders:
+        stored = spark.read.schema(placed.schema).text(literal_glob(draft), lineSep="\n")
+        stored = stored.withColumn("path", F.col("_metadata.file_path"))
+    report = staged(plan.join(_describe_files(stored), _FOLDER, "full"), "compaction-report")
+    if wrong := report.where(~F.col("lines_in").eqNullSafe(F.col("line_count"))).first():
+        raise AuditError(f"A compacted folder does not hold the lines that it was given: {wrong}")
+    for folder in topic_folders:
+        topic = folder.removeprefix("topic=")
+        files.move(f"{draft}/{folder}", f"{root}/topics/{topic if topic.strip('.') else topic.replace('.', '%2E')}")
+    files.write_text(f"{root}/_SUCCESS", "")
+    return Compacted(root, report.select(*_FOLDER, "files_in", *_READ_BACK))
 
 
 def _describe_files(stored: DataFrame) -> DataFrame:
     # A folder name cannot hold an empty topic, which is loaded back as null.
-    located = stored.withColumn("path", F.col("_metadata.file_path")).fillna("", ["topic"])
+    located = stored.fillna("", ["topic"]).withColumnRenamed("partition", "partition_no")
     return located.groupBy(*_FOLDER).agg(
         F.count("*").alias("line_count"),
         F.sum(F.octet_length("line")).alias("line_bytes"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.jobs.batch import clean_topics, read_cleaned, stack_topics
-from corkboard.model import KEY, PostTables
+from corkboard.model import KEY
 from corkboard.sources.topics import TopicFolders
 
 RETRIES = 3
@@ -31,16 +31,19 @@ def run_daily(
     table_format: str = "parquet",
     retries: int = RETRIES,
     retry_delay: timedelta = RETRY_DELAY,
-) -> PostTables:
+) -> dict[str, str]:
     """Clean every file that had landed by the end of ``run_date`` into ``<output>/<run_date>``.
 
     A run needs no earlier run, so missed days are not caught up. It replaces only its own date's
-    tables, each whole or not at all, which makes it safe to retry.
+    tables, each whole or not at all, which makes it safe to retry. A mistyped root or account fails
+    at once. Returns the tables' paths, as :func:`clean_topics` does.
     """
     landed = replace(topics, landed_by=run_date)
     for attempt in range(1, retries + 1):
         try:
             return clean_topics(landed, _folder(output, run_date), table_format)
+        except FileNotFoundError:
+            raise
         except Exception:
             log.exception("Attempt %d for %s failed; trying again in %s.", attempt, run_date, retry_delay)
             sleep(retry_delay.total_seconds())

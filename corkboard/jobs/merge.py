@@ -5,56 +5,48 @@ from __future__ import annotations
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corkboard.model import KEY, PIN
-from corkboard.operators.cleaning import clean_values
+from corkboard.operators.cleaning import clean
 from corkboard.operators.decoding import decode_lines
-from corkboard.operators.relational import top_per_group
-from corkboard.sources.stored import StoredTable
+from corkboard.sources.growing import GrowingTable
 from corkboard.sources.topics import TopicFolders
 
 
 class MergedPosts:
-    """The posts at ``path``: a starting table, and one increment of new keys for each merge.
+    """The posts at ``path``: an ordinary table that is partitioned by the date each post was ``loaded_on``.
 
-    An increment is numbered by the last landing date that it covers, so storing its rows and
-    recording its dates as merged are one step. A merge that fails has done neither.
+    A date's partition is written even if it has no new posts. So storing a date's rows and recording
+    the date as merged are one step, and a merge that fails has done neither.
     """
 
     def __init__(self, spark: SparkSession, path: str, table_format: str = "parquet"):
-        self._table = StoredTable(spark, path, table_format)
+        self._table = GrowingTable(spark, path, "loaded_on date", table_format, keyed=True)
 
     def start(self, history: DataFrame) -> None:
         """Write the starting table from cleaned posts, unless it is there already."""
-        if not self._table.exists():
-            keyed = history.where(F.col(KEY).isNotNull())
-            self._table.replace(keyed.withColumn("loaded_on", F.lit(None).cast("date")), version=0)
+        self._table.add(None, history.dropna(subset=[KEY]))
 
     def read(self) -> DataFrame:
         """All posts, with the landing date that each was ``loaded_on``; null for the starting table."""
         return self._table.read()
 
-    def merged_through(self) -> date | None:
-        """The last landing date that has been merged. So have all before it."""
-        last = self._table.version()
-        return date.fromisoformat(f"{last:08d}") if last else None
+    def merged_dates(self) -> set[date]:
+        return set(map(date.fromisoformat, self._table.values()))
 
-    def merge(self, topics: TopicFolders, through: date | None = None) -> None:
-        """Insert the new keys of all unmerged dates up to ``through``. Stored keys stay as they are.
+    def new_posts(self, topics: TopicFolders, day: date) -> DataFrame:
+        """The posts that landed on ``day`` and are not stored. The stored keys lie in buckets and are not shuffled."""
+        landed = clean(decode_lines(topics.lines_of_day(PIN, day), PIN), PIN, drop_null_keys=True)
+        return self._table.without_stored_keys(landed)
 
-        ``through`` is yesterday by default, because more files may still land today. When several
-        dates are due, a key goes to the earliest of them. That equals merging them one by one, but
-        compares with the stored table only once, and then only with its key column.
+    def merge(self, topics: TopicFolders, through: date | None = None) -> list[date]:
+        """Insert the new keys of each unmerged date up to ``through``, oldest first, and return those dates.
+
+        Stored keys stay as they are. A date that turns up after later ones is merged like any other.
+        ``through`` is yesterday by default, because more files may still land today.
         """
         through = through or datetime.now(UTC).date() - timedelta(days=1)
-        merged = self.merged_through()
-        if merged and through <= merged:
-            return
-        due = topics.lines(PIN).where(F.col("landed_on") <= through)
-        if merged:
-            due = due.where(F.col("landed_on") > merged)
-        posts = clean_values(decode_lines(due, PIN, keep=["landed_on"]), PIN, keep=["landed_on"])
-        earliest = top_per_group(posts.where(F.col(KEY).isNotNull()), [KEY], [F.col("landed_on")])
-        new = earliest.join(self.read().select(KEY), KEY, "left_anti").withColumnRenamed("landed_on", "loaded_on")
-        self._table.append(new, version=int(f"{through:%Y%m%d}"))
+        due = sorted(day for day in topics.landing_dates(PIN) - self.merged_dates() if day <= through)
+        for day in due:
+            self._table.add(day, self.new_posts(topics, day))
+        return due

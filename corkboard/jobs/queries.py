@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from corkboard.functions.times import utc_date
 from corkboard.jobs import batch, compaction, daily, parity, validation
 from corkboard.jobs.merge import MergedPosts
-from corkboard.model import GEO, PIN, USER, PostTables
+from corkboard.model import GEO, PIN, USER, PostTables, RecordKind
 from corkboard.operators import cleaning
 from corkboard.operators.relational import scalar, stack
-from corkboard.session import in_parallel, run_folder
+from corkboard.session import run_folder
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.stored import StoredTable
 from corkboard.sources.topics import TopicFolders, topic_lines
@@ -42,7 +42,25 @@ def batch_clean_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landed lines as topic folders, clean them into three tables and show those."""
     folder = run_folder(spark, "batch")
     topics = TopicFolders(spark, folder).restore(Dataset(spark, data_dir).lines(), dated=False)
-    return batch.stack_topics(batch.clean_topics(topics, f"{folder}/cleaned"))
+    paths = batch.clean_topics(topics, f"{folder}/cleaned")
+    return batch.stack_topics(PostTables.build(lambda kind: spark.read.load(paths[kind.name], "parquet")))
+
+
+def batch_clean_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the topic folders with inferred types, and show the tables' numbers as text beside their stored type."""
+    folder = run_folder(spark, "inferred")
+    topics = TopicFolders(spark, folder).restore(Dataset(spark, data_dir).lines(), dated=False)
+    paths = batch.clean_topics(topics, f"{folder}/cleaned", infer=True)
+
+    def as_text(kind: RecordKind) -> DataFrame:
+        table = spark.read.load(paths[kind.name], "parquet")
+        column = {PIN: "downloaded", GEO: "coordinates", USER: "age"}[kind]
+        stored = table.schema[column].dataType
+        stored, shown = (stored.elementType, "array<string>") if kind == GEO else (stored, "string")
+        return table.withColumns({column: F.col(column).cast(shown), "stored_type": F.lit(stored.simpleString())})
+
+    stacked = batch.stack_topics(PostTables.build(as_text))
+    return stacked.select(*stacked.drop("stored_type").columns, "stored_type")
 
 
 def batch_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +77,8 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     topics, output = TopicFolders(spark, folder).restore(lines), f"{folder}/cleaned"
     last = _last_landing_date(lines)
     dates = [last - timedelta(days=1), last]
-
-    def run(run_date: date) -> None:
+    for run_date in [*dates, last]:
         daily.run_daily(topics, output, run_date, retry_delay=timedelta(seconds=1))
-
-    in_parallel(spark, run, dates)
-    run(last)
     return stack(daily.summarise_run(spark, output, run_date) for run_date in dates)
 
 
@@ -99,7 +113,7 @@ def quarantine_topic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_topic_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the small landed files as large daily ones, and report on each new folder."""
-    return compaction.compact_lines(Dataset(spark, data_dir).lines(), run_folder(spark, "compacted"))
+    return compaction.compact_lines(Dataset(spark, data_dir).lines(), run_folder(spark, "compacted")).report
 
 
 def batch_stream_parity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, MapType, StringType, VariantType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, MapType, StringType, VariantType
 
 from corkboard.functions.json_text import json_type, whole_object
 from corkboard.functions.text import is_blank
 from corkboard.model import DEFAULT_ACCOUNT, KINDS, AuditError, RecordKind, struct_of
+from corkboard.operators.decoding import decode_lines
 from corkboard.operators.relational import stack
 from corkboard.sources.stored import StoredTable
 from corkboard.sources.topics import LIVE_PARTITION, TopicFolders
@@ -16,6 +19,9 @@ from corkboard.sources.topics import LIVE_PARTITION, TopicFolders
 # The ways in which a JSON value may be written to be read as each declared number type.
 _READABLE_AS = {LongType(): ("bigint",), DoubleType(): ("bigint", "double")}
 
+# The inferred types that a number field is read as. With any other it is read as text.
+_INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
+
 
 def _number_fields(kind: RecordKind) -> dict[str, tuple[str, ...]]:
     return {f.name: _READABLE_AS[f.dataType] for f in kind.schema if f.dataType in _READABLE_AS and f.name != kind.key}
@@ -99,3 +105,20 @@ def schema_drift(topics: TopicFolders) -> DataFrame:
     and fractions together are doubles, and any other mix is text.
     """
     return stack(_field_types(topics.lines(kind), kind) for kind in KINDS)
+
+
+def read_as_inferred(topics: TopicFolders, kind: RecordKind) -> DataFrame:
+    """A topic's raw records for cleaning, with each number field in the type that :func:`schema_drift` finds.
+
+    So a word among numbers turns the field into text, where the declared schema would lose the word.
+    Both coordinates take the wider of their types, and the key may be quoted. This reads the files twice.
+    """
+    lines, numbers = topics.lines(kind), list(_number_fields(kind))
+    found = _field_types(lines, kind).where(F.col("field_name").isin(numbers))
+    inferred = {row.field_name: row.inferred_type for row in found.take(len(numbers))}
+    types = {inferred.get(field, "string") for field in numbers}
+    widest = max(types) if len(types) == 1 or types == {"bigint", "double"} else "string"
+    fields = dict.fromkeys(kind.schema.names, StringType())
+    fields |= dict.fromkeys(numbers, _INFERRED_TYPES.get(widest, StringType()))
+    key = F.when(F.col(kind.key).rlike(r"^-?[0-9]+\z"), F.col(kind.key).try_cast("bigint"))
+    return decode_lines(lines, replace(kind, schema=struct_of(**fields))).withColumn(kind.key, key)

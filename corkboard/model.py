@@ -119,6 +119,12 @@ LINE_SCHEMA = struct_of(
 # One record of a stream. Its data is a JSON record in UTF-8.
 STREAM_RECORD_SCHEMA = struct_of(sequence_number=LongType(), arrived_at=TimestampType(), data=BinaryType())
 
+# One delivery of a click on a post's image, and one act of following a profile.
+CLICK_SCHEMA = struct_of(click_id=LongType(), viewer_name=StringType(), ind=LongType(), clicked_at=TimestampType())
+FOLLOW_SCHEMA = struct_of(
+    follow_id=LongType(), follower_name=StringType(), poster_name=StringType(), followed_at=TimestampType()
+)
+
 
 class PostTables(NamedTuple):
     """One DataFrame for each kind of record, raw or cleaned."""

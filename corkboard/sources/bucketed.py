@@ -1,4 +1,4 @@
-"""Parquet folders that are bucketed and sorted by a key, so that later joins on it need not shuffle them.
+"""Folders that are bucketed and sorted by a key, so that later joins on it need not shuffle them.
 
 Spark knows about buckets only through its catalog. The entry is made just long enough to get a
 DataFrame, and being external, it leaves the files alone when it goes.
@@ -31,21 +31,22 @@ class Buckets:
 
     keys: Sequence[str]
     count: int
+    table_format: str = "parquet"
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """One partition for each bucket. This shuffles nothing if the rows already lie that way."""
-        return rows.repartition(self.count, *self.keys)
-
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Write a new ``folder``, which any Parquet reader can also read as it is."""
-        writer = self.arrange(rows).write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
+    def write(self, rows: DataFrame, folder: str, **options: str) -> None:
+        """Write a new ``folder`` with a file for each bucket. Rows that lie in buckets already are not shuffled."""
+        writer = rows.repartition(self.count, *self.keys).write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
+        writer = writer.option("__globPaths__", "false")
         with _passing_name(rows.sparkSession) as name:
-            writer.saveAsTable(name, "parquet", path=Files(rows.sparkSession).qualified(folder), compression="zstd")
+            writer.saveAsTable(name, self.table_format, path=Files(rows.sparkSession).qualified(folder), **options)
 
     def read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
+        """The rows of ``folder`` and of all folders below it."""
         keys = ", ".join(f"`{key}`" for key in self.keys)
         location = literal_glob(Files(spark).qualified(folder)).replace("\\", "\\\\").replace("'", "\\'")
         with _passing_name(spark) as name:
-            layout = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count} BUCKETS"
-            spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+            spark.sql(
+                f"CREATE TABLE {name} ({schema}) USING {self.table_format} OPTIONS (recursiveFileLookup true) "
+                f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count} BUCKETS LOCATION '{location}'"
+            )
             return spark.table(name)

@@ -8,6 +8,8 @@
     A recording of the streams, one row per record.
 ``source_<kind>``
     A snapshot of the database that feeds both the topics and the streams.
+``post_clicks``, ``profile_follows``
+    What the audience did with posts and profiles.
 
 Schemas are declared, which spares a job that reads footers and makes Spark take the tables'
 zoneless times as UTC.
@@ -21,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from corkboard.model import LINE_SCHEMA, STREAM_RECORD_SCHEMA, PostTables, RecordKind
+from corkboard.model import CLICK_SCHEMA, FOLLOW_SCHEMA, LINE_SCHEMA, STREAM_RECORD_SCHEMA, PostTables, RecordKind
 from corkboard.operators.cleaning import clean
 from corkboard.operators.decoding import decode_lines, decode_payloads
 from corkboard.operators.joining import columns_by_kind, join_records
@@ -49,9 +51,6 @@ class Dataset:
         """A topic's raw history, with its repeats and unreadable records."""
         return self._read(f"topic_{kind.name}", kind.schema)
 
-    def archive_as_stream(self, kind: RecordKind) -> DataFrame:
-        return self._read_stream(f"topic_{kind.name}", kind.schema)
-
     def cleaned(self, kind: RecordKind, columns: Sequence[str] | None = None) -> DataFrame:
         """A topic's cleaned history with each non-null key once: the key and ``columns``, or all of them."""
         return clean(self.archive(kind), kind, columns, drop_null_keys=True)
@@ -71,10 +70,6 @@ class Dataset:
     def recorded(self, kind: RecordKind) -> DataFrame:
         return self._read(f"stream_{kind.name}", STREAM_RECORD_SCHEMA)
 
-    def recorded_as_stream(self, kind: RecordKind) -> DataFrame:
-        table = f"stream_{kind.name}"
-        return self._on_all_cores(self._read_stream(table, STREAM_RECORD_SCHEMA), table, "sequence_number")
-
     def streamed(self, kind: RecordKind, fields: Sequence[str] | None = None) -> DataFrame:
         """The raw records in a recorded stream: ``fields``, or all of them."""
         return decode_payloads(self.recorded(kind), kind, fields)
@@ -85,16 +80,19 @@ class Dataset:
     def database(self) -> PostTables:
         return PostTables.build(self.source)
 
+    def clicks(self) -> DataFrame:
+        """Every delivery of a click, repeats included."""
+        return self._read("post_clicks", CLICK_SCHEMA)
+
+    def follows(self) -> DataFrame:
+        return self._read("profile_follows", FOLLOW_SCHEMA)
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal_glob(self._path(table)))
 
-    def _read_stream(self, table: str, schema: StructType) -> DataFrame:
-        """A table as a stream, read in place. The braces make a pattern, which may also match a single file."""
-        return self.spark.readStream.schema(schema).parquet(f"{literal_glob(str(self.folder))}/{{{table}.parquet}}")
-
     def _on_all_cores(self, rows: DataFrame, table: str, unique_id: str) -> DataFrame:
         """Share out a table that may have fewer row groups than there are cores. A larger one is left as it is.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,10 @@ class Files:
         found = [status.getPath().toString() for status in system.globStatus(place) or []]
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
+    def any_match(self, pattern: str) -> bool:
+        system, place = self._resolve(pattern)
+        return bool(system.globStatus(place))
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, place = self._resolve(path)
@@ -64,13 +69,14 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file. It appears under its name only once it is whole."""
-        system, draft = self._resolve(f"{path}.draft")
-        stream = system.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex[:8]}.draft"
+        system, place = self._resolve(draft)
+        stream = system.create(place, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(f"{path}.draft", path)
+        self.move(draft, path)
 
     def read_text(self, path: str) -> str:
         system, place = self._resolve(path)

@@ -1,43 +1,58 @@
-"""Stored tables that change all at once or not at all.
+"""Stored tables that change all at once or not at all, and that plain Spark can read.
 
 Spark's overwrite mode deletes a table before it writes the new one, and its append mode doubles rows
 when a job is run again. Here every write goes to a new numbered folder, which counts only once its
-manifest is there. Earlier versions stay for the storage's own retention rules to expire.
+manifest is there. The folders hold final rows in an ordinary format, so any reader can load the
+table's ``location`` or query its name. Earlier versions stay for the storage's retention rules to expire.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corkboard.operators.relational import scalar
 from corkboard.sources.files import Files, literal_glob
 
-# Holds the table's schema and the names of the folders that make up this version of it.
+# Holds the table's schema and, for each part of this version, the folder that it lies in.
 MANIFEST = "_manifest.json"
 
 # Left to itself, Spark writes JSON timestamps only to the millisecond and ends a line of text at a carriage return.
-_FORMAT_OPTIONS = {
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+FORMAT_OPTIONS = {
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"},
     "text": {"lineSep": "\n"},
 }
 
+_WHOLE = "all"
+
+
+def publish_view(name: str, rows: DataFrame, location: str, table_format: str) -> None:
+    """Point the catalog view ``name`` at the files of ``rows``, in one step."""
+    if rows.isEmpty():
+        # Without a row there may be no file to tell the schema.
+        values, source = dict.fromkeys(rows.columns, "NULL"), "WHERE false"
+    else:
+        values, source = {c: f"`{c}`" for c in rows.columns}, f"FROM {table_format}.`{location.replace('`', '``')}`"
+    columns = ", ".join(f"CAST({values[column]} AS {data_type}) AS `{column}`" for column, data_type in rows.dtypes)
+    rows.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} {source}")
+
 
 class StoredTable:
-    """A table at ``path`` in any format that Spark can write. Only one job may write to it at a time."""
+    """A table at ``path`` in any file format that Spark can write. Only one job may write to it at a time.
 
-    def __init__(self, spark: SparkSession, path: str, table_format: str = "parquet", **options: str):
-        self.spark = spark
-        self.path = path
-        self.table_format = table_format
-        self.options = _FORMAT_OPTIONS.get(table_format, {}) | options
+    With a ``name``, every commit also points a catalog view of that name at the new version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, table_format: str = "parquet", name: str | None = None):
+        self.spark, self.path, self.table_format, self.name = spark, path, table_format, name
+        self._options = FORMAT_OPTIONS.get(table_format, {})
         self._files = Files(spark)
-        self._own_folders: set[str] = set()
+        self._last_use_of_own: dict[str, int] = {}
 
     def version(self) -> int | None:
         """The number of the latest complete version, or None if there is none."""
@@ -46,19 +61,21 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version() is not None
 
-    def folders(self) -> list[str]:
-        """The names of the folders that hold the table's rows, oldest first."""
-        return self._manifest()["folders"] if self.exists() else []
+    def location(self) -> str:
+        """The path from which ``spark.read.load`` gets the latest complete version, and nothing else."""
+        return self._location_of(self._manifest()["parts"].values())
 
     def superseded(self) -> list[str]:
         """The complete folders that the table no longer uses, for whoever looks after the storage."""
-        in_use = self.folders()
+        in_use = {folder.split("/")[0] for folder in self._manifest()["parts"].values()} if self.exists() else ()
         return [f"{self.path}/{name}" for name in self._versions().values() if name not in in_use]
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the latest complete version, or of some of its ``folders``."""
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the latest complete version, or only those of some ``parts``."""
         manifest = self._manifest()
-        return self._load(folders or manifest["folders"], StructType.fromJson(manifest["schema"]))
+        wanted = manifest["parts"] if parts is None else set(map(str, parts))
+        folders = [folder for part, folder in manifest["parts"].items() if part in wanted]
+        return self._load(folders, StructType.fromJson(manifest["schema"]))
 
     def replace(
         self,
@@ -66,35 +83,58 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         audit: Callable[[DataFrame], None] | None = None,
         version: int | None = None,
-        keeping: Sequence[str] = (),
     ) -> DataFrame:
-        """Store ``rows`` in place of all folders but those in ``keeping``, and return them as loaded back.
+        """Store ``rows`` as the whole table, and return them as loaded back.
 
         ``audit`` sees the loaded rows first. If it raises, readers go on seeing the earlier version.
         The new version takes the next number, unless the caller has a greater one with a meaning.
         """
-        if version is None:
-            version = (self.version() or 0) + 1
-        name = f"version-{version:08d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/{name}"
-        rows.write.save(folder, self.table_format, partitionBy=list(partition_by) or None, **self.options)
-        self._own_folders.add(name)
-        stored = self._load([name], rows.schema)
+        version = (self.version() or 0) + 1 if version is None else version
+        folder = self._write(rows, partition_by, version)
+        stored = self._load([folder], rows.schema)
         if audit:
             audit(stored)
-        manifest = {"schema": rows.schema.jsonValue(), "folders": [*keeping, name]}
-        self._files.write_text(f"{folder}/{MANIFEST}", json.dumps(manifest))
+        self._commit(folder, version, rows.schema, {_WHOLE: folder})
         return stored
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` to a table that is not partitioned, without rewriting it."""
-        self.replace(rows, version=version, keeping=self.folders())
-
-    def discard_own_folders(self, keep: Container[str]) -> None:
-        """Remove the folders that this very object wrote, except those in ``keep``."""
-        for name in [name for name in self._own_folders if name not in keep]:
-            self._files.remove(f"{self.path}/{name}")
-            self._own_folders.remove(name)
+    def replace_parts(self, rows: DataFrame, part: Column, version: int) -> None:
+        """Store ``rows`` as the whole of each integer ``part`` that they have. Other parts are not rewritten."""
+        parts = self._manifest()["parts"] if self.exists() else {}
+        folder = self._write(rows.withColumn("part", part).hint("rebalance", "part"), ["part"], version)
+        parts |= {name.removeprefix("part="): f"{folder}/{name}" for name in self._list(folder, "part=*")}
+        parts.pop(_WHOLE, None)
+        self._commit(folder, version, rows.schema, parts or {_WHOLE: folder})
+
+    def publish(self) -> None:
+        """Point the table's name, if it has one, at the latest complete version."""
+        if self.name:
+            publish_view(self.name, self.read(), self.location(), self.table_format)
+
+    def discard_own_folders(self, unused_since: int) -> None:
+        """Remove the folders that this very object wrote and that no version from ``unused_since`` on uses."""
+        for folder in [folder for folder, version in self._last_use_of_own.items() if version < unused_since]:
+            self._files.remove(f"{self.path}/{folder}")
+            del self._last_use_of_own[folder]
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], version: int) -> str:
+        folder = f"version-{version:08d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.path}/{folder}"
+        rows.write.save(path, self.table_format, partitionBy=list(partition_by) or None, **self._options)
+        if partition_by and not self._list(folder, f"{partition_by[0]}=*"):
+            # Without rows there are no partitions, and a reader needs one file to learn the schema from.
+            rows.limit(0).write.save(path, self.table_format, "append", **self._options)
+        self._last_use_of_own[folder] = version
+        return folder
+
+    def _commit(self, folder: str, version: int, schema: StructType, parts: dict[str, str]) -> None:
+        manifest = {"schema": schema.jsonValue(), "parts": parts}
+        self._files.write_text(f"{self.path}/{folder}/{MANIFEST}", json.dumps(manifest))
+        in_use = {used.split("/")[0] for used in parts.values()}
+        self._last_use_of_own |= dict.fromkeys(in_use & self._last_use_of_own.keys(), version)
+        self.publish()
+
+    def _list(self, folder: str, pattern: str) -> list[str]:
+        return self._files.matching(f"{self.path}/{folder}", pattern)
 
     def _versions(self) -> dict[int, str]:
         names = [found.split("/")[0] for found in self._files.matching(self.path, f"version-*/{MANIFEST}")]
@@ -106,9 +146,13 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
         return json.loads(self._files.read_text(f"{self.path}/{versions[max(versions)]}/{MANIFEST}"))
 
-    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [literal_glob(f"{self.path}/{name}") for name in folders]
-        return self.spark.read.load(paths, self.table_format, schema, **self.options).select(*schema.names)
+    def _location_of(self, folders: Collection[str]) -> str:
+        listed = ",".join(folders)
+        return f"{literal_glob(self._files.qualified(self.path))}/" + (f"{{{listed}}}" if len(folders) > 1 else listed)
+
+    def _load(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        paths = [self._location_of(folders)] if folders else []
+        return self.spark.read.load(paths, self.table_format, schema, **self._options).select(*schema.names)
 
 
 def read_table(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:

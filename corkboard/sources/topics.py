@@ -20,14 +20,19 @@ LIVE_PARTITION = 0
 # Connectors and Spark's JSON writer name their files .json; lines restored verbatim are in .txt files.
 TOPIC_FILES = "*.{json,txt}"
 
+_DATED = "landed_on="
+
+# Any name that is neither hidden nor that of a dated folder.
+_UNDATED = "{" + ",".join(f"{_DATED[:at]}[^{letter}{'' if at else '_.'}]*" for at, letter in enumerate(_DATED)) + "}"
+
 
 def topic_lines(lines: DataFrame, kind: RecordKind, account: str = DEFAULT_ACCOUNT) -> DataFrame:
     """The rows of a table of landed lines that lie in the folder which the jobs read for ``kind``."""
     return lines.where((F.col("topic") == kind.topic(account)) & (F.col("partition_no") == LIVE_PARTITION))
 
 
-def _read_files(spark: SparkSession, pattern: str) -> DataFrame:
-    return spark.read.text(pattern, lineSep="\n", pathGlobFilter=TOPIC_FILES, recursiveFileLookup=True)
+def _read_files(spark: SparkSession, patterns: str | list[str]) -> DataFrame:
+    return spark.read.text(patterns, lineSep="\n", pathGlobFilter=TOPIC_FILES, recursiveFileLookup=True)
 
 
 def _folder_date() -> Column:
@@ -35,6 +40,10 @@ def _folder_date() -> Column:
     return F.substring(F.substring_index("_metadata.file_path", "/landed_on=", -1), 1, 10).try_cast("date")
 
 
+def _landing_date() -> Column:
+    return F.coalesce(_folder_date(), utc_date(F.col("_metadata.file_modification_time"))).alias("landed_on")
+
+
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every topic and partition below ``root``, with the place and the landing time of its file."""
     path, place = F.col("_metadata.file_path"), r".*/topics/([^/]+)/partition=(\d+)/"
@@ -68,6 +77,10 @@ class TopicFolders:
     def exists(self, kind: RecordKind) -> bool:
         return Files(self.spark).exists(self.folder(kind))
 
+    def check_account(self) -> None:
+        if not any(map(self.exists, KINDS)):
+            raise FileNotFoundError(f"There are no topics of the account {self.account} below {self.root}.")
+
     def lines(self, kind: RecordKind) -> DataFrame:
         """Each ``line`` of a topic with the UTC date that its file ``landed_on``.
 
@@ -75,15 +88,31 @@ class TopicFolders:
         its modification time. Either way a filter on it skips files without opening them.
         A topic in which nothing has landed yet has no lines, but an account without any topic is an error.
         """
-        if not self.exists(kind):
-            if not any(map(self.exists, KINDS)):
-                raise FileNotFoundError(f"There are no topics of the account {self.account} below {self.root}.")
-            return self.spark.range(0).selectExpr("string(null) AS line", "date(null) AS landed_on")
-        text = _read_files(self.spark, literal_glob(self.folder(kind)))
-        landed_on = F.coalesce(_folder_date(), utc_date(F.col("_metadata.file_modification_time")))
-        lines = text.select(F.col("value").alias("line"), landed_on.alias("landed_on"))
+        self.check_account()
+        lines = self._lines_in([literal_glob(self.folder(kind))] if self.exists(kind) else [])
         return lines.where(F.col("landed_on") <= self.landed_by) if self.landed_by else lines
 
+    def landing_dates(self, kind: RecordKind) -> set[date]:
+        """The dates on which something landed. Dated folders tell by their names, and are not listed."""
+        self.check_account()
+        names = Files(self.spark).matching(self.folder(kind), f"{_DATED}????-??-??")
+        dates = {date.fromisoformat(name.removeprefix(_DATED)) for name in names}
+        if undated := self._present(kind, _UNDATED):
+            listing = self.spark.read.load(undated, "binaryFile", pathGlobFilter=TOPIC_FILES, recursiveFileLookup=True)
+            dates.update(scalar(listing, F.collect_set(_landing_date())))
+        return dates
+
+    def lines_of_day(self, kind: RecordKind, day: date) -> DataFrame:
+        """The :meth:`lines` that landed on ``day``. The folders of other dates are not even listed."""
+        return self._lines_in(self._present(kind, f"{_DATED}{day}", _UNDATED)).where(F.col("landed_on") == day)
+
+    def _present(self, kind: RecordKind, *patterns: str) -> list[str]:
+        paths = (f"{literal_glob(self.folder(kind))}/{pattern}" for pattern in patterns)
+        return list(filter(Files(self.spark).any_match, paths))
+
+    def _lines_in(self, patterns: list[str]) -> DataFrame:
+        return _read_files(self.spark, patterns).select(F.col("value").alias("line"), _landing_date())
+
     def read(self, kind: RecordKind) -> DataFrame:
         """A topic's JSON files as raw records, with the declared schema.
 

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.times import utc_hour
 from corkboard.model import GEO, KEY, PIN, USER
-from corkboard.operators.cleaning import clean_values
 from corkboard.operators.ordering import lower_median
-from corkboard.operators.relational import most_first, top_per_group
+from corkboard.operators.relational import most_first, stack, top_per_group
 from corkboard.operators.repeats import thin_repeats
 from corkboard.plans.dimensions import age_group
 from corkboard.plans.questions import leading_categories
 from corkboard.sources.streams import Streams
 from corkboard.streaming.job import StreamJob
-from corkboard.streaming.records import DISORDER, completed_posts, first_seen_now, keyed_records, with_batch_time
-from corkboard.streaming.sinks import Step, merging_job
+from corkboard.streaming.records import DISORDER, completed_posts, first_records, keyed_records
+from corkboard.streaming.sinks import Output, Step, merge_batch, per_batch_job, presenting_job
+
+# The number under which a job logs what it knows before its first micro-batch.
+HISTORY_BATCH = -1
 
 
 def adding_up(groups: Sequence[str]) -> Step:
@@ -30,14 +32,15 @@ def adding_up(groups: Sequence[str]) -> Step:
     return lambda rows: rows.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in groups])
 
 
-def top_category_job(streams: Streams, folder: str) -> StreamJob:
+def top_category_job(streams: Streams, output: Output) -> StreamJob:
     """Keep the answer to question 1: the leading categories of each country."""
     posts = completed_posts(streams, {PIN: ["category"], GEO: ["country"]})
     counts = posts.select("country", "category", F.lit(1).alias("category_count"))
-    return merging_job("top_category", counts, folder, adding_up(["country", "category"]), leading_categories, "update")
+    merge = adding_up(["country", "category"])
+    return presenting_job("top_category", counts, output, merge, leading_categories, "update")
 
 
-def median_followers_job(streams: Streams, folder: str) -> StreamJob:
+def median_followers_job(streams: Streams, output: Output) -> StreamJob:
     """Keep the answer to question 5: median followers per age group, exactly, from a running histogram."""
     posts = completed_posts(streams, {PIN: ["follower_count"], USER: ["age"]})
     counts = posts.select(age_group(posts), "follower_count", F.lit(1).alias("posts"))
@@ -47,16 +50,18 @@ def median_followers_job(streams: Streams, folder: str) -> StreamJob:
         return answer.withColumnRenamed("median", "median_follower_count")
 
     merge = adding_up(["age_group", "follower_count"])
-    return merging_job("median_followers", counts, folder, merge, medians, "update")
+    return presenting_job("median_followers", counts, output, merge, medians, "update")
 
 
-def trending_categories_job(streams: Streams, folder: str, count: int = 3, span: str = "6 hours") -> StreamJob:
+def trending_categories_job(
+    streams: Streams, output: Output, count: int = 3, span: str = "6 hours", disorder: str = DISORDER
+) -> StreamJob:
     """Keep the categories with the most distinct posts in each ``span`` of arrival time that starts on the hour."""
     records = keyed_records(streams(PIN), PIN, ["category"], ["arrived_at"]).where(F.col("category").isNotNull())
     hourly = records.select(KEY, "category", utc_hour(F.col("arrived_at")).alias("hour"))
     counts = (
         thin_repeats(hourly, hourly.columns)
-        .withWatermark("hour", DISORDER)
+        .withWatermark("hour", disorder)
         .select(KEY, "category", F.window("hour", span, "1 hour"))
         .dropDuplicates()
         .select(F.col("window.start").alias("window_start"), "category", F.lit(1).alias("posts"))
@@ -66,24 +71,25 @@ def trending_categories_job(streams: Streams, folder: str, count: int = 3, span:
         top = top_per_group(totals, ["window_start"], most_first("posts", "category"), count, rank_as="category_rank")
         return top.select("window_start", "category_rank", "category", "posts")
 
-    return merging_job("trending_categories", counts, folder, adding_up(["window_start", "category"]), busiest)
+    return presenting_job("trending_categories", counts, output, adding_up(["window_start", "category"]), busiest)
 
 
-def category_totals_job(streams: Streams, history: DataFrame, folder: str) -> StreamJob:
+def category_totals_job(streams: Streams, history: DataFrame, output: Output) -> StreamJob:
     """Keep each category's posts from history and from the live stream, counting a post on both roads once.
 
-    ``history`` is the raw post archive as a stream without a rate limit, so that all of it enters the
-    state in the first micro-batch, where it wins over live records. A live key is then checked by a
-    lookup in the state, and no later micro-batch reads the history again.
+    The cleaned posts in ``history`` are read once, when the job is first made, and stored in buckets by
+    key. Each micro-batch is checked against those without shuffling them. The state holds live keys only.
     """
-    archived = clean_values(history, PIN, ["category"]).where(F.col(KEY).isNotNull()).withColumn("live", F.lit(0))
-    live = keyed_records(streams(PIN), PIN, ["category"]).withColumn("live", F.lit(1))
-    posts = with_batch_time(archived.unionByName(live)).groupBy(KEY)
-    origins = posts.agg(F.min(F.struct("live", "category")).alias("origin"), first_seen_now(F.lit(True)).alias("new"))
-    counts = origins.where("new").select(
-        "origin.category",
-        (1 - F.col("origin.live")).alias("history_posts"),
-        F.col("origin.live").alias("live_posts"),
-        F.lit(1).alias("total_posts"),
-    )
-    return merging_job("category_totals", counts, folder, adding_up(["category"]), output_mode="update")
+    archive, table = output.batch_log("history", keyed=True), output.result_table()
+    archive.add(HISTORY_BATCH, history.select(KEY, "category").dropna(subset=[KEY]))
+
+    def counts(posts: DataFrame, live: int) -> DataFrame:
+        return posts.selectExpr("category", f"{1 - live} AS history_posts", f"{live} AS live_posts", "1 AS total_posts")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        changes = [counts(archive.without_stored_keys(batch), live=1)]
+        if batch_id == 0:
+            changes.append(counts(archive.read(), live=0))
+        merge_batch(table, batch_id, stack(changes), adding_up(["category"]))
+
+    return per_batch_job("category_totals", first_records(streams(PIN), PIN, ["category"]), output, process, table.read)

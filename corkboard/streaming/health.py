@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.times import HOUR_MICROS, parse_time, utc_hour
 from corkboard.model import GEO, KINDS, RecordKind
 from corkboard.operators.decoding import parse_payloads
 from corkboard.operators.relational import stack
-from corkboard.session import cached
+from corkboard.sources.growing import GrowingTable
 from corkboard.sources.streams import Streams
 from corkboard.streaming.answers import adding_up
 from corkboard.streaming.job import StreamJob
-from corkboard.streaming.sinks import LiveTable, per_batch_job
+from corkboard.streaming.sinks import Output, merge_batch, per_batch_job
 
 FAULTS = ("not_json", "no_key")
 
@@ -37,26 +37,26 @@ def _inspect(stream: DataFrame, kind: RecordKind) -> DataFrame:
     )
 
 
-def quarantined_records(spark: SparkSession, folder: str) -> LiveTable:
-    """The table in which the job in ``folder`` keeps the broken records, bytes unchanged, with their ``fault``."""
-    return LiveTable(spark, f"{folder}/quarantine")
+def quarantined_records(output: Output) -> GrowingTable:
+    """The table in which the job keeps the broken records, bytes unchanged, with their ``fault``."""
+    return output.batch_log("quarantine")
 
 
-def feed_health_job(streams: Streams, folder: str) -> StreamJob:
+def feed_health_job(streams: Streams, output: Output) -> StreamJob:
     """Keep each stream's records, bytes, faults and late posts per hour of arrival, and quarantine the faulty."""
     records = stack(_inspect(streams(kind), kind) for kind in KINDS)
-    hours = LiveTable(records.sparkSession, f"{folder}/totals", adding_up(["stream_name", "hour_start"]))
-    quarantine = quarantined_records(records.sparkSession, folder)
+    hours, quarantine = output.result_table(), quarantined_records(output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            counts = batch.groupBy("stream_name", utc_hour(F.col("arrived_at")).alias("hour_start")).agg(
-                F.count("*").alias("records"),
-                F.sum("payload_bytes").alias("payload_bytes"),
-                *[F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS],
-                F.count_if("late").alias("late_records"),
-            )
-            hours.apply(counts, batch_id)
-            quarantine.apply(batch.where(F.col("fault").isNotNull()).drop("payload_bytes", "late"), batch_id)
-
-    return per_batch_job("feed_health", records, folder, process, hours.read)
+        counts = batch.select(
+            "stream_name",
+            utc_hour(F.col("arrived_at")).alias("hour_start"),
+            F.lit(1).alias("records"),
+            "payload_bytes",
+            *[F.col("fault").eqNullSafe(fault).cast("int").alias(fault) for fault in FAULTS],
+            F.col("late").eqNullSafe(True).cast("int").alias("late_records"),
+        )
+        merge_batch(hours, batch_id, counts, adding_up(["stream_name", "hour_start"]))
+        quarantine.add(batch_id, batch.where(F.col("fault").isNotNull()).drop("payload_bytes", "late"))
+
+    return per_batch_job("feed_health", records, output, process, hours.read)

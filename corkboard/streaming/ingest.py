@@ -10,8 +10,8 @@ from corkboard.operators.decoding import decode_payloads
 from corkboard.operators.repeats import thin_repeats
 from corkboard.sources.streams import Streams
 from corkboard.streaming.job import RunningJobs, StreamJob
-from corkboard.streaming.records import keyed_records
-from corkboard.streaming.sinks import CatalogTables, appending_job
+from corkboard.streaming.records import DISORDER, keyed_records
+from corkboard.streaming.sinks import CatalogTables, Output, appending_job
 
 
 def cleaning_job(
@@ -27,15 +27,11 @@ def cleaning_job(
 
 
 def start_ingest(
-    streams: Streams,
-    tables: CatalogTables,
-    account: str = DEFAULT_ACCOUNT,
-    until_consumed: bool = False,
-    state_partitions: int | None = None,
+    streams: Streams, tables: CatalogTables, account: str = DEFAULT_ACCOUNT, until_consumed: bool = False
 ) -> RunningJobs:
     """Start the three cleaning streams side by side. The caller awaits or stops them through the result."""
     jobs = (cleaning_job(streams, kind, tables, account) for kind in KINDS)
-    return RunningJobs(jobs, until_consumed, state_partitions)
+    return RunningJobs(jobs, until_consumed)
 
 
 def ingested_tables(tables: CatalogTables, account: str = DEFAULT_ACCOUNT) -> PostTables:
@@ -43,12 +39,14 @@ def ingested_tables(tables: CatalogTables, account: str = DEFAULT_ACCOUNT) -> Po
     return PostTables.build(lambda kind: tables.read(kind.table_name(account)))
 
 
-def bounded_cleaning_job(streams: Streams, kind: RecordKind, folder: str, memory: str = "1 hour") -> StreamJob:
+def bounded_cleaning_job(
+    streams: Streams, kind: RecordKind, output: Output, memory: str = "1 hour", disorder: str = DISORDER
+) -> StreamJob:
     """A cleaning stream that remembers a key for at least ``memory`` after its arrival, and not for ever.
 
     Its state stays level however old the stream gets. In exchange, a key that is re-sent much later
     is appended again. Only arrival time counts, so an old or unreadable post time drops nothing.
     """
     records = thin_repeats(keyed_records(streams(kind), kind, CLEAN_COLUMNS[kind], ["arrived_at"]), [KEY])
-    fresh = records.withWatermark("arrived_at", memory).dropDuplicatesWithinWatermark([KEY])
-    return appending_job(f"bounded_cleaning_{kind.name}", fresh, folder)
+    fresh = records.withWatermark("arrived_at", f"{memory} {disorder}").dropDuplicatesWithinWatermark([KEY])
+    return appending_job(f"bounded_cleaning_{kind.name}", fresh, output)

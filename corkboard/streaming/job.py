@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+import logging
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from corkboard.session import task_count
-from corkboard.sources.files import Files
 
 _SETTING = "spark.sql.streaming"
 _CLASS = "org.apache.spark.sql.execution.streaming"
@@ -19,7 +18,7 @@ _CLASS = "org.apache.spark.sql.execution.streaming"
 STATE_STORE = f"{_SETTING}.stateStore.providerClass"
 ROCKSDB = f"{_CLASS}.state.RocksDBStateStoreProvider"
 
-# What a query starts with unless the session says otherwise: state on disk rather than on the heap,
+# What a stream session has unless its parent says otherwise: state on disk rather than on the heap,
 # and sessions that are merged before they are shuffled.
 STREAM_SETTINGS = {STATE_STORE: ROCKSDB, f"{_SETTING}.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -29,9 +28,9 @@ ROCKSDB_SETTINGS = {
     f"{_SETTING}.join.stateFormatVersion": "3",
 }
 
-# For a checkpoint on a mounted disk, Hadoop keeps checksums already, and Spark's default way of
-# renaming a file starts several processes.
-MOUNTED_DISK_SETTINGS = {
+# Settings that a caller may choose for checkpoints on a local disk. There Hadoop keeps checksums
+# already, and Spark's default way of renaming a file starts several processes.
+LOCAL_DISK_SETTINGS = {
     f"{_SETTING}.checkpoint.fileChecksum.enabled": "false",
     f"{_SETTING}.checkpointFileManagerClass": f"{_CLASS}.checkpointing.FileSystemBasedCheckpointFileManager",
 }
@@ -39,7 +38,11 @@ MOUNTED_DISK_SETTINGS = {
 # The least and the most compressed input that is worth one state partition.
 STATE_PARTITION_BYTES = (2**20, 4 * 2**30)
 
-_ONE_START_AT_A_TIME = threading.Lock()
+log = logging.getLogger(__name__)
+
+
+class LateRecordsError(RuntimeError):
+    """Records came further out of order than a job's ``disorder`` allows, and its watermark dropped them."""
 
 
 def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
@@ -47,32 +50,26 @@ def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
     return task_count(spark, input_bytes, *STATE_PARTITION_BYTES)
 
 
-def _unset_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    defaults = dict(STREAM_SETTINGS)
-    if spark.conf.get(STATE_STORE, ROCKSDB) == ROCKSDB:
-        defaults |= ROCKSDB_SETTINGS
-    if Files(spark).qualified(checkpoint).startswith("file:"):
-        defaults |= MOUNTED_DISK_SETTINGS
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session to open streams in: the settings of ``spark``, which stays as it is, over the defaults above.
 
-
-@contextmanager
-def _while_starting(spark: SparkSession, checkpoint: str, state_partitions: int | None) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are changed for that moment only."""
-    settings = _unset_defaults(spark, checkpoint)
+    The first start of a job fixes its number of ``state_partitions`` for good.
+    """
+    settings = dict(STREAM_SETTINGS)
+    if spark.conf.get(STATE_STORE, ROCKSDB) == ROCKSDB:
+        settings |= ROCKSDB_SETTINGS
+    settings |= spark.conf.getAll
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    session = spark.newSession()
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def running_query_names(spark: SparkSession) -> set[str]:
+    """The streaming queries of all sessions of the application. ``spark.streams`` shows only those of one."""
+    return {query.name() for query in spark._jsparkSession.sharedState().activeStreamingQueries().values()}
 
 
 @dataclass(frozen=True)
@@ -86,22 +83,28 @@ class StreamJob:
     result: Callable[[], DataFrame]
     output_mode: str = "append"
 
-    def start(self, until_consumed: bool = False, state_partitions: int | None = None) -> StreamingQuery:
-        """Start, or resume from the checkpoint. The first start fixes the number of state partitions for good."""
+    def start(self, until_consumed: bool = False) -> StreamingQuery:
+        """Start, or resume from the checkpoint."""
         writer = self.rows.writeStream.queryName(self.name).outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", self.checkpoint)
-        with _ONE_START_AT_A_TIME, _while_starting(self.rows.sparkSession, self.checkpoint, state_partitions):
-            return self.sink(writer.trigger(availableNow=True) if until_consumed else writer)
+        return self.sink(writer.trigger(availableNow=True) if until_consumed else writer)
 
 
 class RunningJobs:
-    """Queries that run side by side and fail together."""
+    """Queries that run side by side and fail together.
 
-    def __init__(self, jobs: Iterable[StreamJob], until_consumed: bool = False, state_partitions: int | None = None):
+    ``late_rows`` counts, by query, the rows that a watermark dropped while the queries were awaited.
+    Any such row is a failure, unless ``allow_late`` is set; then it is logged.
+    """
+
+    def __init__(self, jobs: Iterable[StreamJob], until_consumed: bool = False, allow_late: bool = False):
         self.queries: list[StreamingQuery] = []
+        self.late_rows: Counter[str] = Counter()
+        self._allow_late = allow_late
+        self._inspected_until: dict[str, str] = {}
         try:
             for job in jobs:
-                self.queries.append(job.start(until_consumed, state_partitions))
+                self.queries.append(job.start(until_consumed))
         except BaseException:
             self.stop()
             raise
@@ -109,7 +112,7 @@ class RunningJobs:
     def await_termination(self) -> None:
         """Wait until all have ended. If one fails, stop the others and raise its error."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
+            while not all([self._await_briefly(query) for query in self.queries]):
                 continue
         finally:
             self.stop()
@@ -117,3 +120,16 @@ class RunningJobs:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+
+    def _await_briefly(self, query: StreamingQuery) -> bool:
+        ended, since = query.awaitTermination(1), self._inspected_until.get(query.name, "")
+        if (latest := query.lastProgress) and latest.timestamp > since:
+            batches = [batch for batch in query.recentProgress if batch.timestamp > since]
+            self._inspected_until[query.name] = batches[-1].timestamp
+            if dropped := sum(step.numRowsDroppedByWatermark for batch in batches for step in batch.stateOperators):
+                self.late_rows[query.name] += dropped
+                complaint = f"{query.name} dropped {dropped} rows that came too late. Give it a longer disorder."
+                if not self._allow_late:
+                    raise LateRecordsError(complaint)
+                log.warning(complaint)
+        return ended

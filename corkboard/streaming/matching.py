@@ -24,8 +24,8 @@ from corkboard.operators.repeats import one_per_key
 from corkboard.operators.skew import lane_of
 from corkboard.sources.streams import Streams
 from corkboard.streaming.job import StreamJob
-from corkboard.streaming.records import timed_records
-from corkboard.streaming.sinks import appending_job
+from corkboard.streaming.records import DISORDER, timed_records, watermarked
+from corkboard.streaming.sinks import Output, appending_job
 
 COMPANIONS = (GEO, USER)
 
@@ -71,8 +71,8 @@ def _if_within_an_hour(companion: str) -> Column:
 def match_arrivals(streams: Streams, columns: Columns, cohort_hours: CohortHours) -> DataFrame:
     """Each ``pin`` record with a ``geo`` and a ``user`` record from within an hour of it, or null for none.
 
-    A record comes out when the hour after its cohort has passed, and its state expires then. Cohorts
-    of one hour settle sooner; those of two need a third fewer summaries.
+    A record comes out when the streams' watermark has passed the hour after its cohort, and its state
+    expires then. Cohorts of one hour settle sooner; those of two need a third fewer summaries.
     """
     companions = [_in_spans(_arrivals(streams, kind, columns), cohort_hours) for kind in COMPANIONS]
     nearest = []
@@ -102,25 +102,26 @@ def _arriving_together(streams: Streams, columns: Columns) -> DataFrame:
     return arrivals.groupBy(KEY, F.window("arrived_at", "1 minute")).agg(*firsts).drop("window")
 
 
-def assembly_job(streams: Streams, folder: str, prompt: bool = True) -> StreamJob:
+def assembly_job(streams: Streams, output: Output, prompt: bool = True, disorder: str = DISORDER) -> StreamJob:
     """Append each post once, if its location and uploader arrive within an hour of one of its post records.
 
     Most posts' records arrive within seconds. With ``prompt`` those do not wait for their cohort to
     close, at the price of reading the streams once more. The final table is the same either way.
     """
+    streams = watermarked(streams, disorder)
     matched = match_arrivals(streams, ASSEMBLED_COLUMNS, cohort_hours=2)
     if prompt:
         matched = matched.unionByName(_arriving_together(streams, ASSEMBLED_COLUMNS))
     values = [f"{kind.name}.{name}" for kind, names in ASSEMBLED_COLUMNS.items() for name in names]
-    return appending_job("assembled_posts", one_per_key(matched.dropna().select(KEY, *values)), folder)
+    return appending_job("assembled_posts", one_per_key(matched.dropna().select(KEY, *values)), output)
 
 
-def incomplete_posts_job(streams: Streams, folder: str) -> StreamJob:
+def incomplete_posts_job(streams: Streams, output: Output, disorder: str = DISORDER) -> StreamJob:
     """Append an alert for each post record that has no location or no uploader within an hour of it."""
-    verdicts = match_arrivals(streams, {}, cohort_hours=1).select(
+    verdicts = match_arrivals(watermarked(streams, disorder), {}, cohort_hours=1).select(
         "pin.sequence_number",
         KEY,
         F.timestamp_micros("pin.micros").alias("arrived_at"),
         *[F.col(kind.name).isNull().alias(f"missing_{kind.name}") for kind in COMPANIONS],
     )
-    return appending_job("incomplete_posts", verdicts.where(F.col("missing_geo") | F.col("missing_user")), folder)
+    return appending_job("incomplete_posts", verdicts.where(F.col("missing_geo") | F.col("missing_user")), output)

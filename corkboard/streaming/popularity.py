@@ -5,56 +5,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.functions.times import utc_hour
+from corkboard.functions.times import HOUR_SECONDS, period_number, utc_hour
 from corkboard.model import GEO, KEY, PIN
 from corkboard.operators.relational import most_first, top_per_group
-from corkboard.operators.repeats import thin_repeats
-from corkboard.operators.skew import join_lookup
+from corkboard.operators.repeats import one_per_key, thin_repeats
+from corkboard.operators.skew import join_lookup, lane_of
 from corkboard.plans.dimensions import has_poster
-from corkboard.sources.stored import StoredTable
 from corkboard.sources.streams import Streams
 from corkboard.streaming.job import StreamJob
 from corkboard.streaming.records import DISORDER, first_records, keyed_records
-from corkboard.streaming.sinks import appending_job, merging_job
+from corkboard.streaming.sinks import Output, appending_job, merge_batch, merging_job, per_batch_job
 
 # A post is live if its records arrive no longer than this after it was made. Replays of old posts are not.
 LIVE_FOR = "2 hours"
 
 
-def hourly_popularity_job(streams: Streams, folder: str) -> StreamJob:
+def hourly_popularity_job(
+    streams: Streams, output: Output, hours_per_part: int = 1, disorder: str = DISORDER
+) -> StreamJob:
     """Keep each poster's live posts and peak followers per hour of posting time.
 
     Copies cannot multiply in the join: location records are made unique before it, and of a key's
     post records only each hour's first and last are needed, as any two hours hold one of those.
+
+    The join forgets finished hours, but a key may be sent again with a later timestamp. So the counted
+    posts are logged in ``<folder>/counted``, and each micro-batch is checked against their keys. It
+    then rewrites only those parts of the result, of ``hours_per_part`` each, that it changes.
     """
     is_live = F.col("arrived_at").between(F.col("timestamp"), F.col("timestamp") + F.expr(f"INTERVAL {LIVE_FOR}"))
     places = keyed_records(streams(GEO), GEO, ["timestamp"], ["arrived_at"]).where(is_live).drop("arrived_at")
-    places = thin_repeats(places, places.columns).withWatermark("timestamp", f"{LIVE_FOR} {DISORDER}")
+    places = thin_repeats(places, places.columns).withWatermark("timestamp", f"{LIVE_FOR} {disorder}")
     places = places.dropDuplicates().withColumnRenamed(KEY, "place_key")
 
     pins = keyed_records(streams(PIN), PIN, ["poster_name", "follower_count"], ["arrived_at"]).where(has_poster())
     pins = thin_repeats(pins.withColumn("hour", utc_hour(F.col("arrived_at"))), [KEY, "hour"], ends_of="arrived_at")
-    pins = pins.withWatermark("arrived_at", DISORDER)
+    pins = pins.withWatermark("arrived_at", disorder)
 
-    posts = (
-        pins.join(places, (F.col(KEY) == F.col("place_key")) & is_live)
-        .select(KEY, "timestamp", "poster_name", "follower_count")
-        .dropDuplicatesWithinWatermark([KEY])
-        .withColumns({"window_start": utc_hour(F.col("timestamp")), "posts": F.lit(1)})
-    )
+    pairs = pins.join(places, (F.col(KEY) == F.col("place_key")) & is_live)
+    posts = pairs.select(KEY, utc_hour(F.col("timestamp")).alias("window_start"), "poster_name", "follower_count")
+    counted, table = output.batch_log("counted", keyed=True), output.result_table()
+    part = period_number(F.col("window_start"), hours_per_part * HOUR_SECONDS)
 
     def merge(rows: DataFrame) -> DataFrame:
         hours = rows.groupBy("window_start", "poster_name")
         return hours.agg(F.sum("posts").alias("posts"), F.max("follower_count").alias("follower_count"))
 
-    return merging_job("hourly_popularity", posts, folder, merge)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        counted.add(batch_id, counted.without_stored_keys(one_per_key(batch)))
+        merge_batch(table, batch_id, counted.read_partition(batch_id).withColumn("posts", F.lit(1)), merge, part)
 
+    return per_batch_job("hourly_popularity", posts, output, process, table.read)
 
-def profile_upsert_job(streams: Streams, folder: str) -> StreamJob:
+
+def profile_upsert_job(streams: Streams, output: Output, parts: int = 1024) -> StreamJob:
     """Keep one row per poster: posts, latest key, and current and peak followers.
 
     The current count is that of the post with the greatest key, which ``counted_ind`` records. So a
     replayed old post never overwrites a newer value, and the order of arrival does not matter.
+
+    Posters are hashed into ``parts``, a number that must stay the same for the table's life. A
+    micro-batch rewrites only the parts that hold its posters.
     """
     followers = F.col("follower_count")
     posts = first_records(streams(PIN), PIN, ["poster_name", "follower_count"]).where(has_poster())
@@ -76,7 +86,7 @@ def profile_upsert_job(streams: Streams, folder: str) -> StreamJob:
             F.max("counted_ind").alias("counted_ind"),
         )
 
-    return merging_job("profile_upsert", updates, folder, merge)
+    return merging_job("profile_upsert", updates, output, merge, lane_of("poster_name", F.lit(parts)))
 
 
 def most_followed(posts: DataFrame, count: int) -> DataFrame:
@@ -87,17 +97,17 @@ def most_followed(posts: DataFrame, count: int) -> DataFrame:
     return top.select("category", "profile_rank", "poster_name", "follower_count")
 
 
-def leaderboard_job(streams: Streams, folder: str, count: int = 10) -> StreamJob:
+def leaderboard_job(streams: Streams, output: Output, count: int = 10) -> StreamJob:
     """Keep the most followed profiles of each category.
 
     A peak never falls, so a poster who is off the board can only return through a new post. Storing
     the leaders alone is therefore exact.
     """
     posts = first_records(streams(PIN), PIN, ["category", "poster_name", "follower_count"])
-    return merging_job("profile_leaderboard", posts, folder, lambda rows: most_followed(rows, count))
+    return merging_job("profile_leaderboard", posts, output, lambda rows: most_followed(rows, count))
 
 
-def recommendation_job(streams: Streams, history: DataFrame, folder: str, count: int = 3) -> StreamJob:
+def recommendation_job(streams: Streams, history: DataFrame, output: Output, count: int = 3) -> StreamJob:
     """For each arriving post, append the most followed profiles of its category other than its own poster.
 
     The cleaned posts in ``history`` are read once, here, and reduced to one stored row per category.
@@ -105,7 +115,7 @@ def recommendation_job(streams: Streams, history: DataFrame, folder: str, count:
     """
     profile = F.struct("profile_rank", "poster_name", "follower_count")
     leaders = most_followed(history, count + 1).groupBy("category")
-    shortlists = StoredTable(history.sparkSession, f"{folder}/shortlists").replace(
+    shortlists = output.working_table("shortlists").replace(
         leaders.agg(F.array_sort(F.collect_list(profile)).alias("profiles"))
     )
     posts = first_records(streams(PIN), PIN, ["category", "poster_name"])
@@ -118,4 +128,4 @@ def recommendation_job(streams: Streams, history: DataFrame, folder: str, count:
         F.col("pick.poster_name").alias("recommended_poster"),
         "pick.follower_count",
     )
-    return appending_job("profile_recommendations", recommendations, folder)
+    return appending_job("profile_recommendations", recommendations, output)

@@ -14,48 +14,50 @@ from pyspark.sql import functions as F
 from corkboard.jobs.batch import stack_answers
 from corkboard.model import DEFAULT_ACCOUNT, GEO, KEY, KINDS, PIN, USER, PostTables, RecordKind
 from corkboard.operators.cleaning import CLEAN_COLUMNS, clean_values
-from corkboard.operators.relational import stack
+from corkboard.operators.relational import scalar, stack
 from corkboard.plans.questions import answer_all
 from corkboard.sources.dataset import Dataset
-from corkboard.streaming import answers, health, ingest, matching, popularity, sessions, waits
-from corkboard.streaming.job import RunningJobs, state_partitions_for
-from corkboard.streaming.replay import Replay
+from corkboard.sources.topics import TopicFolders
+from corkboard.streaming import answers, clicks, health, ingest, landing, matching, popularity, sessions, waits
+from corkboard.streaming.job import RunningJobs
+from corkboard.streaming.replay import DELIVERIES, Replay
 from corkboard.streaming.sinks import CatalogTables
 
 # When the recovery rehearsals interrupt their stream, unless they are given another instant.
 REHEARSAL_STOP = datetime(2023, 11, 10, tzinfo=UTC)
 
 
-def _cleaned_stream(spark: SparkSession, data_dir: str, kind: RecordKind, deliveries: int | None) -> DataFrame:
+def _cleaned_stream(spark: SparkSession, data_dir: str, kind: RecordKind, deliveries: int) -> DataFrame:
     replay = Replay(Dataset(spark, data_dir), [kind], deliveries)
-    return replay.play(ingest.cleaning_job(replay.streams, kind, CatalogTables.private(spark, replay.folder)))
+    with CatalogTables.private(spark, replay.folder) as tables:
+        return replay.play(ingest.cleaning_job(replay.streams, kind, tables))
 
 
-def stream_clean_pin(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_clean_pin(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The table that the cleaning stream for posts fills."""
     return _cleaned_stream(spark, data_dir, PIN, deliveries)
 
 
-def stream_clean_geo(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_clean_geo(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The table that the cleaning stream for locations fills."""
     return _cleaned_stream(spark, data_dir, GEO, deliveries)
 
 
-def stream_clean_user(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_clean_user(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The table that the cleaning stream for uploaders fills."""
     return _cleaned_stream(spark, data_dir, USER, deliveries)
 
 
-def _ingest_all(spark: SparkSession, data_dir: str, deliveries: int | None) -> tuple[PostTables, RunningJobs]:
+def _ingest_all(spark: SparkSession, data_dir: str, deliveries: int) -> tuple[PostTables, RunningJobs]:
     replay = Replay(Dataset(spark, data_dir), KINDS, deliveries)
-    tables = CatalogTables.private(spark, replay.folder)
-    for _ in replay.deliveries():
-        run = ingest.start_ingest(replay.streams, tables, until_consumed=True, state_partitions=replay.state_partitions)
-        run.await_termination()
-    return ingest.ingested_tables(tables), run
+    with CatalogTables.private(spark, replay.folder) as tables:
+        for _ in replay.deliveries():
+            run = ingest.start_ingest(replay.streams, tables, until_consumed=True)
+            run.await_termination()
+        return ingest.ingested_tables(tables), run
 
 
-def stream_ingest_all(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_ingest_all(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Run the three cleaning streams side by side, and count what each table holds in the end."""
     stored, run = _ingest_all(spark, data_dir, deliveries)
 
@@ -74,7 +76,7 @@ def stream_ingest_all(spark: SparkSession, data_dir: str, deliveries: int | None
     return stack(summary(kind, query.name) for kind, query in zip(KINDS, run.queries))
 
 
-def stream_analysis_report(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_analysis_report(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Answer all eight questions from the tables that the cleaning streams fill, in one report."""
     stored, _ = _ingest_all(spark, data_dir, deliveries)
     return stack_answers(answer_all(stored))
@@ -83,120 +85,134 @@ def stream_analysis_report(spark: SparkSession, data_dir: str, deliveries: int |
 def stream_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = REHEARSAL_STOP) -> DataFrame:
     """Rehearse a restart of the location stream. ``run_no`` shows which of the two runs appended each row."""
     replay = Replay(Dataset(spark, data_dir), [GEO], [stop_at])
-    tables = CatalogTables.private(spark, replay.folder)
-    for run_no in replay.deliveries():
-        replay.consume(ingest.cleaning_job(replay.streams, GEO, tables, run_no=run_no))
-    return tables.read(GEO.table_name(DEFAULT_ACCOUNT))
+    with CatalogTables.private(spark, replay.folder) as tables:
+        for run_no in replay.deliveries():
+            replay.consume(ingest.cleaning_job(replay.streams, GEO, tables, run_no=run_no))
+        return tables.read(GEO.table_name(DEFAULT_ACCOUNT))
 
 
 def stream_reset_and_replay(spark: SparkSession, data_dir: str, stop_at: datetime = REHEARSAL_STOP) -> DataFrame:
     """Rehearse starting the uploader stream over. ``load_no`` shows that nothing of the first load is left."""
     replay = Replay(Dataset(spark, data_dir), [USER], [stop_at])
-    tables, table = CatalogTables.private(spark, replay.folder), USER.table_name(DEFAULT_ACCOUNT)
-    for load_no in replay.deliveries():
-        if load_no > 1:
-            tables.reset(table)
-        replay.consume(ingest.cleaning_job(replay.streams, USER, tables, load_no=load_no))
-    return tables.read(table)
+    table = USER.table_name(DEFAULT_ACCOUNT)
+    with CatalogTables.private(spark, replay.folder) as tables:
+        for load_no in replay.deliveries():
+            if load_no > 1:
+                tables.reset(table)
+            replay.consume(ingest.cleaning_job(replay.streams, USER, tables, load_no=load_no))
+        return tables.read(table)
 
 
-def stream_dedup_bounded_state(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_dedup_bounded_state(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Clean locations with an hour's memory, and show how many ``copies`` of each key got through.
 
     Keys are forgotten between micro-batches, so this is the one result that more deliveries can raise.
     """
     replay = Replay(Dataset(spark, data_dir), [GEO], deliveries)
-    appended = replay.play(ingest.bounded_cleaning_job(replay.streams, GEO, replay.folder))
+    appended = replay.play(ingest.bounded_cleaning_job(replay.streams, GEO, replay.output))
     values = [F.first(name).alias(name) for name in CLEAN_COLUMNS[GEO]]
     return appended.groupBy(KEY).agg(*values, F.count("*").alias("copies"))
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_feed_health(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Volume, broken payloads and late posts of each stream, hour by hour."""
     replay = Replay(Dataset(spark, data_dir), KINDS, deliveries)
-    return replay.play(health.feed_health_job(replay.streams, replay.folder))
+    return replay.play(health.feed_health_job(replay.streams, replay.output))
 
 
-def stream_assemble_posts(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_assemble_posts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The posts whose three records arrive within an hour. Nobody waits on a replay, so it need not be prompt."""
     replay = Replay(Dataset(spark, data_dir), KINDS, deliveries)
-    return replay.play(matching.assembly_job(replay.closing_streams, replay.folder, prompt=False))
+    return replay.play(matching.assembly_job(replay.closing_streams, replay.output, prompt=False))
 
 
-def stream_incomplete_posts(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_incomplete_posts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Alerts for post records whose location or uploader does not arrive within an hour."""
     replay = Replay(Dataset(spark, data_dir), KINDS, deliveries)
-    return replay.play(matching.incomplete_posts_job(replay.closing_streams, replay.folder))
+    return replay.play(matching.incomplete_posts_job(replay.closing_streams, replay.output))
 
 
-def stream_poster_popularity(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
-    """Each poster's live posts and followers, hour by hour."""
+def stream_poster_popularity(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Each poster's live posts and followers, hour by hour. A delivery spans days, so it is stored by day."""
     replay = Replay(Dataset(spark, data_dir), [PIN, GEO], deliveries)
-    return replay.play(popularity.hourly_popularity_job(replay.streams, replay.folder))
+    return replay.play(popularity.hourly_popularity_job(replay.streams, replay.output, hours_per_part=24))
 
 
-def stream_profile_upsert(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
-    """The table of poster popularity that the post stream keeps current."""
+def stream_profile_upsert(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """The table of poster popularity that the post stream keeps current. A delivery touches all its parts."""
     replay = Replay(Dataset(spark, data_dir), [PIN], deliveries)
-    return replay.play(popularity.profile_upsert_job(replay.streams, replay.folder)).drop("counted_ind")
+    return replay.play(popularity.profile_upsert_job(replay.streams, replay.output, parts=16)).drop("counted_ind")
 
 
-def stream_top_profiles_by_category(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_top_profiles_by_category(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The leaderboard of each category's ten most followed profiles."""
     replay = Replay(Dataset(spark, data_dir), [PIN], deliveries)
-    return replay.play(popularity.leaderboard_job(replay.streams, replay.folder))
+    return replay.play(popularity.leaderboard_job(replay.streams, replay.output))
 
 
-def stream_recommend_profiles(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_recommend_profiles(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Three popular profiles from history for each arriving post."""
     data = Dataset(spark, data_dir)
     replay = Replay(data, [PIN], deliveries)
     # Repeated deliveries cannot change a maximum, so the history needs no shuffle by key.
     history = clean_values(data.archive(PIN), PIN, ["category", "poster_name", "follower_count"]).dropna(subset=[KEY])
-    return replay.play(popularity.recommendation_job(replay.streams, history, replay.folder))
+    return replay.play(popularity.recommendation_job(replay.streams, history, replay.output))
 
 
-def stream_top_category_by_country(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_top_category_by_country(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Question 1, answered from the streams."""
     replay = Replay(Dataset(spark, data_dir), [PIN, GEO], deliveries)
-    return replay.play(answers.top_category_job(replay.streams, replay.folder))
+    return replay.play(answers.top_category_job(replay.streams, replay.output))
 
 
 def stream_median_followers_by_age_group(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Question 5, answered from the streams."""
     replay = Replay(Dataset(spark, data_dir), [PIN, USER], deliveries)
-    return replay.play(answers.median_followers_job(replay.streams, replay.folder))
+    return replay.play(answers.median_followers_job(replay.streams, replay.output))
 
 
-def stream_trending_categories(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_trending_categories(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The three busiest categories of every six hours."""
     replay = Replay(Dataset(spark, data_dir), [PIN], deliveries)
-    return replay.play(answers.trending_categories_job(replay.streams, replay.folder))
+    return replay.play(answers.trending_categories_job(replay.streams, replay.output))
 
 
-def combined_category_totals(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def combined_category_totals(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Category totals over the history and the post stream together."""
     data = Dataset(spark, data_dir)
     replay = Replay(data, [PIN], deliveries)
-    replay.state_partitions = state_partitions_for(spark, data.size("topic_pin", "stream_pin"))
-    return replay.play(answers.category_totals_job(replay.streams, data.archive_as_stream(PIN), replay.folder))
+    return replay.play(answers.category_totals_job(replay.streams, data.cleaned(PIN, ["category"]), replay.output))
 
 
-def stream_posting_sessions(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_posting_sessions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Every poster's bursts of activity."""
     replay = Replay(Dataset(spark, data_dir), [PIN], deliveries)
-    return replay.play(sessions.sessions_job(replay.closing_streams, replay.folder))
+    return replay.play(sessions.sessions_job(replay.closing_streams, replay.output))
 
 
-def stream_open_sessions(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
-    """Who is active when the recording ends: the sessions that the session job still holds open."""
-    replay = Replay(Dataset(spark, data_dir), [PIN], deliveries)
-    replay.play(sessions.sessions_job(replay.streams, replay.folder))
-    return sessions.open_sessions(spark, replay.folder)
+def stream_open_sessions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Who is active when the recording ends: the sessions with a record in its last 30 minutes."""
+    data = Dataset(spark, data_dir)
+    replay = Replay(data, [PIN], deliveries)
+    replay.play(sessions.sessions_job(replay.streams, replay.output))
+    return sessions.open_sessions(replay.output, as_of=scalar(data.recorded(PIN), F.max("arrived_at")))
 
 
 def stream_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, how far apart and how long re-sent the records arrive, to choose the live jobs' time limits by."""
     return waits.wait_profile(PostTables.build(Dataset(spark, data_dir).recorded))
+
+
+def stream_click_popularity(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Each profile's popularity from the clicks on its posts, with a click's weight halving every day."""
+    data = Dataset(spark, data_dir)
+    replay, history = Replay(data, [PIN], deliveries), data.cleaned(PIN, ["poster_name"])
+    return replay.play(clicks.click_popularity_job(replay.add_clicks(), replay.streams, history, replay.output))
+
+
+def stream_land_topic_files(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Save every stream record in the topic folders, and count the landed lines by date and key."""
+    replay = Replay(Dataset(spark, data_dir), KINDS, deliveries)
+    return replay.play(landing.landing_job(replay.streams, TopicFolders(spark, replay.folder), replay.folder))

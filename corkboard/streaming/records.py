@@ -16,7 +16,8 @@ from corkboard.operators.relational import stack
 from corkboard.operators.repeats import one_per_key
 from corkboard.sources.streams import Streams
 
-# How far out of arrival order the shards of a stream may be read. Watermarks trail by this much.
+# The default for a job's ``disorder``: how far out of arrival order the shards of a stream may be read.
+# Watermarks trail by this much. A source that is catching up may need far more.
 DISORDER = "10 minutes"
 
 
@@ -26,12 +27,14 @@ def keyed_records(stream: DataFrame, kind: RecordKind, columns: Sequence[str], k
     return clean_values(raw, kind, columns, keep).where(F.col(KEY).isNotNull())
 
 
-def timed_records(stream: DataFrame, kind: RecordKind, columns: Sequence[str]) -> DataFrame:
-    """Keyed records with their ``sequence_number`` and a watermark on ``arrived_at``.
+def watermarked(streams: Streams, disorder: str) -> Streams:
+    """The streams with a watermark on ``arrived_at``. Being taken before decoding, it counts broken records too."""
+    return lambda kind: streams(kind).withWatermark("arrived_at", disorder)
 
-    The watermark is taken before decoding, so a record without a key still tells the time.
-    """
-    return keyed_records(stream.withWatermark("arrived_at", DISORDER), kind, columns, ["sequence_number", "arrived_at"])
+
+def timed_records(stream: DataFrame, kind: RecordKind, columns: Sequence[str]) -> DataFrame:
+    """Keyed records with their ``sequence_number`` and ``arrived_at``."""
+    return keyed_records(stream, kind, columns, ["sequence_number", "arrived_at"])
 
 
 def first_records(stream: DataFrame, kind: RecordKind, columns: Sequence[str]) -> DataFrame:

@@ -2,80 +2,78 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.model import RecordKind
-from corkboard.operators.relational import scalar, stack
+from corkboard.model import CLICK_SCHEMA, RecordKind
+from corkboard.operators.relational import stack
 from corkboard.session import in_parallel, run_folder
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.files import Files
 from corkboard.sources.streams import FolderStreams
-from corkboard.streaming.job import RunningJobs, StreamJob, state_partitions_for
+from corkboard.streaming.job import RunningJobs, StreamJob, state_partitions_for, stream_session
+from corkboard.streaming.sinks import Output
 
-# Compressed bytes of the recording that each core takes per micro-batch.
-DELIVERY_BYTES_PER_CORE = 128 * 2**20
+DELIVERIES = 2
 
 END_OF_TIME = "TIMESTAMP '9000-01-01 00:00:00Z'"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 class Replay:
-    """One replay of the recordings of ``kinds``, with a ``folder`` of its own for what jobs write.
+    """One replay of the recordings of ``kinds``, with an ``output`` of its own for what jobs write.
 
     The recording is handed over in ``deliveries`` that follow each other in arrival time, so that
-    watermarks advance and state expires as they would live. Give their number, or the instants at which
-    to cut. By default there are as many as the size calls for; a single one is read in place.
+    watermarks advance and state expires as they would live. Give their number, for equal spans of time,
+    or the instants at which to cut. ``streams`` holds the records delivered so far.
     """
 
-    def __init__(self, data: Dataset, kinds: Sequence[RecordKind], deliveries: int | Sequence[datetime] | None = None):
+    def __init__(self, data: Dataset, kinds: Sequence[RecordKind], deliveries: int | Sequence[datetime] = DELIVERIES):
         self._data, self._kinds, self._files = data, kinds, Files(data.spark)
+        self._stream_folders: list[str] = []
         self.folder = run_folder(data.spark, "replay")
-        self._delivered = FolderStreams(data.spark, f"{self.folder}/delivered")
-        cores = data.spark.sparkContext.defaultParallelism
+        self.output = Output(data.spark, self.folder)
         size = data.size(*[f"stream_{kind.name}" for kind in kinds])
-        self.state_partitions = state_partitions_for(data.spark, size)
+        session = stream_session(data.spark, state_partitions_for(data.spark, size))
+        self.streams = FolderStreams(session, f"{self.folder}/delivered")
         if isinstance(deliveries, Sequence):
             self._cuts = sorted((cut - _EPOCH) // timedelta(microseconds=1) for cut in deliveries)
         else:
-            self._cuts = self._even_cuts(deliveries or math.ceil(size / (cores * DELIVERY_BYTES_PER_CORE)))
-        if self._cuts:
-            in_parallel(data.spark, self._stage, kinds)
+            self._cuts = self._even_cuts(deliveries)
+        in_parallel(data.spark, lambda kind: self._stage(data.recorded(kind), self.streams.folder(kind)), kinds)
 
-    def streams(self, kind: RecordKind) -> DataFrame:
-        """The records delivered so far."""
-        if self._cuts:
-            return self._delivered(kind)
-        return self._data.recorded_as_stream(kind)
+    def add_clicks(self) -> DataFrame:
+        """Replay the dataset's clicks as well, each with the records of its time. Returns their stream."""
+        folder = f"{self.streams.root}/clicks"
+        self._stage(self._data.clicks(), folder, time="clicked_at")
+        return self.streams.spark.readStream.schema(CLICK_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
     def closing_streams(self, kind: RecordKind) -> DataFrame:
-        """As :meth:`streams`, for jobs that hold results back until a watermark passes.
+        """As ``streams``, for jobs that hold results back until a watermark passes.
 
         With the last delivery comes an end-of-input signal: a record without a payload, from the far
         future. It moves the watermark past everything, so that whatever still waits is settled.
         """
         self._files.make_folder(f"{self.folder}/signals")
-        signals = self._data.spark.readStream.text(f"{self.folder}/signals", pathGlobFilter="end")
+        signals = self.streams.spark.readStream.text(f"{self.folder}/signals", pathGlobFilter="end")
         return stack([self.streams(kind), signals.select(F.expr(END_OF_TIME).alias("arrived_at"))])
 
     def deliveries(self) -> Iterator[int]:
         """Hand over one delivery at a time, and yield its number, from 1."""
         for number in range(1, len(self._cuts) + 2):
-            for kind in self._kinds:
-                staged = f"{self.folder}/staged/{kind.name}/delivery={number}"
-                if self._files.exists(staged):
-                    self._files.move(staged, f"{self._delivered.folder(kind)}/{number}")
+            for folder in self._stream_folders:
+                if self._files.exists(waiting := f"{folder}-waiting/delivery={number}"):
+                    self._files.move(waiting, f"{folder}/{number}")
             if number > len(self._cuts):
                 self._files.write_text(f"{self.folder}/signals/end", "end of input")
             yield number
 
     def consume(self, job: StreamJob) -> None:
         """Run ``job`` from its checkpoint until it has taken in all that has been delivered."""
-        RunningJobs([job], until_consumed=True, state_partitions=self.state_partitions).await_termination()
+        RunningJobs([job], until_consumed=True).await_termination()
 
     def play(self, job: StreamJob) -> DataFrame:
         """Feed the whole recording to ``job`` and return its result."""
@@ -84,14 +82,14 @@ class Replay:
         return job.result()
 
     def _even_cuts(self, deliveries: int) -> list[int]:
-        if deliveries <= 1:
-            return []
-        arrivals = stack(self._data.recorded(kind) for kind in self._kinds)
-        shares = [number / deliveries for number in range(1, deliveries)]
-        return sorted(set(scalar(arrivals, F.percentile_approx(F.unix_micros("arrived_at"), shares)) or []))
-
-    def _stage(self, kind: RecordKind) -> None:
-        passed = F.filter(F.lit(self._cuts), lambda cut: cut <= F.unix_micros("arrived_at"))
-        numbered = self._data.recorded(kind).withColumn("delivery", F.size(passed) + 1)
-        numbered.write.partitionBy("delivery").parquet(f"{self.folder}/staged/{kind.name}")
-        self._files.make_folder(self._delivered.folder(kind))
+        if deliveries < 1:
+            raise ValueError("There must be at least one delivery.")
+        arrivals = stack(map(self._data.recorded, self._kinds)).select(F.unix_micros("arrived_at").alias("at"))
+        first, last = (micros or 0 for micros in arrivals.agg(F.min("at"), F.max("at")).first())
+        return [first + (last - first) * number // deliveries for number in range(1, deliveries)]
+
+    def _stage(self, recording: DataFrame, folder: str, time: str = "arrived_at") -> None:
+        passed = F.filter(F.lit(self._cuts), lambda cut: cut <= F.unix_micros(time))
+        recording.withColumn("delivery", F.size(passed) + 1).write.partitionBy("delivery").parquet(f"{folder}-waiting")
+        self._files.make_folder(folder)
+        self._stream_folders.append(folder)

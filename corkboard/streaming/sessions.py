@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.times import period_number
@@ -10,11 +12,11 @@ from corkboard.model import KEY, PIN
 from corkboard.operators.relational import scalar, stack
 from corkboard.operators.skew import join_spread
 from corkboard.plans.dimensions import has_poster
-from corkboard.session import cached
+from corkboard.sources.stored import publish_view
 from corkboard.sources.streams import Streams
 from corkboard.streaming.job import StreamJob
-from corkboard.streaming.records import timed_records
-from corkboard.streaming.sinks import FAN_IN, LiveTable, per_batch_job
+from corkboard.streaming.records import DISORDER, timed_records, watermarked
+from corkboard.streaming.sinks import Output, per_batch_job, store_batch
 
 GAP_SECONDS = 30 * 60
 
@@ -44,43 +46,49 @@ def _with_post_counts(sessions: DataFrame, arrivals: DataFrame) -> DataFrame:
     return members.groupBy(*_SESSION).agg(F.count_distinct(KEY).alias("posts"))
 
 
-def _still_open(log: DataFrame) -> DataFrame:
-    """Drop from the log what comes before each poster's last end mark, which is a row without a key."""
-    is_mark, micros, last_mark = F.col(KEY).isNull(), F.col("micros"), F.col("last_mark")
-    posters = log.groupBy("poster_name").agg(F.max(F.when(is_mark, micros)).alias("last_mark"), F.count("*").alias("n"))
-    marked = join_spread(log, posters, ["poster_name"], F.col("n"), "micros")
-    return marked.where(last_mark.isNull() | (micros > last_mark) | is_mark & (micros == last_mark)).select(log.columns)
+def _still_open(arrivals: DataFrame, finished: DataFrame) -> DataFrame:
+    """The arrivals after the last finished session of their poster."""
+    posters = stack([arrivals, finished]).groupBy("poster_name")
+    ends = posters.agg(F.max("session_end").alias("end"), F.count("*").alias("load"))
+    marked = join_spread(arrivals, ends, ["poster_name"], F.col("load"), "micros")
+    return marked.where(F.col("end").isNull() | (F.col("micros") > F.unix_micros("end"))).select(arrivals.columns)
 
 
-def sessions_job(streams: Streams, folder: str, fan_in: int = FAN_IN) -> StreamJob:
+def sessions_job(streams: Streams, output: Output, disorder: str = DISORDER) -> StreamJob:
     """Append each session when it has ended, with its records and its distinct posts.
 
     A busy poster's session may never end, so its keys cannot be held in one row of state. The state
-    has only each open session's bounds and count. The keys go to a narrow stored log, which forgets
-    those of finished sessions whenever ``fan_in`` of its parts are folded.
+    has only each open session's bounds and count. Their keys wait in the narrow table ``<folder>/arrivals``.
     """
-    records = timed_records(streams(PIN), PIN, ["poster_name"]).where(has_poster())
+    records = timed_records(watermarked(streams, disorder)(PIN), PIN, ["poster_name"]).where(has_poster())
     burst = F.session_window("arrived_at", f"{GAP_SECONDS} seconds")
     counted = records.groupBy("poster_name", burst).agg(F.count("*").alias("records"))
     ended = counted.select("poster_name", *_bounds(F.col("session_window")), "records")
     arrivals = records.select("poster_name", KEY, F.unix_micros("arrived_at").alias("micros"))
-    log = LiveTable(records.sparkSession, f"{folder}/arrivals", fold=_still_open, fan_in=fan_in)
-    table = LiveTable(records.sparkSession, f"{folder}/table", fan_in=fan_in)
+    log, table = output.working_table("arrivals"), output.batch_log("table")
+
+    def result() -> DataFrame:
+        return table.read().drop("batch")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            finished = batch.where(F.col("records").isNotNull()).select(*_SESSION)
-            new = batch.where(F.col("records").isNull()).select(*arrivals.columns)
-            seen = new.unionByName(log.read().dropna()) if batch_id else new
-            since = scalar(finished, F.unix_micros(F.min("session_start")))
-            table.apply(_with_post_counts(finished, seen.where(F.col("micros") >= since)), batch_id)
-            end_marks = finished.select("poster_name", F.unix_micros("session_end").alias("micros"))
-            log.apply(stack([new, end_marks]), batch_id)
-
-    return per_batch_job("posting_sessions", stack([ended, arrivals]), folder, process, table.read)
-
-
-def open_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Who is active now: the sessions that the job in ``folder`` has not ended yet, read from its state."""
-    state = spark.read.load(f"{folder}/checkpoint", "statestore").select("value.*")
-    return state.select("poster_name", *_bounds(F.col("session_window")), F.col("count").alias("records"))
+        finished = batch.where(F.col("records").isNotNull()).select(*_SESSION)
+        new = batch.where(F.col("records").isNull()).select(*arrivals.columns)
+        seen = new.unionByName(log.read()) if log.exists() else new
+        table.add(batch_id, _with_post_counts(finished, seen))
+        store_batch(log, batch_id, lambda: _still_open(seen, finished))
+        if output.name:
+            publish_view(output.name, result(), table.location(), output.table_format)
+
+    return per_batch_job("posting_sessions", stack([ended, arrivals]), output, process, result)
+
+
+def open_sessions(output: Output, as_of: datetime | None = None) -> DataFrame:
+    """Who is active: the sessions whose last record came at most 30 minutes before ``as_of``.
+
+    They are read from the state of the session job, which trails by its watermark and so holds some
+    that are over. ``as_of`` is the latest arrival in that state by default, and should not be earlier.
+    """
+    state = output.spark.read.load(output.checkpoint, "statestore").select("value.*")
+    held = state.select("poster_name", *_bounds(F.col("session_window")), F.col("count").alias("records"))
+    now = F.unix_micros(F.lit(as_of)) if as_of else F.lit(scalar(held, F.unix_micros(F.max("session_end"))))
+    return held.where(now - F.unix_micros("session_end") <= GAP_SECONDS * 1_000_000)

@@ -3,27 +3,48 @@
 from __future__ import annotations
 
 import uuid
-from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corkboard.operators.relational import scalar, stack
+from corkboard.session import cached
 from corkboard.sources.files import Files
-from corkboard.sources.stored import StoredTable
-from corkboard.streaming.job import StreamJob
+from corkboard.sources.growing import GrowingTable
+from corkboard.sources.stored import FORMAT_OPTIONS, StoredTable
+from corkboard.streaming.job import StreamJob, running_query_names
 
 Step = Callable[[DataFrame], DataFrame]
 
 # How many micro-batches a reader may take before the files that it started on can be removed.
 GRACE_BATCHES = 32
 
-# How many parts of a live table are folded into one.
-FAN_IN = 16
 
+@dataclass(frozen=True)
+class Output:
+    """A live job's checkpoint and tables. Its result is ``<folder>/table``, also known as ``name``."""
+
+    spark: SparkSession
+    folder: str
+    table_format: str = "parquet"
+    name: str | None = None
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.folder}/checkpoint"
+
+    def result_table(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/table", self.table_format, self.name)
 
-def unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+    def working_table(self, label: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{label}", self.table_format)
+
+    def batch_log(self, label: str, keyed: bool = False) -> GrowingTable:
+        """A table with a partition for each micro-batch."""
+        return GrowingTable(self.spark, f"{self.folder}/{label}", "batch bigint", self.table_format, keyed)
 
 
 @dataclass(frozen=True)
@@ -37,12 +58,19 @@ class CatalogTables:
     database: str | None = None
 
     @classmethod
-    def private(cls, spark: SparkSession, folder: str) -> CatalogTables:
-        """Tables in a new database at ``folder``, so that a trial cannot touch the live ones of the same name."""
+    @contextmanager
+    def private(cls, spark: SparkSession, folder: str) -> Iterator[CatalogTables]:
+        """Tables in a new database, so that a trial cannot touch the live ones of the same name.
+
+        The database is dropped afterwards. The files stay in ``folder``, so what was read remains readable.
+        """
         database = f"corkboard_{uuid.uuid4().hex[:12]}"
-        location = Files(spark).qualified(f"{folder}/tables")
+        location = Files(spark).qualified(f"{folder}/{database}")
         spark.sql(f"CREATE DATABASE {database} LOCATION {{location}}", location=location)
-        return cls(spark, location, f"{folder}/checkpoints", database=database)
+        try:
+            yield cls(spark, f"{folder}/tables", f"{folder}/checkpoints", database=database)
+        finally:
+            spark.sql(f"DROP DATABASE {database} CASCADE")
 
     def identifier(self, table: str) -> str:
         return ".".join("`" + name.replace("`", "``") + "`" for name in (self.database, table) if name)
@@ -68,9 +96,8 @@ class CatalogTables:
         The table is dropped from the catalog and a new, empty generation of folders takes over. No
         file is deleted; the two retired folders are returned for whoever looks after the storage.
         """
-        for query in self.spark.streams.active:
-            if query.name == f"query_{table}":
-                raise RuntimeError(f"Stop {query.name} before its table is reset.")
+        if f"query_{table}" in running_query_names(self.spark):
+            raise RuntimeError(f"Stop query_{table} before its table is reset.")
         identifier = self.identifier(table)
         if self.spark.catalog.tableExists(identifier):
             if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
@@ -89,94 +116,78 @@ class CatalogTables:
         return Files(self.spark).qualified(f"{self.table_root}/{place}"), f"{self.checkpoint_root}/{place}"
 
 
-class LiveTable:
-    """A stored table that takes each micro-batch's changes without being rewritten for them.
-
-    ``merge`` combines rows about the same thing into one row of the same shape, for instance by adding
-    counts. A batch stores only its own changes, and reading merges the parts. Parts are folded together
-    like the carries of a counter in base ``fan_in``, so their number and the number of times that a row
-    is rewritten both grow only with the logarithm of the number of batches. Folding merges the parts,
-    unless there is a ``fold`` of its own, which may drop rows that are no longer needed.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Step = unchanged, fold: Step | None = None, fan_in: int = FAN_IN
-    ):
-        self._stored = StoredTable(spark, path)
-        self._merge = merge
-        self._fold = fold or merge
-        self._fan_in = fan_in
-        self._recent_folders: deque[list[str]] = deque(maxlen=GRACE_BATCHES + 1)
-
-    def read(self) -> DataFrame:
-        return self._merge(self._stored.read())
-
-    def has_taken(self, batch_id: int) -> bool:
-        return batch_id < (self._stored.version() or 0)
-
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the changes of a micro-batch, unless that has been done before."""
-        if self.has_taken(batch_id):
-            # The rows are still computed, because stateful operators upstream commit only when they run.
-            changes.write.format("noop").mode("append").save()
-            return
-        parts = self._stored.folders()
-        staying = len(parts) - self._carries(batch_id + 1) * (self._fan_in - 1)
-        if parts[staying:]:
-            changes = self._fold(self._stored.read(parts[staying:]).unionByName(changes))
-        self._store(changes, batch_id, parts[:staying])
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the whole table anew as of a micro-batch, unless that has been done before."""
-        if not self.has_taken(batch_id):
-            self._store(rows, batch_id, [])
-
-    def _carries(self, batches: int) -> int:
-        return 0 if batches % self._fan_in else 1 + self._carries(batches // self._fan_in)
-
-    def _store(self, rows: DataFrame, batch_id: int, keeping: list[str]) -> None:
-        self._stored.replace(rows, version=batch_id + 1, keeping=keeping)
-        self._recent_folders.append(self._stored.folders())
-        self._stored.discard_own_folders(keep=set().union(*self._recent_folders))
-
-
-def appending_job(name: str, rows: DataFrame, folder: str) -> StreamJob:
-    """A job that appends ``rows`` to the Parquet table ``<folder>/table``."""
+def appending_job(name: str, rows: DataFrame, output: Output) -> StreamJob:
+    """A job that appends ``rows`` to the result table."""
+    table = {"path": Files(output.spark).qualified(f"{output.folder}/table"), "format": output.table_format}
+    table |= FORMAT_OPTIONS.get(output.table_format, {})
     return StreamJob(
         name=name,
         rows=rows,
-        checkpoint=f"{folder}/checkpoint",
-        sink=lambda writer: writer.start(f"{folder}/table", "parquet"),
-        result=lambda: rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(f"{folder}/table"),
+        checkpoint=output.checkpoint,
+        sink=lambda writer: writer.toTable(output.name, **table) if output.name else writer.start(**table),
+        result=lambda: output.spark.read.schema(rows.schema.toDDL()).load(**table),
     )
 
 
 def per_batch_job(
     name: str,
     rows: DataFrame,
-    folder: str,
+    output: Output,
     process: Callable[[DataFrame, int], None],
     result: Callable[[], DataFrame],
     output_mode: str = "append",
 ) -> StreamJob:
-    """A job that hands each micro-batch of ``rows`` and its number to ``process``."""
-    return StreamJob(name, rows, f"{folder}/checkpoint", lambda w: w.foreachBatch(process).start(), result, output_mode)
+    """A job that hands each micro-batch of ``rows`` and its number to ``process``, which may read it at will."""
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # Stateful operators commit only when they run, and a retry may have no use for their rows.
+            batch.write.format("noop").mode("append").save()
+            process(batch, batch_id)
 
-def merging_job(
-    name: str, rows: DataFrame, folder: str, merge: Step, present: Step | None = None, output_mode: str = "append"
-) -> StreamJob:
-    """A job that merges ``rows`` into the running totals in ``<folder>/totals``, which are its result.
+    return StreamJob(name, rows, output.checkpoint, lambda sink: sink.foreachBatch(run).start(), result, output_mode)
+
+
+def store_batch(table: StoredTable, batch_id: int, rows: Callable[[], DataFrame], part: Column | None = None) -> None:
+    """Make ``rows`` the table, or the whole of each ``part`` that they have, unless this micro-batch did so before."""
+    if batch_id < (table.version() or 0):
+        table.publish()
+    elif part is None:
+        table.replace(rows(), version=batch_id + 1)
+    else:
+        table.replace_parts(rows(), part, version=batch_id + 1)
+    table.discard_own_folders(unused_since=batch_id + 1 - GRACE_BATCHES)
 
-    With ``present``, the result is what that makes of the totals instead. It is stored anew after each
-    micro-batch, as ``<folder>/table``.
+
+def merge_batch(table: StoredTable, batch_id: int, changes: DataFrame, merge: Step, part: Column | None = None) -> None:
+    """Upsert a micro-batch. ``merge`` combines stored and new rows about one thing into a row of the table.
+
+    A small table is written whole. For a large one, give the ``part`` that each row belongs to; then
+    only the parts with changes are read and written.
     """
-    totals = LiveTable(rows.sparkSession, f"{folder}/totals", merge)
-    result = LiveTable(rows.sparkSession, f"{folder}/table")
+
+    def merged() -> DataFrame:
+        if not table.exists():
+            return merge(changes)
+        return merge(stack([changes, table.read(None if part is None else scalar(changes, F.collect_set(part)))]))
+
+    store_batch(table, batch_id, merged, part)
+
+
+def merging_job(name: str, rows: DataFrame, output: Output, merge: Step, part: Column | None = None) -> StreamJob:
+    """A job that keeps the result table current by :func:`merge_batch`."""
+    table = output.result_table()
+    return per_batch_job(name, rows, output, lambda batch, n: merge_batch(table, n, batch, merge, part), table.read)
+
+
+def presenting_job(
+    name: str, rows: DataFrame, output: Output, merge: Step, present: Step, output_mode: str = "append"
+) -> StreamJob:
+    """A job that merges ``rows`` into ``<folder>/totals``. Its result is what ``present`` makes of those."""
+    totals, table = output.working_table("totals"), output.result_table()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        totals.apply(merge(batch), batch_id)
-        if present:
-            result.replace(present(totals.read()), batch_id)
+        merge_batch(totals, batch_id, batch, merge)
+        store_batch(table, batch_id, lambda: present(totals.read()))
 
-    return per_batch_job(name, rows, folder, process, result.read if present else totals.read, output_mode)
+    return per_batch_job(name, rows, output, process, table.read, output_mode)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from corkboard.audience.sql import CLICKS
 from corkboard.operators.sql import (
     KINDS,
     PINS,
@@ -10,10 +11,12 @@ from corkboard.operators.sql import (
     cleaned,
     for_each_kind,
     instant,
+    json_number,
     keyed,
     stream_records,
     streamed,
     truncated,
+    with_object,
 )
 from corkboard.plans.sql import analysis_report
 
@@ -157,31 +160,50 @@ SELECT poster_name, min(arrived_at) AS session_start, max(arrived_at) AS session
        count(*) AS records, count(DISTINCT ind) AS posts
 FROM numbered GROUP BY poster_name, session_no"""
 
-# A session is ended once the watermark, which trails the last arrival by ten minutes, has passed its gap.
 STREAM_OPEN_SESSIONS = f"""
 SELECT * EXCLUDE (posts) FROM ({STREAM_POSTING_SESSIONS})
-WHERE session_end + INTERVAL 40 MINUTE > (SELECT date_trunc('millisecond', max(arrived_at)) FROM stream_pin)"""
+WHERE session_end + INTERVAL 30 MINUTE >= (SELECT max(arrived_at) FROM stream_pin)"""
 
 _ARRIVALS = for_each_kind(
     lambda kind: f"""
-    SELECT ind, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival, count(*) AS copies
+    SELECT ind, '{kind}' AS kind, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival, count(*) AS copies
     FROM {stream_records(kind)} GROUP BY ind"""
 )
 
 STREAM_WAIT_PROFILE = f"""
 WITH arrivals AS ({_ARRIVALS}),
 waits AS (
-    SELECT 'posting_lag' AS measure, min(epoch_us(arrived_at) - epoch_us("timestamp")) AS micros
-    FROM {_GEO_RECORDS} WHERE "timestamp" IS NOT NULL GROUP BY ind
+    SELECT 'posting_lag' AS measure, coalesce(min(lag) FILTER (lag >= 0), -60000000) AS micros
+    FROM (SELECT ind, epoch_us(arrived_at) - epoch_us("timestamp") AS lag FROM {_GEO_RECORDS})
+    WHERE lag IS NOT NULL GROUP BY ind
     UNION ALL
-    SELECT 'assembly_wait', epoch_us(max(first_arrival)) - epoch_us(min(first_arrival))
-    FROM arrivals GROUP BY ind HAVING count(*) = 3
+    SELECT 'assembly_wait', max(abs(epoch_us(other.first_arrival) - epoch_us(pin.first_arrival)))
+    FROM arrivals pin JOIN arrivals other USING (ind) WHERE pin.kind = 'pin' GROUP BY ind HAVING count(*) = 3
     UNION ALL
     SELECT 'resend_span', max(epoch_us(last_arrival) - epoch_us(first_arrival))
     FROM arrivals WHERE copies > 1 GROUP BY ind)
 SELECT measure, within_minutes, count(*) AS key_count,
-       sum(count(*)) OVER (PARTITION BY measure ORDER BY within_minutes NULLS LAST)
+       sum(count(*) FILTER (micros >= 0)) OVER (PARTITION BY measure ORDER BY within_minutes NULLS LAST)
            / sum(count(*)) OVER (PARTITION BY measure) AS covered_share
 FROM waits ASOF LEFT JOIN (SELECT unnest([1, 10, 30, 60, 120, 360, 1440]) AS within_minutes)
     ON micros <= within_minutes::BIGINT * 60000000
 GROUP BY measure, within_minutes"""
+
+STREAM_CLICK_POPULARITY = f"""
+WITH posts AS (
+    SELECT ind, poster_name FROM {PINS} UNION ALL SELECT ind, poster_name FROM {_PINS} ANTI JOIN {PINS} USING (ind)),
+counted AS (
+    SELECT *, max(clicked_at) OVER () AS as_of FROM {CLICKS} JOIN posts USING (ind) WHERE poster_name IS NOT NULL),
+posters AS (
+    SELECT poster_name, count(*) AS clicks, max(clicked_at) AS last_click, as_of,
+           sum(pow(0.5, (epoch_us(as_of) - epoch_us(clicked_at)) / 86400e6)) AS popularity
+    FROM counted GROUP BY ALL)
+SELECT * REPLACE (CASE WHEN popularity < 1e-300 THEN 0 ELSE popularity END AS popularity) FROM posters"""
+
+STREAM_LAND_TOPIC_FILES = for_each_kind(
+    lambda kind: f"""
+    SELECT '{kind}' AS topic, arrived_at::DATE AS landed_on, {json_number(RAW_KEYS[kind], "BIGINT")} AS ind,
+           count(*) AS line_count, sum(octet_length(data))::BIGINT AS line_bytes
+    FROM {with_object(f"stream_{kind}", "translate(try(decode(data)), chr(10) || chr(13), '  ')")}
+    WHERE octet_length(data) > 0 GROUP BY ALL"""
+)

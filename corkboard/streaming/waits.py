@@ -5,8 +5,9 @@ choice of span would cover:
 
 ``posting_lag``
     From the making of a post to the arrival of its location record: how long a post counts as live.
+    A key whose records all arrive before their posting time is listed under -1, and no span covers it.
 ``assembly_wait``
-    From the first of a post's three records to the last: how long a record waits for its companions.
+    From a post record to the farther of its two companions, before or after it: how wide a match may be.
 ``resend_span``
     From a re-sent record's first arrival to its last: how long a key is remembered.
 """
@@ -21,6 +22,7 @@ from corkboard.operators.relational import stack
 from corkboard.streaming.records import keyed_records
 
 SPAN_MINUTES = (1, 10, 30, 60, 120, 360, 1440)
+TOO_EARLY = -1
 
 _MINUTE_MICROS = 60_000_000
 
@@ -36,12 +38,12 @@ def _arrivals(recording: DataFrame, kind: RecordKind) -> DataFrame:
 
 def wait_profile(recordings: PostTables) -> DataFrame:
     """Per ``measure``: the keys that need each span, and the share that it covers. A null span is any longer one."""
-    firsts = [F.min(kind.name) for kind in KINDS]
+    pin, *companions = [F.min(kind.name) for kind in KINDS]
     is_complete = F.least(*[F.count(kind.name) for kind in KINDS]) > 0
     spans = [F.when(F.count(kind.name) > 1, F.max(kind.name) - F.min(kind.name)) for kind in KINDS]
     measures = {
-        "posting_lag": F.min("lag"),
-        "assembly_wait": F.when(is_complete, F.greatest(*firsts) - F.least(*firsts)),
+        "posting_lag": F.coalesce(F.min(F.when(F.col("lag") >= 0, F.col("lag"))), F.min("lag")),
+        "assembly_wait": F.when(is_complete, F.greatest(*[F.abs(companion - pin) for companion in companions])),
         "resend_span": F.greatest(*spans),
     }
     arrivals = stack(_arrivals(recording, kind) for kind, recording in recordings.items())
@@ -49,7 +51,9 @@ def wait_profile(recordings: PostTables) -> DataFrame:
     waits = per_key.unpivot([], list(measures), "measure", "micros").dropna()
 
     span = F.coalesce(*[F.when(F.col("micros") <= minutes * _MINUTE_MICROS, minutes) for minutes in SPAN_MINUTES])
+    span = F.when(F.col("micros") < 0, TOO_EARLY).otherwise(span)
     counts = waits.groupBy("measure", span.alias("within_minutes")).agg(F.count("*").alias("key_count"))
     measure = Window.partitionBy("measure")
-    covered = F.sum("key_count").over(measure.orderBy(F.asc_nulls_last("within_minutes")))
+    coverable = F.when(F.col("within_minutes") == TOO_EARLY, 0).otherwise(F.col("key_count"))
+    covered = F.sum(coverable).over(measure.orderBy(F.asc_nulls_last("within_minutes")))
     return counts.withColumn("covered_share", covered / F.sum("key_count").over(measure))

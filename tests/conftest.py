@@ -5,6 +5,8 @@ import pytest
 
 from corkboard.session import local_session
 from corkboard.sources.dataset import Dataset
+from corkboard.streaming.job import LOCAL_DISK_SETTINGS
+from corkboard.streaming.sinks import CatalogTables
 from tests.odd_data import odd_tables, write_dataset
 
 # Many short queries gain nothing from the JVM's optimising compiler.
@@ -21,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.extraJavaOptions": QUICK_JVM,
     }
-    session = local_session(3, settings)
+    session = local_session(3, settings | LOCAL_DISK_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -76,3 +78,9 @@ def data_dir(request):
 @pytest.fixture
 def odd(spark, odd_dir):
     return Dataset(spark, odd_dir)
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    with CatalogTables.private(spark, str(tmp_path)) as private:
+        yield private

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from corkboard.model import KINDS, LINE_SCHEMA, STREAM_RECORD_SCHEMA
+from corkboard.model import CLICK_SCHEMA, FOLLOW_SCHEMA, KINDS, LINE_SCHEMA, STREAM_RECORD_SCHEMA
 
 START = datetime(2023, 11, 9, 12)
 HALF_HOUR, MICROSECOND = timedelta(minutes=30), timedelta(microseconds=1)
@@ -127,6 +127,29 @@ def _stream(rng, kind, week, made_at):
     return [{"sequence_number": 3 * n, "arrived_at": at, "data": data} for n, (at, data) in enumerate(payloads)]
 
 
+def _audience(rng, keys, posts):
+    """Clicks, of which a third are on one post, and follows, both by the profiles that have posts."""
+    names = sorted({post.get("poster_name") for post in posts}, key=repr)
+
+    def instant():
+        return START + rng.randrange(-400, 100) * HALF_HOUR + rng.choice([0, 0, 1]) * MICROSECOND
+
+    clicks = [
+        {
+            "click_id": number,
+            "viewer_name": rng.choice(names),
+            "ind": rng.choice([keys[5], rng.choice(keys), rng.choice([*keys, None, 5])]),
+            "clicked_at": rng.choice([*[instant()] * 20, None, datetime(1970, 1, 1)]),
+        }
+        for number in rng.sample(range(10**6), 3000)
+    ]
+    follows = [
+        {"follow_id": n, "follower_name": rng.choice(names), "poster_name": rng.choice(names), "followed_at": instant()}
+        for n in range(400)
+    ]
+    return {"post_clicks": clicks + clicks[:300] + clicks[:1] * 200, "profile_follows": follows}
+
+
 def odd_tables(seed=7):
     """The rows of every table of a dataset, as dictionaries."""
     rng = random.Random(seed)
@@ -143,12 +166,12 @@ def odd_tables(seed=7):
         tables[f"stream_{kind.name}"] = _stream(rng, kind, week, made_at)
         tables["topic_lines"] += _lines(rng, kind, week)
     tables["topic_lines"] = [line | {"line_id": number} for number, line in enumerate(tables["topic_lines"])]
-    return tables
+    return tables | _audience(rng, [*old_keys[:30], *new_keys[10:40]], tables["topic_pin"])
 
 
 def write_dataset(folder, **tables):
     """Write a dataset in which each table is a folder of two files. Tables that are not given are empty."""
-    schemas = {"topic_lines": LINE_SCHEMA}
+    schemas = {"topic_lines": LINE_SCHEMA, "post_clicks": CLICK_SCHEMA, "profile_follows": FOLLOW_SCHEMA}
     for kind in KINDS:
         schemas[f"topic_{kind.name}"] = kind.schema
         schemas[f"source_{kind.name}"] = kind.database_schema

@@ -1,7 +1,7 @@
 """Every query that has an SQL statement of its own name must return exactly what that returns.
 
 Each runs on typical and on odd data, and the batch queries on empty tables as well. The odd streams
-arrive in three parts, with a restart from the checkpoint before each.
+arrive in three parts, with a restart from the checkpoint before each, and the typical ones in one.
 """
 
 import inspect
@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from corkboard.audience import sql as audience_sql
 from corkboard.catalog import all_queries
 from corkboard.feed import sql as feed_sql
 from corkboard.jobs import sql as jobs_sql
@@ -22,14 +23,14 @@ def statements_in(*modules):
     return {name: constants[name.upper()] for name in all_queries() if name.upper() in constants}
 
 
-BATCH = statements_in(plans_sql, jobs_sql, feed_sql)
+BATCH = statements_in(plans_sql, jobs_sql, audience_sql, feed_sql)
 STATEMENTS = statements_in(streaming_sql) | BATCH
 CASES = [(name, data) for data in ("odd", "typical") for name in STATEMENTS] + [(name, "empty") for name in BATCH]
 
 
 def compare(spark, name, data_dir, in_parts):
     query = all_queries()[name]
-    options = {"deliveries": 3} if in_parts and "deliveries" in inspect.signature(query).parameters else {}
+    options = {"deliveries": 3 if in_parts else 1} if "deliveries" in inspect.signature(query).parameters else {}
     assert_matches_sql(query(spark.newSession(), data_dir, **options), data_dir, STATEMENTS[name])
 
 

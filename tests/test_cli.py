@@ -10,8 +10,7 @@ from corkboard.model import KINDS, PIN
 from corkboard.plans import sql
 from corkboard.sources.stored import read_table
 from corkboard.streaming.ingest import ingested_tables
-from corkboard.streaming.sinks import CatalogTables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, column
 
 
 def run(command):
@@ -54,8 +53,7 @@ def test_the_batch_road(spark, odd, odd_dir, tmp_path, capsys):
     assert all(word in shown for word in ("follower_count", "bad_number", "shop.geo"))
 
 
-def test_the_stream_road(spark, odd_dir, tmp_path, capsys):
-    tables = CatalogTables.private(spark, str(tmp_path))
+def test_the_stream_road(spark, odd_dir, tables, tmp_path, capsys):
     streams = f"--streams {tmp_path}/streams --account shop"
     catalog = f"--tables {tables.table_root} --checkpoints {tables.checkpoint_root} --database {tables.database}"
     run(f"sample-streams --source {odd_dir} {streams} --count 50")
@@ -63,12 +61,14 @@ def test_the_stream_road(spark, odd_dir, tmp_path, capsys):
     assert all(25 <= table.count() <= 50 for table in ingested_tables(tables, "shop"))
 
     run(f"live top-category {streams} --output {tmp_path}/live --until-consumed")
-    run(f"show-live top-category {streams} --output {tmp_path}/live")
+    run(f"show-live --output {tmp_path}/live")
     assert "Aland" in capsys.readouterr().out
 
     history = f"{tables.table_root}/shop_pin_table/generation-1"
     run(f"recommend {streams} --history {history} --output {tmp_path}/picks --until-consumed")
     assert not read_table(spark, f"{tmp_path}/picks/table").isEmpty()
+    run(f"totals {streams} --history {history} --output {tmp_path}/totals --table-name shop_totals --until-consumed")
+    assert sum(column(spark.table("shop_totals"), "history_posts")) == tables.read("shop_pin_table").count()
 
     run(f"sample-topics --source {odd_dir} --topics {tmp_path} --account shop --count 5")
     run(f"repair --source {odd_dir} --topics {tmp_path} --account shop {catalog} --outbox {tmp_path}/outbox")

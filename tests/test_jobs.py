@@ -1,6 +1,8 @@
 """What the batch jobs store, and how they behave when they fail or run again. Broken lines are made up."""
 
+import re
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -8,13 +10,13 @@ from pyspark.sql import functions as F
 
 from corkboard.jobs import batch, compaction, daily, queries, sql, validation
 from corkboard.jobs.merge import MergedPosts
-from corkboard.model import PIN, AuditError, PostTables
+from corkboard.model import GEO, PIN, USER, AuditError, PostTables
 from corkboard.operators.cleaning import clean_pin
-from corkboard.operators.decoding import decode_lines
 from corkboard.plans import questions
 from corkboard.plans import sql as answers
+from corkboard.session import staged
 from corkboard.sources.stored import StoredTable, read_table
-from corkboard.sources.topics import TopicFolders, topic_lines
+from corkboard.sources.topics import TopicFolders
 from tests.support import assert_matches_sql, column, files_in, land, physical_plan, records, rows, table_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2023, 11, day) for day in (6, 7, 8))
@@ -36,6 +38,48 @@ def test_each_answer_is_stored_with_its_own_columns(spark, odd, tmp_path):
     assert read_table(spark, f"{tmp_path}/out/question_6", "orc").columns == ["post_year", "number_users_joined"]
 
 
+def test_after_two_runs_plain_spark_loads_one_copy_by_path_and_by_name(spark, topics, tmp_path):
+    for _ in range(2):
+        paths = batch.clean_topics(topics, f"{tmp_path}/out", "orc", name="cleaned")
+    for pin in (spark.read.orc(paths["pin"]), spark.table("cleaned_pin")):
+        assert Counter(column(pin, "ind")) == Counter([None, 0, 1, 2, 3])
+    assert spark.read.orc(paths["geo"]).isEmpty() and spark.table("cleaned_geo").isEmpty()
+
+
+def test_the_answers_rest_on_one_stored_join_and_read_only_their_columns(odd, monkeypatch):
+    stored = []
+    monkeypatch.setattr(questions, "staged", lambda rows, label: stored.append(label) or staged(rows, label))
+    plan = physical_plan(questions.answer_all(PostTables.build(odd.cleaned))[1])
+    assert len(stored) == 1 and not re.search("Join|RDD", plan)
+    assert "ReadSchema: struct<category:string,country:string,has_geo:boolean>" in plan
+
+
+def test_inferred_types_keep_words_and_quoted_keys(spark, tmp_path):
+    topics = TopicFolders(spark, str(tmp_path))
+    land(topics.folder(PIN), {"index": "1", "downloaded": "pending"}, {"index": 2, "downloaded": 1, "title": 7})
+    land(topics.folder(GEO), {"ind": 1, "latitude": 3, "longitude": 0.5, "extra": 1}, {"ind": 1.5}, "{cut short")
+    land(topics.folder(USER), {"ind": 1, "age": 30})
+    batch.clean_topics(topics, f"{tmp_path}/out", infer=True)
+    pin, geo, user = batch.read_cleaned(spark, f"{tmp_path}/out")
+    assert rows(pin["ind", "downloaded", "title"]) == Counter([(1, "pending", None), (2, "1", "7")])
+    assert rows(geo["ind", "coordinates"]) == Counter([(1, (3.0, 0.5)), (None, (None, None))])
+    assert ("age", "bigint") in user.dtypes and ("coordinates", "array<double>") in geo.dtypes
+
+
+def test_inferring_changes_nothing_but_the_number_fields(spark, typical_dir):
+    inferred = queries.batch_clean_inferred(spark, typical_dir)
+    declared = queries.batch_clean_topics(spark, typical_dir)
+    assert inferred.columns == [*declared.columns, "stored_type"]
+    others = declared.drop("downloaded", "coordinates", "age").where("ind IS NOT NULL")
+    assert rows(others) <= rows(inferred.select(others.columns))
+
+
+def test_a_mistyped_account_is_not_retried(topics, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily, "sleep", pytest.fail)
+    with pytest.raises(FileNotFoundError):
+        daily.run_daily(replace(topics, account="acct10"), f"{tmp_path}/daily", MONDAY)
+
+
 def test_a_daily_rerun_replaces_only_its_own_date(spark, topics, tmp_path):
     output = f"{tmp_path}/daily"
     for run_date in (TUESDAY, MONDAY):
@@ -76,7 +120,7 @@ def test_merging_by_day_with_restarts_equals_merging_at_once(spark, topics, tmp_
         posts.merge(topics, through)
     expected = [(0, "old", None), (1, "first", MONDAY), (2, "first", TUESDAY), (3, "first", WEDNESDAY)]
     assert rows(posts.read().select("ind", "title", "loaded_on")) == Counter(expected)
-    assert posts.merged_through() == WEDNESDAY
+    assert posts.merged_dates() == {MONDAY, TUESDAY, WEDNESDAY}
 
 
 def test_a_merge_does_not_read_merged_dates_again(spark, topics, tmp_path):
@@ -88,6 +132,30 @@ def test_a_merge_does_not_read_merged_dates_again(spark, topics, tmp_path):
     assert sorted(column(posts.read(), "ind")) == [0, 1, 2]
 
 
+def test_a_date_that_lands_after_later_ones_is_still_merged(spark, configure, tmp_path):
+    topics, posts = TopicFolders(spark, str(tmp_path)), MergedPosts(spark, f"{tmp_path}/posts")
+    posts.start(clean_pin(table_of(spark, PIN.schema, [{"index": 0}])))
+    for key, day in [(1, MONDAY), (1, WEDNESDAY)]:
+        land(f"{topics.folder(PIN)}/landed_on={day}", {"index": key})
+    assert posts.merge(topics, WEDNESDAY) == [MONDAY, WEDNESDAY]
+    late_file = land(f"{topics.folder(PIN)}/landed_on={TUESDAY}", {"index": 2})
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    plan = physical_plan(posts.new_posts(topics, TUESDAY))
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert topics.lines_of_day(PIN, TUESDAY).inputFiles() == [f"file://{late_file}"]
+
+    assert posts.merge(topics, WEDNESDAY) == [TUESDAY]
+    merged = spark.read.parquet(f"{tmp_path}/posts")
+    assert rows(merged["ind", "loaded_on"]) == Counter([(0, None), (1, MONDAY), (2, TUESDAY)])
+
+
+def test_a_line_cannot_forge_its_way_past_the_quarantine(spark):
+    lines = [("acct01.user", 0, '{"ind":1,"age":3},null] junk'), ("acct01.user", 0, '{"ind":1,"first_name":"\\q}')]
+    judged = validation.judge_lines(table_of(spark, "topic string, partition_no int, line string", lines))
+    assert column(judged, "reason") == ["not_json"] * 2
+
+
 def test_accepted_and_quarantined_lines_add_up(spark, odd, tmp_path):
     output = StoredTable(spark, str(tmp_path))
     rejected = validation.quarantine_lines(odd.lines(), output)
@@ -105,24 +173,29 @@ def test_a_quiet_day_is_compacted_into_one_file(spark, data_dir):
 
 
 def test_a_busy_day_is_compacted_by_several_tasks_and_loses_no_line(odd, tmp_path):
-    report = records(compaction.compact_lines(odd.lines(), str(tmp_path), file_bytes=5000))
+    report = records(compaction.compact_lines(odd.lines(), str(tmp_path), file_bytes=5000).report)
     assert all(1 <= folder["files_out"] <= 1 + folder["line_bytes"] / 5000 for folder in report)
     assert max(folder["files_out"] for folder in report) > 1
-    written = [line for path in tmp_path.glob("lines/**/part-*") for line in path.read_text().split("\n")[:-1]]
+    files = tmp_path.glob("*/topics/*/partition=*/landed_on=*/part-*")
+    written = [line for path in files for line in path.read_text().split("\n")[:-1]]
     assert Counter(written) == Counter(line for line in column(odd.lines(), "line") if line and line.strip(" "))
 
 
 def test_compacted_files_load_back_as_the_same_records(spark, odd, tmp_path):
     with_carriage_returns = odd.lines().withColumn("line", F.replace("line", F.lit(",\t"), F.lit(",\r")))
-    compaction.compact_lines(with_carriage_returns, str(tmp_path))
-    compacted = topic_lines(read_table(spark, f"{tmp_path}/lines", "text"), PIN)
-    assert rows(decode_lines(compacted, PIN)) == rows(odd.landed(PIN))
+    for _ in range(2):
+        root, _ = compaction.compact_lines(with_carriage_returns, str(tmp_path))
+    assert root == compaction.latest_compacted(spark, str(tmp_path))
+    assert rows(TopicFolders(spark, root).read(PIN)) == rows(odd.landed(PIN))
+    batch.clean_topics(TopicFolders(spark, root), f"{tmp_path}/cleaned")
+    cleaned = batch.stack_topics(batch.read_cleaned(spark, f"{tmp_path}/cleaned"))
+    assert_matches_sql(cleaned, odd.folder, sql.BATCH_CLEAN_TOPICS)
 
 
 def test_compaction_publishes_nothing_that_does_not_read_back(spark, odd, tmp_path):
     with pytest.raises(AuditError):
         compaction.compact_lines(odd.lines().withColumn("line", F.lit("two\nlines")), str(tmp_path))
-    assert not StoredTable(spark, f"{tmp_path}/lines").exists()
+    assert compaction.latest_compacted(spark, str(tmp_path)) is None
 
 
 def test_there_may_be_nothing_to_compact(spark, empty_dir):

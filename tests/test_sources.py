@@ -7,11 +7,14 @@ from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from corkboard import session
 from corkboard.model import GEO, KINDS, LINE_SCHEMA, STREAM_RECORD_SCHEMA, USER, AuditError
 from corkboard.sources import streams
 from corkboard.sources.database import read_jdbc_table
+from corkboard.sources.growing import GrowingTable
 from corkboard.sources.stored import StoredTable, read_settings, read_table
 from corkboard.sources.topics import TopicFolders, landed_lines
 from tests.support import column, files_in, land, measured, records, rows, table_of
@@ -38,17 +41,38 @@ def test_replacing_a_table_deletes_nothing(spark, tmp_path):
     earlier_folders, earlier_files = list(map(str, tmp_path.iterdir())), files_in(tmp_path)
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(5))
-    table.discard_own_folders(keep=table.folders())
+    table.discard_own_folders(unused_since=table.version())
     assert table.read().count() == 5
     assert earlier_files <= files_in(tmp_path)
     assert table.superseded() == earlier_folders
 
 
-def test_appended_rows_load_back_with_the_earlier_ones(spark, tmp_path):
-    for rows_to_add in (spark.range(3), spark.range(3, 5)):
-        StoredTable(spark, str(tmp_path)).append(rows_to_add)
-    assert sorted(column(read_table(spark, str(tmp_path)), "id")) == [0, 1, 2, 3, 4]
-    assert StoredTable(spark, str(tmp_path)).superseded() == []
+@pytest.mark.parametrize("table_format", ["parquet", "json"])
+def test_plain_spark_reads_the_latest_version_by_location_and_by_name(spark, tmp_path, table_format):
+    for size in (3, 0, 5):
+        table = StoredTable(spark, f"{tmp_path}/ids [1]", table_format, name="latest_ids")
+        table.replace(spark.range(size).withColumn("odd", F.col("id") % 2), partition_by=["odd"])
+        assert spark.read.load(table.location(), table_format).count() == size
+        assert rows(spark.newSession().table("latest_ids")) == {(number, number % 2): 1 for number in range(size)}
+
+
+def test_replacing_some_parts_leaves_the_files_of_the_others(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), name="parted_ids")
+    for version, ids in enumerate([spark.range(0), spark.range(6), spark.range(9, 11)], start=1):
+        table.replace_parts(ids, F.col("id") % 3, version)
+        table.discard_own_folders(unused_since=version)
+    for loaded in (table.read(), spark.read.parquet(table.location()), spark.table("parted_ids")):
+        assert rows(loaded) == {(2,): 1, (5,): 1, (9,): 1, (10,): 1}
+    assert column(table.read(parts=[1, 7]), "id") == [10]
+    assert sorted(len(list(folder.glob("part=*"))) for folder in tmp_path.iterdir()) == [2, 3]
+
+
+def test_a_growing_table_takes_each_partition_once(spark, tmp_path):
+    for batch, keys in [(0, (0, 3)), (1, (0, 0)), (1, (7, 8)), (2, (2, 5))]:
+        table = GrowingTable(spark, f"{tmp_path}/keys [1]", "batch int", keyed=True)
+        table.add(batch, table.without_stored_keys(spark.range(*keys).toDF("ind")))
+    assert table.values() == ["0", "1", "2"]
+    assert set(rows(spark.read.parquet(table.location()))) == {(0, 0), (1, 0), (2, 0), (3, 2), (4, 2)}
 
 
 def test_a_failed_audit_leaves_the_earlier_version(spark, tmp_path):
@@ -132,6 +156,34 @@ def test_connector_columns_become_stream_records(spark):
         assert len(set(column(stream, "sequence_number"))) == 2
 
 
+KAFKA = {"kafka.bootstrap.servers": "place", "subscribe": "streaming-shop-geo", "startingOffsets": "earliest"}
+KINESIS = {"region": "place", "streamName": "streaming-shop-geo", "initialPosition": "earliest"}
+
+
+@pytest.mark.parametrize("connector, expected", [("kafka", KAFKA), ("kinesis", KINESIS)])
+def test_a_connector_is_asked_for_the_named_stream_from_its_earliest_record(spark, connector, expected):
+    asked = {}
+    columns = "partition int, offset bigint, timestamp timestamp, value binary, shardId string, sequenceNumber string"
+    loaded = table_of(spark, f"{columns}, approximateArrivalTimestamp timestamp, data binary", [])
+
+    class StandIn:
+        def format(self, name):
+            return self.option("format", name)
+
+        def option(self, name, value):
+            asked[name] = value
+            return self
+
+        def load(self):
+            return loaded._jdf
+
+    reader = DataStreamReader(spark)
+    reader._jreader = StandIn()
+    stream = streams.CONNECTORS[connector](SimpleNamespace(readStream=reader), "place", "shop", {"role": "reader"})(GEO)
+    assert asked == expected | {"format": connector, "role": "reader"}
+    assert stream.columns == STREAM_RECORD_SCHEMA.names
+
+
 def test_a_message_is_keyed_by_its_post(spark):
     ((key, value),) = rows(streams.to_messages(table_of(spark, USER.database_schema, [(7, "Jo", None, 3, NOON)]), USER))
     assert key == b"7"

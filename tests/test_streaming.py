@@ -5,7 +5,7 @@ import json
 import time
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,11 +14,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from corkboard.model import GEO, KINDS, PIN, USER
-from corkboard.sources.stored import read_table
+from corkboard.model import CLICK_SCHEMA, GEO, KINDS, PIN, STREAM_RECORD_SCHEMA, USER, PostTables
+from corkboard.sources.files import Files
+from corkboard.sources.stored import StoredTable, read_table
 from corkboard.sources.streams import FolderStreams
-from corkboard.streaming import answers, health, ingest, matching, popularity, queries, sessions, sinks, sql
-from corkboard.streaming.job import STATE_STORE, STREAM_SETTINGS, RunningJobs
+from corkboard.sources.topics import TopicFolders
+from corkboard.streaming import (
+    answers,
+    clicks,
+    health,
+    ingest,
+    landing,
+    matching,
+    popularity,
+    queries,
+    sessions,
+    sinks,
+    sql,
+    waits,
+)
+from corkboard.streaming.job import STATE_STORE, STREAM_SETTINGS, LateRecordsError, RunningJobs, stream_session
 from corkboard.streaming.replay import Replay
 from tests.support import assert_matches_sql, column, files_in, records, rows, run_sql, table_of
 
@@ -34,15 +49,15 @@ def at(minutes):
 
 @pytest.fixture
 def streams(spark, tmp_path):
-    folders = FolderStreams(spark, f"{tmp_path}/streams")
+    folders = FolderStreams(stream_session(spark, state_partitions=2), f"{tmp_path}/streams")
     for kind in KINDS:
         Path(folders.folder(kind)).mkdir(parents=True)
     return folders
 
 
 @pytest.fixture
-def tables(spark, tmp_path):
-    return sinks.CatalogTables.private(spark, str(tmp_path))
+def output(spark, tmp_path):
+    return sinks.Output(spark, f"{tmp_path}/job")
 
 
 def send(streams, kind, minutes, *payloads):
@@ -65,7 +80,7 @@ def send_posts(streams, minutes, keys):
 
 def consume(job):
     """Run a job from its checkpoint until the input is consumed, and return the reports of its micro-batches."""
-    running = RunningJobs([job], until_consumed=True, state_partitions=2)
+    running = RunningJobs([job], until_consumed=True)
     running.await_termination()
     return running.queries[0].recentProgress
 
@@ -75,36 +90,37 @@ def state_rows(progress):
 
 
 def test_the_cleaning_streams_run_side_by_side_until_they_are_stopped(spark, streams, tables):
-    running = ingest.start_ingest(streams, tables)
+    running, names = ingest.start_ingest(streams, tables), {f"query_acct01_{kind.name}_table" for kind in KINDS}
     try:
-        assert {query.name for query in spark.streams.active} == {f"query_acct01_{k.name}_table" for k in KINDS}
+        assert {query.name for query in streams.spark.streams.active} == names
         for keys in ([1, 2], [2, 3]):
             send_posts(streams, 0, keys)
             for query in running.queries:
                 query.processAllAvailable()
     finally:
         running.stop()
-    assert not spark.streams.active
+    assert not streams.spark.streams.active
     assert [sorted(column(table, "ind")) for table in ingest.ingested_tables(tables)] == [[1, 2, 3]] * 3
     assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
 
 
-def test_a_join_runs_on_the_state_store_that_the_session_chose(spark, streams, tmp_path):
+def test_a_join_runs_on_the_state_store_that_the_session_chose(spark, streams, output):
     session = spark.newSession()
     session.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
     send_posts(streams, 0, [1])
-    job = popularity.hourly_popularity_job(replace(streams, spark=session), f"{tmp_path}/job")
+    job = popularity.hourly_popularity_job(replace(streams, spark=stream_session(session)), output)
     assert "loadedMapCacheHitCount" in consume(job)[0].stateOperators[0].customMetrics
     assert rows(job.result()) == {(NOON, "p1", 1, None): 1}
 
 
-def test_one_failure_stops_the_other_streams_and_reaches_the_caller(spark, streams, tables, tmp_path):
+def test_one_failure_stops_the_other_streams_and_reaches_the_caller(streams, tables, output):
     send(streams, GEO, 0, 1)
     doomed = streams(GEO).select(F.raise_error("disk full").cast("string").alias("value"))
-    jobs = [ingest.cleaning_job(streams, USER, tables), sinks.appending_job("doomed", doomed, f"{tmp_path}/doomed")]
+    jobs = [ingest.cleaning_job(streams, USER, tables), sinks.appending_job("doomed", doomed, output)]
     with pytest.raises(StreamingQueryException, match="disk full"):
         RunningJobs(jobs).await_termination()
-    assert not spark.streams.active
+    assert not streams.spark.streams.active
 
 
 def test_a_restart_reads_only_new_records_and_remembers_keys(streams, tables):
@@ -147,7 +163,7 @@ def test_a_reset_refuses_a_running_stream_and_a_managed_table(spark, streams, ta
 @pytest.mark.parametrize(
     "make_job",
     [
-        lambda streams, folder: ingest.bounded_cleaning_job(streams, GEO, folder),
+        lambda streams, output: ingest.bounded_cleaning_job(streams, GEO, output),
         matching.incomplete_posts_job,
         popularity.hourly_popularity_job,
         answers.trending_categories_job,
@@ -155,15 +171,15 @@ def test_a_reset_refuses_a_running_stream_and_a_managed_table(spark, streams, ta
     ],
     ids=["bounded_cleaning", "incomplete_posts", "hourly_popularity", "trending_categories", "sessions"],
 )
-def test_state_expires(streams, tmp_path, make_job):
-    job = make_job(streams, f"{tmp_path}/job")
+def test_state_expires(streams, output, make_job):
+    job = make_job(streams, output)
     send_posts(streams, 0, range(100))
     busy = state_rows(consume(job))
     send_posts(streams, TWO_DAYS, [500])
     assert state_rows(consume(job)) <= busy / 50
 
 
-def test_the_session_log_forgets_finished_sessions_only(spark, streams, tmp_path):
+def test_the_session_log_forgets_finished_sessions_only(spark, streams, output):
     def visit(minutes, **keys_by_poster):
         posts = [{"index": key, "poster_name": name} for name, keys in keys_by_poster.items() for key in keys]
         send(streams, PIN, minutes, *posts)
@@ -171,16 +187,16 @@ def test_the_session_log_forgets_finished_sessions_only(spark, streams, tmp_path
     visit(0, brief=range(50), steady=[100, 101])
     for minutes in (25, 50, 75):
         visit(minutes, steady=[101, minutes + 100])
-    job = sessions.sessions_job(replace(streams, options=FILE_BY_FILE), f"{tmp_path}/job", fan_in=2)
+    job = sessions.sessions_job(replace(streams, options=FILE_BY_FILE), output)
     consume(job)
-    assert set(column(read_table(spark, f"{tmp_path}/job/arrivals").dropna(), "poster_name")) == {"steady"}
+    assert set(column(read_table(spark, f"{output.folder}/arrivals"), "poster_name")) == {"steady"}
     visit(TWO_DAYS, late=[1])
     consume(job)
     assert rows(job.result()) == {("brief", at(0), at(0), 50, 50): 1, ("steady", at(0), at(75), 8, 5): 1}
 
 
-def test_bounded_memory_holds_back_a_prompt_resend_but_not_a_late_one(streams, tmp_path):
-    job = ingest.bounded_cleaning_job(streams, GEO, f"{tmp_path}/job")
+def test_bounded_memory_holds_back_a_prompt_resend_but_not_a_late_one(streams, output):
+    job = ingest.bounded_cleaning_job(streams, GEO, output)
     for minutes, keys in {0: [1, 2], 60: [1], 600: [3], 601: [2]}.items():
         send(streams, GEO, minutes, *keys)
         consume(job)
@@ -196,8 +212,8 @@ def test_bounded_memory_loses_no_key(spark, data_dir):
         assert row == allowed[key]
 
 
-def test_records_that_arrive_together_are_assembled_without_waiting_for_the_hour(streams, tmp_path):
-    job = matching.assembly_job(streams, f"{tmp_path}/job")
+def test_records_that_arrive_together_are_assembled_without_waiting_for_the_hour(streams, output):
+    job = matching.assembly_job(streams, output)
     send_posts(streams, 0, [1])
     send_posts(streams, 15, [2])
     consume(job)
@@ -206,18 +222,18 @@ def test_records_that_arrive_together_are_assembled_without_waiting_for_the_hour
 
 def test_prompt_assembly_ends_in_the_same_table(odd, odd_dir):
     replay = Replay(odd, KINDS, deliveries=2)
-    assembled = replay.play(matching.assembly_job(replay.closing_streams, replay.folder))
+    assembled = replay.play(matching.assembly_job(replay.closing_streams, replay.output))
     assert_matches_sql(assembled, odd_dir, sql.STREAM_ASSEMBLE_POSTS)
 
 
-def test_broken_records_are_quarantined_byte_for_byte(spark, streams, tmp_path):
+def test_broken_records_are_quarantined_byte_for_byte(streams, output):
     # Made up for the test.
     broken = {b"\xff\x00{": "not_json", b"": "not_json", None: "not_json", b'{"ind": "7"}': "no_key"}
     send(streams, GEO, 0, 1, *broken)
-    job = health.feed_health_job(streams, f"{tmp_path}/job")
+    job = health.feed_health_job(streams, output)
     consume(job)
     consume(job)
-    quarantined = health.quarantined_records(spark, f"{tmp_path}/job").read()
+    quarantined = health.quarantined_records(output).read()
     assert rows(quarantined.select("data", "fault")) == Counter(broken.items())
 
 
@@ -231,40 +247,152 @@ def test_broken_records_are_quarantined_byte_for_byte(spark, streams, tmp_path):
 )
 @pytest.mark.parametrize("crash_after_storing", [False, True])
 def test_a_crash_within_a_batch_counts_each_post_once(
-    streams, tmp_path, monkeypatch, make_job, measure, crash_after_storing
+    streams, output, monkeypatch, make_job, measure, crash_after_storing
 ):
-    job, apply = make_job(streams, f"{tmp_path}/job"), sinks.LiveTable.apply
+    job, commit = make_job(streams, output), StoredTable._commit
 
-    def crashing(table, changes, batch_id):
+    def crashing(*version):
         if crash_after_storing:
-            apply(table, changes, batch_id)
-        else:
-            changes.count()
+            commit(*version)
         raise OSError("power cut")
 
     send_posts(streams, 0, [1, 2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(sinks.LiveTable, "apply", crashing)
+        patch.setattr(StoredTable, "_commit", crashing)
         consume(job)
     send_posts(streams, 0, [2, 3])
     consume(job)
-    assert sum(column(job.result(), measure)) == 3
+    assert sum(column(output.spark.read.parquet(output.result_table().location()), measure)) == 3
 
 
-def test_a_post_is_counted_once_whichever_batches_its_records_fall_in(streams, tmp_path):
+def test_a_post_is_counted_once_whichever_batches_its_records_fall_in(streams, output):
     for kind, keys in [(PIN, [1, 2]), (GEO, [3]), (PIN, [1, 3]), (GEO, [1]), (PIN, [4]), (GEO, [1, 2, 3])]:
         send(streams, kind, 0, *keys)
-    job = answers.top_category_job(replace(streams, options=FILE_BY_FILE), f"{tmp_path}/job")
+    job = answers.top_category_job(replace(streams, options=FILE_BY_FILE), output)
     assert len(consume(job)) == 3
     assert rows(job.result()) == {(None, None, 3): 1}
 
 
-def test_a_live_table_folds_its_parts_and_ignores_a_repeated_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "GRACE_BATCHES", 1)
-    table = sinks.LiveTable(spark, str(tmp_path), answers.adding_up(["key"]), fan_in=2)
-    applied = set()
-    for batch_id in [0, 1, 1, 2, 3, 3, 4, 5, 6, 7, 8]:
-        table.apply(table_of(spark, "key string, total bigint", [("a", 2**batch_id)]), batch_id)
-        applied.add(2**batch_id)
-        assert rows(table.read()) == {("a", sum(applied)): 1}
-    assert len(list(tmp_path.iterdir())) == 2
+LIVE_TABLES = {
+    "profiles": (lambda streams, _, out: popularity.profile_upsert_job(streams, out, 4), sql.STREAM_PROFILE_UPSERT),
+    "leaders": (lambda streams, _, out: popularity.leaderboard_job(streams, out), sql.STREAM_TOP_PROFILES_BY_CATEGORY),
+    "hours": (lambda streams, _, out: popularity.hourly_popularity_job(streams, out), sql.STREAM_POSTER_POPULARITY),
+    "totals": (answers.category_totals_job, sql.COMBINED_CATEGORY_TOTALS),
+}
+
+
+@pytest.mark.parametrize("name, table_format", list(zip(LIVE_TABLES, ["parquet", "orc", "parquet", "orc"])))
+def test_plain_spark_reads_just_the_result_by_path_and_by_name(spark, odd, tmp_path, name, table_format):
+    make_job, statement = LIVE_TABLES[name]
+    replay, output = Replay(odd, [PIN, GEO], deliveries=3), sinks.Output(spark, str(tmp_path), table_format, name)
+    replay.play(make_job(replay.streams, odd.cleaned(PIN), output))
+    for table in (spark.read.load(output.result_table().location(), table_format), spark.table(name)):
+        assert_matches_sql(table.drop("counted_ind"), odd.folder, statement)
+
+
+def test_a_micro_batch_rewrites_only_the_profiles_near_those_that_it_changes(streams, output):
+    job = popularity.profile_upsert_job(streams, output, parts=8)
+    for keys in (range(100), [100]):
+        send_posts(streams, 0, keys)
+        consume(job)
+    assert [len(list(version.glob("part=*"))) for version in sorted(Path(output.folder, "table").iterdir())] == [8, 1]
+    assert job.result().count() == 101
+
+
+@pytest.mark.parametrize("options", [{}, FILE_BY_FILE], ids=["one batch", "three batches"])
+def test_a_key_that_is_sent_again_with_a_later_timestamp_counts_once(streams, output, options):
+    for minutes, keys in {0: [1], 400: [2], 700: [1]}.items():
+        send_posts(streams, minutes, keys)
+    job = popularity.hourly_popularity_job(replace(streams, options=options), output)
+    consume(job)
+    assert rows(job.result()["poster_name", "posts"]) == {("p1", 1): 1, ("p2", 1): 1}
+
+
+def test_one_of_several_differing_copies_stands_whole(streams, tables, output):
+    copies = [{"index": 1, "poster_name": name, "follower_count": str(len(name))} for name in ("a", "bb", "ccc")]
+    send(streams, PIN, 0, *copies[:2])
+    send(streams, PIN, 5, copies[2])
+    one_by_one = replace(streams, options=FILE_BY_FILE)
+    for job in (ingest.cleaning_job(one_by_one, PIN, tables), popularity.profile_upsert_job(one_by_one, output)):
+        consume(job)
+        assert rows(job.result()["poster_name", "follower_count"]) in ({("a", 1): 1}, {("bb", 2): 1})
+
+
+def test_the_history_of_the_category_totals_stays_out_of_the_state(spark, streams, output):
+    job = answers.category_totals_job(streams, spark.range(5000).selectExpr("id AS ind", "'old' AS category"), output)
+    send_posts(streams, 0, [7, 5000, 5000])
+    assert state_rows(consume(job)) == 2
+    assert rows(job.result()) == {("old", 5000, 0, 5000): 1, ("art", 0, 1, 1): 1}
+
+
+def test_records_that_come_too_late_are_reported_and_a_longer_disorder_keeps_them(streams, output):
+    def run(label, allow_late=False, **limits):
+        place = replace(output, folder=f"{output.folder}/{label}")
+        job = ingest.bounded_cleaning_job(replace(streams, options=FILE_BY_FILE), GEO, place, **limits)
+        running = RunningJobs([job], until_consumed=True, allow_late=allow_late)
+        running.await_termination()
+        return sorted(column(job.result(), "ind")), running.late_rows
+
+    for key, minutes in enumerate([100, 101, 0]):
+        send(streams, GEO, minutes, key)
+    with pytest.raises(LateRecordsError):
+        run("strict")
+    assert run("lenient", allow_late=True) == ([0, 1], {"bounded_cleaning_geo": 1})
+    assert run("patient", disorder="2 hours") == ([0, 1, 2], {})
+
+
+def test_a_session_is_open_for_thirty_idle_minutes(streams, output):
+    for minutes, name in [(0, "gone"), (3, "back"), (5, "idle"), (35, "back")]:
+        send(streams, PIN, minutes, {"index": minutes, "poster_name": name})
+    consume(sessions.sessions_job(streams, output))
+    assert rows(sessions.open_sessions(output)) == {("idle", at(5), at(5), 1): 1, ("back", at(35), at(35), 1): 1}
+    assert column(sessions.open_sessions(output, as_of=at(36).replace(tzinfo=UTC)), "poster_name") == ["back"]
+
+
+def test_waits_are_measured_as_the_jobs_apply_them(spark, streams):
+    send(streams, GEO, -50, {"ind": 1, "timestamp": at(-55).isoformat()}, {"ind": 2, "timestamp": at(0).isoformat()})
+    send(streams, PIN, 0, 1)
+    send(streams, USER, 50, 1)
+    recordings = PostTables.build(lambda kind: spark.read.schema(STREAM_RECORD_SCHEMA).parquet(streams.folder(kind)))
+    expected = [("posting_lag", -1, 1, 0), ("posting_lag", 10, 1, 0.5), ("assembly_wait", 60, 1, 1)]
+    assert rows(waits.wait_profile(recordings)) == Counter(expected)
+
+
+def test_a_trial_leaves_no_database_behind(spark, odd_dir):
+    before = spark.catalog.listDatabases()
+    assert not queries.stream_clean_user(spark, odd_dir, deliveries=1).isEmpty()
+    assert spark.catalog.listDatabases() == before
+
+
+def test_a_click_waits_for_its_post_across_a_restart_and_fades(spark, streams, output, tmp_path):
+    deliveries = [(1, "v", 1, at(0)), (1, "v", 1, at(0)), (2, "v", 1, at(60)), (3, None, 2, at(180)), (4, "v", 2, None)]
+    table_of(spark, CLICK_SCHEMA, deliveries).write.parquet(f"{tmp_path}/clicks")
+    stream = streams.spark.readStream.schema(CLICK_SCHEMA).parquet(f"{tmp_path}/clicks")
+    history = table_of(spark, "ind bigint, poster_name string", [(1, "old")])
+    job = clicks.click_popularity_job(stream, streams, history, replace(output, name="fading"), half_life_hours=1)
+    consume(job)
+    assert rows(spark.table("fading")) == {("old", 2, at(60), at(60), 1.5): 1}
+    send_posts(streams, 200, [1, 2])
+    consume(job)
+    assert rows(spark.table("fading")) == {("old", 2, at(60), at(180), 0.375): 1, ("p2", 1, at(180), at(180), 1): 1}
+
+
+def test_a_crash_while_files_are_moved_lands_each_record_once(spark, streams, tmp_path, monkeypatch):
+    topics, move = TopicFolders(spark, str(tmp_path)), Files.move
+
+    def crashing(files, source, target):
+        if target.startswith(topics.folder(PIN)):
+            raise OSError("power cut")
+        move(files, source, target)
+
+    # The broken payload is made up for the test.
+    send(streams, GEO, 0, b'{"ind":\r\n1}', b"\xff\n\xc3", b"", None)
+    send(streams, PIN, TWO_DAYS, 1, 1)
+    job = landing.landing_job(streams, topics, f"{tmp_path}/job")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Files, "move", crashing)
+        consume(job)
+    consume(job)
+    landed = [line for path in tmp_path.glob("topics/*/*/*/*.json") for line in path.read_bytes().splitlines()]
+    assert Counter(landed) == {b'{"ind":  1}': 1, b"\xff \xc3": 1, b'{"index": 1}': 2}
+    assert column(topics.read(PIN), "index") == [1, 1]
