@@ -193,7 +193,7 @@ class SuffixIndex:
 
     def _write(self, entries: DataFrame) -> str:
         name = f"suffixes-{uuid.uuid4().hex[:12]}"
-        self._layout.write(entries, f"{self.folder}/{name}")
+        self._layout.write(entries, f"{self.folder}/{name}", compression="zstd")
         self._own_arrays.add(name)
         return name
 
