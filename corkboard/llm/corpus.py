@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A long or nested literal, sent to the JVM in one piece rather than element by element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once. Spark would repeat it for each use inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

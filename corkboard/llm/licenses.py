@@ -10,14 +10,13 @@ Everything happens within the row, so nothing is shuffled.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.llm.corpus import let, places, whole_text
+from corkboard.llm.corpus import constant, let, places, whole_text
 from corkboard.llm.license_templates import TEMPLATES
 from corkboard.llm.spans import merged
 
@@ -47,10 +46,6 @@ def _bigrams(text: Column) -> Column:
     return let(normalised_words(text), pairs)
 
 
-def _constant(value: list, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def _prepared(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> list[dict]:
     """The ``license`` and the distinct ``bigrams`` of each wording, normalised just as documents are."""
     wordings = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
@@ -109,8 +104,8 @@ def find_licenses(
     and a null text has no findings.
     """
     prepared = _prepared(documents.sparkSession, templates)
-    known = _constant(prepared, "array<struct<license: string, bigrams: array<bigint>>>")
-    vocabulary = _constant(sorted({gram for template in prepared for gram in template["bigrams"]}), "array<bigint>")
+    known = constant(prepared, "array<struct<license: string, bigrams: array<bigint>>>")
+    vocabulary = constant(sorted({gram for template in prepared for gram in template["bigrams"]}), "array<bigint>")
 
     def candidates(held: Column) -> Column:
         def can_match(template: Column) -> Column:

@@ -10,6 +10,7 @@ Sequence Packing without Cross-contamination" (2021).
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -18,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corkboard.llm.corpus import places
+from corkboard.llm.corpus import constant, places
 from corkboard.llm.tokens import TOKEN
 from corkboard.session import staged
 
 SEQUENCE_TOKENS = 2048
 
-# One task ranks about this many pieces of one length.
+# A length gets another lane for this many pieces, up to the square root of their number.
 PIECES_PER_LANE = 200
 
 _PLACEMENT = ("sequence_id", "offset")
@@ -97,8 +98,8 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int], capacity: int, piec
     There are never more lanes than pieces in a lane, so neither step gathers many rows in one task.
     """
     counts = (histogram.get(length, 0) for length in range(capacity + 1))
-    lanes = ",".join(str(min(count // pieces_per_lane, int(count**0.5)) + 1) for count in counts)
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.split(F.lit(lanes), ",").cast("array<int>")[F.col("length").cast("int")])
+    lanes = constant([min(count // pieces_per_lane, math.isqrt(count)) + 1 for count in counts], "array<int>")
+    lane = F.pmod(F.xxhash64("doc_id", "piece"), lanes[F.col("length").cast("int")])
     dealt = pieces.select(F.struct("*").alias("row"), "length", lane.alias("lane"))
     earlier = Window.partitionBy("length").orderBy("lane")
     starts = dealt.groupBy("length", "lane").count().withColumn("first", F.sum("count").over(earlier) - F.col("count"))
@@ -107,7 +108,9 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int], capacity: int, piec
     return dealt.join(starts.hint("shuffle_hash"), ["length", "lane"]).select("row", "length", rank.alias("rank"))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_lane: int = PIECES_PER_LANE) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_lane: int = PIECES_PER_LANE
+) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` to rows of ``doc_id``, ``piece`` and ``length``, in place of any such.
 
     Sequences are numbered from 0 and filled from 0 without gaps. Every row gets a slot of its own, also

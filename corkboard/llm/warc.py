@@ -151,7 +151,7 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """A row of ``ARCHIVE_SCHEMA`` for each record and each gap in the ``.warc`` and ``.warc.gz`` files below ``folder``.
+    """A row of ``ARCHIVE_SCHEMA`` for each record and gap in the ``.warc`` and ``.warc.gz`` files below ``folder``.
 
     A record must have a version line, well-formed and complete fields, the length that it states, a
     matching block digest and a sound gzip member. Bytes that hold no such record are quarantined: their

@@ -20,8 +20,8 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their results and on the way to them.
-CLASHING_NAMES = """row content digest salt kept host failed_rules n_words document address word bit bits count label node
-    size owner version data secrets licenses token_ids score lane rank c0 _lane _lanes""".split()
+CLASHING_NAMES = """row content digest salt kept host failed_rules n_words document address word bit bits count
+    label node size owner version data secrets licenses token_ids score lane rank c0 _lane _lanes""".split()
 
 
 def prose(seed, words, vocabulary=5000):

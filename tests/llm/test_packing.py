@@ -90,7 +90,8 @@ def test_a_common_length_repeated_rows_and_nulls_all_get_slots_of_their_own(spar
     tokenized += [tokenized[0], tokenized[0], (None, tokenized[1][1]), (None, None)]
     pieces = cut_pieces(table_of(spark, "doc_id bigint, token_ids binary", tokenized), end_id=0, capacity=8)
     clashing = with_clashing_columns(pieces.withColumnRenamed("token_ids", "ids")).withColumn("offset", pieces.piece)
-    packed = pack_pieces(clashing, capacity=8, pieces_per_lane=20).drop("token_ids").withColumnRenamed("ids", "token_ids")
+    packed = pack_pieces(clashing, capacity=8, pieces_per_lane=20)
+    packed = packed.drop("token_ids").withColumnRenamed("ids", "token_ids")
     assert_best_fit(list(rows(packed.select("sequence_id", "offset", "length")).elements()), 8)
     assert rows(packed.where("doc_id IN (302, 303)")["doc_id", "start", "length"]) == Counter(
         [(302, 0, 8), (303, 0, 8), (303, 8, 1)]

@@ -39,7 +39,8 @@ def awkward():
     just_enough, too_short = "0123456789abcdefghijklmn", "ABCDEFGHIJKLMNOPQRSTUVW"
     planted = [f"<{just_enough}>", f"[{just_enough}]", f"<{too_short}>", f"[{too_short}]", just_enough]
     within = ["z" * 24, "y" * 25, "ab" * 5000, f"{prose(1, 9)} | {prose(1, 9)}", prose(2, 30_000), prose(2, 20)]
-    halves = [f"è{prose(3, 9)}é", f"Ĩ{prose(3, 9)}ê", "across two", "documents is no match", "across twodocuments is no"]
+    halves = [f"è{prose(3, 9)}é", f"Ĩ{prose(3, 9)}ê"]
+    halves += ["across two", "documents is no match", "across twodocuments is no"]
     pairs = list(enumerate([*ODD_TEXTS, *coin_flips, *planted, *within, *halves]))
     same_id = [(500, prose(4, 20)), (500, prose(4, 20)), (501, prose(5, 20)), (501, prose(5, 4) + prose(6, 20))]
     return pairs + same_id + [(None, prose(7, 20)), (None, prose(7, 30)), (None, prose(8, 20))]
