@@ -33,9 +33,10 @@ class Buckets:
     count: int
     table_format: str = "parquet"
 
-    def write(self, rows: DataFrame, folder: str, **options: str) -> None:
-        """Write a new ``folder`` with a file for each bucket. Rows that lie in buckets already are not shuffled."""
-        writer = rows.repartition(self.count, *self.keys).write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
+    def write(self, rows: DataFrame, folder: str, in_buckets: bool = False, **options: str) -> None:
+        """Write a new ``folder`` with a file for each bucket. Rows that lie ``in_buckets`` need no shuffle."""
+        arranged = rows if in_buckets else rows.repartition(self.count, *self.keys)
+        writer = arranged.write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
         writer = writer.option("__globPaths__", "false")
         with _passing_name(rows.sparkSession) as name:
             writer.saveAsTable(name, self.table_format, path=Files(rows.sparkSession).qualified(folder), **options)
