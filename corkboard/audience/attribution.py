@@ -43,7 +43,8 @@ def attribute_follows(follows: DataFrame, clicks: DataFrame, hours: int = 24) ->
     instant = F.col("micros") + F.when(F.col("step") < 0, hours * HOUR_MICROS).otherwise(0)
     in_order = Window.partitionBy(*line).orderBy(instant, F.desc("step"), "click.click_id")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {"leading_clicks": F.sum("step").over(so_far), "click": F.last("click", ignorenulls=True).over(so_far)}
+    last_click = F.last(F.when(F.col("step") > 0, F.col("click")), ignorenulls=True)
+    totals = {"leading_clicks": F.sum("step").over(so_far), "click": last_click.over(so_far)}
     credited = events.withColumns(totals).where(F.col("step") == 0)
     latest = F.when(F.col("leading_clicks") > 0, F.col("click"))
     return credited.withColumn("click", latest).select("follow_id", "poster_name", "leading_clicks", "click.*")

@@ -1,8 +1,8 @@
 """Each profile's popularity from the clicks on its posts, kept current as clicks and posts arrive.
 
 A click's weight halves with every half-life. Sums of such weights would have to be aged whenever time
-moves on, so each is stored as of the start of its era instead. An era is a span short enough that no
-weight in it overflows. Sums within an era simply add up, in any order and however late a click comes.
+moves on, so each is stored as of the start of its era instead. An era is a few half-lives, so that
+weights stay small. Sums within an era simply add up, in any order and however late a click comes.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from corkboard.streaming.job import StreamJob
 from corkboard.streaming.records import first_records
 from corkboard.streaming.sinks import Output, Step, merge_batch, per_batch_job, store_batch
 
-ERA_HALF_LIVES = 512
+ERA_HALF_LIVES = 16
 
 # A popularity below this is reported as 0.
 NEGLIGIBLE = 1e-300
@@ -42,26 +42,25 @@ def click_popularity_job(
     ``history`` or else from the post stream. Clicks on a post that is not known yet are summed by
     post in ``<folder>/waiting``. The half-life must stay the same for the life of the tables.
     """
-    half_life = half_life_hours * HOUR_MICROS
+    half_life = round(half_life_hours * HOUR_MICROS)
     posts = output.batch_log("posts", keyed=True)
     posts.add(HISTORY_BATCH, history.select(KEY, "poster_name").dropna(subset=[KEY]))
     waiting, totals, table = output.working_table("waiting"), output.working_table("totals"), output.result_table()
 
-    half_lives = F.unix_micros("clicked_at") / half_life
-    era = F.floor(half_lives / ERA_HALF_LIVES)
+    into_era = F.pmod(F.unix_micros("clicked_at"), F.lit(ERA_HALF_LIVES * half_life))
     usable = thin_repeats(clicks.select("click_id", KEY, "clicked_at").dropna(), ["click_id"])
     weighed = usable.dropDuplicates(["click_id"]).select(
         KEY,
-        era.alias("era"),
+        (F.unix_micros("clicked_at") - into_era).alias("era"),
         F.lit(1).alias("clicks"),
         F.col("clicked_at").alias("last_click"),
-        F.pow(2.0, half_lives - era * ERA_HALF_LIVES).alias("weight"),
+        F.pow(2.0, into_era / half_life).alias("weight"),
     )
 
     def faded() -> DataFrame:
         eras = totals.read()
         now = F.lit(scalar(eras, F.unix_micros(F.max("last_click")))).cast("bigint")
-        popularity = F.sum(F.pow(2.0, F.log2("weight") + (F.col("era") * ERA_HALF_LIVES - now / half_life)))
+        popularity = F.sum(F.col("weight") * F.pow(2.0, (F.col("era") - now) / half_life))
         return eras.groupBy("poster_name").agg(
             F.sum("clicks").alias("clicks"),
             F.max("last_click").alias("last_click"),

@@ -185,7 +185,7 @@ waits AS (
 SELECT measure, within_minutes, count(*) AS key_count,
        sum(count(*) FILTER (micros >= 0)) OVER (PARTITION BY measure ORDER BY within_minutes NULLS LAST)
            / sum(count(*)) OVER (PARTITION BY measure) AS covered_share
-FROM waits ASOF LEFT JOIN (SELECT unnest([1, 10, 30, 60, 120, 360, 1440]) AS within_minutes)
+FROM waits ASOF LEFT JOIN (SELECT unnest([-1, 1, 10, 30, 60, 120, 360, 1440]) AS within_minutes)
     ON micros <= within_minutes::BIGINT * 60000000
 GROUP BY measure, within_minutes"""
 

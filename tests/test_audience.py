@@ -57,5 +57,12 @@ def test_a_click_leads_to_follows_from_its_own_instant_to_a_day_later(spark, cli
     assert rows(credited["follow_id", "leading_clicks", "click_id"]) == Counter(expected)
 
 
+def test_an_expiring_click_does_not_displace_a_later_one(spark):
+    schema = "click_id int, clicked_at timestamp, viewer_name string, poster_name string, ind bigint, category string"
+    clicks = table_of(spark, schema, [(1, NOON, "jo", "p"), (2, NOON + DAY / 2, "jo", "p")])
+    credited = attribute_follows(table_of(spark, FOLLOW_SCHEMA, [(0, "jo", "p", NOON + DAY + MOMENT)]), clicks)
+    assert rows(credited["leading_clicks", "click_id"]) == {(1, 2): 1}
+
+
 def test_tiling_a_busy_viewer_changes_no_link(odd):
     assert_matches_sql(related_posts(odd.clicks(), posts_per_block=1), odd.folder, sql.RELATED_POSTS)
