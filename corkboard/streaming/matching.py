@@ -6,6 +6,9 @@ clock hours, and the companions are first summarised per key and cohort: the las
 the cohort's first hour, and the first one after it. That instant is within an hour of every post record
 in the cohort, so if any companion is near enough, then one of these two is. Each post record thus joins
 exactly one summary, and the answer is still exact.
+
+Summaries and post records wait in one aggregation and leave it in the same micro-batch, where they
+are joined. So each stream is read and parsed once, and there is no join state.
 """
 
 from __future__ import annotations
@@ -21,11 +24,12 @@ from corkboard.model import GEO, KEY, KINDS, PIN, USER, RecordKind
 from corkboard.operators.cleaning import CLEAN_COLUMNS
 from corkboard.operators.relational import stack
 from corkboard.operators.repeats import one_per_key
-from corkboard.operators.skew import lane_of
+from corkboard.operators.skew import join_spread
+from corkboard.sources.growing import GrowingTable
 from corkboard.sources.streams import Streams
 from corkboard.streaming.job import StreamJob
 from corkboard.streaming.records import DISORDER, timed_records, watermarked
-from corkboard.streaming.sinks import Output, appending_job
+from corkboard.streaming.sinks import Output, growing_job
 
 COMPANIONS = (GEO, USER)
 
@@ -35,9 +39,6 @@ ASSEMBLED_COLUMNS = {
     USER: CLEAN_COLUMNS[USER],
 }
 
-# The post records of one key are dealt over this many join keys, so that a hot key is shared by many tasks.
-LANES = 1024
-
 Columns = Mapping[RecordKind, Sequence[str]]
 CohortHours = Literal[1, 2]
 
@@ -59,40 +60,36 @@ def _in_spans(arrivals: DataFrame, cohort_hours: CohortHours) -> DataFrame:
     return spans.withColumn("hour", hour).drop("arrived_at")
 
 
-def _posts_in_lanes(streams: Streams, columns: Columns, cohort_hours: CohortHours) -> DataFrame:
-    centred = _in_spans(_arrivals(streams, PIN, columns), cohort_hours).where(F.col("hour").between(1, cohort_hours))
-    return centred.withColumn("lane", lane_of("pin.sequence_number", F.lit(LANES)))
-
-
 def _if_within_an_hour(companion: str) -> Column:
     return F.when(F.abs(F.col(f"{companion}.micros") - F.col("pin.micros")) <= HOUR_MICROS, F.col(companion))
 
 
-def match_arrivals(streams: Streams, columns: Columns, cohort_hours: CohortHours) -> DataFrame:
-    """Each ``pin`` record with a ``geo`` and a ``user`` record from within an hour of it, or null for none.
+def _closed_cohorts(streams: Streams, columns: Columns, cohort_hours: CohortHours) -> DataFrame:
+    """For each key and ``span``: a row for every ``pin`` record of the cohort, and one that sums up the companions.
 
-    A record comes out when the streams' watermark has passed the hour after its cohort, and its state
+    They come out when the streams' watermark has passed the hour after the cohort, and their state
     expires then. Cohorts of one hour settle sooner; those of two need a third fewer summaries.
     """
-    companions = [_in_spans(_arrivals(streams, kind, columns), cohort_hours) for kind in COMPANIONS]
+    posts, *companions = (_in_spans(_arrivals(streams, kind, columns), cohort_hours) for kind in KINDS)
     nearest = []
     for kind in COMPANIONS:
         nearest.append(F.max(F.when(F.col("hour") <= 1, F.col(kind.name))).alias(f"last_{kind.name}"))
         nearest.append(F.min(F.when(F.col("hour") > 1, F.col(kind.name))).alias(f"next_{kind.name}"))
-    # A summary is copied only to the lanes in which post records wait, which for most keys is one.
-    summaries = (
-        stack([*companions, _posts_in_lanes(streams, {}, cohort_hours).drop(PIN.name)])
-        .groupBy(KEY, "span")
-        .agg(F.collect_set("lane").alias("lanes"), *nearest)
-        .withColumn("lane", F.explode("lanes"))
-        .drop("lanes")
-    )
+    waiting = stack([*companions, posts.where(F.col("hour").between(1, cohort_hours))])
+    return waiting.groupBy(KEY, "span", PIN.name).agg(*nearest)
+
+
+def _matches(cohorts: DataFrame) -> DataFrame:
+    """Each ``pin`` record of closed cohorts with a ``geo`` and a ``user`` record from within an hour, or null."""
+    nearest = [F.max(name).alias(name) for name in cohorts.columns if name.startswith(("last_", "next_"))]
+    summaries = cohorts.groupBy(KEY, "span").agg(F.count(PIN.name).alias("posts"), *nearest).where(F.col("posts") > 0)
+    posts = cohorts.select(KEY, "span", PIN.name).dropna()
     matches = [
         F.coalesce(_if_within_an_hour(f"last_{kind.name}"), _if_within_an_hour(f"next_{kind.name}")).alias(kind.name)
         for kind in COMPANIONS
     ]
-    posts = _posts_in_lanes(streams, columns, cohort_hours)
-    return posts.join(summaries, [KEY, "span", "lane"]).select(KEY, PIN.name, *matches)
+    joined = join_spread(posts, summaries, [KEY, "span"], F.col("posts"), "pin.sequence_number")
+    return joined.select(KEY, PIN.name, *matches)
 
 
 def _arriving_together(streams: Streams, columns: Columns) -> DataFrame:
@@ -109,19 +106,31 @@ def assembly_job(streams: Streams, output: Output, prompt: bool = True, disorder
     close, at the price of reading the streams once more. The final table is the same either way.
     """
     streams = watermarked(streams, disorder)
-    matched = match_arrivals(streams, ASSEMBLED_COLUMNS, cohort_hours=2)
+    settled = _closed_cohorts(streams, ASSEMBLED_COLUMNS, cohort_hours=2)
     if prompt:
-        matched = matched.unionByName(_arriving_together(streams, ASSEMBLED_COLUMNS))
+        settled = stack([settled, _arriving_together(streams, ASSEMBLED_COLUMNS)])
     values = [f"{kind.name}.{name}" for kind, names in ASSEMBLED_COLUMNS.items() for name in names]
-    return appending_job("assembled_posts", one_per_key(matched.dropna().select(KEY, *values)), output)
+
+    def process(table: GrowingTable, batch: DataFrame, batch_id: int) -> None:
+        matched = _matches(batch)
+        if prompt:
+            matched = matched.union(batch.select(matched.columns))
+        table.add(batch_id, table.without_stored_keys(one_per_key(matched.dropna().select(KEY, *values))))
+
+    return growing_job("assembled_posts", settled, output, process, keyed=True)
 
 
 def incomplete_posts_job(streams: Streams, output: Output, disorder: str = DISORDER) -> StreamJob:
     """Append an alert for each post record that has no location or no uploader within an hour of it."""
-    verdicts = match_arrivals(watermarked(streams, disorder), {}, cohort_hours=1).select(
-        "pin.sequence_number",
-        KEY,
-        F.timestamp_micros("pin.micros").alias("arrived_at"),
-        *[F.col(kind.name).isNull().alias(f"missing_{kind.name}") for kind in COMPANIONS],
-    )
-    return appending_job("incomplete_posts", verdicts.where(F.col("missing_geo") | F.col("missing_user")), output)
+
+    def process(table: GrowingTable, batch: DataFrame, batch_id: int) -> None:
+        verdicts = _matches(batch).select(
+            "pin.sequence_number",
+            KEY,
+            F.timestamp_micros("pin.micros").alias("arrived_at"),
+            *[F.col(kind.name).isNull().alias(f"missing_{kind.name}") for kind in COMPANIONS],
+        )
+        table.add(batch_id, verdicts.where(F.col("missing_geo") | F.col("missing_user")))
+
+    settled = _closed_cohorts(watermarked(streams, disorder), {}, cohort_hours=1)
+    return growing_job("incomplete_posts", settled, output, process, keyed=False)

@@ -12,11 +12,11 @@ from corkboard.model import KEY, PIN
 from corkboard.operators.relational import scalar, stack
 from corkboard.operators.skew import join_spread
 from corkboard.plans.dimensions import has_poster
-from corkboard.sources.stored import publish_view
+from corkboard.sources.growing import GrowingTable
 from corkboard.sources.streams import Streams
 from corkboard.streaming.job import StreamJob
 from corkboard.streaming.records import DISORDER, timed_records, watermarked
-from corkboard.streaming.sinks import Output, per_batch_job, store_batch
+from corkboard.streaming.sinks import Output, growing_job, store_batch
 
 GAP_SECONDS = 30 * 60
 
@@ -57,29 +57,25 @@ def _still_open(arrivals: DataFrame, finished: DataFrame) -> DataFrame:
 def sessions_job(streams: Streams, output: Output, disorder: str = DISORDER) -> StreamJob:
     """Append each session when it has ended, with its records and its distinct posts.
 
-    A busy poster's session may never end, so its keys cannot be held in one row of state. The state
-    has only each open session's bounds and count. Their keys wait in the narrow table ``<folder>/arrivals``.
+    A busy poster's session may never end, so its keys cannot be held in one row of state. Instead each
+    record also counts towards a session of its key alone, which ends no later than its poster's does.
+    The keys of those wait in the narrow table ``<folder>/arrivals``. The stream is read once for both.
     """
     records = timed_records(watermarked(streams, disorder)(PIN), PIN, ["poster_name"]).where(has_poster())
+    twice = records.withColumn(KEY, F.explode(F.array(F.col(KEY), F.lit(None))))
     burst = F.session_window("arrived_at", f"{GAP_SECONDS} seconds")
-    counted = records.groupBy("poster_name", burst).agg(F.count("*").alias("records"))
-    ended = counted.select("poster_name", *_bounds(F.col("session_window")), "records")
-    arrivals = records.select("poster_name", KEY, F.unix_micros("arrived_at").alias("micros"))
-    log, table = output.working_table("arrivals"), output.batch_log("table")
+    counted = twice.groupBy("poster_name", KEY, burst).agg(F.count("*").alias("records"))
+    ended = counted.select("poster_name", KEY, *_bounds(F.col("session_window")), "records")
+    log = output.working_table("arrivals")
 
-    def result() -> DataFrame:
-        return table.read().drop("batch")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        finished = batch.where(F.col("records").isNotNull()).select(*_SESSION)
-        new = batch.where(F.col("records").isNull()).select(*arrivals.columns)
+    def process(table: GrowingTable, batch: DataFrame, batch_id: int) -> None:
+        finished = batch.where(F.col(KEY).isNull()).select(*_SESSION)
+        new = batch.dropna(subset=[KEY]).select("poster_name", KEY, F.unix_micros("session_start").alias("micros"))
         seen = new.unionByName(log.read()) if log.exists() else new
         table.add(batch_id, _with_post_counts(finished, seen))
         store_batch(log, batch_id, lambda: _still_open(seen, finished))
-        if output.name:
-            publish_view(output.name, result(), table.location(), output.table_format)
 
-    return per_batch_job("posting_sessions", stack([ended, arrivals]), output, process, result)
+    return growing_job("posting_sessions", ended, output, process, keyed=False)
 
 
 def open_sessions(output: Output, as_of: datetime | None = None) -> DataFrame:
@@ -88,7 +84,7 @@ def open_sessions(output: Output, as_of: datetime | None = None) -> DataFrame:
     They are read from the state of the session job, which trails by its watermark and so holds some
     that are over. ``as_of`` is the latest arrival in that state by default, and should not be earlier.
     """
-    state = output.spark.read.load(output.checkpoint, "statestore").select("value.*")
+    state = output.spark.read.load(output.checkpoint, "statestore").select("value.*").where(F.col(KEY).isNull())
     held = state.select("poster_name", *_bounds(F.col("session_window")), F.col("count").alias("records"))
     now = F.unix_micros(F.lit(as_of)) if as_of else F.lit(scalar(held, F.unix_micros(F.max("session_end"))))
     return held.where(now - F.unix_micros("session_end") <= GAP_SECONDS * 1_000_000)

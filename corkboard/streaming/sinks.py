@@ -14,7 +14,7 @@ from corkboard.operators.relational import scalar, stack
 from corkboard.session import cached
 from corkboard.sources.files import Files
 from corkboard.sources.growing import GrowingTable
-from corkboard.sources.stored import FORMAT_OPTIONS, StoredTable
+from corkboard.sources.stored import FORMAT_OPTIONS, StoredTable, publish_view
 from corkboard.streaming.job import StreamJob, running_query_names
 
 Step = Callable[[DataFrame], DataFrame]
@@ -148,6 +148,23 @@ def per_batch_job(
     return StreamJob(name, rows, output.checkpoint, lambda sink: sink.foreachBatch(run).start(), result, output_mode)
 
 
+def growing_job(
+    name: str, rows: DataFrame, output: Output, process: Callable[[GrowingTable, DataFrame, int], None], keyed: bool
+) -> StreamJob:
+    """A job whose ``process`` is given the result table, a micro-batch and its number, and adds that partition."""
+    table = output.batch_log("table", keyed)
+
+    def result() -> DataFrame:
+        return table.read().drop("batch")
+
+    def process_and_publish(batch: DataFrame, batch_id: int) -> None:
+        process(table, batch, batch_id)
+        if output.name:
+            publish_view(output.name, result(), table.location(), output.table_format)
+
+    return per_batch_job(name, rows, output, process_and_publish, result)
+
+
 def store_batch(table: StoredTable, batch_id: int, rows: Callable[[], DataFrame], part: Column | None = None) -> None:
     """Make ``rows`` the table, or the whole of each ``part`` that they have, unless this micro-batch did so before."""
     if batch_id < (table.version() or 0):

@@ -164,12 +164,13 @@ def test_a_reset_refuses_a_running_stream_and_a_managed_table(spark, streams, ta
     "make_job",
     [
         lambda streams, output: ingest.bounded_cleaning_job(streams, GEO, output),
+        matching.assembly_job,
         matching.incomplete_posts_job,
         popularity.hourly_popularity_job,
         answers.trending_categories_job,
         sessions.sessions_job,
     ],
-    ids=["bounded_cleaning", "incomplete_posts", "hourly_popularity", "trending_categories", "sessions"],
+    ids=["bounded_cleaning", "assembly", "incomplete_posts", "hourly_popularity", "trending_categories", "sessions"],
 )
 def test_state_expires(streams, output, make_job):
     job = make_job(streams, output)
@@ -179,6 +180,12 @@ def test_state_expires(streams, output, make_job):
     assert state_rows(consume(job)) <= busy / 50
 
 
+@pytest.mark.parametrize("make_job, streams_read", [(matching.incomplete_posts_job, 3), (sessions.sessions_job, 1)])
+def test_each_stream_is_read_once(streams, output, make_job, streams_read):
+    send_posts(streams, 0, range(10))
+    assert sum(batch.numInputRows for batch in consume(make_job(streams, output))) == 10 * streams_read
+
+
 def test_the_session_log_forgets_finished_sessions_only(spark, streams, output):
     def visit(minutes, **keys_by_poster):
         posts = [{"index": key, "poster_name": name} for name, keys in keys_by_poster.items() for key in keys]
