@@ -94,17 +94,21 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, is_secret: Callable
     return F.filter(let(F.regexp_extract_all(text, F.lit(pattern), 0), located), lambda span: span.isNotNull())
 
 
-def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
     """The highest entropy, in bits a character, of any window of a run of ``characters``; null if it is shorter.
 
     For counts c in a window of w, the entropy is log2(w) - sum(c log2 c) / w. Each step changes two
     counts, that of the character which enters and that of the one which leaves, and the sum with them.
+    The window stops at the first entropy above ``enough``, so a long encoded blob costs little.
     """
     window = characters.window
 
     def term(count: Column) -> Column:
         return count * F.log2(F.greatest(count, F.lit(1)))
 
+    def entropy(total: Column) -> Column:
+        return math.log2(window) - total / window
+
     def lowest_sum(codes: Column) -> Column:
         def slide(state: Column, place: Column) -> Column:
             counts, enters, leaves = state["counts"], codes[place], F.get(codes, place - window)
@@ -116,14 +120,16 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
                 return count + (code == enters).cast("int") - code.eqNullSafe(leaves).cast("int")
 
             lowest = F.when(place >= window - 1, F.least(state["lowest"], total))
-            return F.struct(F.transform(counts, recount).alias("counts"), total.alias("total"), lowest.alias("lowest"))
+            recounted = F.when(enters == leaves, counts).otherwise(F.transform(counts, recount))
+            moved = F.struct(recounted.alias("counts"), total.alias("total"), lowest.alias("lowest"))
+            return F.when(entropy(state["lowest"]) > enough, state).otherwise(moved)
 
         empty = F.struct(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0), F.lit(None))
         start = empty.cast("struct<counts: array<int>, total: double, lowest: double>")
         return F.aggregate(places(F.size(codes)), start, slide)["lowest"]
 
     codes = F.transform(F.split(candidate, ""), lambda letter: F.position(letter, F.lit(characters.alphabet)) - 1)
-    return math.log2(window) - let(codes, lowest_sum) / window
+    return entropy(let(codes, lowest_sum))
 
 
 @dataclass(frozen=True)
@@ -154,7 +160,7 @@ class SecretRules:
             allowed = F.lit(False)
             for pattern in self.allow_list:
                 allowed |= run.rlike(pattern)
-            return ~allowed & (peak_entropy(run, characters) >= characters.min_bits)
+            return ~allowed & (peak_entropy(run, characters, characters.min_bits) >= characters.min_bits)
 
         runs = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
         return _spans(text, runs, characters.kind, rank, is_random)

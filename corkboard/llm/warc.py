@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from corkboard.llm.arrays import CHUNK_BYTES, chunks
 from corkboard.llm.joins import left_join_groups, likely_in
-from corkboard.llm.warc_format import BLANK_LINE, Gap, Record, labelled_digest, record_bytes, salvage
+from corkboard.llm.warc_format import BLANK_LINE, MAX_MEMBER_BYTES, Gap, Record, labelled_digest, record_bytes, salvage
 from corkboard.session import staged
 from corkboard.sources.files import Files, literal_glob
 
@@ -150,7 +150,7 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
     """A row of ``ARCHIVE_SCHEMA`` for each record and gap in the ``.warc`` and ``.warc.gz`` files below ``folder``.
 
     A record must have a version line, well-formed and complete fields, the length that it states, a
@@ -163,7 +163,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def rows_of(uri: str, size: int) -> Iterator[dict]:
         system, path = _locate(uri)
         with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as stream:
-            for found in salvage(stream, size):
+            for found in salvage(stream, size, max_member_bytes):
                 yield _as_row(found) | {"file": uri}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,13 +175,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(F.col("_metadata.file_path").alias("uri"), "length").mapInArrow(read, ARCHIVE_SCHEMA)
 
 
-def salvage_archives(spark: SparkSession, folder: str, gap_log: str, with_payloads: bool = True) -> DataFrame:
+def salvage_archives(
+    spark: SparkSession, folder: str, gap_log: str, with_payloads: bool = True, max_member_bytes: int = MAX_MEMBER_BYTES
+) -> DataFrame:
     """Read the archives once, append their gaps to the Parquet table ``gap_log``, and return their records.
 
     A revisit gets the ``payload_bytes`` of the record that it refers to, and that record's ``page_id`` as
     ``refers_to``. Both are null if that record was lost.
     """
-    found = read_archives(spark, folder)
+    found = read_archives(spark, folder, max_member_bytes)
     found = staged(found if with_payloads else found.drop("payload"), "archive-records")
     found.where(F.col("fault").isNotNull()).select("file", "start", "end", "fault").write.parquet(gap_log, "append")
     records = found.where(F.col("fault").isNull()).drop("fault")

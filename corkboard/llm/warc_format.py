@@ -21,6 +21,9 @@ _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length"
 _READ_BYTES = 8 * 2**10
 _MOST_HEADER_BYTES = 16 * 2**20
 
+# A gzip member that inflates to more is quarantined, so that a compression bomb cannot take an executor down.
+MAX_MEMBER_BYTES = 2**30
+
 
 class Record(NamedTuple):
     """A record that passed all checks, from the bytes between ``start`` and ``end``. Field names are lower case."""
@@ -110,7 +113,7 @@ def _read_plain(stream: BinaryIO, size: int) -> Record:
     return record
 
 
-def _read_member(stream: BinaryIO) -> list[Record | Gap]:
+def _read_member(stream: BinaryIO, max_bytes: int) -> list[Record | Gap]:
     """What the gzip member at the stream's place holds: as a rule one record. Each has the member's range."""
     start, inflater, content = stream.tell(), zlib.decompressobj(wbits=31), io.BytesIO()
     while not inflater.eof:
@@ -120,8 +123,10 @@ def _read_member(stream: BinaryIO) -> list[Record | Gap]:
             content.write(inflater.decompress(compressed))
         except zlib.error as error:
             raise _Damaged("bad_gzip") from error
+        if content.tell() > max_bytes:
+            raise _Damaged("too_large")
     end = stream.tell() - len(inflater.unused_data)
-    found = list(salvage(content, content.tell(), compressed=False))
+    found = list(salvage(content, content.tell(), max_member_bytes=0))
     if not any(isinstance(item, Record) for item in found):
         raise _Damaged(found[0].fault if found else "no_version_line")
     return [item._replace(start=start, end=end) for item in found]
@@ -137,7 +142,7 @@ def _next_start(stream: BinaryIO, position: int, size: int) -> int:
     return size
 
 
-def salvage(stream: BinaryIO, size: int, compressed: bool = True) -> Iterator[Record | Gap]:
+def salvage(stream: BinaryIO, size: int, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
     """The records of a seekable file, and the gaps between them. Together they cover all its ``size`` bytes.
 
     After a failed check, the search goes on from the next byte for a member or a version line that
@@ -146,10 +151,10 @@ def salvage(stream: BinaryIO, size: int, compressed: bool = True) -> Iterator[Re
     position, gap = 0, None
     while position < size:
         stream.seek(position)
-        is_member = compressed and stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC
+        is_member = max_member_bytes > 0 and stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC
         stream.seek(position)
         try:
-            found = _read_member(stream) if is_member else [_read_plain(stream, size)]
+            found = _read_member(stream, max_member_bytes) if is_member else [_read_plain(stream, size)]
         except _Damaged as damage:
             gap = gap or Gap(position, size, str(damage))
             position = _next_start(stream, position + 1, size)

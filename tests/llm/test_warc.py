@@ -69,6 +69,12 @@ def test_any_damage_spares_the_records_that_it_does_not_touch(compressed, at, lo
     assert spared <= set(salvaged(data[:at] + noise + data[at + lost :])[0]) <= set(BLOCKS)
 
 
+def test_a_member_that_inflates_beyond_the_limit_is_quarantined():
+    bomb, sound = gzip.compress(bytes(10**6)), archive(compressed=True)[0]
+    gap, record = salvage(io.BytesIO(bomb + sound), len(bomb + sound), max_member_bytes=10**5)
+    assert (gap, record.block) == (Gap(0, len(bomb), "too_large"), BLOCKS[0])
+
+
 def test_archives_as_other_tools_write_them():
     block = record_bytes(FIELDS, b"a record within a record")
     fields = b"warc-type: resource\r\nWARC-Record-ID:\r\n <urn:folded>\r\nWARC-Date: 2024\r\nWARC-Block-Digest: md5:"
