@@ -9,13 +9,13 @@ pairs next to a merge are indexed anew. Ranks that do not occur cost nothing. No
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.llm.arrays import Ragged, bounds_of, flatten, map_column, ranges, to_binary
@@ -100,32 +100,51 @@ def encode_words(words: pa.Array, vocabulary: Vocabulary) -> Ragged:
     return symbols[remains].astype(TOKEN), bounds_of(remains)[starts]
 
 
-def encode_texts(documents: DataFrame, tokenizer_path: str, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def read_vocabulary(spark: SparkSession, tokenizer_path: str) -> Vocabulary:
+    return Vocabulary.parse(read_tokenizer(spark, tokenizer_path))
+
+
+def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to their ``token_ids``, which remembers the words that it has met."""
+    splitter, cache = WordSplitter(list(vocabulary.specials)), WordCache()
+    return lambda texts: cache.token_ids(*splitter.split(texts), lambda words: encode_words(words, vocabulary))
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], list[str]]:
+    spellings = pa.array([*vocabulary.spellings, b""])
+
+    def decode(token_ids: pa.Array) -> list[str]:
+        ids, bounds = flatten(token_ids, TOKEN)
+        data, token_bounds = flatten(spellings.take(np.minimum(ids, len(spellings) - 1)))
+        return [text.decode(errors="replace") for text in to_binary(data, token_bounds[bounds]).to_pylist()]
+
+    return decode
+
+
+def encode_texts(documents: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """For every row, repeated ones too, the ``carry`` columns and the ``token_ids`` of its whole text.
 
     No special tokens are added, but those in a text get their ids. A null or empty text has no ids.
     """
-    vocabulary = Vocabulary.parse(read_tokenizer(documents.sparkSession, tokenizer_path))
-    splitter = WordSplitter(list(vocabulary.specials))
-    cache = WordCache(lambda words: encode_words(words, vocabulary))
-
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        return [cache.token_ids(*splitter.split(texts))]
+    encode = text_encoder(vocabulary)
+    return map_column(documents, whole_text(), carry, "token_ids binary", lambda texts: [encode(texts)], CHUNK_BYTES)
 
-    return map_column(documents, whole_text(), carry, "token_ids binary", encode, CHUNK_BYTES)
 
-
-def decode_tokens(encoded: DataFrame, tokenizer_path: str, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """For every row, the ``carry`` columns and the ``text`` of its ``token_ids``, special tokens included.
 
     Null ids give an empty text, unknown ids are left out, and bytes that are not UTF-8 become U+FFFD.
     """
-    vocabulary = Vocabulary.parse(read_tokenizer(encoded.sparkSession, tokenizer_path))
-    spellings = pa.array([*vocabulary.spellings, b""])
+    decode = _decoder(vocabulary)
+    return map_column(encoded, F.col("token_ids"), carry, "text string", lambda token_ids: [decode(token_ids)])
 
-    def decode(token_ids: pa.Array) -> list[list[str]]:
-        ids, bounds = flatten(token_ids, TOKEN)
-        data, token_bounds = flatten(spellings.take(np.minimum(ids, len(spellings) - 1)))
-        return [[text.decode(errors="replace") for text in to_binary(data, token_bounds[bounds]).to_pylist()]]
 
-    return map_column(encoded, F.col("token_ids"), carry, "text string", decode)
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """:func:`encode_texts`, with the ``text`` that the ids decode to. Both steps share one Python worker."""
+    encode, decode = text_encoder(vocabulary), _decoder(vocabulary)
+
+    def round_trip(texts: pa.Array) -> list:
+        token_ids = encode(texts)
+        return [token_ids, decode(token_ids)]
+
+    return map_column(documents, whole_text(), carry, "token_ids binary, text string", round_trip, CHUNK_BYTES)

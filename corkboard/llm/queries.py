@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.llm.bpe import decode_tokens, encode_texts
+from corkboard.llm.bpe import encode_and_decode, read_vocabulary
 from corkboard.llm.corpus import read_corpus_table, read_documents
 from corkboard.llm.exact_duplicates import exact_duplicate_groups
 from corkboard.llm.languages import LanguageFilters
@@ -131,9 +131,10 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each document and decode it again: the number of ids, and digests of the ids and of the text."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = encode_texts(read_documents(spark, sf_dir), tokenizer).withColumns(
-        {"n_tokens": (F.length("token_ids") / TOKEN.itemsize).cast("bigint"), "ids_sha256": F.sha2("token_ids", 256)}
+    vocabulary = read_vocabulary(spark, tokenizer_file(BYTE_TOKENIZER))
+    return encode_and_decode(read_documents(spark, sf_dir), vocabulary).select(
+        "doc_id",
+        (F.length("token_ids") / TOKEN.itemsize).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    decoded = decode_tokens(encoded, tokenizer, carry=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

@@ -39,14 +39,13 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 
 
 class WordCache:
-    """Encodes each distinct word of a task once. ``encode`` gives the ids of words that it has not seen."""
+    """Encodes each distinct word of a task once."""
 
-    def __init__(self, encode: Callable[[pa.Array], Ragged]):
-        self._encode = encode
+    def __init__(self):
         self._words = self._ids = pa.array([], pa.binary())
 
-    def token_ids(self, words: pa.Array, text_bounds: np.ndarray) -> pa.Array:
-        """The ids of each text, given the words of all texts and each text's bounds among them."""
+    def token_ids(self, words: pa.Array, text_bounds: np.ndarray, encode: Callable[[pa.Array], Ragged]) -> pa.Array:
+        """The ids of each text, from all ``words`` and each text's bounds among them. ``encode`` gets the new ones."""
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._words = self._ids = pa.array([], pa.binary())
         coded = words.cast(pa.binary()).dictionary_encode()
@@ -55,7 +54,7 @@ class WordCache:
         if len(new):
             places[places < 0] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, new])
-            self._ids = pa.concat_arrays([self._ids, to_binary(*self._encode(new))])
+            self._ids = pa.concat_arrays([self._ids, to_binary(*encode(new))])
         ids, word_bounds = flatten(self._ids.take(places[coded.indices.to_numpy()]))
         return to_binary(ids, word_bounds[text_bounds])
 
@@ -65,11 +64,11 @@ class _LibraryEncoder:
 
     def __init__(self, definition: str, by_word: bool):
         self._definition, self._tokenizer = definition, None
-        self._cache = WordCache(self._encode_words) if by_word else None
+        self._cache = WordCache() if by_word else None
 
     def __call__(self, texts: pa.Array) -> list[Sequence[bytes]]:
         if self._cache:
-            return [self._cache.token_ids(*split_words(texts))]
+            return [self._cache.token_ids(*split_words(texts), self._encode_words)]
         return [[self._encode(text).tobytes() for text in texts.to_pylist()]]
 
     def _encode(self, text: str) -> np.ndarray:

@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from corkboard.llm import queries, tokens
-from corkboard.llm.bpe import decode_tokens, encode_texts, encode_words
-from corkboard.llm.byte_level import Vocabulary, WordSplitter
-from corkboard.llm.tokens import TOKEN, WordCache, tokenizer_file
+from corkboard.llm.bpe import decode_tokens, encode_texts, text_encoder
+from corkboard.llm.byte_level import Vocabulary
+from corkboard.llm.tokens import TOKEN, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored
 from tests.support import rows, table_of
 
@@ -28,10 +28,14 @@ def library():
 
 
 @pytest.fixture(scope="module")
-def encode():
-    vocabulary = Vocabulary.parse(Path(PATH).read_text())
-    splitter, cache = WordSplitter(list(vocabulary.specials)), WordCache(lambda words: encode_words(words, vocabulary))
-    return lambda texts: cache.token_ids(*splitter.split(pa.array(texts, pa.string()))).to_pylist()
+def vocabulary():
+    return Vocabulary.parse(Path(PATH).read_text())
+
+
+@pytest.fixture(scope="module")
+def encode(vocabulary):
+    encoder = text_encoder(vocabulary)
+    return lambda texts: encoder(pa.array(texts, pa.string())).to_pylist()
 
 
 def ids_of(library, text):
@@ -61,18 +65,18 @@ def test_the_corpus_is_encoded_and_decoded_as_by_the_library(spark, library, typ
     assert rows(queries.bpe_round_trip(spark, typical_dir)) == expected
 
 
-def test_odd_rows_make_the_round_trip(spark, library):
+def test_odd_rows_make_the_round_trip(spark, library, vocabulary):
     pairs = [*enumerate([*ODD_TEXTS, "a <|endoftext|> b", "=" * 100_001, prose(0, 100_000)]), *[(None, "twice")] * 2]
-    encoded = encode_texts(documents(spark, pairs), PATH, carry=["doc_id", "token_ids"])
-    decoded = decode_tokens(encoded, PATH, carry=["doc_id", "token_ids"])
+    encoded = encode_texts(documents(spark, pairs), vocabulary, carry=["doc_id", "token_ids"])
+    decoded = decode_tokens(encoded, vocabulary, carry=["doc_id", "token_ids"])
     assert rows(decoded) == Counter((doc_id, ids_of(library, text), text or "") for doc_id, text in pairs)
 
 
-def test_ids_that_no_text_gives_are_decoded_as_by_the_library(spark, library):
+def test_ids_that_no_text_gives_are_decoded_as_by_the_library(spark, library, vocabulary):
     chance = random.Random(0)
     lists = [chance.choices([*range(90, 260), 50256, 60000], k=length) for length in range(100)]
     encoded = [(doc_id, np.array(ids, TOKEN).tobytes() or None) for doc_id, ids in enumerate(lists)]
-    decoded = decode_tokens(table_of(spark, "doc_id int, token_ids binary", encoded), PATH)
+    decoded = decode_tokens(table_of(spark, "doc_id int, token_ids binary", encoded), vocabulary)
     assert rows(decoded) == Counter(enumerate(library.decode_batch(lists, skip_special_tokens=False)))
 
 
