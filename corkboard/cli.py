@@ -94,10 +94,13 @@ def _topics(spark: SparkSession, args: Arguments) -> TopicFolders:
     return TopicFolders(spark, args.topics, args.account)
 
 
-def _streams(spark: SparkSession, args: Arguments) -> Streams:
+def _connector(spark: SparkSession, args: Arguments) -> Streams:
     options = read_settings(spark, args.stream_settings) if args.stream_settings else {}
-    session = stream_session(spark, args.state_partitions)
-    return CONNECTORS[args.connector](session, args.streams, args.account, options)
+    return CONNECTORS[args.connector](spark, args.streams, args.account, options)
+
+
+def _streams(spark: SparkSession, args: Arguments) -> Streams:
+    return _connector(stream_session(spark, args.state_partitions), args)
 
 
 def _output(spark: SparkSession, args: Arguments) -> Output:
@@ -233,7 +236,7 @@ def _sample_topics(spark: SparkSession, args: Arguments) -> None:
 
 def _sample_streams(spark: SparkSession, args: Arguments) -> None:
     """Draw posts from the database at random and publish them to folder or Kafka streams."""
-    streams = _streams(spark, args)
+    streams = _connector(spark, args)
     if not isinstance(streams, sampling.Road):
         raise SystemExit(f"The {args.connector} connector cannot publish; use the envelopes command and its gateway.")
     sampling.replay_sample(_snapshot(spark, args), [streams], args.count, args.seed)

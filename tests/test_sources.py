@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from corkboard import session
 from corkboard.model import GEO, KINDS, LINE_SCHEMA, STREAM_RECORD_SCHEMA, USER, AuditError
+from corkboard.operators.cleaning import clean_geo
 from corkboard.sources import streams
 from corkboard.sources.database import read_jdbc_table
 from corkboard.sources.growing import GrowingTable
@@ -134,6 +135,12 @@ def test_dated_and_undated_files_are_read_together_and_skipped_unopened(spark, c
     assert measured(first_day, "Scan", "numFiles") == 1
 
 
+def test_what_spark_infers_can_be_cleaned_too(spark, tmp_path):
+    topics = TopicFolders(spark, str(tmp_path))
+    land(topics.folder(GEO), {"ind": 1, "country": "A", "latitude": 1, "longitude": 2.5, "timestamp": "2023-11-09T12"})
+    assert rows(clean_geo(topics.read_inferred(GEO))) == {(1, "A", (1.0, 2.5), NOON): 1}
+
+
 def test_restored_folders_hold_the_landed_records(spark, odd, tmp_path):
     topics = TopicFolders(spark, str(tmp_path)).restore(odd.lines())
     for kind in KINDS:
