@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterable
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from corkboard.session import task_count
+from corkboard.sources.files import Files
 
 _SETTING = "spark.sql.streaming"
 _CLASS = "org.apache.spark.sql.execution.streaming"
@@ -67,9 +69,11 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     return session
 
 
-def running_query_names(spark: SparkSession) -> set[str]:
-    """The streaming queries of all sessions of the application. ``spark.streams`` shows only those of one."""
-    return {query.name() for query in spark._jsparkSession.sharedState().activeStreamingQueries().values()}
+def is_running(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether any session of the application runs the query of ``checkpoint``. ``spark.streams`` knows only one."""
+    files, identity = Files(spark), f"{checkpoint}/metadata"
+    running = spark._jsparkSession.sharedState().activeStreamingQueries().keySet()
+    return files.exists(identity) and json.loads(files.read_text(identity))["id"] in map(str, running)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from corkboard.session import cached
 from corkboard.sources.files import Files
 from corkboard.sources.growing import GrowingTable
 from corkboard.sources.stored import FORMAT_OPTIONS, StoredTable, publish_view
-from corkboard.streaming.job import StreamJob, running_query_names
+from corkboard.streaming.job import StreamJob, is_running
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -96,14 +96,14 @@ class CatalogTables:
         The table is dropped from the catalog and a new, empty generation of folders takes over. No
         file is deleted; the two retired folders are returned for whoever looks after the storage.
         """
-        if f"query_{table}" in running_query_names(self.spark):
+        generation = self._generation(table)
+        if is_running(self.spark, self._folders(table, generation)[1]):
             raise RuntimeError(f"Stop query_{table} before its table is reset.")
         identifier = self.identifier(table)
         if self.spark.catalog.tableExists(identifier):
             if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
                 raise ValueError(f"{identifier} was not made by a stream job, and dropping it could delete its files.")
             self.spark.sql(f"DROP TABLE {identifier}")
-        generation = self._generation(table)
         Files(self.spark).make_folder(self._folders(table, generation + 1)[1])
         return self._folders(table, generation)
 
