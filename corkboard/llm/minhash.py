@@ -77,26 +77,22 @@ class ChosenPath:
     def roots(self) -> list[int]:
         return np.random.default_rng([self.seed, 0]).integers(2**32, 2**63, self.trees).tolist()
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The full set of a text in UTF-8. A text with too few words for a shingle is one shingle."""
-        words = text.lower().split()
-        return set(zip(*(words[step:] for step in range(min(self.shingle_words, len(words))))))
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The full set of each text, as sorted 64-bit hashes. A text with too few words for a shingle is one."""
+        hashes, bounds = self._shingle_hashes(texts)
+        ordered = (np.sort(hashes[start:end]) for start, end in pairwise(bounds))
+        return [np.concatenate([one[:1], one[1:][one[1:] != one[:-1]]]) for one in ordered]
 
     def sign(self, texts: pa.Array) -> tuple[list[int], list[bytes], pa.Array]:
         """The columns of ``SIGNATURE_SCHEMA``: each set's size, its digest and its 16-bit minwise tokens."""
         orders = np.random.default_rng([self.seed, 1]).integers(0, 2**32, self.tokens, np.uint32) | 1
-        least = np.full((len(texts), self.tokens), 2**32 - 1, np.uint32)
-        hashes, bounds = self._shingle_hashes(texts)
-        sizes, digests = [], []
-        for minima, (start, end) in zip(least, pairwise(bounds)):
-            ordered = np.sort(hashes[start:end])
-            distinct = np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
-            for first in range(0, len(distinct), _SHINGLES_AT_ONCE):
-                some = distinct[first : first + _SHINGLES_AT_ONCE].astype(np.uint32)
+        sets, least = self.shingle_sets(texts), np.full((len(texts), self.tokens), 2**32 - 1, np.uint32)
+        for minima, shingles in zip(least, sets):
+            for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
+                some = shingles[first : first + _SHINGLES_AT_ONCE].astype(np.uint32)
                 np.minimum(minima, np.multiply.outer(orders, some).min(axis=1), out=minima)
-            sizes.append(len(distinct))
-            digests.append(xxhash.xxh3_128_digest(distinct))
-        return sizes, digests, to_binary(least.astype(np.uint16).ravel(), np.arange(len(texts) + 1) * self.tokens)
+        signatures = to_binary(least.astype(np.uint16).ravel(), np.arange(len(texts) + 1) * self.tokens)
+        return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), signatures
 
     def descend(self, signatures: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take each of ``rows`` from its node down ``levels_per_pass`` levels, along every path it has there.

@@ -9,7 +9,9 @@
    are compared exhaustively, in tiles of bounded size.
 5. Every link is confirmed on the full sets. The connected components of the links are the groups.
 
-Only ids and signatures go down the trees. Texts are fetched just for the links to confirm.
+Only ids and signatures go down the trees, and sets are fetched just for the links to confirm. Many
+trees find the same pairs, so pairs are confirmed by the homes of their two documents: small blocks
+of documents with the same least pivot. A set travels once for each home that it has partners in.
 """
 
 from __future__ import annotations
@@ -27,11 +29,11 @@ from pyspark.sql.types import StructType
 
 from corkboard.llm.arrays import chunks, flatten, map_column
 from corkboard.llm.corpus import whole_text
-from corkboard.llm.joins import join_groups, likely_in, without
+from corkboard.llm.joins import join_groups, left_join_groups, likely_in, without
 from corkboard.llm.minhash import SIGNATURE_SCHEMA, ChosenPath
 from corkboard.operators.graph import connected_components
 from corkboard.operators.relational import stack
-from corkboard.operators.skew import join_spread
+from corkboard.operators.skew import join_spread, lane_of
 from corkboard.session import staged
 
 # A similar pair shares about one node for each tree. A pivot is tried if it leads this share of that many.
@@ -71,12 +73,20 @@ def _descend(parents: DataFrame, join: ChosenPath) -> DataFrame:
     return columns.mapInArrow(apply, "doc_id bigint, label bigint, node bigint")
 
 
-def _pivot_pairs(members: DataFrame, join: ChosenPath) -> DataFrame:
-    """As ``suspects``, each document with the pivot that leads most of its nodes."""
-    votes = members.where(F.col("doc_id") != F.col("pivot")).groupBy("doc_id", "pivot").count()
-    likely = votes.where(F.col("count") >= join.trees * PIVOT_VOTE_SHARE)
-    best = likely.groupBy("doc_id").agg(F.min_by("pivot", F.struct(-F.col("count"), "pivot")).alias("pivot"))
-    return best.select(F.array("pivot", "doc_id").alias("suspects"))
+def _pivots(members: DataFrame, join: ChosenPath) -> DataFrame:
+    """For each document, its ``least`` pivot, and as ``best`` the one that leads most of its nodes, if enough."""
+    votes = members.groupBy("doc_id", "pivot").count()
+    is_likely = (F.col("pivot") != F.col("doc_id")) & (F.col("count") >= join.trees * PIVOT_VOTE_SHARE)
+    best = F.min_by("pivot", F.when(is_likely, F.struct(-F.col("count"), "pivot")))
+    return staged(votes.groupBy("doc_id").agg(F.min("pivot").alias("least"), best.alias("best")), "pivots")
+
+
+def _homes(pivots: DataFrame, join: ChosenPath) -> DataFrame:
+    """Each document's ``home``. Those with one least pivot share as many as keep each to the size of a leaf."""
+    crowded = staged(pivots.groupBy("least").count().where(F.col("count") > join.leaf_size), "crowded-pivots")
+    lane = lane_of("doc_id", F.ceil(F.col("count") / join.leaf_size))
+    sized = left_join_groups(pivots, crowded, "least", "count", "doc_id")
+    return sized.select("doc_id", F.xxhash64("least", lane).alias("home"))
 
 
 def _open_nodes(members: DataFrame) -> DataFrame:
@@ -116,42 +126,45 @@ def _tiles(join: ChosenPath) -> Column:
 
 
 def _leaf_suspects(leaves: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
-    """Compare the signatures within each tile. ``suspects`` are documents of different labels that may be similar.
+    """Compare the signatures within each tile, for pairs of different labels that may be similar.
 
-    A few such pairs are named one by one, so that those found in several trees are confirmed once.
-    Where there are many, their documents are named together instead.
+    The pairs are not listed. Each ``block`` is two homes, and its ``suspects`` have such a pair there.
     """
     enough = join.min_shared_tokens
 
-    def compare(doc_ids: tuple, labels: tuple, signatures: tuple) -> list[dict]:
-        doc_ids, labels = np.array(doc_ids), np.array(labels)
+    def compare(doc_ids: tuple, labels: tuple, homes: tuple, signatures: tuple) -> Iterator[dict]:
         tokens = np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, join.tokens)
-        alike = np.count_nonzero(tokens[:, None] == tokens, axis=2) >= enough
-        pairs = doc_ids[np.argwhere(alike & (labels[:, None] != labels) & (doc_ids[:, None] < doc_ids))]
-        named = pairs if len(pairs) <= 2 * len(doc_ids) else [np.unique(pairs)]
-        return [{"suspects": suspects} for suspects in named]
+        suspects: dict[tuple, list[int]] = {}
+        all_labels, all_homes = np.array(labels), np.array(homes)
+        for doc_id, label, home, own in zip(doc_ids, labels, homes, tokens):
+            is_partner = ((tokens == own).sum(axis=1) >= enough) & (all_labels != label)
+            for other in set(all_homes[is_partner].tolist()):
+                suspects.setdefault((min(home, other), max(home, other)), []).append(doc_id)
+        return ({"block": block, "suspects": listed} for block, listed in suspects.items())
 
-    tiled = leaves.select("node", _tiles(join).alias("tile"), "doc_id", "label")
-    signed = tiled.join(likely_in(sets, leaves, "doc_id"), "doc_id")
-    blocks = signed.select(F.array("node", "tile").alias("block"), "doc_id", "label", "signature")
-    return _for_each_block(blocks, compare, "suspects array<bigint>").distinct()
+    signed = leaves.select("node", _tiles(join).alias("tile"), "doc_id", "label").join(sets, "doc_id")
+    tiles = signed.select(F.array("node", "tile").alias("block"), "doc_id", "label", "home", "signature")
+    found = _for_each_block(tiles, compare, "block array<bigint>, suspects array<bigint>")
+    return found.groupBy("block").agg(F.array_distinct(F.flatten(F.collect_set("suspects"))).alias("suspects"))
 
 
-def _bitsets(sets: Iterable[set]) -> Iterator[int]:
+def _bitsets(sets: list[np.ndarray]) -> Iterator[int]:
     """Each set as an integer with a bit for each element, so that intersecting two is one operation."""
-    numbers: dict = {}
-    for elements in sets:
-        held = [numbers.setdefault(element, len(numbers)) for element in elements]
-        bits = np.zeros(len(numbers), bool)
-        bits[held] = True
-        yield int.from_bytes(np.packbits(bits).tobytes(), "little")
+    elements, _ = np.unique(np.concatenate(sets), return_counts=True)
+    for held in sets:
+        bits = np.zeros(len(elements), bool)
+        bits[np.searchsorted(elements, held)] = True
+        yield int.from_bytes(np.packbits(bits).tobytes())
 
 
-def _confirmed(suspects: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
-    """Compare the full sets within each list of ``suspects``, and give enough links to connect all similar ones."""
+def _confirmed(blocks: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
+    """Compare the full sets of each ``block``'s ``suspects``, and give enough links to connect all similar ones."""
 
-    def compare(doc_ids: tuple, bodies: tuple) -> Iterator[dict]:
-        bits = list(_bitsets(map(join.shingles, bodies)))
+    def pack(bodies: pa.Array) -> list[list[bytes]]:
+        return [[shingles.tobytes() for shingles in join.shingle_sets(bodies)]]
+
+    def compare(doc_ids: tuple, packed: tuple) -> Iterator[dict]:
+        bits = list(_bitsets([np.frombuffer(shingles, np.uint64) for shingles in packed]))
 
         def similar(one: int, other: int) -> bool:
             shared, together = (bits[one] & bits[other]).bit_count(), (bits[one] | bits[other]).bit_count()
@@ -169,13 +182,11 @@ def _confirmed(suspects: DataFrame, texts: DataFrame, join: ChosenPath) -> DataF
                     yield {"source": doc_id, "target": doc_ids[partner]}
             components = [*apart, joined]
 
-    block = F.unhex(F.md5(F.array_join("suspects", ","))).alias("block")
-    members = staged(suspects.select(block, F.explode("suspects").alias("doc_id")), "suspects")
-    uses = members.groupBy("doc_id").agg(F.count("*").alias("uses"))
-    fetched = staged(likely_in(texts, members, "doc_id").join(uses, "doc_id").distinct(), "suspect-texts")
-    blocks = join_spread(members, fetched, ["doc_id"], F.col("uses"), "block")
-    blocks = blocks.select("block", "doc_id", F.col("text").cast("binary"))
-    return staged(_for_each_block(blocks, compare, "source bigint, target bigint"), "links")
+    members = staged(blocks.select("block", F.explode("suspects").alias("doc_id")), "suspects")
+    wanted = likely_in(texts, members, "doc_id").join(members.groupBy("doc_id").count(), "doc_id").distinct()
+    sets = staged(map_column(wanted, F.col("text"), ["doc_id", "count"], "shingles binary", pack), "suspect-sets")
+    filled = join_spread(members, sets, ["doc_id"], F.col("count"), "block").select("block", "doc_id", "shingles")
+    return staged(_for_each_block(filled, compare, "source bigint, target bigint"), "links")
 
 
 def _similarity_links(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
@@ -185,10 +196,14 @@ def _similarity_links(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> Da
     shared = staged(nodes.where(F.col("size") > 1), "shared-nodes")
     members = staged(join_groups(reached, shared, "node", "size", "doc_id").drop("size"), "node-members")
 
-    tied = connected_components(_confirmed(_pivot_pairs(members, join), texts, join)).toDF("doc_id", "label")
+    pivots = _pivots(members, join)
+    pairs = pivots.dropna().withColumns(dict.fromkeys(["block", "suspects"], F.array("best", "doc_id")))
+    tied = connected_components(_confirmed(pairs, texts, join)).toDF("doc_id", "label")
     labelled = members.join(tied, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    leaves = _leaves(staged(labelled.select("doc_id", "label", "node"), "node-members"), sets, join)
-    return _confirmed(_leaf_suspects(leaves, sets, join), texts, join).union(tied)
+
+    housed = staged(likely_in(sets, pivots, "doc_id").join(_homes(pivots, join), "doc_id"), "housed-sets")
+    leaves = _leaves(staged(labelled.select("doc_id", "label", "node"), "node-members"), housed, join)
+    return _confirmed(_leaf_suspects(leaves, housed, join), texts, join).union(tied)
 
 
 def near_duplicate_groups(documents: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:

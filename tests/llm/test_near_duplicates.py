@@ -55,7 +55,7 @@ def test_a_large_group_of_near_copies_costs_about_one_comparison_for_each(spark,
     compared, confirmed = [], near_duplicates._confirmed
 
     def counting(suspects, texts, join):
-        compared.extend(len(listed) for (listed,) in rows(suspects))
+        compared.extend(len(listed) for (listed,) in rows(suspects.select("suspects")))
         return confirmed(suspects, texts, join)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
