@@ -25,9 +25,6 @@ from corkboard.session import staged
 
 COPIES_PER_SALT = 500
 
-# Runs of 2 ** 16 neighbouring rows take the same salt, so that salting does not undo the first stage.
-_RUN_BITS = 16
-
 Digest = Callable[[Column], Column]
 
 
@@ -43,8 +40,9 @@ def _salt_groups(documents: DataFrame, copies_per_salt: int, digest: Digest, *su
     rows = rows.withColumn("digest", digest(F.col("content")))
     salts = rows.groupBy("digest").agg(lanes_for(F.count("*"), copies_per_salt).alias("salts"))
     frequent = salts.where(F.col("salts") > 1).orderBy(F.desc("salts"), "digest").limit(MOST_HOT_KEYS)
-    run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
-    salted = rows.join(F.broadcast(frequent), "digest", "left").withColumn("salt", F.pmod(F.xxhash64(run), "salts"))
+    # All copies in a task take one salt. That keeps the first stage whole, and a rerun task deals alike.
+    salt = F.pmod(F.spark_partition_id(), "salts")
+    salted = rows.join(F.broadcast(frequent), "digest", "left").withColumn("salt", salt)
     groups = salted.groupBy("digest", "salt", "content").agg(*summaries)
     return staged(groups.withColumn("content", F.when(F.col("salt").isNotNull(), F.col("content"))), "salt-groups")
 

@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from corkboard.llm import queries, sql
+from corkboard.llm import exact_duplicates, queries, sql
 from corkboard.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups, sha256
+from corkboard.session import staged
 from tests.llm.corpora import ODD_TEXTS, documents, prose, store_documents
 from tests.support import assert_matches_sql, rows
 
@@ -36,6 +37,13 @@ def test_salted_groups_and_colliding_digests_change_nothing(spark, digest):
     assert rows(drop_exact_duplicates(table, 2, digest)) == rows(documents(spark, [group[0] for group in groups]))
 
 
+def test_only_a_frequent_text_is_salted_and_reaches_the_last_stage(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(exact_duplicates, "staged", lambda *step: stored.append(staged(*step)) or stored[-1])
+    exact_duplicate_groups(documents(spark, PAIRS).repartition(7), copies_per_salt=20)
+    assert rows(stored[0].select("content").dropna()) == {("hot",): 7}
+
+
 def test_the_query_returns_what_its_sql_returns(spark, typical_dir, tmp_path):
     for folder in (typical_dir, store_documents(tmp_path, [(*pair, None, None) for pair in PAIRS])):
         assert_matches_sql(queries.exact_duplicates(spark, folder), folder, sql.EXACT_DUPLICATES)
