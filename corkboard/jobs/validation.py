@@ -117,7 +117,7 @@ def read_as_inferred(topics: TopicFolders, kind: RecordKind) -> DataFrame:
     found = _field_types(lines, kind).where(F.col("field_name").isin(numbers))
     inferred = {row.field_name: row.inferred_type for row in found.take(len(numbers))}
     types = {inferred.get(field, "string") for field in numbers}
-    widest = max(types) if len(types) == 1 or types == {"bigint", "double"} else "string"
+    widest = "double" if types == {"bigint", "double"} else types.pop() if len(types) == 1 else "string"
     fields = dict.fromkeys(kind.schema.names, StringType())
     fields |= dict.fromkeys(numbers, _INFERRED_TYPES.get(widest, StringType()))
     key = F.when(F.col(kind.key).rlike(r"^-?[0-9]+\z"), F.col(kind.key).try_cast("bigint"))
