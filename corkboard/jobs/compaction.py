@@ -66,6 +66,7 @@ def compact_lines(lines: DataFrame, output: str, file_bytes: int = FILE_BYTES) -
     if wrong := report.where(~F.col("lines_in").eqNullSafe(F.col("line_count"))).first():
         raise AuditError(f"A compacted folder does not hold the lines that it was given: {wrong}")
     for folder in topic_folders:
+        # A topic of nothing but dots would name another folder.
         topic = folder.removeprefix("topic=")
         files.move(f"{draft}/{folder}", f"{root}/topics/{topic if topic.strip('.') else topic.replace('.', '%2E')}")
     files.write_text(f"{root}/_SUCCESS", "")

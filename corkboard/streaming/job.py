@@ -66,6 +66,9 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     session = spark.newSession()
     for name, value in settings.items() - session.conf.getAll.items():
         session.conf.set(name, value)
+    session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    if (database := spark.catalog.currentDatabase()) != session.catalog.currentDatabase():
+        session.catalog.setCurrentDatabase(database)
     return session
 
 

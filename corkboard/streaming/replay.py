@@ -91,5 +91,8 @@ class Replay:
     def _stage(self, recording: DataFrame, folder: str, time: str = "arrived_at") -> None:
         passed = F.filter(F.lit(self._cuts), lambda cut: cut <= F.unix_micros(time))
         recording.withColumn("delivery", F.size(passed) + 1).write.partitionBy("delivery").parquet(f"{folder}-waiting")
+        if not self._files.matching(f"{folder}-waiting", "delivery=*"):
+            # A job stores its empty result only once it has seen a file.
+            recording.write.parquet(folder)
         self._files.make_folder(folder)
         self._stream_folders.append(folder)

@@ -403,3 +403,17 @@ def test_a_crash_while_files_are_moved_lands_each_record_once(spark, streams, tm
     landed = [line for path in tmp_path.glob("topics/*/*/*/*.json") for line in path.read_bytes().splitlines()]
     assert Counter(landed) == {b'{"ind":  1}': 1, b"\xff \xc3": 1, b'{"index": 1}': 2}
     assert column(topics.read(PIN), "index") == [1, 1]
+
+
+@pytest.mark.parametrize("query", [queries.stream_poster_popularity, queries.stream_posting_sessions])
+def test_an_empty_recording_gives_an_empty_result(spark, empty_dir, query):
+    assert query(spark, empty_dir, deliveries=1).isEmpty()
+
+
+def test_a_stream_session_starts_from_its_parent(spark, tables):
+    parent = spark.newSession()
+    parent.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    parent.catalog.setCurrentDatabase(tables.database)
+    session = stream_session(parent, state_partitions=7)
+    assert rows(session.sql("SELECT current_timezone(), current_database()")) == {("Asia/Kolkata", tables.database): 1}
+    assert [one.conf.get("spark.sql.shuffle.partitions") for one in (parent, session)] == ["3", "7"]
