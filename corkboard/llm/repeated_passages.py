@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.llm.arrays import chunks, flatten, to_binary
-from corkboard.llm.joins import left_join_groups
+from corkboard.llm.joins import join_groups, left_join_groups, likely_in
 from corkboard.llm.spans import merged, outside
 from corkboard.llm.suffix_index import TEXT_KEY, Sampling, SuffixIndex, keyed_texts
-from corkboard.operators.skew import join_spread
 from corkboard.session import run_folder, staged
 
 # A family with more members is not compared in one task.
@@ -82,17 +81,18 @@ def _spans_by_family(contexts: DataFrame, min_bytes: int) -> DataFrame:
 
 def _spans_by_window(contexts: DataFrame, min_bytes: int) -> DataFrame:
     """The same spans for families of any size. Equal contexts count as one, and each window is its own key."""
-    named = contexts.withColumn("variant", F.unhex(F.sha2("context", 256)))
+    named = staged(contexts.withColumn("variant", F.unhex(F.sha2("context", 256))), "crowded-contexts")
     variants = named.groupBy("variant", "context").agg(F.count("*").alias("copies"))
     offsets = variants.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("context") - min_bytes)))
     window = F.unhex(F.sha2(F.substr("context", F.col("offset") + 1, F.lit(min_bytes)), 256))
     windows = offsets.select("variant", "copies", "offset", window.alias("window"))
     counts = windows.groupBy("window").agg(F.sum("copies").alias("places"), F.count("*").alias("rows"))
-    repeated = join_spread(windows, counts.where(F.col("places") > 1), ["window"], F.col("rows"), "variant")
+    shared = staged(counts.where(F.col("places") > 1), "shared-windows")
+    repeated = join_groups(windows, shared, "window", "rows", "variant")
     reach = repeated.groupBy("variant", "copies").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     origin = F.col("anchor") - F.col("before")
     span = [(origin + F.col("first")).alias("start"), (origin + F.col("last") + min_bytes).alias("end")]
-    return join_spread(named, reach, ["variant"], F.col("copies"), "owner").select(*TEXT_KEY, *span)
+    return join_groups(named, staged(reach, "variant-spans"), "variant", "copies", "owner").select(*TEXT_KEY, *span)
 
 
 def _contexts(texts: DataFrame, matches: DataFrame) -> DataFrame:
@@ -110,12 +110,15 @@ def _contexts(texts: DataFrame, matches: DataFrame) -> DataFrame:
 
 def cut_indexed_repeats(documents: DataFrame, index: SuffixIndex, family_limit: int = FAMILY_LIMIT) -> DataFrame:
     """:func:`remove_repeated_passages` for ``documents`` that are just those which were added to ``index``."""
-    texts, matches, min_bytes = keyed_texts(documents), index.matches(), index.sampling.min_bytes
+    texts, min_bytes = keyed_texts(documents), index.sampling.min_bytes
+    matches, settled = index.matches().where("family IS NOT NULL"), index.matches().where("family IS NULL")
     crowded = staged(matches.groupBy("family").count().where(F.col("count") > family_limit), "crowded-families")
     sized, is_crowded = left_join_groups(matches, crowded, "family", "count", "owner"), F.col("count").isNotNull()
     spans = _spans_by_family(_contexts(texts, sized.where(~is_crowded)), min_bytes)
+    spans = spans.union(settled.selectExpr(*TEXT_KEY, "anchor - before", "anchor + after"))
     if not crowded.isEmpty():
-        spans = spans.union(_spans_by_window(_contexts(texts, sized.where(is_crowded)), min_bytes))
+        crowds = staged(sized.where(is_crowded), "crowded-matches")
+        spans = spans.union(_spans_by_window(_contexts(likely_in(texts, crowds, "owner"), crowds), min_bytes))
 
     listed = F.collect_set(F.struct("start", "end")).alias("spans")
     by_text = spans.repartition(*TEXT_KEY).groupBy(*TEXT_KEY).agg(listed)

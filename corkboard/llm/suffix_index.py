@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
@@ -37,7 +38,7 @@ TEXT_KEY = ["owner", "version"]
 # The windows that picked the suffix at ``anchor`` of a text reach ``before`` and ``after`` bytes from it.
 PLACE = [*TEXT_KEY, "anchor", "before", "after"]
 _PLACE_SCHEMA = "owner bigint, version int, anchor int, before int, after int"
-_ENTRY_SCHEMA = f"prefix binary, lane int, {_PLACE_SCHEMA}, repeated boolean"
+_ENTRY_SCHEMA = f"prefix binary, lane int, {_PLACE_SCHEMA}, repeated boolean, settled boolean"
 _MATCH_SCHEMA = f"family bigint, {_PLACE_SCHEMA}"
 
 _KEY = ["prefix", "lane"]
@@ -67,6 +68,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _seen_twice(data: bytes, starts: np.ndarray, anchors: np.ndarray, ends: np.ndarray) -> list[bool]:
+    """For each piece of ``data``, whether two earlier ones are equal to it and have their anchor in the same place."""
+    copies, answers = Counter(), []
+    for start, anchor, end in zip(starts.tolist(), anchors.tolist(), ends.tolist()):
+        piece = anchor - start, data[start:end]
+        copies[piece] += 1
+        answers.append(copies[piece] > 2)
+    return answers
+
+
 @dataclass(frozen=True)
 class Sampling:
     """Which suffixes are indexed: enough to find all matches of ``min_bytes``, told apart by ``depth`` bytes."""
@@ -79,10 +90,13 @@ class Sampling:
             raise ValueError(f"The depth must be from {_WORD_BYTES} to min_bytes.")
 
     def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The anchors of texts, as rows of a suffix array.
+        """The anchors of texts, as rows of a suffix array. Repeats within a chunk are combined on the way.
+
+        Equal prefixes are marked ``repeated`` at once. Only the first, in lane 0, has to meet the rest
+        of the index. The others get lanes of their own, so no prefix overloads a bucket.
 
-        Equal prefixes within a chunk are marked ``repeated`` at once. Only the first, in lane 0, has to
-        meet the rest of the index. The others get lanes of their own, so no prefix overloads a bucket.
+        Anchors whose windows have all been seen twice are ``settled``, and a run of them becomes one
+        row. So periodic text, which has an anchor in every period, and masses of copies cost little.
         """
         for chunk in chunks(batches, "data"):
             data, bounds = flatten(chunk["data"])
@@ -91,23 +105,31 @@ class Sampling:
                 continue
             picks = self._picks(data)[windows]
             firsts = np.flatnonzero(np.diff(picks, prepend=-1))
-            anchors, lasts = picks[firsts], np.append(firsts[1:], len(picks)) - 1
+            anchors, starts = picks[firsts], windows[firsts]
+            ends = np.maximum.reduceat(windows, firsts) + self.min_bytes
             texts = np.searchsorted(bounds, anchors, "right") - 1
+
             heads = sliding_window_view(data, self.depth)[anchors]
             prefixes = to_binary(heads.ravel(), np.arange(len(anchors) + 1) * self.depth)
             codes = prefixes.dictionary_encode().indices.to_numpy()
             counts, lanes = np.bincount(codes), np.empty(len(codes), np.int32)
             lanes[np.argsort(codes, kind="stable")] = ranges(0, counts)
+            repeated, settled = counts[codes] > 1, np.zeros(len(codes), bool)
+            settled[repeated] = _seen_twice(data.tobytes(), starts[repeated], anchors[repeated], ends[repeated])
+
+            kept = np.flatnonzero(np.append(True, ~(settled[1:] & settled[:-1] & (texts[1:] == texts[:-1]))))
+            ends[kept] = np.maximum.reduceat(ends, kept)
             columns = {
                 "prefix": prefixes,
                 "lane": lanes,
                 **{name: chunk[name].take(texts) for name in TEXT_KEY},
                 "anchor": (anchors - bounds[texts]).astype(np.int32),
-                "before": (anchors - windows[firsts]).astype(np.int32),
-                "after": (windows[lasts] + self.min_bytes - anchors).astype(np.int32),
-                "repeated": counts[codes] > 1,
+                "before": (anchors - starts).astype(np.int32),
+                "after": (ends - anchors).astype(np.int32),
+                "repeated": repeated,
+                "settled": settled,
             }
-            yield pa.record_batch(columns)
+            yield pa.record_batch(columns).take(kept)
 
     def _picks(self, data: np.ndarray) -> np.ndarray:
         """The anchor of the window at each place: the first suffix whose leading word has the least hash."""
@@ -117,7 +139,8 @@ class Sampling:
 
 
 def _match(side: str) -> Column:
-    return F.struct(F.xxhash64("prefix").alias("family"), *(F.col(f"{side}.{name}") for name in PLACE))
+    family = F.when(~F.col(f"{side}.settled"), F.xxhash64("prefix"))
+    return F.struct(family.alias("family"), *(F.col(f"{side}.{name}") for name in PLACE))
 
 
 class SuffixIndex:
@@ -153,23 +176,23 @@ class SuffixIndex:
         entries = keyed_texts(documents).mapInArrow(self.sampling.entries, _ENTRY_SCHEMA)
         array, levels = self._write(entries), list(self._state["levels"])
         found = self._scan(array, [name for _, name in levels])
-        size, merging = 1, [array]
+        size, level, merged = 1, array, []
         while levels and levels[-1][0] == size:
-            merging.append(levels.pop()[1])
-            size *= 2
-        level = self._write(self._distinct(merging)) if size > 1 else array
+            merged += [levels.pop()[1], level]
+            size, level = 2 * size, self._merge(*merged[-2:])
 
         state = self._state | {"levels": [*levels, [size, level]], "matches": [*self._state["matches"], found]}
         self._files.write_text(f"{self.folder}/after-{len(state['matches']):08d}.json", json.dumps(state))
         self._state = state
-        for name in self._own_arrays.intersection(merging) - {level}:
+        for name in self._own_arrays.intersection(merged):
             self._files.remove(f"{self.folder}/{name}")
         return self._read_matches([found])
 
     def matches(self) -> DataFrame:
         """The ``PLACE`` of every suffix that begins like another. Those that begin alike share a ``family``.
 
-        A suffix is listed again for each later batch that matched it.
+        A place without a family is known to be repeated in full. A suffix is listed again for each
+        later batch that matched it.
         """
         return self._read_matches(self._state["matches"])
 
@@ -179,21 +202,29 @@ class SuffixIndex:
         copies = fresh.withColumn("copies", F.count("*").over(Window.partitionBy(*_KEY)))
         found = [copies.where(F.col("repeated") | (F.col("copies") > 1)).select(F.inline(F.array(_match("fresh"))))]
         for level in levels:
-            pairs = fresh.join(self._distinct([level]).alias("known").hint("merge"), _KEY)
+            pairs = fresh.join(self._distinct(level).alias("known").hint("merge"), _KEY)
             found.append(pairs.select(F.inline(F.array(_match("fresh"), _match("known")))))
         name = f"matches-{uuid.uuid4().hex[:12]}"
         stack(found).write.parquet(f"{self.folder}/{name}", compression="zstd")
         return name
 
-    def _distinct(self, arrays: list[str]) -> DataFrame:
+    def _merge(self, older: str, newer: str) -> str:
+        """Merge two sorted arrays, bucket by bucket, into a new one."""
+        sides = [self._distinct(array) for array in (older, newer)]
+        values = F.struct(*sides[0].drop(*_KEY).columns)
+        one, other = (side.select(*_KEY, values.alias(name)) for side, name in zip(sides, ["one", "other"]))
+        both = one.join(other.hint("merge"), _KEY, "full").withColumn("entry", F.coalesce("one", "other"))
+        return self._write(both.select(*_KEY, "entry.*"), in_buckets=True)
+
+    def _distinct(self, array: str) -> DataFrame:
         """One suffix for each prefix. The others have been reported, and a later match needs only one partner."""
-        entries = stack(self._read(name) for name in arrays).where(F.col("lane") == 0)
+        entries = self._read(array).where(F.col("lane") == 0)
         place = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*PLACE))
         return entries.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
-    def _write(self, entries: DataFrame) -> str:
+    def _write(self, entries: DataFrame, in_buckets: bool = False) -> str:
         name = f"suffixes-{uuid.uuid4().hex[:12]}"
-        self._layout.write(entries, f"{self.folder}/{name}", compression="zstd")
+        self._layout.write(entries, f"{self.folder}/{name}", in_buckets, compression="zstd")
         self._own_arrays.add(name)
         return name
 

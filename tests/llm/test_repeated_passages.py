@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from corkboard.llm import queries
 from corkboard.llm.repeated_passages import cut_indexed_repeats, remove_repeated_passages
@@ -39,6 +40,7 @@ def awkward():
     just_enough, too_short = "0123456789abcdefghijklmn", "ABCDEFGHIJKLMNOPQRSTUVW"
     planted = [f"<{just_enough}>", f"[{just_enough}]", f"<{too_short}>", f"[{too_short}]", just_enough]
     within = ["z" * 24, "y" * 25, "ab" * 5000, f"{prose(1, 9)} | {prose(1, 9)}", prose(2, 30_000), prose(2, 20)]
+    within += [prose(9, 30)] * 4 + [f"{prose(9, 20)} {'la ' * 40}{prose(10, 9)} {'la ' * 40}"]
     halves = [f"è{prose(3, 9)}é", f"Ĩ{prose(3, 9)}ê"]
     halves += ["across two", "documents is no match", "across twodocuments is no"]
     pairs = list(enumerate([*ODD_TEXTS, *coin_flips, *planted, *within, *halves]))
@@ -77,3 +79,17 @@ def test_the_texts_are_shuffled_once(spark, configure, data_root):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     cut = remove_repeated_passages(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet"), batches=1)
     assert re.search(r"ReusedExchange \[owner\S+ version\S+ data", physical_plan(cut))
+
+
+def test_only_the_new_batch_is_shuffled_when_levels_are_scanned_and_merged(spark, configure, monkeypatch, tmp_path):
+    def recording(write):
+        return lambda writer, *at, **how: plans.append(physical_plan(writer._df)) or write(writer, *at, **how)
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    index, plans = SuffixIndex(spark, str(tmp_path), SHORT), []
+    index.add(documents(spark, [(1, prose(1, 40))]))
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    index.add(documents(spark, [(2, prose(2, 40))]))
+    assert [(plan.count("Exchange"), plan.count("SortMergeJoin")) for plan in plans] == [(1, 0), (0, 1), (0, 1)]
+    assert len(list(tmp_path.glob("suffixes-*"))) == 1
