@@ -42,9 +42,9 @@ def _salt_groups(documents: DataFrame, copies_per_salt: int, digest: Digest, *su
     frequent = salts.where(F.col("salts") > 1).orderBy(F.desc("salts"), "digest").limit(MOST_HOT_KEYS)
     # All copies in a task take one salt. That keeps the first stage whole, and a rerun task deals alike.
     salt = F.pmod(F.spark_partition_id(), "salts")
-    salted = rows.join(F.broadcast(frequent), "digest", "left").withColumn("salt", salt)
+    salted = rows.join(F.broadcast(staged(frequent, "frequent-digests")), "digest", "left").withColumn("salt", salt)
     groups = salted.groupBy("digest", "salt", "content").agg(*summaries)
-    return staged(groups.withColumn("content", F.when(F.col("salt").isNotNull(), F.col("content"))), "salt-groups")
+    return groups.withColumn("content", F.when(F.col("salt").isNotNull(), F.col("content")))
 
 
 def exact_duplicate_groups(
@@ -58,7 +58,7 @@ def exact_duplicate_groups(
     """
     members = F.sort_array(F.collect_list("row.doc_id")).alias("members")
     groups = _salt_groups(documents, copies_per_salt, digest, members, F.count("*").alias("copies"))
-    groups = groups.withColumn("winner", F.get("members", 0))
+    groups = staged(groups.withColumn("winner", F.get("members", 0)), "salt-groups")
     is_salted = F.col("salt").isNotNull()
     settled = groups.where(~is_salted).withColumns({"keep_id": F.col("winner"), "group_size": F.col("copies")})
 

@@ -41,7 +41,7 @@ def test_only_a_frequent_text_is_salted_and_reaches_the_last_stage(spark, monkey
     stored = []
     monkeypatch.setattr(exact_duplicates, "staged", lambda *step: stored.append(staged(*step)) or stored[-1])
     exact_duplicate_groups(documents(spark, PAIRS).repartition(7), copies_per_salt=20)
-    assert rows(stored[0].select("content").dropna()) == {("hot",): 7}
+    assert rows(stored[-1].select("content").dropna()) == {("hot",): 7}
 
 
 def test_the_query_returns_what_its_sql_returns(spark, typical_dir, tmp_path):
