@@ -8,18 +8,22 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from corkboard.sources.files import literal_glob
+from corkboard.sources.files import Files, literal_glob
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The run folders that this thread has made for the result that it is working on.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, pass the cluster's own session to the jobs instead."""
@@ -53,7 +57,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/corkboard/{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/corkboard/{label}-{uuid.uuid4().hex[:12]}"
+    _scratch_folders.get([]).append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -74,6 +80,24 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder))
 
 
+def staged_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage the rows that ``compute`` returns, and then remove the run folders that it made on the way.
+
+    Folders that were made before the call or by other threads stay, and so do all of them if it fails.
+    The result's own folder counts as scratch of any call that encloses this one.
+    """
+    made: list[str] = []
+    enclosing = _scratch_folders.set(made)
+    try:
+        rows = compute()
+    finally:
+        _scratch_folders.reset(enclosing)
+    result, files = staged(rows, label), Files(rows.sparkSession)
+    for folder in made:
+        files.remove(folder)
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed."""
