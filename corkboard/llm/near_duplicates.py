@@ -34,7 +34,7 @@ from corkboard.llm.minhash import SIGNATURE_SCHEMA, ChosenPath
 from corkboard.operators.graph import connected_components
 from corkboard.operators.relational import stack
 from corkboard.operators.skew import join_spread, lane_of
-from corkboard.session import staged
+from corkboard.session import staged, staged_result
 
 # A similar pair shares about one node for each tree. A pivot is tried if it leads this share of that many.
 PIVOT_VOTE_SHARE = 0.25
@@ -234,6 +234,12 @@ def near_duplicate_groups(documents: DataFrame, join: ChosenPath = ChosenPath())
 
 
 def drop_near_duplicates(documents: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with all their columns as they were."""
-    dropped = near_duplicate_groups(documents, join).where(~F.col("kept")).select("doc_id")
-    return without(documents, staged(dropped, "near-duplicates"), "doc_id")
+    """The rows that :func:`near_duplicate_groups` keeps, with all their columns as they were.
+
+    Of the join's scratch tables, only the list of ids to drop stays in the shared folder.
+    """
+
+    def dropped() -> DataFrame:
+        return near_duplicate_groups(documents, join).where(~F.col("kept")).select("doc_id")
+
+    return without(documents, staged_result(dropped, "near-duplicates"), "doc_id")

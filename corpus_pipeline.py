@@ -18,7 +18,7 @@ from corkboard.llm.quality import drop_low_quality
 from corkboard.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER
 from corkboard.llm.secret_scan import redact_secrets
 from corkboard.llm.tokens import tokenize, tokenizer_file
-from corkboard.session import staged
+from corkboard.session import staged_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a dataset's documents through all stages. Each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    """Take a dataset's documents through all stages. Each result is written as Parquet and read again.
+
+    Once a stage's result is written, its scratch tables and the result before it are released. So the
+    shared folder holds the input, scratch and output of one stage at a time, and in the end only the last result.
+    """
+
+    def after(done: int) -> DataFrame:
+        if not done:
+            return read_documents(spark, sf_dir)
+        name, stage = STAGES[done - 1]
+        return staged_result(lambda: stage(spark, after(done - 1), sf_dir), name)
+
+    return after(len(STAGES))

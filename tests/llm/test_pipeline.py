@@ -3,6 +3,7 @@
 import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,9 +14,9 @@ import corpus_pipeline
 from corkboard.llm import queries
 from corkboard.llm.corpus import read_documents
 from corkboard.llm.tokens import TOKEN, tokenizer_file
-from corkboard.session import staged
+from corkboard.session import shared_folder, staged
 from tests.llm.corpora import ODD_TEXTS, edited, prose, store_documents, with_clashing_columns
-from tests.support import physical_plan, records, table_of
+from tests.support import column, physical_plan, records, table_of
 
 QUERIES = [query for query in vars(queries).values() if inspect.getmodule(query) is queries]
 
@@ -54,6 +55,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert np.array([*ids, 0], TOKEN).tobytes() in [row["token_ids"] for row in kept["best_fit_packing"]]
 
 
+def test_a_run_leaves_its_input_and_its_last_result_and_no_other_table(spark, tmp_path):
+    texts = [prose(1, 300), prose(1, 300), edited(prose(1, 300), 2, 0), prose(2, 300), None]
+    folder = store_documents(tmp_path, [(doc_id, text, None, None) for doc_id, text in enumerate(texts)])
+    scratch = Path(shared_folder(spark), "corkboard")
+    before = set(scratch.glob("*"))
+    packed = corpus_pipeline.run(spark, folder)
+    assert [path.name.split("-")[0] for path in set(scratch.glob("*")) ^ before] == ["best_fit_packing"]
+    assert set(column(packed, "doc_id")) == {0, 3}
+    assert read_documents(spark, folder).count() == len(texts)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = store_documents(tmp_path, [])
     table_of(spark, "page_id bigint, url string, html string", []).write.parquet(f"{folder}/pages.parquet")
