@@ -142,7 +142,7 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += row.get("payload_bytes", 0) + row["end"] - row["start"]
+        size += sum(len(value) for value in row.values() if isinstance(value, (str, bytes)))
         if size >= CHUNK_BYTES:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0
@@ -154,8 +154,8 @@ def read_archives(spark: SparkSession, folder: str, max_member_bytes: int = MAX_
     """A row of ``ARCHIVE_SCHEMA`` for each record and gap in the ``.warc`` and ``.warc.gz`` files below ``folder``.
 
     A record must have a version line, well-formed and complete fields, the length that it states, a
-    matching block digest and a sound gzip member. Bytes that hold no such record are quarantined: their
-    row has the ``fault``, the ``file``, ``start`` and ``end``, and nothing else. Records have no fault.
+    matching block digest, and a gzip member that is sound or goes on to another record. Bytes that hold
+    no such record are quarantined: their row has just the ``fault``, the ``file``, ``start`` and ``end``.
     The ``payload_digest`` is computed from the payload, except for revisits, which have none of their own.
     """
     schema = to_arrow_schema(StructType.fromDDL(ARCHIVE_SCHEMA))

@@ -6,10 +6,13 @@ import base64
 import hashlib
 import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 
+from corkboard.llm.gzip_members import Member
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
 
@@ -17,12 +20,14 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([\w.-]+):(.*)", re.ASCII)
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_DIGEST_LABELS = ("md5:", "sha1:", "sha256:", "sha512:")
 
 _READ_BYTES = 8 * 2**10
 _MOST_HEADER_BYTES = 16 * 2**20
 
-# A gzip member that inflates to more is quarantined, so that a compression bomb cannot take an executor down.
-MAX_MEMBER_BYTES = 2**30
+# What lies beyond these sizes is quarantined. A compression bomb must not hold a task up, and a record must fit a row.
+MAX_MEMBER_BYTES = 2**36
+MAX_RECORD_BYTES = 2**30
 
 
 class Record(NamedTuple):
@@ -65,9 +70,9 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def _matches_digest(data: bytes, labelled: str) -> bool:
     """Whether ``data`` has a digest in base 32 or 16. None at all, or one of an unknown kind, is no objection."""
-    algorithm, _, value = labelled.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if not labelled.lower().startswith(_DIGEST_LABELS):
         return True
+    algorithm, _, value = labelled.lower().partition(":")
     digest = hashlib.new(algorithm, data).digest()
     return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
 
@@ -102,6 +107,8 @@ def _read_plain(stream: BinaryIO, size: int) -> Record:
     end = block_start + length + len(BLANK_LINE)
     if end > size:
         raise _Damaged("truncated")
+    if length > MAX_RECORD_BYTES:
+        raise _Damaged("too_large")
     stream.seek(block_start + length)
     if stream.read(len(BLANK_LINE)) != BLANK_LINE:
         raise _Damaged("bad_length")
@@ -113,23 +120,36 @@ def _read_plain(stream: BinaryIO, size: int) -> Record:
     return record
 
 
-def _read_member(stream: BinaryIO, max_bytes: int) -> list[Record | Gap]:
-    """What the gzip member at the stream's place holds: as a rule one record. Each has the member's range."""
-    start, inflater, content = stream.tell(), zlib.decompressobj(wbits=31), io.BytesIO()
-    while not inflater.eof:
-        if not (compressed := stream.read(_READ_BYTES)):
-            raise _Damaged("truncated")
-        try:
-            content.write(inflater.decompress(compressed))
-        except zlib.error as error:
-            raise _Damaged("bad_gzip") from error
-        if content.tell() > max_bytes:
-            raise _Damaged("too_large")
-    end = stream.tell() - len(inflater.unused_data)
-    found = list(salvage(content, content.tell(), max_member_bytes=0))
-    if not any(isinstance(item, Record) for item in found):
-        raise _Damaged(found[0].fault if found else "no_version_line")
-    return [item._replace(start=start, end=end) for item in found]
+def _trusted_size(content: BinaryIO, size: int, need_digests: bool) -> int:
+    """How much of a damaged member is sound: its leading records, as long as a version line follows each."""
+    trusted = 0
+    with suppress(_Damaged):
+        while True:
+            record = _read_plain(content, size)
+            is_proven = record.fields.get("warc-block-digest", "").lower().startswith(_DIGEST_LABELS)
+            if need_digests and not is_proven or not _VERSION_LINE.fullmatch(content.readline(_READ_BYTES)):
+                break
+            trusted = content.seek(record.end)
+    return trusted
+
+
+def _read_member(stream: BinaryIO, max_bytes: int) -> tuple[Iterable[Record | Gap], str | None]:
+    """What the gzip member at the stream's place holds, as a rule one record, and the fault of any rest.
+
+    All that it holds has the same range: the member's, or that of its sound part.
+    """
+    start, member = stream.tell(), Member(stream, max_bytes)
+    content, size, end = io.BufferedReader(member), member.size, member.end
+    if member.fault:
+        if not (size := _trusted_size(content, size, need_digests=member.fault == "bad_gzip")):
+            raise _Damaged(member.fault)
+        end = member.place_in_file(size)
+    found = salvage(content, size, max_member_bytes=0)
+    # At most one gap comes before the first record.
+    first = list(islice(found, 2))
+    if not any(isinstance(item, Record) for item in first):
+        raise _Damaged(first[0].fault if first else "no_version_line")
+    return (item._replace(start=start, end=end) for item in chain(first, found)), member.fault
 
 
 def _next_start(stream: BinaryIO, position: int, size: int) -> int:
@@ -146,7 +166,8 @@ def salvage(stream: BinaryIO, size: int, max_member_bytes: int = MAX_MEMBER_BYTE
     """The records of a seekable file, and the gaps between them. Together they cover all its ``size`` bytes.
 
     After a failed check, the search goes on from the next byte for a member or a version line that
-    passes all checks. One record or member is in memory at a time.
+    passes all checks. A member may hold many records, as in a file that was compressed whole; if it is
+    damaged, those before the damage are recovered. Only a segment of it is in memory at a time.
     """
     position, gap = 0, None
     while position < size:
@@ -154,14 +175,15 @@ def salvage(stream: BinaryIO, size: int, max_member_bytes: int = MAX_MEMBER_BYTE
         is_member = max_member_bytes > 0 and stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC
         stream.seek(position)
         try:
-            found = _read_member(stream, max_member_bytes) if is_member else [_read_plain(stream, size)]
+            found, fault = _read_member(stream, max_member_bytes) if is_member else ([_read_plain(stream, size)], None)
         except _Damaged as damage:
             gap = gap or Gap(position, size, str(damage))
             position = _next_start(stream, position + 1, size)
             continue
         if gap:
             yield gap._replace(end=position)
-        yield from found
-        position, gap = found[-1].end, None
+        for item in found:
+            yield item
+        position, gap = item.end, Gap(item.end, size, fault) if fault else None
     if gap:
         yield gap

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
@@ -12,7 +13,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from corkboard.llm import queries
+from corkboard.llm import gzip_members, queries, warc_format
 from corkboard.llm.warc import salvage_archives, write_archives
 from corkboard.llm.warc_format import Gap, Record, record_bytes, salvage
 from tests.llm.corpora import ODD_TEXTS, prose, stored, with_clashing_columns
@@ -75,6 +76,57 @@ def test_a_member_that_inflates_beyond_the_limit_is_quarantined():
     assert (gap, record.block) == (Gap(0, len(bomb), "too_large"), BLOCKS[0])
 
 
+@pytest.fixture(params=[1000, gzip_members.SEGMENT_BYTES])
+def many_blocks(request, monkeypatch):
+    """The blocks of a file that is compressed whole, to be read in one segment and in many."""
+    monkeypatch.setattr(gzip_members, "SEGMENT_BYTES", request.param)
+    return [prose(seed, 1 + seed * 7 % 400).encode() for seed in range(10, 310)]
+
+
+def compressed_whole(blocks, level=6):
+    return gzip.compress(b"".join(record_bytes(FIELDS, block) for block in blocks), level, mtime=0)
+
+
+def test_a_file_that_was_compressed_whole_gives_all_its_records(many_blocks):
+    assert salvaged(compressed_whole(many_blocks) + b"".join(archive(True))) == (many_blocks + BLOCKS, [])
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("later", [[], BLOCKS])
+def test_a_member_that_is_cut_short_gives_the_records_before_the_cut_once(many_blocks, level, later):
+    whole = compressed_whole(many_blocks, level)
+    cut = whole[: len(whole) // 2]
+    blocks, gaps = salvaged(cut + b"".join(archive(True)[: len(later)]))
+    recovered = len(blocks) - len(later)
+    assert blocks == many_blocks[:recovered] + later
+    assert recovered > 0.4 * len(many_blocks)
+    assert gaps[-1].end == len(cut)
+
+
+def test_after_a_wrong_checksum_only_records_with_their_own_digest_are_trusted():
+    plain = archive(compressed=False)
+    plain[2] = plain[2].replace(b"WARC-Block-Digest", b"X-Unchecked")
+    blocks, (gap,) = salvaged(gzip.compress(b"".join(plain) + random.Random(0).randbytes(20_000))[:-8] + bytes(8))
+    assert (blocks, gap.fault) == (BLOCKS[:2], "bad_gzip")
+
+
+def test_a_large_member_is_never_in_memory_whole(monkeypatch):
+    monkeypatch.setattr(gzip_members, "SEGMENT_BYTES", 2**20)
+    data = compressed_whole([bytes(100_000)] * 600, level=1)
+    tracemalloc.start()
+    try:
+        assert [len(record.block) for record in salvage(io.BytesIO(data), len(data))] == [100_000] * 600
+        assert tracemalloc.get_traced_memory()[1] < 12 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_record_that_is_too_large_for_a_row_is_quarantined(monkeypatch):
+    monkeypatch.setattr(warc_format, "MAX_RECORD_BYTES", 1000)
+    huge = record_bytes(FIELDS, bytes(1001))
+    assert salvaged(huge + b"".join(archive(False))) == (BLOCKS, [Gap(0, len(huge), "too_large")])
+
+
 def test_archives_as_other_tools_write_them():
     block = record_bytes(FIELDS, b"a record within a record")
     fields = b"warc-type: resource\r\nWARC-Record-ID:\r\n <urn:folded>\r\nWARC-Date: 2024\r\nWARC-Block-Digest: md5:"
