@@ -1,6 +1,7 @@
 """The wording of common licences and of the notices that apply them, by SPDX identifier.
 
-Copyright lines are left out, since they differ in every copy.
+Copyright lines are left out, since they differ in every copy. A long licence is known by the header
+that it spells out in its appendix, or else by a passage that no other licence has.
 """
 
 from __future__ import annotations
@@ -79,6 +80,23 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+_FREE_DOCUMENTATION_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation
+License, Version {version} or any later version published by the Free Software Foundation; with no Invariant Sections,
+no Front-Cover Texts, and no Back-Cover Texts.
+"""
+
+_LESSER_GNU_OPENING = """
+This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU
+General Public License, supplemented by the additional permissions listed below.
+"""
+
+_CC0_WAIVER = """
+To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby overtly, fully,
+permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's Copyright and Related
+Rights and associated claims and causes of action.
+"""
+
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
     notice = f"This work is licensed under the {name}, version {version}."
@@ -97,10 +115,16 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "BSD-3-Clause": (_BSD.format(third_clause=_BSD_THIRD_CLAUSE),),
     "Apache-2.0": (_APACHE_HEADER, "Licensed under the Apache License, Version 2.0."),
     "MPL-2.0": (_MOZILLA_HEADER,),
+    "GPL-1.0": _gnu("GNU General Public License", "1"),
     "GPL-2.0": _gnu("GNU General Public License", "2"),
     "GPL-3.0": _gnu("GNU General Public License", "3"),
-    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": (*_gnu("GNU Lesser General Public License", "3"), _LESSER_GNU_OPENING),
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
+    "GFDL-1.2": (_FREE_DOCUMENTATION_HEADER.format(version="1.2"),),
+    "GFDL-1.3": (_FREE_DOCUMENTATION_HEADER.format(version="1.3"),),
+    "CC0-1.0": (_CC0_WAIVER,),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
