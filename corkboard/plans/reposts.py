@@ -14,14 +14,20 @@ from corkboard.operators.graph import connected_components, page_rank
 from corkboard.operators.relational import stack
 from corkboard.operators.skew import join_spread
 from corkboard.plans.dimensions import has_image, has_poster
-from corkboard.session import materialize
+from corkboard.session import materialize, staged
 
 
 def reposted_images(pin: DataFrame, geo: DataFrame) -> DataFrame:
-    """Each image on two posts or more: how far it spread and who posted it first."""
+    """Each image on two posts or more: how far it spread and who posted it first.
+
+    Two distinct counts triple the rows that they see, and most images occur once. So hashes of the
+    addresses are counted first, and only the posts whose hash is repeated are grouped by the address itself.
+    """
+    located = pin.where(has_image()).join(geo, KEY, "left").select(KEY, "image_src", "poster_name", "country")
+    posts = staged(located.withColumn("image_hash", F.xxhash64("image_src")), "image-posts")
+    repeated = staged(posts.groupBy("image_hash").count().where(F.col("count") > 1), "repeated-images")
     spread = (
-        pin.where(has_image())
-        .join(geo, KEY, "left")
+        join_spread(posts, repeated, ["image_hash"], F.col("count"), KEY)
         .groupBy("image_src")
         .agg(
             F.count("*").alias("posts"),
