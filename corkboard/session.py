@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from threading import get_ident
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,8 +21,8 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The run folders that this thread has made for the result that it is working on.
-_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+# By thread, the run folders made for the result in hand. A thread-local could not be pickled with a task's code.
+_scratch_folders: dict[int, list[str]] = {}
 
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
@@ -58,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
     folder = f"{shared_folder(spark)}/corkboard/{label}-{uuid.uuid4().hex[:12]}"
-    _scratch_folders.get([]).append(folder)
+    _scratch_folders.get(get_ident(), []).append(folder)
     return folder
 
 
@@ -86,12 +86,14 @@ def staged_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
     Folders that were made before the call or by other threads stay, and so do all of them if it fails.
     The result's own folder counts as scratch of any call that encloses this one.
     """
-    made: list[str] = []
-    enclosing = _scratch_folders.set(made)
+    thread = get_ident()
+    enclosing, _scratch_folders[thread] = _scratch_folders.get(thread), []
     try:
         rows = compute()
     finally:
-        _scratch_folders.reset(enclosing)
+        made = _scratch_folders.pop(thread)
+        if enclosing is not None:
+            _scratch_folders[thread] = enclosing
     result, files = staged(rows, label), Files(rows.sparkSession)
     for folder in made:
         files.remove(folder)
