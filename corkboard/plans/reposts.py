@@ -26,8 +26,9 @@ def reposted_images(pin: DataFrame, geo: DataFrame) -> DataFrame:
     located = pin.where(has_image()).join(geo, KEY, "left").select(KEY, "image_src", "poster_name", "country")
     posts = staged(located.withColumn("image_hash", F.xxhash64("image_src")), "image-posts")
     repeated = staged(posts.groupBy("image_hash").count().where(F.col("count") > 1), "repeated-images")
+    # Both sides are stored tables, so adaptive execution can split the partition of a viral image.
     spread = (
-        join_spread(posts, repeated, ["image_hash"], F.col("count"), KEY)
+        posts.join(repeated, "image_hash", "left_semi")
         .groupBy("image_src")
         .agg(
             F.count("*").alias("posts"),
