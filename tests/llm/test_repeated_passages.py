@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from corkboard.llm import queries
 from corkboard.llm.repeated_passages import cut_indexed_repeats, remove_repeated_passages
 from corkboard.llm.suffix_index import Sampling, SuffixIndex
-from tests.llm.corpora import ODD_TEXTS, documents, prose, stored
+from tests.llm.corpora import ODD_TEXTS, documents, prose, store_documents, stored
 from tests.support import column, physical_plan, rows
 
 SHORT = Sampling(min_bytes=24, depth=8)
@@ -57,6 +57,17 @@ def test_the_corpus_loses_the_bytes_that_comparing_all_windows_finds(spark, typi
     assert rows(queries.repeated_passages(spark, typical_dir)) == expected
 
 
+def test_a_shared_passage_goes_from_400_bytes_on_however_many_words_it_has(spark, tmp_path):
+    many_words, few_words = prose(11, 100)[:399], prose(12, 40, vocabulary=10**12)[:400]
+    assert len(many_words.split()) > 50 > len(few_words.split())
+    texts = [f"<{many_words}>", f"[{many_words}]", f"<{few_words}>", f"[{few_words}]"]
+    folder = store_documents(tmp_path, [(doc_id, text, "en", "web") for doc_id, text in enumerate(texts)])
+    counts = [(0, 401, 0, 0), (1, 401, 0, 0), (2, 402, 400, 1), (3, 402, 400, 1)]
+    digests = [hashlib.sha256(remaining.encode()).hexdigest() for remaining in [*texts[:2], "<>", "[]"]]
+    expected = Counter((*row, digest) for row, digest in zip(counts, digests))
+    assert rows(queries.repeated_passages(spark, folder)) == expected
+
+
 @pytest.mark.parametrize("batches, family_limit", [(3, 20_000), (1, 2)])
 def test_awkward_texts_whatever_the_batches_and_however_crowded(spark, awkward, batches, family_limit):
     found = remove_repeated_passages(documents(spark, awkward), SHORT, batches, family_limit)
