Update session state once per micro-batch

Symptom: stream_posting_sessions took 6493 CPU seconds a GB on 111,117 records, most of it in the session state store.
Evidence: The joins use the cached micro-batch several times in one plan and only the first use hits the cache, so the state step ran 7 times a batch (140 row updates for 20 sessions); the other uses also had a wrong size estimate, so all finished sessions were broadcast.
Fix: Store what a micro-batch closes in the working table <output>/ended and join from there. That join now sorts instead of broadcasting, so repeated keys are told apart once, after it, to keep its tasks small. The state's layout is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 463 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.78 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 152 -> 80 MB; at 6 GB of input CPU 5127 -> 1224 s, shuffle 0.93 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 4.11 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 554 -> 218 MB; with hot keys, at 1 GB of input CPU 972 -> 432 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.78 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 152 -> 80 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.functions.times import period_number
@@ -41,9 +42,11 @@ def _with_post_counts(sessions: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     first, last = _slot(F.col("session_start")), _slot(F.col("session_end"))
     slots = sessions.withColumn("slot", F.explode(F.sequence(first, last)))
-    placed = arrivals.select("poster_name", KEY, _slot(F.timestamp_micros("micros")).alias("slot")).distinct()
+    placed = arrivals.select("poster_name", KEY, _slot(F.timestamp_micros("micros")).alias("slot"))
     members = join_spread(placed, slots, ["poster_name", "slot"], F.col("records") / (last - first + 1), KEY)
-    return members.groupBy(*_SESSION).agg(F.count_distinct(KEY).alias("posts"))
+    # A key is logged at most once in a slot, so count_distinct would fill the join's tasks and combine next to nothing.
+    visit = F.row_number().over(Window.partitionBy("poster_name", "session_start", KEY).orderBy("slot"))
+    return members.withColumn("visit", visit).groupBy(*_SESSION).agg(F.count_if(F.col("visit") == 1).alias("posts"))
 
 
 def _still_open(arrivals: DataFrame, finished: DataFrame) -> DataFrame:
@@ -60,6 +63,9 @@ def sessions_job(streams: Streams, output: Output, disorder: str = DISORDER) ->
     A busy poster's session may never end, so its keys cannot be held in one row of state. Instead each
     record also counts towards a session of its key alone, which ends no later than its poster's does.
     The keys of those wait in the narrow table ``<folder>/arrivals``. The stream is read once for both.
+
+    What a micro-batch closes is stored in ``<folder>/ended`` and joined from there. Where a plan uses a
+    cached micro-batch more than once, Spark misses the cache and updates the state again for each use.
     """
     records = timed_records(watermarked(streams, disorder)(PIN), PIN, ["poster_name"]).where(has_poster())
     twice = records.withColumn(KEY, F.explode(F.array(F.col(KEY), F.lit(None))))
@@ -67,10 +73,14 @@ def sessions_job(streams: Streams, output: Output, disorder: str = DISORDER) ->
     counted = twice.groupBy("poster_name", KEY, burst).agg(F.count("*").alias("records"))
     ended = counted.select("poster_name", KEY, *_bounds(F.col("session_window")), "records")
     log = output.working_table("arrivals")
+    # Always Parquet, as a text format may cut the bounds to milliseconds.
+    latest = replace(output, table_format="parquet").working_table("ended")
 
     def process(table: GrowingTable, batch: DataFrame, batch_id: int) -> None:
-        finished = batch.where(F.col(KEY).isNull()).select(*_SESSION)
-        new = batch.dropna(subset=[KEY]).select("poster_name", KEY, F.unix_micros("session_start").alias("micros"))
+        store_batch(latest, batch_id, lambda: batch)
+        closed = latest.read()
+        finished = closed.where(F.col(KEY).isNull()).select(*_SESSION)
+        new = closed.dropna(subset=[KEY]).select("poster_name", KEY, F.unix_micros("session_start").alias("micros"))
         seen = new.unionByName(log.read()) if log.exists() else new
         table.add(batch_id, _with_post_counts(finished, seen))
         store_batch(log, batch_id, lambda: _still_open(seen, finished))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from corkboard.model import CLICK_SCHEMA, GEO, KINDS, PIN, STREAM_RECORD_SCHEMA, USER, PostTables
 from corkboard.sources.files import Files
+from corkboard.sources.growing import GrowingTable
 from corkboard.sources.stored import StoredTable, read_table
 from corkboard.sources.streams import FolderStreams
 from corkboard.sources.topics import TopicFolders
@@ -202,6 +203,38 @@ def test_the_session_log_forgets_finished_sessions_only(spark, streams, output):
     assert rows(job.result()) == {("brief", at(0), at(0), 50, 50): 1, ("steady", at(0), at(75), 8, 5): 1}
 
 
+def test_session_state_is_updated_once_in_a_micro_batch(streams, output):
+    send_posts(streams, 0, range(10))
+    steps = [step for batch in consume(sessions.sessions_job(streams, output)) for step in batch.stateOperators]
+    # Each record opens a session of its poster and one of its key.
+    assert sum(step.numRowsUpdated for step in steps) == 20
+
+
+def test_sessions_count_resends_and_leave_out_odd_records_across_a_crash(streams, output, monkeypatch):
+    def post(key, name):
+        return {"index": key, "poster_name": name}
+
+    def crashing(table, batch_id, finished, add=GrowingTable.add):
+        if finished.count():
+            raise OSError("power cut")
+        add(table, batch_id, finished)
+
+    # The broken payloads are made up for the test.
+    send(streams, PIN, 0, None, b"", b'{"index": 1,', 1, post(None, "a"), post(1, None), post(1, "User Info Error"))
+    send(streams, PIN, 0, post(1, "a"), post(1, "a"), post(1, ""), post(2, "b"), post(3, "c"), post(4, "c"))
+    for minutes, key in [(30, 5), (60, 2), (91, 2)]:
+        send(streams, PIN, minutes, post(key, "b"))
+    job = sessions.sessions_job(streams, output)
+    consume(job)
+    send(streams, PIN, TWO_DAYS, b"")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(GrowingTable, "add", crashing)
+        consume(job)
+    consume(job)
+    expected = [("a", 0, 0, 2, 1), ("", 0, 0, 1, 1), ("b", 0, 60, 3, 2), ("b", 91, 91, 1, 1), ("c", 0, 0, 2, 2)]
+    assert rows(job.result()) == Counter((name, at(first), at(last), *sizes) for name, first, last, *sizes in expected)
+
+
 def test_bounded_memory_holds_back_a_prompt_resend_but_not_a_late_one(streams, output):
     job = ingest.bounded_cleaning_job(streams, GEO, output)
     for minutes, keys in {0: [1, 2], 60: [1], 600: [3], 601: [2]}.items():
