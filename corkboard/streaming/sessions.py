Keep sessions of one record out of the post count join

Symptom: stream_posting_sessions shuffled 21 MB for 15 MB of input, much of it to count the posts of finished sessions.
Evidence: Every finished session went through the join with the arrivals and two more shuffles, though one with a single record can only have one post.
Fix: Give such a session its one post directly, and join only the sessions with several records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 463 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.78 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 152 -> 80 MB; at 6 GB of input CPU 5127 -> 1224 s, shuffle 0.93 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 4.11 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 554 -> 218 MB; with hot keys, at 1 GB of input CPU 972 -> 432 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.78 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 152 -> 80 MB.

@@ -38,15 +38,18 @@ def _with_post_counts(sessions: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Count the distinct keys of finished sessions from the log of arrivals.
 
     Time is cut into slots as long as the gap, so all of a poster's records in one slot belong to the
-    same session. That turns the search for a record's session into an equality join.
+    same session. That turns the search for a record's session into an equality join. A session of
+    one record has one post, and needs no search.
     """
+    is_single = F.col("records") == 1
     first, last = _slot(F.col("session_start")), _slot(F.col("session_end"))
-    slots = sessions.withColumn("slot", F.explode(F.sequence(first, last)))
+    slots = sessions.where(~is_single).withColumn("slot", F.explode(F.sequence(first, last)))
     placed = arrivals.select("poster_name", KEY, _slot(F.timestamp_micros("micros")).alias("slot"))
     members = join_spread(placed, slots, ["poster_name", "slot"], F.col("records") / (last - first + 1), KEY)
     # A key is logged at most once in a slot, so count_distinct would fill the join's tasks and combine next to nothing.
     visit = F.row_number().over(Window.partitionBy("poster_name", "session_start", KEY).orderBy("slot"))
-    return members.withColumn("visit", visit).groupBy(*_SESSION).agg(F.count_if(F.col("visit") == 1).alias("posts"))
+    counted = members.withColumn("is_first", visit == 1).groupBy(*_SESSION).agg(F.count_if("is_first").alias("posts"))
+    return counted.unionByName(sessions.where(is_single).withColumn("posts", F.col("records")))
 
 
 def _still_open(arrivals: DataFrame, finished: DataFrame) -> DataFrame:

@@ -210,6 +210,15 @@ def test_session_state_is_updated_once_in_a_micro_batch(streams, output):
     assert sum(step.numRowsUpdated for step in steps) == 20
 
 
+def test_a_session_of_one_record_is_counted_without_the_log(spark):
+    bounds = "poster_name string, session_start timestamp, session_end timestamp, records bigint"
+    finished = table_of(spark, bounds, [("once", at(0), at(0), 1), ("resent", at(0), at(5), 2)])
+    noon = int(NOON.replace(tzinfo=UTC).timestamp()) * 1_000_000
+    log = table_of(spark, "poster_name string, ind bigint, micros bigint", [("resent", 7, noon)])
+    counted = sessions._with_post_counts(finished, log)
+    assert rows(counted) == {("once", at(0), at(0), 1, 1): 1, ("resent", at(0), at(5), 2, 1): 1}
+
+
 def test_sessions_count_resends_and_leave_out_odd_records_across_a_crash(streams, output, monkeypatch):
     def post(key, name):
         return {"index": key, "poster_name": name}
